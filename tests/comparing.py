@@ -36,11 +36,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, folder: Path | str) -> None:
-    """The DataFrame has the statement's columns, in order, and its rows."""
-    answer = duckdb_over(folder).sql(statement)
-    assert frame.columns == answer.columns
-    assert_same_rows(plain_rows(frame), answer.fetchall())
+def physical_plan(frame: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def _order(row: tuple) -> tuple:

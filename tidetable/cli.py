@@ -1,0 +1,345 @@
+"""The jobs as commands: ``python -m tidetable <job> ...``. A job that fails exits with status 1."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from tidetable.functions.times import utc_date
+from tidetable.jobs import extract, sql, tables
+from tidetable.jobs.crawl import crawl
+from tidetable.operators.envelope import SourceTable
+from tidetable.operators.selection import Selection, TablePattern
+from tidetable.session import build_session
+from tidetable.sinks.csv_export import lists_to_text, write_csv
+from tidetable.sources.csv_files import read_lines
+from tidetable.sources.database import Database, JdbcDatabase, StoredDatabase
+from tidetable.sources.files import read_parquet
+from tidetable.sources.stream import RecordStream
+from tidetable.streaming.archive import read_archive, start_archive
+from tidetable.streaming.consumer import CATCH_UP, Consumer, StartPosition
+from tidetable.streaming.preview import preview_stream
+from tidetable.streaming.quarantine import Quarantine
+from tidetable.streaming.recovery import run_with_restarts
+from tidetable.streaming.replication import CHANGED_AT, Mode, Replica, start_replication
+from tidetable.streaming.upsert import UpsertRules, start_upsert
+from tidetable.table import Conflict, KeyedTable, Merge, TableSpec, upkeep
+
+logger = logging.getLogger(__name__)
+
+Arguments = argparse.Namespace
+Job = Callable[[SparkSession, Arguments], DataFrame | None]
+Option = tuple[str, dict]
+
+_JOBS: dict[str, tuple[Job, Sequence[Option]]] = {}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tidetable").setLevel(logging.INFO)
+    run, _ = _JOBS[args.job]
+    try:
+        spark = SparkSession.getActiveSession() or build_session(f"tidetable {args.job}")
+        if (report := run(spark, args)) is not None:
+            report.show(args.rows, truncate=False)
+    except Exception:
+        logger.exception("%s failed", args.job)
+        return 1
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tidetable", description="Change data capture on Spark.")
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, (run, options) in _JOBS.items():
+        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for flag, settings in options:
+            job.add_argument(flag, **settings)
+        job.add_argument("--rows", type=int, default=20, help="rows of a result to print")
+    return parser
+
+
+def _job(name: str, *options: Option) -> Callable[[Job], Job]:
+    def register(run: Job) -> Job:
+        _JOBS[name] = run, options
+        return run
+
+    return register
+
+
+def _needs(flag: str, text: str, **settings) -> Option:
+    return _takes(flag, text, required=True, **settings)
+
+
+def _takes(flag: str, text: str, **settings) -> Option:
+    return flag, {"help": text, **settings}
+
+
+def _several(flag: str, text: str, **settings) -> Option:
+    return _takes(flag, text, nargs="+", default=[], **settings)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_TABLE = _needs("--table", "path of the keyed table")
+_OUTPUT = _needs("--output", "folder to write to")
+_KEYS = _takes("--keys", "record key columns", nargs="+", default=["id"])
+_ROW_SCHEMA = _needs("--row-schema", "the source row's columns, such as 'id bigint, name string'")
+_SOURCE = _needs("--source", "schema.table", type=SourceTable.parse)
+_BATCH_SCHEMA = _takes("--batch-schema", "the batch's columns, if not those of its files")
+_STREAM = (
+    _takes("--stream", "folder of Parquet records; leave out for a connector"),
+    _takes("--format", "Spark source of the records", default="parquet"),
+    _several("--options", "source options as name=value", type=_pair),
+    _several("--columns", "record columns as name=expression", type=_pair),
+)
+_CONSUMER = (
+    *_STREAM,
+    _needs("--checkpoint", "folder for the consumer's place in the stream"),
+    _takes("--position", "where to begin at first", choices=StartPosition, default="TRIM_HORIZON"),
+    _takes("--catch-up", "end once the stream is worked through", action="store_true"),
+    _takes("--restarts", "how often to restart after a failure", type=int, default=0),
+)
+_DATABASE = (
+    _needs("--database", "JDBC URL, or a folder of <table>.parquet"),
+    _takes("--properties", "JSON file of JDBC properties, such as the login", type=Path),
+    _several("--split", "integer columns to read in ranges, as schema.table=column", type=_pair),
+    _takes("--ranges", "parallel ranges per split table", type=int, default=8),
+)
+
+
+@_job("stream-upsert", *_CONSUMER, _TABLE, _ROW_SCHEMA, _KEYS, _several("--order-by", "ranks rows"))
+def _stream_upsert(spark: SparkSession, args: Arguments) -> None:
+    """Upsert a stream's complete rows into a keyed table."""
+    rules = UpsertRules(_row_schema(args), (*args.keys,), (*args.order_by,))
+    _consume(spark, args, lambda consumer: start_upsert(consumer, args.table, rules))
+
+
+@_job(
+    "replicate",
+    *_CONSUMER,
+    _TABLE,
+    _SOURCE,
+    _ROW_SCHEMA,
+    _KEYS,
+    _needs("--mode", "what to copy", type=Mode, choices=Mode),
+    _takes("--extract", "Parquet extract of the source table"),
+)
+def _replicate(spark: SparkSession, args: Arguments) -> None:
+    """Replicate a source table: its existing rows, its changes, or both."""
+    replica, rows = _replica(spark, args), args.extract and read_parquet(spark, args.extract)
+    _consume(spark, args, lambda consumer: start_replication(consumer, replica, args.mode, rows))
+
+
+@_job("archive", *_CONSUMER, _OUTPUT)
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Archive every payload of a stream as JSON files."""
+    _consume(spark, args, lambda consumer: start_archive(consumer, args.output))
+
+
+@_job("rebuild", _needs("--archive", "archive folder"), _TABLE, _SOURCE, _ROW_SCHEMA, _KEYS)
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild a replica from the archive."""
+    _replica(spark, args).rebuild(read_archive(spark, args.archive))
+
+
+@_job("quarantine", *_CONSUMER, _OUTPUT, _ROW_SCHEMA)
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Sort a stream into accepted rows and rejected records."""
+    _consume(spark, args, Quarantine(args.output, _row_schema(args)).start)
+
+
+@_job("preview", *_STREAM, _ROW_SCHEMA)
+def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Print a stream's first complete rows."""
+    return preview_stream(_stream(spark, args), _row_schema(args), args.rows)
+
+
+@_job(
+    "load",
+    _needs("--batch", "Parquet rows to load"),
+    _BATCH_SCHEMA,
+    _TABLE,
+    _needs("--name", "catalog name, such as lake.staff"),
+    _KEYS,
+    _several("--order-by", "columns that rank the rows of a key"),
+    _several("--tiebreak", "batch columns that settle ties"),
+    _several("--partition-by", "partition columns"),
+    _takes("--conflict", "which row of a key stays", choices=Conflict, default=Conflict.ARRIVAL),
+    _takes("--merge", "when changes are merged", choices=Merge, default=Merge.AUTOMATIC),
+    _takes("--bulk", "keep all rows that share a key", action="store_true"),
+)
+def _load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Create or replace a keyed table from a batch."""
+    spec = TableSpec(
+        args.keys, args.order_by, args.tiebreak, args.partition_by, args.conflict, args.merge
+    )
+    batch = read_parquet(spark, args.batch, args.batch_schema)
+    return tables.load_table(batch, args.table, args.name, spec, args.bulk).read()
+
+
+@_job(
+    "upsert",
+    _TABLE,
+    _takes("--batch", "Parquet rows to upsert"),
+    _BATCH_SCHEMA,
+    _takes("--deletes", "Parquet keys to delete afterwards"),
+)
+def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Commit a batch of upserts and then a batch of deletes."""
+    table = KeyedTable(spark, args.table)
+    batch = args.batch and read_parquet(spark, args.batch, args.batch_schema)
+    tables.upsert_then_delete(table, batch, args.deletes and read_parquet(spark, args.deletes))
+    return table.read()
+
+
+@_job("evolve", _TABLE, _needs("--batch", "Parquet rows with the newer schema"), _BATCH_SCHEMA)
+def _evolve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Upsert a batch with a newer schema, and report the schema before and after."""
+    table = KeyedTable(spark, args.table)
+    tables.evolve_table(table, read_parquet(spark, args.batch, args.batch_schema))
+    return table.read()
+
+
+@_job(
+    "read",
+    _TABLE,
+    _takes("--version", "an earlier version", type=int),
+    _takes("--as-of", "an earlier instant, in ISO form", type=datetime.fromisoformat),
+    _takes("--csv", "export to this folder, replacing an earlier export"),
+)
+def _read(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Print or export a table, as it is or as it was."""
+    table = KeyedTable(spark, args.table)
+    snapshot = table.snapshot(table.version_at(args.as_of) if args.as_of else args.version)
+    if args.csv:
+        write_csv(lists_to_text(snapshot.rows().to(snapshot.columns.schema)), args.csv, "overwrite")
+    return snapshot.rows()
+
+
+@_job("commits", _TABLE)
+def _commits(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List a table's commits."""
+    return KeyedTable(spark, args.table).history().commits
+
+
+@_job("committed-on", _needs("--name", "catalog name"), _needs("--date", "yyyy-MM-dd"))
+def _committed_on(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Print the current rows that were last committed on a date."""
+    return sql.rows_committed_on(spark, args.name, args.date)
+
+
+@_job("restore", _TABLE, _needs("--version", "the version to return to", type=int))
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Roll a table back, as a new commit."""
+    KeyedTable(spark, args.table).restore(args.version)
+
+
+@_job(
+    "upkeep",
+    _TABLE,
+    _takes("--compact", "fold pending changes into the base", action="store_true"),
+    _several("--cluster-by", "rewrite sorted by these columns"),
+    _takes("--rows-per-file", "even out the files to this size", type=int),
+    _takes("--expire-before", "give up the versions before this one", type=int),
+    _takes("--erase", "Parquet keys to erase from all versions"),
+)
+def _upkeep(spark: SparkSession, args: Arguments) -> None:
+    """Run upkeep steps in the order listed, then name the folders that can be deleted."""
+    table = KeyedTable(spark, args.table)
+    if args.compact:
+        upkeep.compact(table)
+    if args.cluster_by:
+        upkeep.cluster(table, args.cluster_by)
+    if args.rows_per_file:
+        upkeep.resize_files(table, args.rows_per_file)
+    if args.expire_before is not None:
+        upkeep.expire_history(table, args.expire_before)
+    if args.erase:
+        upkeep.erase_keys(table, read_parquet(spark, args.erase))
+    for folder in upkeep.clean(table):
+        print(folder)
+
+
+@_job(
+    "migrate",
+    *_DATABASE,
+    _OUTPUT,
+    _needs("--include", "[schema.]table patterns", nargs="+", type=TablePattern.parse),
+    _several("--exclude", "[schema.]table patterns", type=TablePattern.parse),
+)
+def _migrate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the selected tables of a database once."""
+    selection = Selection(args.include, args.exclude)
+    return extract.migrate(
+        spark, _database(spark, args), selection, args.output, _split_columns(args), args.ranges
+    )
+
+
+@_job("extract-csv", *_DATABASE, _SOURCE, _OUTPUT)
+def _extract_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Extract a database table to CSV files."""
+    database, column = _database(spark, args), _split_columns(args).get(args.source)
+    ranges = column and database.key_ranges(args.source, column, args.ranges)
+    return extract.extract_to_csv(database.read(args.source, ranges), args.output)
+
+
+@_job(
+    "crawl",
+    _needs("--files", "folder with one subfolder of CSV files per table"),
+    _needs("--catalog-database", "database to register the tables in"),
+    _OUTPUT,
+)
+def _crawl(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Infer the columns of folders of CSV files and register each as a table."""
+    return crawl(read_lines(spark, args.files), args.catalog_database, args.output)
+
+
+def _row_schema(args: Arguments) -> T.StructType:
+    return T.StructType.fromDDL(args.row_schema)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> RecordStream:
+    return RecordStream(spark, args.stream, args.format, dict(args.options), dict(args.columns))
+
+
+def _consume(
+    spark: SparkSession, args: Arguments, start: Callable[[Consumer], StreamingQuery | None]
+) -> None:
+    trigger = CATCH_UP if args.catch_up else {}
+    consumer = Consumer(_stream(spark, args), args.checkpoint, args.position, trigger)
+
+    def run() -> None:
+        if query := start(consumer):
+            query.awaitTermination()
+
+    run_with_restarts(run, args.restarts)
+
+
+def _replica(spark: SparkSession, args: Arguments) -> Replica:
+    by_day = {"changed_on": utc_date(CHANGED_AT)}
+    return Replica(spark, args.table, args.source, _row_schema(args), args.keys, by_day)
+
+
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    if not args.database.startswith("jdbc:"):
+        return StoredDatabase(spark, args.database)
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return JdbcDatabase(spark, args.database, properties)
+
+
+def _split_columns(args: Arguments) -> dict[SourceTable, str]:
+    return {SourceTable.parse(table): column for table, column in args.split}

@@ -1,12 +1,14 @@
 """Strict reading of JSON objects.
 
 On its own, ``from_json`` ignores whatever follows the first value, cannot tell a syntax error
-from a mistyped member, and keeps an earlier value when a repeated member is mistyped. So:
+from a mistyped member, keeps an earlier value when a repeated member is mistyped, and passes a
+fraction through a double on its way into a text field. So:
 
 * The text is parsed inside a frame, ``{"items": [<text>], "token": <token>}``. The token is
   only reached, with a list of one, if the text is exactly one value.
 * The few texts that the typed parse complains about are parsed again as a variant. That settles
   whether they are well formed, and of which kind the last of each member is.
+* The few with such a fraction are parsed again with their numbers quoted.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ _FITTING_VARIANTS = (
     ((T.StructType, T.MapType), "^OBJECT"),
     (T.DataType, "."),
 )
+# How Java prints a double.
+_RESPELLED_NUMBER = r'(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*+)'
 
 
@@ -55,21 +59,28 @@ def extract_objects(rows: DataFrame, text: str, objects: Mapping[str, T.StructTy
     opens_object = rf"startswith({text}, '{{') OR {text} RLIKE r'\A\s+\{{'"
     quick = f"IF({opens_object}, {_from_json(framed, frame)}, NULL)"
     careful = f"IF(_quick._complaint IS NULL, NULL, try_parse_json({framed}))"
-    verdict = f"""CASE
-        WHEN _quick._complaint IS NULL THEN
-          IF(_quick.token = '{_TOKEN}' AND size(_quick.items) = 1, get(_quick.items, 0), NULL)
-        WHEN try_variant_get(_careful, '$.token', 'string') = '{_TOKEN}'
-          AND try_variant_get(_careful, '$.items[1]') IS NULL THEN {_from_json(text, document)}
-        END"""
+    well_formed = f"""IF(_quick._complaint IS NULL,
+        _quick.token = '{_TOKEN}' AND size(_quick.items) = 1,
+        try_variant_get(_careful, '$.token', 'string') = '{_TOKEN}'
+          AND try_variant_get(_careful, '$.items[1]') IS NULL)"""
+    texts = [
+        _field("_document", name, field.name)
+        for name, schema in objects.items()
+        for field in schema
+        if field.dataType == T.StringType()
+    ]
+    respelled = f"concat_ws(' ', '', {', '.join([*texts, "''"])}) RLIKE r' {_RESPELLED_NUMBER} '"
+    verbatim = f"IF({respelled}, try_parse_json({numbers_as_strings(text)}), NULL)"
     members = ", ".join(
         f"{literal(name)}, {_fitting_fields(name, schema)}" for name, schema in objects.items()
     )
     return (
         rows.selectExpr("*", _once(quick, "_quick"))
         .selectExpr("*", _once(careful, "_careful"))
-        .selectExpr("*", _once(verdict, "_document"))
+        .selectExpr("*", _once(f"IF({well_formed}, get(_quick.items, 0), NULL)", "_document"))
+        .selectExpr("*", _once(verbatim, "_verbatim"))
         .selectExpr(
-            "* EXCEPT (_quick, _careful, _document)",
+            "* EXCEPT (_quick, _careful, _document, _verbatim)",
             "_document IS NULL AS malformed",
             f"named_struct({members}) AS parsed",
         )
@@ -81,12 +92,12 @@ def members_of(text: Column, name: str) -> Column:
 
     For well-formed text that has passed through ``extract_objects``.
     """
-    return F.try_variant_get(F.try_parse_json(text), _path(name), "map<string, variant>")
+    return F.try_variant_get(F.try_parse_json(text), _path("$", name), "map<string, variant>")
 
 
-def numbers_as_strings(text: Column) -> Column:
-    """Well-formed JSON with every number quoted, so that parsing keeps its digits as written."""
-    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+def numbers_as_strings(text: str) -> str:
+    """SQL that quotes every number in well-formed JSON, so parsing keeps its digits as written."""
+    return f"""regexp_replace({text}, {literal(_STRING_OR_NUMBER)}, '"$1$2"')"""
 
 
 def json_kind(value: Column) -> Column:
@@ -110,8 +121,12 @@ def _once(expression: str, name: str) -> str:
     return f"explode(array({expression})) AS {name}"
 
 
-def _path(*names: str) -> str:
-    return "$" + "".join(f'["{name}"]' for name in names)
+def _field(*names: str) -> str:
+    return ".".join(map(identifier, names))
+
+
+def _path(root: str, *names: str) -> str:
+    return root + "".join(f'["{name}"]' for name in names)
 
 
 def _from_json(text: str, schema: T.StructType) -> str:
@@ -124,8 +139,12 @@ def _fitting_fields(name: str, schema: T.StructType) -> str:
         fitting = next(
             pattern for kind, pattern in _FITTING_VARIANTS if isinstance(field.dataType, kind)
         )
-        last = f"try_variant_get(_careful, {literal(_path(name, field.name))})"
+        last = f"try_variant_get(_careful, {literal(_path('$.items[0]', name, field.name))})"
         fits = f"_careful IS NULL OR schema_of_variant({last}) RLIKE '{fitting}'"
-        value = f"_document.{identifier(name)}.{identifier(field.name)}"
+        value = _field("_document", name, field.name)
+        if field.dataType == T.StringType():
+            respelled = f"_verbatim IS NOT NULL AND {value} RLIKE r'^{_RESPELLED_NUMBER}$'"
+            written = f"variant_get(_verbatim, {literal(_path('$', name, field.name))}, 'string')"
+            value = f"IF({respelled}, {written}, {value})"
         fields.append(f"{literal(field.name)}, IF({fits}, {value}, NULL)")
     return f"named_struct({', '.join(fields)})"

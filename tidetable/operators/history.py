@@ -28,17 +28,25 @@ BEFORE_ALL = -(2**63)
 LATEST = 2**63 - 1
 
 
+class VersionError(LookupError):
+    """A version that was never committed, or has expired."""
+
+
 @dataclass(frozen=True)
 class History:
     """What was written to a keyed table, and which of the writes finished.
 
     ``log`` holds the keys, the values, ``_version_no`` and ``_op``. ``commits`` holds one row per
-    finished write, with ``_version_no`` and ``_commit_time``. Readers see no other versions.
+    finished write, with ``_version_no`` and ``_commit_time``. Readers see no other versions. A log
+    that has a ``_commit_time`` of its own is taken to hold finished writes only.
+
+    Versions before ``horizon`` have expired, and are refused.
     """
 
     log: DataFrame
     commits: DataFrame
     keys: tuple[str, ...]
+    horizon: int = BEFORE_ALL
 
     @property
     def values(self) -> list[str]:
@@ -64,11 +72,14 @@ class History:
 
         The bounds reach the scan as constants, so files of other versions are skipped.
         """
-        log = self.log.drop(COMMIT_TIME)
+        self._require(up_to)
+        log = self.log
         if after != BEFORE_ALL:
             log = log.where(F.col(VERSION) > after)
         if up_to != LATEST:
             log = log.where(F.col(VERSION) <= up_to)
+        if COMMIT_TIME in log.columns:
+            return log
         return log.join(self.commits.select(VERSION, COMMIT_TIME), VERSION)
 
     def state(self, version: int = LATEST) -> DataFrame:
@@ -80,6 +91,7 @@ class History:
 
         Applying the result to the state at ``begin`` gives the state at ``end``.
         """
+        self._require(begin)
         live = F.expr(IS_LIVE)
         return keep_latest(self.committed(begin, end), self.keys, [VERSION]).select(
             *self.keys,
@@ -129,6 +141,10 @@ class History:
             )
         )
 
+    def _require(self, version: int) -> None:
+        if version < self.horizon:
+            raise VersionError(f"the versions before {self.horizon} have expired")
+
     def _greatest_versions(self, conditions: Sequence[Column]) -> list[int]:
         found = self.commits.agg(*(F.max(F.when(met, F.col(VERSION))) for met in conditions))
         return [BEFORE_ALL if version is None else version for version in found.first()]

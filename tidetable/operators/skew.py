@@ -37,7 +37,7 @@ def salted_join(
     each share. Other keys are joined as usual. ``how`` is inner, left, left_semi or left_anti.
     If ``rows`` is costly to compute, hot keys can be looked for in a stored ``like`` instead.
     """
-    key = F.expr(f"xxhash64({identifiers(keys)}) AS _key")
+    key = _as_one_key(keys)
     landmarks = _landmarks(rows if like is None else like, keys, spread_by)
     shares = F.broadcast(landmarks.groupBy(key).agg(F.expr("count(*) AS _shares")))
 
@@ -138,6 +138,11 @@ def scan_in_order(
     )
 
 
+def _as_one_key(keys: Sequence[str]) -> Column:
+    """Unlike bare columns, structs match when they hold nulls, so a null key can be split too."""
+    return F.expr(f"struct({identifiers(keys)}) AS _key")
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -154,7 +159,7 @@ def _landmarks(rows: DataFrame, keys: Sequence[str], others: Sequence[str]) -> D
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``: how many of its key's landmarks lie at or before the row."""
-    key = F.expr(f"struct({identifiers(keys)}) AS _key")
+    key = _as_one_key(keys)
     position = f"struct({identifiers(order)})"
     cuts = (
         _landmarks(rows, keys, order)

@@ -48,8 +48,7 @@ DATABASE_MIGRATION_JOB_SQL = " UNION ALL ".join(
 
 def source_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person table extracted in parallel id ranges, each row with the range that held it."""
-    source = SourceTable("public", "person_source")
-    database = StoredDatabase(spark, data_dir, source.schema_name, [source.table_name])
+    database, source = StoredDatabase(spark, data_dir), SourceTable("public", "person_source")
     table = full_load(database, source, scratch_path(spark, "extract"), "id", EXTRACT_RANGES)
     return table.read().select(*table.schema.names)
 

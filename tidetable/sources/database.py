@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidetable.filesystem import Folder
 from tidetable.functions.sql_text import identifier
 from tidetable.operators.envelope import SourceTable
 
@@ -64,15 +65,20 @@ class Database(Protocol):
 
 @dataclass(frozen=True)
 class StoredDatabase:
-    """A database that was dumped as ``<folder>/<table>.parquet``."""
+    """A database that was dumped as ``<folder>/<table>.parquet``: all there, or those named."""
 
     spark: SparkSession
     folder: str
-    schema_name: str
-    table_names: Sequence[str]
+    schema_name: str = "public"
+    table_names: Sequence[str] = ()
 
     def tables(self) -> list[SourceTable]:
-        return [SourceTable(self.schema_name, name) for name in self.table_names]
+        names = self.table_names or [
+            name.removesuffix(".parquet")
+            for name in Folder(self.spark, self.folder).names()
+            if name.endswith(".parquet")
+        ]
+        return [SourceTable(self.schema_name, name) for name in names]
 
     def count(self, table: SourceTable) -> int:
         return self.read(table).count()

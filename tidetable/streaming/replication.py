@@ -124,7 +124,7 @@ class EvolvingReplica(Replica):
             return F.when(json_kind(value).isin("string", "boolean"), value.cast("string"))
 
         members = F.transform_values(
-            members_of(numbers_as_strings(F.col("record")), "data"), scalar_text
+            members_of(F.expr(numbers_as_strings("record")), "data"), scalar_text
         )
         changes = self._changes(records).withColumn("_members", members)
         with cached(changes.selectExpr(*_ENTRY_COLUMNS, "_members")) as entries:

@@ -1,7 +1,8 @@
 """Keyed tables kept as plain Parquet folders and a small record of which ones count."""
 
+from tidetable.operators.history import VersionError
 from tidetable.table.keyed_table import KeyedTable
 from tidetable.table.spec import Conflict, Merge, TableSpec
-from tidetable.table.state import Commit, Progress, VersionError
+from tidetable.table.state import Commit, Progress
 
 __all__ = ["Commit", "Conflict", "KeyedTable", "Merge", "Progress", "TableSpec", "VersionError"]

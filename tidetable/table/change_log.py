@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetable.operators.history import BEFORE_ALL, History
+from tidetable.operators.history import BEFORE_ALL, History, VersionError
 from tidetable.operators.merge import (
     COMMIT_TIME,
     DELETE,
@@ -20,7 +20,7 @@ from tidetable.sources.literal import rows_to_table
 from tidetable.table.files import from_file_columns
 from tidetable.table.snapshot import Snapshot
 from tidetable.table.spec import Conflict
-from tidetable.table.state import Base, TableState, VersionError
+from tidetable.table.state import Base, TableState
 
 _COMMITS_SCHEMA = f"""
     {VERSION} bigint, {COMMIT_TIME} string, operation string, written_rows bigint,
@@ -71,9 +71,8 @@ def history_of(snapshot: Snapshot) -> History:
         )
         for commit in state.commits
     ]
-    return History(
-        log, rows_to_table(snapshot.files.spark, commits, _COMMITS_SCHEMA), state.spec.keys
-    )
+    listed = rows_to_table(snapshot.files.spark, commits, _COMMITS_SCHEMA)
+    return History(log, listed, state.spec.keys, state.horizon)
 
 
 def _loads(snapshot: Snapshot, after: int) -> list[Base]:

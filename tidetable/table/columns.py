@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 from tidetable.operators.evolution import SchemaError, merge_schemas, merge_types
+from tidetable.operators.merge import SYSTEM_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class Columns:
             name, kind = rename.get(field.name, field.name), widen.get(field.name, field.dataType)
             if merge_types(kind, field.dataType) != kind:
                 raise SchemaError(f"{field.name}: {kind.simpleString()} could lose values")
-            if name.lower() in map(str.lower, stored_as):
+            if name.lower() in map(str.lower, [*stored_as, *SYSTEM_COLUMNS]):
                 raise SchemaError(f"two columns would be called {name}")
             schema.add(name, kind)
             stored_as[name] = self.stored_as[field.name]

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from tidetable.filesystem import Folder
 from tidetable.functions.times import commit_time
-from tidetable.operators.evolution import SchemaError
-from tidetable.operators.history import BEFORE_ALL, History, compare_rows
+from tidetable.operators.evolution import SchemaError, schema_drift
+from tidetable.operators.history import BEFORE_ALL, History, VersionError, compare_rows
 from tidetable.operators.merge import (
     DELETE,
     OP,
@@ -29,7 +29,7 @@ from tidetable.sinks.partitioned import gather_partitions
 from tidetable.table.catalog import publish_view
 from tidetable.table.change_log import history_of, rows_stored_after, rows_written_after
 from tidetable.table.compaction import fold, tidy_after_commit
-from tidetable.table.files import TableFiles
+from tidetable.table.files import WRITE, TableFiles
 from tidetable.table.snapshot import Snapshot
 from tidetable.table.spec import Conflict, TableSpec
 from tidetable.table.state import (
@@ -38,7 +38,6 @@ from tidetable.table.state import (
     Commit,
     Progress,
     TableState,
-    VersionError,
     load_state,
     save_state,
 )
@@ -220,8 +219,8 @@ class KeyedTable:
         at: datetime | None = None,
     ) -> Commit:
         """Rename, widen and drop columns without touching a file. Lossy types are refused."""
-        state, spec, rename = self.state, self.spec, rename or {}
-        if needed := {*rename, *drop} & {*spec.keys, *spec.order_by, *spec.partition_by}:
+        state, rename = self.state, rename or {}
+        if needed := {*rename, *drop} & state.spec.columns:
             raise SchemaError(f"the table's spec depends on {sorted(needed)}")
         columns = state.schemas[-1].altered(state.next_version, rename, widen or {}, drop)
         commit = Commit(state.next_version, _next_commit_time(state, at), "alter", 0, 0)
@@ -252,7 +251,7 @@ class KeyedTable:
 
     def _winners(self, batch: DataFrame) -> DataFrame:
         spec = self.spec
-        order = [name for name in (*spec.order_by, *spec.tiebreak) if name in batch.columns]
+        order = [name for name in spec.batch_order if name in batch.columns]
         winners = precombine(batch, spec.keys, order).drop(*spec.tiebreak)
         return gather_partitions(winners, spec.partition_by)
 
@@ -286,10 +285,11 @@ class KeyedTable:
         marked = F.coalesce(OP, F.lit(operation)) if OP in rows.columns else F.lit(operation)
         rows = stamp_commit(rows.withColumn(OP, marked), version, time)
 
-        state = _make_room(state, rows, drop_others=effect is _Effect.REPLACE)
+        state = _make_room(state, rows, afresh=effect is _Effect.REPLACE)
         rows = rows.observe(written, F.count("*").alias("rows"))
         folder, size = self.files.write(rows, state, version)
-        if progress and effect is not _Effect.REPLACE and not written.get["rows"]:
+        count = written.get["rows"]
+        if progress and effect is not _Effect.REPLACE and not count:
             self.files.remove_if_own(folder)
             return None
         if effect is _Effect.MERGE:
@@ -299,7 +299,9 @@ class KeyedTable:
             replaces = None if effect is _Effect.REPLACE else []
             state = state.with_base(Base(version, folder, size, replaces, loaded=True))
 
-        commit = Commit(version, time, operation, written.get["rows"], offered.get["rejected"])
+        # Spark drops a stage without output from the plan, and its observation with it.
+        rejected = offered.get["rejected"] if count else batch.count()
+        commit = Commit(version, time, operation, count, rejected)
         state = state.with_commit(commit, progress)
         self._commit(tidy_after_commit(Snapshot.at(self.files, state, version)))
         return commit
@@ -319,13 +321,15 @@ def _next_commit_time(state: TableState, at: datetime | None) -> str:
     return max([commit_time(datetime.now(timezone.utc)), *earlier])
 
 
-def _make_room(state: TableState, rows: DataFrame, drop_others: bool) -> TableState:
-    """The state with a schema that holds the rows, from the next version on."""
+def _make_room(state: TableState, rows: DataFrame, afresh: bool) -> TableState:
+    """The state with a schema that holds the rows, from the next version on.
+
+    ``afresh`` drops the columns that the rows lack or give another type, except those of the spec.
+    """
     incoming = T.StructType([field for field in rows.schema if field.name not in SYSTEM_COLUMNS])
-    columns = state.schemas[-1]
-    if drop_others:
-        others = set(columns.schema.names) - set(incoming.names)
-        columns = columns.altered(state.next_version, {}, {}, others)
-    return state.with_columns(
-        columns.widened(state.next_version, incoming, state.file_schema.names)
-    )
+    columns, version = state.schemas[-1], state.next_version
+    if afresh:
+        changes = schema_drift(columns.schema, incoming)
+        outdated = {change.col_name for change in changes if change.change_kind != "added"}
+        columns = columns.altered(version, {}, {}, outdated - state.spec.columns)
+    return state.with_columns(columns.widened(version, incoming, [*state.file_schema.names, WRITE]))

@@ -55,6 +55,11 @@ class TableSpec:
         if self.conflict is Conflict.ORDERING and not self.order_by:
             raise ValueError("settling conflicts by ordering needs order_by")
 
+    @property
+    def columns(self) -> set[str]:
+        """The stored columns that the table can't do without."""
+        return {*self.keys, *self.order_by, *self.partition_by}
+
     @property
     def batch_order(self) -> tuple[str, ...]:
         """The columns by which the greatest row of a key wins its batch."""

@@ -22,10 +22,6 @@ from tidetable.table.columns import Columns
 from tidetable.table.spec import TableSpec
 
 
-class VersionError(LookupError):
-    """A version that was never committed, or has expired."""
-
-
 class Progress(NamedTuple):
     """How far a writer has come, saved with its commit so that a repeat can be recognized."""
 

@@ -22,6 +22,7 @@ from tidetable.sources.literal import rows_to_table
 from tidetable.table.compaction import fold, lasting_entries, rebase
 from tidetable.table.files import WRITE, from_file_columns, partition_label
 from tidetable.table.keyed_table import KeyedTable
+from tidetable.table.snapshot import Snapshot
 from tidetable.table.state import TableState
 
 logger = logging.getLogger(__name__)
@@ -50,15 +51,15 @@ def cluster(table: KeyedTable, columns: Sequence[str], file_bytes: int = TARGET_
 
 
 def resize_files(table: KeyedTable, rows_per_file: int) -> None:
-    """Rewrite the partitions whose files are too many or too large; leave the others alone.
+    """Rewrite the base's partitions whose files are too many or too large; leave the rest alone.
 
     A partition's rows are dealt out evenly to as few files as ``rows_per_file`` allows. They are
     dealt by their position in storage, so neither a hot key nor a mass of copies forms a lump.
     """
-    snapshot = table.snapshot()
-    partition_by = snapshot.state.spec.partition_by
-    if not snapshot.state.bases_at(snapshot.version):
+    state, partition_by = table.state, table.spec.partition_by
+    if not state.bases:
         return
+    snapshot = Snapshot.at(table.files, state, state.base_version(state.version))
     located = snapshot.base_scan().selectExpr(
         "*",
         f"{partition_label(partition_by)} AS _partition",
