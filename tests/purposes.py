@@ -80,7 +80,8 @@ def stream_progress_monitor(rows, db):
         db, f"WITH {ENVELOPES} SELECT count(*), (SELECT count(*) FROM complete) FROM records"
     )
     assert sum(row[2] for row in rows) == accepted
-    for number, (batch, taken, _, backlog, ms, rate, _, fastest, slowest) in enumerate(sorted(rows)):
+    for number, row in enumerate(sorted(rows)):
+        batch, taken, _, backlog, ms, rate, _, fastest, slowest = row
         records -= taken
         assert (batch, backlog) == (number, records)
         assert rate == pytest.approx(1000 * taken / ms) and 0 < fastest <= slowest

@@ -36,7 +36,8 @@ def test_a_table_from_load_to_export(spark, small_dir, tmp_path, capsys):
         "committed-on --name cli.staff --date 2025-03-03",
         f"commits {table}",
     )
-    exported = read_csv(spark, f"{tmp_path}/export", "id string, name string, age int, salary double")
+    schema = "id string, name string, age int, salary double"
+    exported = read_csv(spark, f"{tmp_path}/export", schema)
     current = spark.table("cli.staff")
     assert "pincode" in current.columns and "|restore" in capsys.readouterr().out
     assert set(plain_rows(exported)) == set(plain_rows(current.select(*exported.columns)))
@@ -57,7 +58,8 @@ def test_the_stream_jobs(spark, tmp_path):
         f"archive {consumer('archive')} --output {tmp_path}/archive",
         f"rebuild --archive {tmp_path}/archive --table {tmp_path}/rebuilt {person}",
     )
-    tables = [KeyedTable(spark, f"{tmp_path}/{name}") for name in ("upserted", "replica", "rebuilt")]
+    names = ("upserted", "replica", "rebuilt")
+    tables = [KeyedTable(spark, f"{tmp_path}/{name}") for name in names]
     assert [table.read().count() for table in tables] == [2, 1, 1]
 
 

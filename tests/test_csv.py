@@ -97,7 +97,7 @@ def test_crawling_registers_each_folder_and_a_second_run_updates_it(spark, tmp_p
     assert run().dtypes == [("code", "bigint"), ("city", "string")]
     (folder / "2.csv").write_text('City,code\n"Rye, East",B2\nshort\n')
     table = run()
-    assert dict(table.dtypes) == {"code": "string", "city": "string", catalog_name("City"): "string"}
+    assert dict(table.dtypes) == dict.fromkeys(["code", "city", catalog_name("City")], "string")
     assert sorted(plain_rows(table.select("code", "city", catalog_name("City")))) == [
         ("1", "Ely", None),
         ("B2", None, "Rye, East"),

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tests.comparing import physical_plan, plain_rows
 from tests.events import at, event, records
-from tests.untidy import BAD_TIMES
+from tests.untidy import ODD_TIMES
 from tidetable import SourceTable
 from tidetable.functions.times import parse_instant
 from tidetable.operators.envelope import decode_payload, parse_envelope, read_changes, reject_reason
@@ -26,8 +26,9 @@ ROW = (
     .add("active", T.BooleanType())
 )
 VALUES = [
-    "1", "-0", "7.0", "1e2", "12.50", '"7"', '""', '"NaN"', '"true"', '" a\\n\\"b\\" "', "true", "null",
-    "[]", '[1,{"id":2}]', '{"id":3}', '"{\\"id\\":4}"', "9223372036854775807", "9223372036854775808",
+    "1", "-0", "7.0", "1e2", "12.50", "9223372036854775807", "9223372036854775808", "true", "null",
+    '"7"', '""', '"NaN"', '"true"', '" a\\n\\"b\\" "', '"{\\"id\\":4}"',
+    "[]", '[1,{"id":2}]', '{"id":3}',
 ]
 DAMAGE = [*"{}[],:\"'\\ \t\n\x0b\x000.e-x", "NaN", "Infinity", "/**/", "],", ",{}", '],"token":""}']
 
@@ -118,7 +119,7 @@ def test_filters_do_not_multiply_the_parsing(spark, tmp_path):
 
 
 def test_only_real_instants_in_the_one_format_are_event_times(spark):
-    texts = [(text,) for text in BAD_TIMES]
+    texts = [(text,) for text in ODD_TIMES]
     frame = rows_to_table(spark, texts, "text string")
     accepted = frame.where(parse_instant(F.col("text")).isNotNull())
     assert sorted(plain_rows(accepted)) == [("1969-12-31T23:59:59Z",), ("2035-03-01T10:00:00.5Z",)]
@@ -126,7 +127,8 @@ def test_only_real_instants_in_the_one_format_are_event_times(spark):
 
 def test_changes_of_one_table_include_those_that_escape_its_name(spark):
     escaped = event(2, "DELETE", minute=5).replace(b'"person"', b'"\\u0070erson"')
-    batch = records(spark, [event(1), escaped, event(3, table="address", note="person"), event(None)])
+    others = [event(3, table="address", note="person"), event(None)]
+    batch = records(spark, [event(1), escaped, *others])
     changes = read_changes(batch, source=SourceTable("public", "person"))
     assert sorted(plain_rows(changes.select("row.id", "operation", "event_time"))) == [
         (1, "update", at(0)),
@@ -162,6 +164,7 @@ def test_rules_select_the_same_tables_by_name_and_in_a_stream(spark, pattern, se
     names = ["public.person", "audit.person", "public.tmp_a", "public.tmpXa", "public.a\nb"]
     tables = [SourceTable.parse(name) for name in names]
     selection = Selection([TablePattern.parse(pattern)])
-    events = rows_to_table(spark, [*tables, ("public", None)], "schema_name string, table_name string")
+    schema = "schema_name string, table_name string"
+    events = rows_to_table(spark, [*tables, ("public", None)], schema)
     assert {str(table) for table in tables if selection.selects(table)} == selected
     assert {".".join(row) for row in plain_rows(select_tables(events, selection))} == selected

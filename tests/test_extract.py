@@ -39,6 +39,12 @@ def test_jdbc_statements_split_a_table_into_even_disjoint_ranges(spark, tmp_path
     assert sorted(plain_rows(table.read().groupBy("range_no").count())) == [*enumerate(range_sizes)]
 
 
+def test_ranges_are_even_for_keys_too_large_for_a_double(spark, tmp_path):
+    spark.range(2**63 - 201, 2**63 - 1).write.parquet(str(tmp_path / "person_source.parquet"))
+    table = full_load(StoredDatabase(spark, str(tmp_path)), PERSONS, f"{tmp_path}/copy", "id", 8)
+    assert sorted(plain_rows(table.read().groupBy("range_no").count())) == [*enumerate([25] * 8)]
+
+
 def test_a_copy_that_lacks_rows_is_never_shown(spark, small_dir, tmp_path):
     class Lossy(StoredDatabase):
         def count(self, table):

@@ -74,7 +74,8 @@ def test_load_upsert_delete_and_widen(spark, create, batch, conflict, first_row)
         ("5", "Ezra", 40, 600.0, None),
     ]
     assert sorted(plain_rows(spark.table("lifecycle.staff"))) == sorted(plain_rows(table.read()))
-    written_that_day = {row.id for row in rows_committed_on(spark, "lifecycle.staff", "2025-03-03").collect()}
+    that_day = rows_committed_on(spark, "lifecycle.staff", "2025-03-03")
+    written_that_day = {row.id for row in that_day.collect()}
     assert written_that_day == ({"5"} if conflict is Conflict.ARRIVAL else {"1", "5"})
     that_evening = table.version_at(utc(2025, 3, 3, 23))
     assert [row[0] for row in contents(table, that_evening)] == ["1", "2", "3", "5", "6"]
@@ -176,7 +177,8 @@ def test_harmful_alterations_are_refused(spark, tmp_path, change):
 
 def test_nested_evolution_keeps_null_and_empty_apart(spark, tmp_path, batch):
     def schema(fields: str) -> str:
-        return f"id int, s struct<{fields}>, l array<struct<{fields}>>, m map<string, struct<{fields}>>"
+        item = f"struct<{fields}>"
+        return f"id int, one {item}, listed array<{item}>, mapped map<string, {item}>"
 
     table = KeyedTable.create(spark, str(tmp_path), TableSpec(keys=("id",)))
     old = [(1, None, None, None), (2, (None,), [], []), (3, (1,), [None, (2,)], [("k", (3,))])]
@@ -205,11 +207,15 @@ def test_unknown_tables_versions_and_specs_are_refused(spark, create, tmp_path):
 
 def test_merging_on_write_rewrites_only_the_touched_partitions(create, batch):
     table = create(partition_by=("age",), merge=Merge.ON_WRITE)
-    files = set(table.read().inputFiles())
+
+    def files_in_use() -> set[Path]:
+        scan = table.snapshot().base_scan()
+        return {Path(path) for (path,) in scan.select("_metadata.file_path").collect()}
+
+    before = files_in_use()
     table.upsert(batch(("1", "Ines", 30)))
-    in_use = {row[0] for row in table.snapshot().base_scan().select("_metadata.file_path").collect()}
-    assert sorted(Path(file).parent.name for file in in_use) == ["age=30", "age=35"]
-    assert [Path(f).parent.name for f in files if any(Path(f).parts[-3:] == Path(g).parts[-3:] for g in in_use)] == ["age=35"]
+    assert sorted(file.parent.name for file in files_in_use()) == ["age=30", "age=35"]
+    assert [file.parent.name for file in files_in_use() & before] == ["age=35"]
 
 
 def test_empty_text_is_refused_as_a_partition_value(create, batch):
@@ -229,11 +235,12 @@ def test_the_commit_date_reaches_the_scan_and_parameters_stay_values(spark, crea
     create().register("pushdown")
     plan = physical_plan(rows_committed_on(spark, "pushdown", "2025-03-02"))
     assert "StringStartsWith(_commit_time,20250302)" in plan
-    assert run_sql(spark, "SELECT * FROM pushdown WHERE name = :name", {"name": "' OR ''='"}).isEmpty()
+    by_name = "SELECT * FROM pushdown WHERE name = :name"
+    assert run_sql(spark, by_name, {"name": "' OR ''='"}).isEmpty()
 
 
 @pytest.mark.parametrize(
-    "row", [("1", "a"), (1, "a", 1), ("1", "a", "1"), ("1", "a", 1.5), ("1", "a", True), ("1", "a", 2**31)]
+    "row", [("1", "a"), (1, "a", 1), *(("1", "a", age) for age in ("1", 1.5, True, 2**31))]
 )
 def test_corrections_that_do_not_fit_the_schema_are_refused(spark, tmp_path, row):
     table = KeyedTable.create(spark, str(tmp_path), SPEC, T.StructType.fromDDL(NARROW))

@@ -85,5 +85,6 @@ def test_salted_join_spreads_hot_and_null_keys_over_tasks(spark, rows):
 
 
 def test_keeping_the_latest_row_reduces_before_the_shuffle(rows):
-    before_shuffle = physical_plan(keep_latest(rows, ["key"], ["seq"]), "simple").split("Exchange")[1]
+    plan = physical_plan(keep_latest(rows, ["key"], ["seq"]), "simple")
+    _, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle

@@ -97,7 +97,8 @@ def test_the_start_position_applies_to_the_first_start_only(spark, producer, pat
     for payload in (b"before the start", b"while stopped", b"while stopped again"):
         producer.send(payload)
         start_archive(producer.consumer(position=StartPosition.LATEST), path).awaitTermination()
-    assert sorted(plain_rows(read_archive(spark, path))) == [("while stopped",), ("while stopped again",)]
+    archived = sorted(record for (record,) in plain_rows(read_archive(spark, path)))
+    assert archived == ["while stopped", "while stopped again"]
 
 
 def test_counts_stay_exact_through_both_crashes(spark, producer, path):
@@ -144,7 +145,8 @@ def test_a_preview_ends_by_itself(spark, producer):
 )
 def test_replication_modes_and_a_late_change_after_a_delete(spark, producer, path, mode, expected):
     extract = rows_to_table(spark, [(1, "old"), (2, "old")], ROW)
-    for payloads in ([event(1, "delete", 5), event(3, minute=1)], [event(1, minute=4, name="late")]):
+    late = event(1, minute=4, name="late")
+    for payloads in ([event(1, "delete", 5), event(3, minute=1)], [late]):
         producer.send(*payloads)
         replica = Replica(spark, path, PERSON, ROW)
         if query := start_replication(producer.consumer(), replica, mode, extract):
@@ -175,7 +177,7 @@ def test_a_replica_grows_columns_and_keeps_them_over_restarts(spark, producer, p
         producer.send(payload)
         replica = EvolvingReplica(spark, path, PERSON)
         start_replication(producer.consumer(), replica, Mode.CHANGES).awaitTermination()
-    assert [name for name in replica.table.schema.names if name[0] != "_"] == ["id", "city", "price", "tags"]
+    assert replica.read().columns == ["id", "city", "price", "tags", "changed_at"]
     assert stored(spark, path, "id", "city", "price", "tags") == [
         (1, "Ely", None, None),
         (2, None, "12.50", None),
@@ -222,7 +224,8 @@ def test_a_late_change_joins_sessions_and_closed_ones_leave_the_state(spark, pro
 
 def test_a_retried_batch_is_logged_once(spark, producer, path, crash_after_next_commit):
     def start():
-        return monitoring.start_upsert_with_batch_log(producer.consumer(), path, f"{path}-log", RULES)
+        consumer = producer.consumer()
+        return monitoring.start_upsert_with_batch_log(consumer, path, f"{path}-log", RULES)
 
     producer.send(event(1, name="a"), event(1, name="b"), b"")
     crash_after_next_commit(f"{path}-log", start)
@@ -231,7 +234,8 @@ def test_a_retried_batch_is_logged_once(spark, producer, path, crash_after_next_
         producer.send(*payloads)
         start().awaitTermination()
     counts = ("batch_id", "record_count", "accepted_count", "id_count", "new_id_count")
-    assert stored(spark, f"{path}-log", *counts) == [(0, 3, 2, 1, 1), (1, 2, 2, 2, 1), (2, 1, 0, 0, 0)]
+    logged = stored(spark, f"{path}-log", *counts)
+    assert logged == [(0, 3, 2, 1, 1), (1, 2, 2, 2, 1), (2, 1, 0, 0, 0)]
 
 
 def test_a_summary_forgets_removed_values_completely(spark, path):
@@ -241,7 +245,8 @@ def test_a_summary_forgets_removed_values_completely(spark, path):
     source = KeyedTable.create(spark, path, TableSpec(keys=("id",)), amounts().schema)
 
     def refreshed() -> list[tuple]:
-        summary = IncrementalSummary(source, f"{path}-sum", {"team": F.col("team")}, sums=["amount"])
+        by_team = {"team": F.col("team")}
+        summary = IncrementalSummary(source, f"{path}-totals", by_team, sums=["amount"])
         summary.refresh()
         assert summary.consumed_version == source.version
         return plain_rows(summary.read())

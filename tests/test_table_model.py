@@ -115,7 +115,7 @@ def check_random_run(spark, path: str, spec: TableSpec, seed: int) -> None:
     table = KeyedTable(spark, path)
     expected = [(version, *row) for version in run.versions for row in run.live_rows(version)]
     for read in (table.read, table.history().state):
-        states = (read(version).select(F.lit(version), "id", "rank", "zone") for version in run.versions)
+        states = (read(v).select(F.lit(v), "id", "rank", "zone") for v in run.versions)
         assert_same_rows(plain_rows(reduce(DataFrame.union, states)), expected)
     table.register(f"random_run_{seed}")
     by_name = spark.table(f"random_run_{seed}").select("id", "rank", "zone")
@@ -131,6 +131,6 @@ def check_random_run(spark, path: str, spec: TableSpec, seed: int) -> None:
         (4, Conflict.ORDERING, Merge.ON_WRITE, ()),
     ],
 )
-def test_every_version_holds_what_the_model_holds(spark, tmp_path, seed, conflict, merge, partition_by):
+def test_every_version_matches_the_model(spark, tmp_path, seed, conflict, merge, partition_by):
     spec = TableSpec(("id",), ("rank",), ("seq",), partition_by, conflict, merge)
     check_random_run(spark, str(tmp_path), spec, seed)

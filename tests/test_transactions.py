@@ -33,7 +33,7 @@ def test_components_of_long_chains_stars_and_cycles(spark, tmp_path):
 
 
 def test_transactions_chained_through_keys_form_one_group(spark):
-    chain = [event(key, transaction=100 - number) for number in range(60) for key in (number, number + 1)]
+    chain = [event(link + end, transaction=100 - link) for link in range(60) for end in (0, 1)]
     apart = [event(0, table="address", transaction=7), event(0, transaction=None)]
     groups = plain_rows(apply_groups(changes(spark, chain + apart)))
     assert sorted(groups) == [(7, 7, 1), *((number, 41, 60) for number in range(41, 101))]

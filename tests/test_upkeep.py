@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import plain_rows
-from tidetable import KeyedTable, TableSpec
+from tidetable import KeyedTable, Merge, TableSpec
 from tidetable.table import VersionError, compaction, upkeep
 
 
@@ -22,7 +22,8 @@ def table(spark, tmp_path) -> KeyedTable:
 
 
 def numbers(spark, start: int, end: int):
-    return spark.range(start, end, numPartitions=1).selectExpr("id", f"xxhash64(id, {end}) AS value")
+    ids = spark.range(start, end, numPartitions=1)
+    return ids.selectExpr("id", f"xxhash64(id, {end}) AS value")
 
 
 def base_files(table: KeyedTable) -> dict[Path, int]:
@@ -63,7 +64,8 @@ def test_compacting_twice_changes_nothing(spark, table):
 
 def test_resizing_evens_out_files_even_among_copies_and_spares_tidy_partitions(spark, tmp_path):
     table = KeyedTable.create(spark, str(tmp_path), TableSpec(partition_by=("day",)))
-    table.bulk_insert(spark.range(0, 9000, numPartitions=12).selectExpr("id % 2 AS day", "0 AS same"))
+    scattered = spark.range(0, 9000, numPartitions=12)
+    table.bulk_insert(scattered.selectExpr("id % 2 AS day", "0 AS same"))
     table.insert(spark.range(0, 10, numPartitions=1).selectExpr("2L AS day", "0 AS same"))
     before = base_files(table)
     upkeep.resize_files(table, 1000)
@@ -97,6 +99,16 @@ def test_expired_versions_are_refused_and_their_rows_gone(spark, table):
     assert table.state == state
 
 
+def test_a_table_that_keeps_few_versions_stays_small(spark, tmp_path):
+    spec = TableSpec(keys=("id",), merge=Merge.ON_WRITE, keep_versions=2)
+    table = KeyedTable.create(spark, str(tmp_path), spec)
+    for number in range(1, 6):
+        table.confirm(table.upsert(numbers(spark, number - 1, number)))
+    assert [commit.version for commit in table.state.commits] == [4, 5]
+    assert [table.read(version).count() for version in (4, 5)] == [4, 5]
+    assert set(table.files.versions_by_folder().values()) == {4, 5}
+
+
 def test_cleaning_spares_a_write_that_may_still_be_running(spark, table):
     crash(table)
     upkeep.clean(table)

@@ -15,6 +15,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.events import event
 from tidetable.functions.times import DAY, HOUR, MINUTE, utc
 
 TICK = timedelta(microseconds=1)
@@ -37,21 +38,22 @@ SOURCES = [
     ("public", "tmp_person"), ("public", "attachment"), ("public", "Person"), (None, "person"),
     ("public", None), ("", ""),
 ]
-OPERATIONS = ["insert", "update", "update", "UPDATE", "delete", "Delete", "load", "update ", "", None]
+OPERATIONS = ["insert", *["update"] * 2, "UPDATE", "delete", "Delete", "load", "update ", "", None]
 # Instants at which some query draws a line.
 EDGES = [
     utc(2025, 3, 1), utc(2025, 3, 5, 3, 10), utc(2025, 3, 7), utc(2025, 3, 8), utc(2025, 3, 11, 14),
     utc(2025, 3, 11, 15), utc(2025, 3, 13),
 ]
-BAD_TIMES = [
+ODD_TIMES = [
     None, "", "n/a", "2025-02-30T10:00:00Z", "2025-03-01T24:00:00Z", "2025-03-01T10:00:60Z",
     "2025-03-01 10:00:00Z", "2025-03-01T10:00:00", "2025-03-01T10:00:00.1234567Z",
-    "2025-03-01T10:00:00Z\n", "0000-01-01T00:00:00Z", "2035-03-01T10:00:00.5Z", "1969-12-31T23:59:59Z",
+    "2025-03-01T10:00:00Z\n", "0000-01-01T00:00:00Z", "2035-03-01T10:00:00.5Z",
+    "1969-12-31T23:59:59Z",
 ]
 CSV_FIELDS = [
     "", '""', "7", "-7", "+7", " 7", "1" * 19, "9" * 19, "1.50", "1.", "1e3", "TRUE", "false",
-    "\N{ARABIC-INDIC DIGIT THREE}",
-    "2025-03-01", "2025-02-30", "Ada", '"a,b"', '"say ""hi"""', 'in"side', "back\\", '"open', '"shut"x',
+    "\N{ARABIC-INDIC DIGIT THREE}", "2025-03-01", "2025-02-30", "Ada", '"a,b"', '"say ""hi"""',
+    'in"side', "back\\", '"open', '"shut"x',
 ]
 
 
@@ -122,9 +124,13 @@ def _stream(random: Random) -> list[tuple]:
             key, payload = "csv:person", ",".join(fields).encode()
         elif damage < 0.26 and records:
             _, _, key, happened, payload = pick(records[:40])
-        records.append((seq, pick(["s0", "s0", "s1", "S1", ""]), key, happened + pick(lags), payload))
-    records.append((9000, "s0", "large", EDGES[2], b" " * 1_000_001))
-    return records + random.choices(records[:-1], k=60) + [records[0]] * 200
+        shard = pick(["s0", "s0", "s1", "S1", ""])
+        records.append((seq, shard, key, happened + pick(lags), payload))
+    copies = random.choices(records, k=60) + [records[0]] * 200
+    far_ahead = event(1).replace(b"2025-03-01T00:00:00.000000", b"9999-12-31T12:59:59.999999")
+    oversized = b" " * 1_000_001
+    extremes = [(9000, "s0", "large", EDGES[2], oversized), (9001, "s9", "a", EDGES[2], far_ahead)]
+    return records + copies + extremes
 
 
 def _envelope(random: Random, happened: datetime) -> bytes:
@@ -133,7 +139,7 @@ def _envelope(random: Random, happened: datetime) -> bytes:
         "id": pick([*NUMERIC_IDS, *range(100, 130), *[7] * 20, None, "7", 7.0, 2**63]),
         "name": pick([*TEXTS, 12, True]),
         "gender": pick(["F", "F", "F", "f", "", None]),
-        "time_stamp": pick(["2025-03-01 10:00:00", "2025-03-02 10:00:00", "", ASTRAL, NEAR_END, None]),
+        "time_stamp": pick(["2025-03-01 10:00", "2025-03-02 10:00", "", ASTRAL, NEAR_END, None]),
         "salary": pick([89999.99, 90000, 1e5, "95000", None, True]),
         "person_id": pick([*NUMERIC_IDS, None, "7"]),
         "succeeded": pick([True, False, "true", 1, None]),
@@ -143,7 +149,7 @@ def _envelope(random: Random, happened: datetime) -> bytes:
     }
     schema_name, table_name = pick(SOURCES)
     metadata = {
-        "timestamp": pick([f"{happened:%Y-%m-%dT%H:%M:%S.%f}Z"] * 100 + BAD_TIMES),
+        "timestamp": pick([f"{happened:%Y-%m-%dT%H:%M:%S.%f}Z"] * 100 + ODD_TIMES),
         "record-type": pick(["data"] * 9 + ["control", "Control", None]),
         "operation": pick(OPERATIONS),
         "schema-name": schema_name,
@@ -184,7 +190,8 @@ def _member_history(random: Random) -> tuple[list[tuple], list[tuple]]:
     pick = random.choice
     versions = range(-3, 45)
     unfinished = {-3, 11, 21, 43, 44}
-    columns = [("id", "string"), ("age", "int"), ("age", "bigint"), ("Age", None), (None, "int"), None]
+    columns = [("id", "string"), ("age", "int"), ("age", "bigint"), ("Age", None), (None, "int")]
+    columns.append(None)
     commits = [
         (
             version,
@@ -207,8 +214,8 @@ def _member_history(random: Random) -> tuple[list[tuple], list[tuple]]:
 
 def _csv_lines(random: Random) -> list[tuple]:
     headers = [
-        "name,age,city", "city,name,age,pincode", 'salary,"age",,age', "name,Name,a b,x.y", '"broken',
-        "", ",", "name",
+        "name,age,city", "city,name,age,pincode", 'salary,"age",,age', "name,Name,a b,x.y",
+        '"broken', "", ",", "name",
     ]
     folders = ["profile/", "profile/2025/", "profile/", "Profile/", "profile2/", "/", "a b../"]
     lines = [

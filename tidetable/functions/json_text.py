@@ -4,11 +4,11 @@ On its own, ``from_json`` ignores whatever follows the first value, cannot tell
 from a mistyped member, keeps an earlier value when a repeated member is mistyped, and passes a
 fraction through a double on its way into a text field. So:
 
-* The text is parsed inside a frame, ``{"items": [<text>], "token": <token>}``. The token is
-  only reached, with a list of one, if the text is exactly one value.
-* The few texts that the typed parse complains about are parsed again as a variant. That settles
-  whether they are well formed, and of which kind the last of each member is.
-* The few with such a fraction are parsed again with their numbers quoted.
+* The text is parsed inside a frame, ``{"items": [<text>], "token": <token>}``. The token is only
+  reached, after a list of one, if the text is exactly one value.
+* The few texts that this parse complains about, or in which it may have respelled a number, are
+  parsed again as variants. Those settle whether the text is well formed, of which kind the last
+  of each member is, and how a number was written.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from tidetable.functions.sql_text import identifier, literal
 _TOKEN = uuid.uuid4().hex[:16]
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', '_complaint')"
+    " 'columnNameOfCorruptRecord', 'complaint')"
 )
 # The variant types that may fill a field of each declared type.
 _FITTING_VARIANTS = (
@@ -37,77 +37,55 @@ _FITTING_VARIANTS = (
     ((T.StructType, T.MapType), "^OBJECT"),
     (T.DataType, "."),
 )
-# How Java prints a double.
-_RESPELLED_NUMBER = r'(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")'
+_PRINTED_DOUBLE = r'^(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")$'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*+)'
 
 
 def extract_objects(rows: DataFrame, text: str, objects: Mapping[str, T.StructType]) -> DataFrame:
     """Read declared object members out of the JSON object in column ``text``.
 
-    Adds ``malformed``, true unless the text is exactly one well-formed object, and ``parsed``,
-    a struct with one struct per entry of ``objects``. A missing or mistyped field is null and
-    leaves the others readable; of a repeated member the last counts. No text fails the job.
+    Adds ``parsed``, a struct with one struct per entry of ``objects``; it is null unless the text
+    is exactly one well-formed object. A missing or mistyped field is null and leaves the others
+    readable, and of a repeated member the last counts. No text fails the job.
     """
     _accept_untidy_objects(rows.sparkSession)
     text = identifier(text)
     document = T.StructType([T.StructField(name, schema) for name, schema in objects.items()])
     frame = T.StructType().add("items", T.ArrayType(document))
-    frame.add("token", T.StringType()).add("_complaint", T.StringType())
-    framed = f"""concat('{{"items":[', {text}, '],"token":"{_TOKEN}"}}')"""
+    frame.add("token", T.StringType()).add("complaint", T.StringType())
 
     opens_object = rf"startswith({text}, '{{') OR {text} RLIKE r'\A\s+\{{'"
-    quick = f"IF({opens_object}, {_from_json(framed, frame)}, NULL)"
-    careful = f"IF(_quick._complaint IS NULL, NULL, try_parse_json({framed}))"
-    well_formed = f"""IF(_quick._complaint IS NULL,
-        _quick.token = '{_TOKEN}' AND size(_quick.items) = 1,
-        try_variant_get(_careful, '$.token', 'string') = '{_TOKEN}'
-          AND try_variant_get(_careful, '$.items[1]') IS NULL)"""
-    texts = [
-        _field("_document", name, field.name)
-        for name, schema in objects.items()
-        for field in schema
-        if field.dataType == T.StringType()
-    ]
-    respelled = f"concat_ws(' ', '', {', '.join([*texts, "''"])}) RLIKE r' {_RESPELLED_NUMBER} '"
-    verbatim = f"IF({respelled}, try_parse_json({numbers_as_strings(text)}), NULL)"
-    members = ", ".join(
-        f"{literal(name)}, {_fitting_fields(name, schema)}" for name, schema in objects.items()
-    )
-    return (
-        rows.selectExpr("*", _once(quick, "_quick"))
-        .selectExpr("*", _once(careful, "_careful"))
-        .selectExpr("*", _once(f"IF({well_formed}, get(_quick.items, 0), NULL)", "_document"))
-        .selectExpr("*", _once(verbatim, "_verbatim"))
-        .selectExpr(
-            "* EXCEPT (_quick, _careful, _document, _verbatim)",
-            "_document IS NULL AS malformed",
-            f"named_struct({members}) AS parsed",
-        )
+    quick = f"from_json({_framed(text)}, {literal(frame.json())}, {_STRICT_OPTIONS})"
+    parsed = _let(
+        "_quick",
+        f"IF({opens_object}, {quick}, NULL)",
+        f"""CASE WHEN _quick.complaint IS NOT NULL OR {_may_be_respelled(document)}
+                 THEN {_read_carefully(text, document)}
+                 WHEN _quick.token = '{_TOKEN}' AND size(_quick.items) = 1
+                 THEN get(_quick.items, 0) END""",
     )
+    # A one-row generator keeps Catalyst from copying the parse into every filter on a field.
+    return rows.selectExpr("*", f"explode(array({parsed})) AS parsed")
 
 
-def members_of(text: Column, name: str) -> Column:
+def members_of(text: str, name: str, numbers_as_text: bool = False) -> Column:
     """The direct members of the object member ``name``, as a map of variants; else null.
 
-    For well-formed text that has passed through ``extract_objects``.
+    ``text`` is a column that ``extract_objects`` has found well formed.
     """
-    return F.try_variant_get(F.try_parse_json(text), _path("$", name), "map<string, variant>")
-
-
-def numbers_as_strings(text: str) -> str:
-    """SQL that quotes every number in well-formed JSON, so parsing keeps its digits as written."""
-    return f"""regexp_replace({text}, {literal(_STRING_OR_NUMBER)}, '"$1$2"')"""
+    source = _quote_numbers(identifier(text)) if numbers_as_text else identifier(text)
+    return F.expr(
+        f"try_variant_get(try_parse_json({source}), {_path('$', name)}, 'map<string, variant>')"
+    )
 
 
 def json_kind(value: Column) -> Column:
     """A variant's JSON kind: string, number, boolean, null, object or array."""
-    name = F.substring(F.schema_of_variant(value), 1, 4)
     kinds = F.expr(
         "map('STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null', 'OBJE', 'object',"
         " 'ARRA', 'array', 'BIGI', 'number', 'DECI', 'number', 'DOUB', 'number')"
     )
-    return F.try_element_at(kinds, name)
+    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 4))
 
 
 def _accept_untidy_objects(spark: SparkSession) -> None:
@@ -116,35 +94,64 @@ def _accept_untidy_objects(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.json.enablePartialResults", "true")
 
 
-def _once(expression: str, name: str) -> str:
-    """A one-row generator: it keeps Catalyst from copying the expression into each filter."""
-    return f"explode(array({expression})) AS {name}"
+def _may_be_respelled(document: T.StructType) -> str:
+    texts = [
+        _quick_value(member.name, field.name)
+        for member in document
+        for field in member.dataType
+        if field.dataType == T.StringType()
+    ]
+    return " OR ".join(map(_looks_like_double, texts)) or "false"
 
 
-def _field(*names: str) -> str:
-    return ".".join(map(identifier, names))
+def _looks_like_double(value: str) -> str:
+    """The comparison spares the pattern all text that starts with a letter."""
+    return f"({value} < ':' AND {value} RLIKE {literal(_PRINTED_DOUBLE)})"
 
 
-def _path(root: str, *names: str) -> str:
-    return root + "".join(f'["{name}"]' for name in names)
+def _read_carefully(text: str, document: T.StructType) -> str:
+    """The quick parse's fields, less those that the variants show to be wrong."""
 
+    def checked(member: str, field: T.StructField) -> str:
+        value = _quick_value(member, field.name)
+        if field.dataType == T.StringType():
+            quoted = f"try_parse_json({_quote_numbers(text)})"
+            written = f"try_variant_get({quoted}, {_path('$', member, field.name)}, 'string')"
+            value = f"IF({_looks_like_double(value)}, {written}, {value})"
+        fitting = next(fits for kind, fits in _FITTING_VARIANTS if isinstance(field.dataType, kind))
+        last = f"try_variant_get(_careful, {_path('$.items[0]', member, field.name)})"
+        return f"IF(schema_of_variant({last}) RLIKE '{fitting}', {value}, NULL)"
 
-def _from_json(text: str, schema: T.StructType) -> str:
-    return f"from_json({text}, {literal(schema.json())}, {_STRICT_OPTIONS})"
+    def checked_fields(member: T.StructField) -> str:
+        return _struct({field.name: checked(member.name, field) for field in member.dataType})
 
+    members = _struct({member.name: checked_fields(member) for member in document})
+    one_value = f"""try_variant_get(_careful, '$.token', 'string') = '{_TOKEN}'
+        AND try_variant_get(_careful, '$.items[1]') IS NULL"""
+    return _let("_careful", f"try_parse_json({_framed(text)})", f"IF({one_value}, {members}, NULL)")
 
-def _fitting_fields(name: str, schema: T.StructType) -> str:
-    fields = []
-    for field in schema:
-        fitting = next(
-            pattern for kind, pattern in _FITTING_VARIANTS if isinstance(field.dataType, kind)
-        )
-        last = f"try_variant_get(_careful, {literal(_path('$.items[0]', name, field.name))})"
-        fits = f"_careful IS NULL OR schema_of_variant({last}) RLIKE '{fitting}'"
-        value = _field("_document", name, field.name)
-        if field.dataType == T.StringType():
-            respelled = f"_verbatim IS NOT NULL AND {value} RLIKE r'^{_RESPELLED_NUMBER}$'"
-            written = f"variant_get(_verbatim, {literal(_path('$', name, field.name))}, 'string')"
-            value = f"IF({respelled}, {written}, {value})"
-        fields.append(f"{literal(field.name)}, IF({fits}, {value}, NULL)")
-    return f"named_struct({', '.join(fields)})"
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _framed(text: str) -> str:
+    return f"""concat('{{"items":[', {text}, '],"token":"{_TOKEN}"}}')"""
+
+
+def _quote_numbers(text: str) -> str:
+    return f"""regexp_replace({text}, {literal(_STRING_OR_NUMBER)}, '"$1$2"')"""
+
+
+def _quick_value(member: str, field: str) -> str:
+    return f"get(_quick.items, 0).{identifier(member)}.{identifier(field)}"
+
+
+def _path(root: str, *names: str) -> str:
+    return literal(root + "".join(f'["{name}"]' for name in names))
+
+
+def _struct(fields: Mapping[str, str]) -> str:
+    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
+    return f"named_struct({pairs})"

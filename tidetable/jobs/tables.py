@@ -43,7 +43,9 @@ def upsert_then_delete(
     return commits
 
 
-def evolve_table(table: KeyedTable, batch: DataFrame, at: datetime | None = None) -> list[ColumnChange]:
+def evolve_table(
+    table: KeyedTable, batch: DataFrame, at: datetime | None = None
+) -> list[ColumnChange]:
     """Upsert a batch with a newer schema, and report what that did to the table's columns."""
     before = table.schema
     table.confirm(table.upsert(batch, at=at))
@@ -53,7 +55,7 @@ def evolve_table(table: KeyedTable, batch: DataFrame, at: datetime | None = None
 
 
 def delete_and_report(table: KeyedTable, key_rows: DataFrame) -> DataFrame:
-    """Delete keys, and list each with its ``outcome``, deleted or not_found, and the removed row."""
+    """Delete keys, and list each with its ``outcome``, deleted or not_found, and its last row."""
     keys, before = [*table.spec.keys], table.snapshot()
     table.confirm(table.delete(key_rows))
     requested = key_rows.select(*keys).where(has_key(keys)).distinct()

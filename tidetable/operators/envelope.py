@@ -73,6 +73,7 @@ def parse_envelope(
     parsed = extract_objects(records, "record", {"data": row_schema, "metadata": wire_schema})
     return parsed.selectExpr(
         "* EXCEPT (parsed)",
+        "parsed IS NULL AS malformed",
         "parsed.data AS row",
         *(f"parsed.metadata.{identifier(METADATA[name].name)} AS {name}" for name in metadata),
     )
@@ -85,7 +86,7 @@ def flatten_envelope(envelopes: DataFrame) -> DataFrame:
 
 def has_fields(names: Sequence[str]) -> Column:
     """Whether none of the named fields of ``row`` is null. Empty text is a value."""
-    return F.expr(" AND ".join([f"row.{identifier(name)} IS NOT NULL" for name in names] or ["true"]))
+    return F.expr(" AND ".join(f"row.{identifier(name)} IS NOT NULL" for name in names) or "true")
 
 
 def complete_rows(records: DataFrame, row_schema: T.StructType) -> DataFrame:
@@ -124,9 +125,8 @@ def read_changes(
         usable &= F.col("table_name") == source.table_name
     return (
         parse_envelope(records, row_schema, _CHANGE_METADATA)
-        .withColumns(
-            {"operation": F.lower("operation"), "event_time": parse_instant(F.col("meta_timestamp"))}
-        )
+        .withColumn("operation", F.lower("operation"))
+        .withColumn("event_time", parse_instant(F.col("meta_timestamp")))
         .where(usable)
         .where("schema_name IS NOT NULL AND table_name IS NOT NULL AND event_time IS NOT NULL")
         .drop("malformed", "meta_timestamp")
@@ -172,7 +172,9 @@ def parse_csv_payloads(records: DataFrame, line_schema: T.StructType) -> DataFra
 def _may_mention(records: DataFrame, word: str) -> Column:
     """A cheap test that spares parsing most records of other tables, and loses none of this one.
 
-    Without a backslash in it, JSON can hold a string only by spelling it out.
+    Short of a Unicode escape, JSON can hold a plain word only by spelling it out.
     """
-    text = F.expr("record" if "record" in records.columns else "make_valid_utf8(string(data))")
-    return text.contains(f'"{word}"') | text.contains("\\")
+    if not word.isidentifier():
+        return F.lit(True)
+    text = F.col("record" if "record" in records.columns else "data").cast("string")
+    return text.contains(f'"{word}"') | text.contains("\\u")

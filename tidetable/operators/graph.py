@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.operators.skew import salted_join
+from tidetable.operators.skew import hot_keys, salted_join
 from tidetable.scratch import materialize, materialize_counted
 
 
@@ -21,12 +21,14 @@ def connected_components(edges: DataFrame, work_path: str) -> DataFrame:
     merges: list[DataFrame] = []
     links, remaining = materialize_counted(_both_ways(edges), work_path)
     while remaining:
-        merge = materialize(_first_within_two_edges(links, len(merges)), work_path)
+        # Every link is there in both directions, so both ends have the same hot nodes.
+        hot = materialize(hot_keys(links, ["a"], ["b"]), work_path)
+        merge = materialize(_first_within_two_edges(links, hot, seed=len(merges)), work_path)
         merges.append(merge)
         contracted = links.where("a < b")
-        for end, other in ("ab", "ba"):
+        for end, other in (("a", "b"), ("b", "a")):
             lookup = merge.toDF(end, f"new_{end}")
-            contracted = salted_join(contracted, lookup, [end], "inner", [other], like=links)
+            contracted = salted_join(contracted, lookup, [end], "inner", [other], hot)
         contracted = contracted.selectExpr("new_a AS a", "new_b AS b")
         links, remaining = materialize_counted(_both_ways(contracted), work_path)
 
@@ -44,14 +46,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr(directions).distinct()
 
 
-def _first_within_two_edges(links: DataFrame, seed: int) -> DataFrame:
+def _first_within_two_edges(links: DataFrame, hot: DataFrame, seed: int) -> DataFrame:
     def turn(node: str) -> str:
         return f"struct(xxhash64({node}, {seed}) AS turn, {node} AS node)"
 
     nearby = links.groupBy("a").agg(F.expr(f"min(least({turn('a')}, {turn('b')})) AS first"))
-    # A node's own neighbours are among its neighbours' choices, since each choice includes itself.
+    # Between them, a node's neighbours have considered the node, themselves and all of theirs.
     return (
-        salted_join(links, nearby, ["a"], "inner", ["b"])
+        salted_join(links, nearby, ["a"], "inner", ["b"], hot)
         .groupBy(F.col("b").alias("node"))
         .agg(F.expr("min(first).node AS component"))
     )

@@ -173,7 +173,9 @@ def version_diff(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """The keys that differ between two states, with ``old_<value>`` and ``new_<value>``."""
-    sides = [F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in values]
+    sides = [
+        F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in values
+    ]
     return (
         compare_rows(old, new, keys, values)
         .where("change_kind <> 'unchanged'")

@@ -16,33 +16,42 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidetable.functions.sql_text import identifiers
+from tidetable.functions.sql_text import identifier, identifiers
 from tidetable.session import shuffle_partitions
 
 LANDMARKS_PER_PARTITION = 8
 MAX_LANDMARKS = 16_383
 
 
+def landmarks(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` rows with the least hashes; every scan finds the same ones."""
+    return rows.select(*columns).orderBy(F.xxhash64(*columns), *columns).limit(count)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The keys with more than one landmark, and into how many shares to split each."""
+    found = landmarks(rows, [*keys, *spread_by], _landmark_count(rows))
+    return found.groupBy(_as_one_key(keys)).agg(F.expr("count(*) AS _shares")).where("_shares > 1")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
     spread_by: Sequence[str],
-    like: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with hot keys to a lookup that has few rows per key.
 
     A hot key's rows are dealt out by the hash of ``spread_by`` and its lookup rows are copied to
     each share. Other keys are joined as usual. ``how`` is inner, left, left_semi or left_anti.
-    If ``rows`` is costly to compute, hot keys can be looked for in a stored ``like`` instead.
+    A job that joins the same rows repeatedly can pass their stored ``hot_keys`` as ``hot``.
     """
-    key = _as_one_key(keys)
-    landmarks = _landmarks(rows if like is None else like, keys, spread_by)
-    shares = F.broadcast(landmarks.groupBy(key).agg(F.expr("count(*) AS _shares")))
+    hot = F.broadcast(hot_keys(rows, keys, spread_by) if hot is None else hot)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_shares = side.select("*", key).join(shares, "_key", "left")
+        with_shares = side.select("*", _as_one_key(keys)).join(hot, "_key", "left")
         return with_shares.selectExpr("* EXCEPT (_key, _shares)", f"{salt} AS _salt")
 
     dealt = salted(rows, f"pmod(xxhash64({identifiers(spread_by)}), coalesce(_shares, 1L))")
@@ -140,7 +149,8 @@ def scan_in_order(
 
 def _as_one_key(keys: Sequence[str]) -> Column:
     """Unlike bare columns, structs match when they hold nulls, so a null key can be split too."""
-    return F.expr(f"struct({identifiers(keys)}) AS _key")
+    parts = (f"{identifier(key)} AS part_{place}" for place, key in enumerate(keys))
+    return F.expr(f"struct({', '.join(parts)}) AS _key")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -151,18 +161,12 @@ def _landmark_count(rows: DataFrame) -> int:
     return min(LANDMARKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, MAX_LANDMARKS)
 
 
-def _landmarks(rows: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:
-    """The rows with the least hashes. The order is total, so every scan finds the same ones."""
-    columns = [*keys, *others]
-    return rows.select(*columns).orderBy(F.xxhash64(*columns), *columns).limit(_landmark_count(rows))
-
-
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``: how many of its key's landmarks lie at or before the row."""
     key = _as_one_key(keys)
     position = f"struct({identifiers(order)})"
     cuts = (
-        _landmarks(rows, keys, order)
+        landmarks(rows, [*keys, *order], _landmark_count(rows))
         .groupBy(key)
         .agg(F.expr(f"sort_array(collect_list({position})) AS _cuts"))
     )

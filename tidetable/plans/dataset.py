@@ -98,7 +98,7 @@ class Dataset:
         return Consumer(self.stream(), scratch_path(self.spark, "checkpoint"), trigger=CATCH_UP)
 
     def replay(self, delivery: Column | None = None) -> AbstractContextManager[Replay]:
-        """The stream's records, to be delivered again; by default in a few arrival-ordered parts."""
+        """The stream's records, to be delivered again; by default in a few parts by arrival."""
         if delivery is None:
             delivery = even_deliveries(self.table("stream_records"), "arrival_ts", REPLAY_BATCHES)
         return replay(self.records(), delivery)

@@ -16,7 +16,7 @@ from tidetable.operators.selection import Selection, TablePattern
 from tidetable.plans.dataset import PERSON_ROW, Dataset
 from tidetable.plans.sql_terms import CHANGES, ENVELOPES, RECORDS, csv_fields, last_change
 from tidetable.reports.drift import payload_fields
-from tidetable.scratch import scratch_path
+from tidetable.scratch import materialize, scratch_path
 from tidetable.sinks.partitioned import write_partitions
 
 CSV_PRODUCER_PREFIX = "csv:"
@@ -41,6 +41,15 @@ SELECT seq, malformed, id, name, gender, time_stamp, meta_timestamp, record_type
 FROM envelopes"""
 
 
+def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events whose row has no null field: what validation lets through to the upsert."""
+    return envelope.complete_rows(Dataset(spark, data_dir).records(), PERSON_ROW)
+
+
+REQUIRE_FIELDS_SQL = f"""WITH {ENVELOPES}
+SELECT seq, id, name, gender, time_stamp, operation FROM complete"""
+
+
 def parse_csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the older producer, which sends one CSV line instead of an envelope."""
     records = Dataset(spark, data_dir).table("stream_records")
@@ -111,9 +120,10 @@ def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes stored by event date, after a first write and a later reload of the recent dates."""
     changes = Dataset(spark, data_dir).changes().withColumn("event_date", utc_date("event_time"))
     columns = ["seq", "event_date", *CHANGE_KEY, "operation"]
+    changes = materialize(changes.select(*columns, "arrival_ts").distinct())
     path = scratch_path(spark, "changes")
     for wanted in (F.col("arrival_ts") < FIRST_WRITE_AT, F.col("event_date") >= RELOAD_FROM):
-        write_partitions(changes.where(wanted).select(*columns).distinct(), path, ["event_date"])
+        write_partitions(changes.where(wanted).select(*columns), path, ["event_date"])
     return spark.read.schema(changes.select(*columns).schema).parquet(path).select(*columns)
 
 

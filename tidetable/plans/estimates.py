@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidetable.functions.times import utc
 from tidetable.plans.dataset import MEMBER_VALUES, PERSON, Dataset
@@ -18,7 +17,7 @@ LAG_SHARES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 HOT_SHARE = 0.015
 FORECAST_PERIOD = Period(start=utc(2025, 3, 1), split=utc(2025, 3, 13), end=utc(2025, 3, 15))
 ANOMALY_PERIOD = Period(start=utc(2025, 3, 1), split=utc(2025, 3, 8), end=utc(2025, 3, 15))
-# Members with a salary either teach the model or, by their id, are held out to judge it.
+# Members with a salary either teach the model or, by their id, are held out to score it.
 SALARY_ROW_USE = """
     CASE WHEN (abs(salary) < double('inf')) IS NOT TRUE THEN 'fill'
          WHEN endswith(id, '0') OR endswith(id, '5') THEN 'test' ELSE 'train' END"""
@@ -77,8 +76,8 @@ WHERE hour_of_day = hour(hour_start) AND hour_start >= TIMESTAMP '2025-03-08'"""
 
 
 def salary_backfill_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A salary estimated from age for every member, meant for those written before the column was."""
+    """A salary estimated from age for every member, to fill in where none was ever written."""
     members = Dataset(spark, data_dir).members().state().where("age IS NOT NULL")
-    rows = materialize(members.select("id", "age", "salary", F.expr(SALARY_ROW_USE).alias("row_use")))
+    rows = materialize(members.selectExpr("id", "age", "salary", f"{SALARY_ROW_USE} AS row_use"))
     prediction = forecasts.fitted_line(rows.where("row_use = 'train'"), "salary", "age")
     return rows.withColumn("predicted_salary", prediction)

@@ -34,7 +34,7 @@ CONSUMERS_STOP_AT = utc(2025, 3, 11)
 
 
 def stream_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that the streaming upsert builds: each id's complete row with the latest edit time."""
+    """The table that the streaming upsert builds: each id's last-edited complete row."""
     path = scratch_path(spark, "persons")
     Dataset(spark, data_dir).run_stream(
         lambda consumer: start_upsert(consumer, path, PERSON_RULES), position=StartPosition.LATEST
@@ -82,7 +82,7 @@ SELECT DISTINCT seq, id, name, gender, time_stamp, operation FROM complete ORDER
 
 
 def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What two consumers receive per shard if one starts at the oldest record and one at the newest.
+    """What two consumers receive per shard: one from the oldest record, one from the newest.
 
     Both start at ``CONSUMERS_START_AT``, stop at ``CONSUMERS_STOP_AT``, and restart at the end.
     """
@@ -116,7 +116,7 @@ FROM received GROUP BY ALL"""
 
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A counting upsert that crashes before one commit and after another, yet counts each row once."""
+    """A counting upsert that crashes before a commit and after one, yet counts each row once."""
     path, checkpoint = scratch_path(spark, "persons"), scratch_path(spark, "checkpoint")
     drill = CrashDrill()
     with Dataset(spark, data_dir).replay() as feed:
@@ -163,7 +163,7 @@ FROM received LEFT JOIN accepted USING (batch_date)"""
 
 
 def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The progress log of an upsert that works off the whole stream as a backlog, in a few batches."""
+    """The progress log of an upsert that works off the whole stream as a backlog."""
     path = scratch_path(spark, "monitored-upsert")
     with Dataset(spark, data_dir).replay() as feed:
         batches = len(feed.remaining)

@@ -14,6 +14,7 @@ from tidetable.plans.dataset import Dataset, age_decade, output, scratch_databas
 from tidetable.plans.sql_terms import staff_after, winners
 from tidetable.reports.commits import verify_rows
 from tidetable.scratch import scratch_path
+from tidetable.sources.files import spread
 from tidetable.table import Conflict, KeyedTable, Merge, TableSpec
 
 STAFF_SPEC = TableSpec(keys=("id",), order_by=("age",), tiebreak=("seq",))
@@ -72,7 +73,8 @@ SELECT id, name, age, salary, version_no FROM {staff_after(*STAFF_BATCHES[:3])}"
 def precombine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upsert batch reduced to its winners, with how many rows each key had."""
     batch = Dataset(spark, data_dir).table("staff_upserts").where(has_key(STAFF_SPEC.keys))
-    return precombine_counted(batch, STAFF_SPEC.keys, STAFF_SPEC.batch_order, row_count=F.count("*"))
+    keys, order = STAFF_SPEC.keys, STAFF_SPEC.batch_order
+    return precombine_counted(batch, keys, order, row_count=F.count("*"))
 
 
 PRECOMBINE_BATCH_SQL = f"""
@@ -142,7 +144,7 @@ def composite_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items keyed by order and line number, keeping the row that shipped last."""
     spec = TableSpec(keys=("l_orderkey", "l_linenumber"), order_by=("l_shipdate",))
     table = KeyedTable.create(spark, scratch_path(spark, "line-items"), spec)
-    table.overwrite(Dataset(spark, data_dir).table("lineitem"))
+    table.overwrite(spread(Dataset(spark, data_dir).table("lineitem"), *spec.keys))
     shown = ("l_shipdate", "l_partkey", "l_quantity", "l_extendedprice")
     return table.read().select(*spec.keys, *shown)
 
@@ -157,6 +159,21 @@ AS_OF_VERSION_SQL = f"""
 SELECT id, name, age, salary, version_no FROM {staff_after("staff_load", "staff_upserts")}"""
 
 
+def stored_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a copy of the loaded staff table needs to catch up with the three later commits."""
+    table = staff_table(Dataset(spark, data_dir), *STAFF_BATCHES)
+    increment = table.history().incremental(1, table.version)
+    return output(increment, "id", "version_no", "deleted", "name", "age", "salary", "pincode")
+
+
+STORED_CHANGE_FEED_SQL = f"""
+SELECT id, version_no, deleted, name, age, salary, pincode
+FROM ({winners("staff_upserts", 2)} UNION ALL BY NAME {winners("staff_widened", 4)}
+      UNION ALL BY NAME
+      SELECT id, 3 AS version_no, true AS deleted FROM staff_deletes WHERE id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY version_no DESC) = 1"""
+
+
 def verify_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the upsert batch still stands in the stored table after the later commits."""
     data = Dataset(spark, data_dir)

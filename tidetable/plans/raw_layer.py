@@ -108,7 +108,8 @@ def csv_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_TABLE_SCAN_SQL = rf"""WITH {CSV_FILES},
 texts AS (
-    SELECT fields[list_position(header, 'name')] AS name, fields[list_position(header, 'age')] AS age,
+    SELECT fields[list_position(header, 'name')] AS name,
+        fields[list_position(header, 'age')] AS age,
         fields[list_position(header, 'city')] AS city,
         fields[list_position(header, 'salary')] AS salary,
         fields[list_position(header, 'pincode')] AS pincode

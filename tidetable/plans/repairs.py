@@ -28,7 +28,7 @@ LEFT JOIN {members_at()} USING (id)"""
 
 
 def restore_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table rolled back to ``LAST_GOOD_DAY`` by a new commit, marking the rows that it wrote."""
+    """The table rolled back to ``LAST_GOOD_DAY`` by a new commit, marking the rows it wrote."""
     members = Dataset(spark, data_dir).members()
     table = stored_copy(members)
     commit = table.restore(*members.closing_versions(LAST_GOOD_DAY))

@@ -7,7 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.functions.times import utc_date
+from tidetable.functions.times import utc, utc_date
+from tidetable.operators.merge import IS_LIVE
 from tidetable.plans import dataset
 from tidetable.plans.dataset import PERSON, PERSON_ROW, Dataset
 from tidetable.plans.sql_terms import CHANGES, last_change, persons_after
@@ -21,7 +22,10 @@ from tidetable.streaming.replication import (
     start_fanout,
     start_replication,
 )
+from tidetable.table import upkeep
 
+# Changes arrive up to three days late, and the stream ends on the 14th.
+SETTLED = utc(2025, 3, 11)
 FANOUT_TARGETS = {
     PERSON: PERSON_ROW,
     dataset.EMPLOYEES: dataset.EMPLOYEE_ROW,
@@ -61,6 +65,20 @@ QUALIFY operation <> 'delete' AND 1 = row_number() OVER (
     PARTITION BY id ORDER BY event_time DESC, operation = 'delete' DESC, record DESC)"""
 
 
+def purge_delete_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that a person replica stores once the markers of deletes before ``SETTLED`` are gone."""
+    replica = Replica(spark, scratch_path(spark, "persons"), PERSON, PERSON_ROW)
+    replica.apply(Dataset(spark, data_dir).records())
+    upkeep.purge_delete_markers(replica.table, F.col(CHANGED_AT) < SETTLED)
+    stored = replica.table.snapshot().base()
+    return stored.selectExpr("id", f"NOT ({IS_LIVE}) AS deleted", f"{CHANGED_AT} AS changed_at")
+
+
+PURGE_DELETE_MARKERS_SQL = f"""WITH {CHANGES}
+SELECT id, operation = 'delete' AS deleted, event_time AS changed_at
+FROM {last_change("person_changes")} WHERE NOT deleted OR event_time >= TIMESTAMP '2025-03-11'"""
+
+
 def stream_table_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four replicas with schemas of their own, fed by one stream and shown together."""
     path = scratch_path(spark, "replicas")
@@ -87,8 +105,9 @@ SELECT schema_name || '.' || table_name AS source_table, id, time_stamp,
     if(table_name = 'address', city, NULL) AS city,
     if(table_name = 'login_log', succeeded, NULL) AS succeeded
 FROM {last_change("changes", "schema_name, table_name, id")}
-WHERE operation <> 'delete'
-    AND source_table IN ('public.person', 'public.employees', 'public.address', 'audit.login_log')"""
+WHERE source_table IN ('public.person', 'public.employees', 'public.address', 'audit.login_log')
+    AND operation <> 'delete'
+"""
 
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +124,6 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SCHEMA_EVOLUTION_SQL = f"""WITH {CHANGES}
 SELECT live.id, field.key AS col_name, field.value ->> '$' AS col_value
 FROM {last_change("person_changes")} AS live, LATERAL json_each(doc, '$.data') AS field
-WHERE operation <> 'delete' AND field.key <> 'id' AND regexp_full_match(field.key, '[a-z][a-z0-9_]*')
+WHERE operation <> 'delete' AND field.key <> 'id'
+    AND regexp_full_match(field.key, '[a-z][a-z0-9_]*')
     AND field.type NOT IN ('NULL', 'ARRAY', 'OBJECT')"""

@@ -53,7 +53,8 @@ def evolve_alter_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVOLVE_ALTER_COLUMNS_SQL = f"""
-SELECT id, name AS full_name, age::BIGINT AS age, if(version_no = 2, salary, NULL) AS salary, pincode
+SELECT id, name AS full_name, age::BIGINT AS age, if(version_no = 2, salary, NULL) AS salary,
+    pincode
 FROM {staff_after("staff_upserts", "staff_widened")}"""
 
 

@@ -39,7 +39,8 @@ entries AS (
     UNION ALL SELECT id, NULL, struct_pack(name, gender) FROM person_source),
 turns AS (
     SELECT * FROM entries
-    QUALIFY image IS DISTINCT FROM lag(image) OVER (PARTITION BY id ORDER BY event_time NULLS FIRST))
+    QUALIFY image IS DISTINCT FROM
+        lag(image) OVER (PARTITION BY id ORDER BY event_time NULLS FIRST))
 SELECT id, count(image) OVER in_time AS period_no, image.name, image.gender,
     event_time AS valid_from, lead(event_time) OVER in_time AS valid_to,
     coalesce(lead(image IS NULL) OVER in_time, false) AS ended_by_delete
@@ -52,14 +53,17 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     forms = data.table("survey_forms").select("form_id", "person_id", "submitted_at")
     extract, changes = data.table("person_source"), data.changes(PERSON_ROW, PERSON)
-    joined = dimensions.join_as_of(forms, "person_id", "submitted_at", extract, changes, "id", TRACKED)
+    joined = dimensions.join_as_of(
+        forms, "person_id", "submitted_at", extract, changes, "id", TRACKED
+    )
     return joined.drop("submitted_at")
 
 
 POINT_IN_TIME_JOIN_SQL = f"""WITH {CHANGES}, {_TIMELINE}
 SELECT form_id, person_id,
     CASE WHEN t.deleted THEN 'deleted' WHEN NOT t.deleted THEN 'change'
-         WHEN p.id IS NOT NULL AND submitted_at IS NOT NULL THEN 'extract' ELSE 'none' END AS found_in,
+         WHEN p.id IS NOT NULL AND submitted_at IS NOT NULL THEN 'extract'
+         ELSE 'none' END AS found_in,
     CASE found_in WHEN 'change' THEN t.name WHEN 'extract' THEN p.name END AS name,
     CASE found_in WHEN 'change' THEN t.gender WHEN 'extract' THEN p.gender END AS gender
 FROM survey_forms

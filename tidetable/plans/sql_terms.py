@@ -62,7 +62,8 @@ def persons_after(changes: str) -> str:
         SELECT id, name, gender, time_stamp, event_time AS changed_at FROM {last_change(changes)}
         WHERE operation <> 'delete'
         UNION ALL
-        SELECT id, name, gender, time_stamp, NULL FROM person_source ANTI JOIN {changes} USING (id))"""
+        SELECT id, name, gender, time_stamp, NULL
+        FROM person_source ANTI JOIN {changes} USING (id))"""
 
 
 COMMITTED = """(SELECT member_log.*, commit_time

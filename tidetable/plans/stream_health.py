@@ -36,7 +36,8 @@ def shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHARD_THROUGHPUT_SQL = f"""WITH {RECORDS}
 SELECT shard_id, date_trunc('minute', arrival_ts) AS minute_start, count(*) AS record_count,
-    sum(octet_length(data))::BIGINT AS payload_bytes, max(second_bytes)::BIGINT AS peak_second_bytes,
+    sum(octet_length(data))::BIGINT AS payload_bytes,
+    max(second_bytes)::BIGINT AS peak_second_bytes,
     max(second_bytes) > 1000000 AS over_capacity
 FROM (SELECT *, sum(octet_length(data)) OVER (
           PARTITION BY shard_id, date_trunc('second', arrival_ts)) AS second_bytes FROM records)
@@ -90,12 +91,12 @@ LOST_CHANGE_CHECK_SQL = f"""WITH {CHANGES},
 originals AS (
     SELECT min(seq) AS seq, id, event_time, operation FROM person_changes
     GROUP BY data, id, event_time, operation),
-judged AS (
+followed AS (
     SELECT *, coalesce(lag(operation) OVER (PARTITION BY id ORDER BY event_time, seq) <> 'delete',
         id IN (SELECT id FROM person_source)) AS was_live
     FROM originals)
 SELECT seq, id, event_time, operation || if(was_live, '_of_live', '_of_absent') AS problem
-FROM judged WHERE operation <> 'load' AND was_live = (operation = 'insert')"""
+FROM followed WHERE operation <> 'load' AND was_live = (operation = 'insert')"""
 
 
 def stale_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ FROM {COMMITTED} WHERE version_no > {closing_version("20250312")}"""
 
 
 def expire_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that is left once the versions before the end of ``RETENTION_DAY`` are given up."""
+    """The history left once the versions before the end of ``RETENTION_DAY`` are given up."""
     members = Dataset(spark, data_dir).members()
     table = stored_copy(members)
     upkeep.expire_history(table, *members.closing_versions(RETENTION_DAY))
@@ -72,7 +72,8 @@ def clean_failed_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_FAILED_WRITES_SQL = """
 SELECT version_no,
     CASE WHEN commit_time IS NOT NULL THEN 'committed'
-         WHEN version_no < max(c.version_no) OVER () THEN 'failed' ELSE 'running' END AS write_status,
+         WHEN version_no < max(c.version_no) OVER () THEN 'failed'
+         ELSE 'running' END AS write_status,
     coalesce(row_count, 0) AS rows_before, if(write_status = 'failed', 0, rows_before) AS rows_after
 FROM (SELECT version_no, count(*) AS row_count FROM member_log GROUP BY ALL)
 FULL JOIN member_commits AS c USING (version_no)"""
@@ -93,7 +94,7 @@ ERASE_KEYS_FROM_HISTORY_SQL = "SELECT * FROM member_log ANTI JOIN staff_deletes
 
 
 def resize_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's files after the stream, landed shard by shard, is rewritten to ``ROWS_PER_FILE``."""
+    """Each day's files after the stream, landed shard by shard, is resized to ``ROWS_PER_FILE``."""
     records = Dataset(spark, data_dir).table("stream_records")
     spec = TableSpec(partition_by=("arrival_date",))
     table = KeyedTable.create(spark, scratch_path(spark, "landed"), spec)

@@ -21,11 +21,16 @@ _EFFECTS = {
     "unchanged": "old <=> new",
 }
 # How a stored row stands to the expected one, by the change that would lead from that to this.
-_OUTCOMES = {"unchanged": "matching", "updated": "differing", "deleted": "missing", "inserted": "extra"}
+_OUTCOMES = {
+    "unchanged": "matching",
+    "updated": "differing",
+    "deleted": "missing",
+    "inserted": "extra",
+}
 
 
 def commit_effects(history: History) -> DataFrame:
-    """Per commit, how many rows it really inserted, updated and deleted, and how many did nothing."""
+    """Per commit, how many rows it really inserted, updated and deleted, or left unchanged."""
     counts = (
         history.transitions()
         .groupBy(VERSION)
@@ -59,12 +64,12 @@ def totals_by_version(history: History, columns: Sequence[str]) -> DataFrame:
     parts = {"live_rows": F.lit(1)}
     for name in columns:
         parts |= sum_parts(name)
-    both_sides = "inline(array(struct(new AS image, 1Y AS sign), struct(old AS image, -1Y AS sign)))"
+    both_sides = "inline(array(struct(new AS image, 1 AS sign), struct(old AS image, -1 AS sign)))"
     steps = (
         history.transitions()
         .selectExpr(VERSION, both_sides)
         .where("image IS NOT NULL")
-        .select(VERSION, F.col("sign").alias("_sign"), "image.*")
+        .select(VERSION, F.expr("tinyint(sign) AS _sign"), "image.*")
         .groupBy(VERSION)
         .agg(*(F.sum(part * F.col("_sign")).alias(name) for name, part in parts.items()))
     )
@@ -96,7 +101,8 @@ def column_changes(history: History) -> DataFrame:
 
     cells = F.expr(f"inline(array({', '.join(map(cell, history.values))}))")
     updates = history.transitions().where("old <> new")
-    return updates.select(*history.keys, VERSION, COMMIT_TIME, cells).where("differs").drop("differs")
+    fields = updates.select(*history.keys, VERSION, COMMIT_TIME, cells)
+    return fields.where("differs").drop("differs")
 
 
 def verify_rows(

@@ -92,7 +92,7 @@ def lost_changes(extract: DataFrame, changes: DataFrame) -> DataFrame:
 def stale_rows(
     records: DataFrame, source: SourceTable, row_schema: T.StructType, order_by: Sequence[str]
 ) -> DataFrame:
-    """The ids for which a plain upsert of complete rows disagrees with a true replica of ``source``.
+    """The ids on which a plain upsert of complete rows and a replica of ``source`` disagree.
 
     The problem is ``foreign`` (from another table), ``ghost`` (deleted), ``missing`` or ``stale``.
     Both outcomes come from one parse and one aggregation.
@@ -145,14 +145,29 @@ def changed_keys(changes: DataFrame) -> DataFrame:
 
 
 def lag_percentiles(changes: DataFrame, shares: Mapping[str, float]) -> DataFrame:
-    """Estimated lag percentiles in microseconds per shard and day, one column per named share."""
-    lag = micros_between("event_time", "arrival_ts")
-    return (
-        changes.groupBy("shard_id", utc_date("arrival_ts").alias("arrival_date"))
+    """Estimated lag percentiles in microseconds per shard and day, one column per named share.
+
+    Each estimate is a lag that occurs.
+    """
+    group = ["shard_id", "arrival_date"]
+    lags = changes.select(
+        "shard_id",
+        utc_date("arrival_ts").alias("arrival_date"),
+        micros_between("event_time", "arrival_ts").alias("lag"),
+    )
+    estimates = materialize(
+        lags.groupBy(*group)
         .agg(
             F.count("*").alias("change_count"),
-            F.percentile_approx(lag, [*shares.values()], PERCENTILE_ACCURACY).alias("lags"),
+            F.percentile_approx("lag", [*shares.values()], PERCENTILE_ACCURACY).alias("found"),
         )
-        .withColumns({name: F.col("lags")[position] for position, name in enumerate(shares)})
-        .drop("lags")
+        .withColumns({name: F.col("found")[place] for place, name in enumerate(shares)})
+        .drop("found")
     )
+    # The sketch holds doubles, which blur a lag of centuries, such as one from the year 9999.
+    blurred = " OR ".join(f"abs({name}) >= {2**53}" for name in shares)
+    if estimates.where(blurred).isEmpty():
+        return estimates
+    nearest = (F.expr(f"min(struct(abs(lag - {name}), lag)).lag AS {name}") for name in shares)
+    sharpened = lags.join(estimates.where(blurred), group).groupBy(*group, "change_count")
+    return estimates.where(f"NOT ({blurred})").unionByName(sharpened.agg(*nearest))

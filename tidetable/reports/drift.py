@@ -67,7 +67,7 @@ def payload_fields(records: DataFrame, declared: Sequence[str]) -> DataFrame:
     ``declared`` marks the fields that a fixed row schema keeps. Rows that share a ``seq`` count
     once; only each event's field names and kinds are shuffled to find them.
     """
-    kinds = F.transform_values(members_of(F.col("record"), "data"), lambda _, v: json_kind(v))
+    kinds = F.transform_values(members_of("record", "data"), lambda _, v: json_kind(v))
     return (
         parse_envelope(records, metadata=SOURCE_TABLE)
         .where("NOT malformed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,7 +20,7 @@ _IS_WEEKEND = "pmod(unix_seconds(hour_start) DIV 86400 + 3, 7) >= 5 AS is_weeken
 
 @dataclass(frozen=True)
 class Period:
-    """Whole UTC hours: learn from ``start`` to ``split``, and judge from there to ``end``."""
+    """Whole UTC hours: learn from ``start`` to ``split``, and score from there to ``end``."""
 
     start: datetime
     split: datetime
@@ -111,4 +112,6 @@ def fitted_line(training: DataFrame, target: str, feature: str) -> Column:
     ).first()
     if mean_target is None:
         return F.lit(None).cast("double")
-    return mean_target + (slope or 0.0) * (F.col(feature) - mean_feature)
+    if slope is None or not math.isfinite(slope):
+        return F.lit(mean_target)
+    return mean_target + slope * (F.col(feature) - mean_feature)

@@ -63,7 +63,7 @@ def sizing(records: DataFrame, consumers: int, limits: ShardLimits = ShardLimits
         .agg(
             F.expr("sum(bytes) FILTER (WHERE second IS NOT NULL) AS payload_bytes"),
             F.expr("max(bytes) FILTER (WHERE second IS NOT NULL) AS peak_second_bytes"),
-            F.expr("min(struct(-bytes AS rank, partition_key)) FILTER (WHERE second IS NULL) AS top"),
+            F.expr("min(struct(-bytes AS rank, partition_key)) FILTER (WHERE second IS NULL) top"),
         )
         .selectExpr(
             "* EXCEPT (top)",
@@ -86,7 +86,7 @@ def hot_keys(records: DataFrame, min_share: float) -> DataFrame:
             F.count("*").alias("shard_records"),
             F.expr(f"approx_top_k(partition_key, {most_possible}, {TRACKED_KEYS}) AS frequent"),
         )
-        .selectExpr("shard_id", "shard_records", "inline(frequent) AS (partition_key, approx_records)")
+        .selectExpr("*", "inline(frequent) AS (partition_key, approx_records)")
         .where(F.col("approx_records") >= F.col("shard_records") * min_share)
         .select("shard_id", "partition_key", "shard_records", "approx_records")
     )

@@ -19,14 +19,14 @@ from tidetable.operators.envelope import (
 )
 from tidetable.operators.graph import connected_components
 from tidetable.operators.merge import apply_changes
-from tidetable.operators.skew import salted_join
-from tidetable.scratch import materialize, materialize_counted, temporary_path
+from tidetable.operators.skew import hot_keys, salted_join
+from tidetable.scratch import materialize, scratch_path, temporary_path
 
 TRANSACTION = "transaction_id"
 
 
 def transaction_summary(changes: DataFrame) -> DataFrame:
-    """Size, span and delivery time of each transaction. Copies count once, at their first arrival."""
+    """Size, span and delivery time of each transaction. Copies count once, as first received."""
     distinct_changes = (
         _in_transactions(changes)
         .groupBy(TRANSACTION, *CHANGE_KEY, "operation", "event_time", payload_digest())
@@ -115,36 +115,43 @@ def rollback_impact(changes: DataFrame, suspect: Column) -> DataFrame:
     breadth first, and never pairs up the transactions of a key: of the ones just reached, only
     their earliest time on each key matters, and everything after that time is reached next.
     """
-    with temporary_path(changes.sparkSession, "impact") as work:
-        touches = materialize(
-            _in_transactions(changes)
-            .groupBy(TRANSACTION, *CHANGE_KEY)
-            .agg(
-                F.min("event_time").alias("first_time"),
-                F.max("event_time").alias("last_time"),
-                F.max(suspect).alias("suspect"),
-            ),
-            work,
+    spark = changes.sparkSession
+    reached_path = scratch_path(spark, "impact")
+
+    def record(level: DataFrame, depth: int) -> DataFrame:
+        level.select(TRANSACTION).distinct().write.parquet(f"{reached_path}/depth={depth}")
+        return spark.read.schema(f"{TRANSACTION} bigint, depth int").parquet(reached_path)
+
+    with temporary_path(spark, "impact") as work:
+        spans = _in_transactions(changes).groupBy(TRANSACTION, *CHANGE_KEY).agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.max(suspect).alias("suspect"),
         )
-        suspects = touches.where("suspect").selectExpr(TRANSACTION, "0 AS depth").distinct()
-        reached, count = materialize_counted(suspects, work)
-        depth, count_before = 0, 0
-        while count > count_before:
-            frontier = reached.where(f"depth = {depth}")
+        touches = materialize(spans, work)
+        large = materialize(hot_keys(touches, [TRANSACTION], CHANGE_KEY), work)
+        busy = materialize(hot_keys(touches, CHANGE_KEY, [TRANSACTION]), work)
+
+        depth = 0
+        reached = record(touches.where("suspect"), depth)
+        while not (frontier := reached.where(f"depth = {depth}")).isEmpty():
             tainted = (
-                salted_join(touches, frontier, [TRANSACTION], "left_semi", CHANGE_KEY)
+                salted_join(touches, frontier, [TRANSACTION], "left_semi", CHANGE_KEY, large)
                 .groupBy(*CHANGE_KEY)
                 .agg(F.min("first_time").alias("since"))
             )
-            depth, count_before = depth + 1, count
+            # Once stored its size is known, so a small step scans the touches without a shuffle.
+            tainted = materialize(tainted, work)
             dependents = (
-                salted_join(touches, tainted, CHANGE_KEY, "inner", [TRANSACTION])
+                salted_join(touches, tainted, CHANGE_KEY, "inner", [TRANSACTION], busy)
                 .where("last_time > since")
-                .selectExpr(TRANSACTION, f"{depth} AS depth")
+                .selectExpr(TRANSACTION, f"{depth + 1} AS depth")
             )
-            nearest = reached.union(dependents).groupBy(TRANSACTION).agg(F.min("depth").alias("depth"))
-            reached, count = materialize_counted(nearest, work)
-        return materialize(reached)
+            depth += 1
+            candidates = dependents.union(reached).groupBy(TRANSACTION)
+            nearest = candidates.agg(F.min("depth").alias("depth"))
+            reached = record(nearest.where(f"depth = {depth}"), depth)
+    return reached
 
 
 def _in_transactions(changes: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, microsecond timestamps carry the statistics that skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch runs several plans; the default cache would have them compiled over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -65,7 +65,9 @@ def good_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         salted_join(lines, headers, ["file_path"], "inner", spread_by=["line_no"])
         .where("line_no > header_line")
-        .select("folder", "header", F.explode(F.array(split_line(F.col("line_text")))).alias("fields"))
+        # A one-row generator keeps Catalyst from splitting the line again for the filter.
+        .withColumn("fields", F.explode(F.array(split_line(F.col("line_text")))))
+        .select("folder", "header", "fields")
         .where("array_size(fields) = array_size(header)")
     )
 

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from tidetable.filesystem import Folder
 from tidetable.functions.sql_text import identifier
 from tidetable.operators.envelope import SourceTable
+from tidetable.operators.skew import landmarks
+
+# Looking at this many keys per range evens the ranges out to within a few percent.
+KEYS_PER_RANGE = 500
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class KeyRanges:
             return ["1 = 1"]
         return [
             f"{column} <= {self.bounds[0]:d} OR {column} IS NULL",
-            *(f"{column} > {low:d} AND {column} <= {high:d}" for low, high in pairwise(self.bounds)),
+            *(f"{column} > {a:d} AND {column} <= {b:d}" for a, b in pairwise(self.bounds)),
             f"{column} > {self.bounds[-1]:d}",
         ]
 
@@ -84,9 +88,12 @@ class StoredDatabase:
         return self.read(table).count()
 
     def key_ranges(self, table: SourceTable, column: str, ranges: int) -> KeyRanges:
-        shares = [number / ranges for number in range(1, ranges + 1)]
-        quantiles = self.read(table).agg(F.percentile_approx(column, shares)).first()[0]
-        return KeyRanges(column, sorted(set(quantiles or []))[:-1])
+        # Spark's percentiles pass through doubles, which can't tell very large keys apart.
+        keyed = self.read(table).dropna(subset=column)
+        picked = landmarks(keyed, [column], ranges * KEYS_PER_RANGE)
+        keys = sorted(row[0] for row in picked.collect())
+        ends = {keys[(len(keys) * part - 1) // ranges] for part in range(1, ranges + 1) if keys}
+        return KeyRanges(column, sorted(ends)[:-1])
 
     def read(self, table: SourceTable, ranges: KeyRanges | None = None) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table.table_name}.parquet")
@@ -128,7 +135,8 @@ class JdbcDatabase:
 
     def _read(self, relation: str, predicates: list[str] | None) -> DataFrame:
         properties = {"fetchsize": str(self.fetch_size), **self.properties}
-        return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=properties)
+        reader = self.spark.read
+        return reader.jdbc(self.url, relation, predicates=predicates, properties=properties)
 
 
 def _quote(*parts: str) -> str:

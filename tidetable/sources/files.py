@@ -13,10 +13,10 @@ def read_parquet(
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def spread(rows: DataFrame, column: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal a scan with too few splits out to all cores, ahead of costly work on each row.
 
     A large input has splits enough, and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, column) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores, *columns) if rows.rdd.getNumPartitions() * 2 <= cores else rows

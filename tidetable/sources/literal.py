@@ -43,5 +43,5 @@ def _fits(value: object, field: T.StructField) -> bool:
     if value is None:
         return field.nullable
     return all(
-        type(value) in allowed for kind, allowed in _PYTHON_TYPES if isinstance(field.dataType, kind)
+        type(value) in takes for kind, takes in _PYTHON_TYPES if isinstance(field.dataType, kind)
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.operators.merge import OP, VERSION
 from tidetable.streaming.consumer import Consumer
-from tidetable.table import Conflict, KeyedTable, Progress, TableSpec
+from tidetable.table import STREAM_VERSIONS, Conflict, KeyedTable, Progress, TableSpec
 from tidetable.table.summary import IncrementalSummary
 
 SOURCE_VERSION = "_source_version"
@@ -23,7 +23,9 @@ def open_mirror(
     A commit says what a row has become but not what it was. The mirror remembers that, so the
     followed table never has to be scanned.
     """
-    spec = TableSpec(keys, (SOURCE_VERSION,), conflict=Conflict.ORDERING)
+    spec = TableSpec(
+        keys, (SOURCE_VERSION,), conflict=Conflict.ORDERING, keep_versions=STREAM_VERSIONS
+    )
     return KeyedTable.create(
         spark, path, spec, T.StructType([*schema]).add(SOURCE_VERSION, T.LongType())
     )

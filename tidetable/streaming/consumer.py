@@ -46,7 +46,7 @@ class StartPosition(StrEnum):
 
 @dataclass(frozen=True)
 class Consumer:
-    """A stream and a checkpoint. ``trigger`` holds the arguments of ``DataStreamWriter.trigger``."""
+    """A stream and a checkpoint. ``trigger`` has the arguments of ``DataStreamWriter.trigger``."""
 
     stream: RecordStream
     checkpoint: str
@@ -73,11 +73,15 @@ class Consumer:
         with scoped_settings(self.spark, _QUERY_SETTINGS):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def append_files(self, rows: DataFrame, path: str, file_format: str = "parquet") -> StreamingQuery:
+    def append_files(
+        self, rows: DataFrame, path: str, file_format: str = "parquet"
+    ) -> StreamingQuery:
         """Append rows to a folder. Spark's file sink shows each to readers exactly once."""
         return self.start(rows.writeStream.format(file_format).option("path", path))
 
-    def write_updates(self, results: DataFrame, table: KeyedTable, write: TableWrite) -> StreamingQuery:
+    def write_updates(
+        self, results: DataFrame, table: KeyedTable, write: TableWrite
+    ) -> StreamingQuery:
         """Write the rows that each batch changes in an aggregation to a table, exactly once."""
 
         def handle(batch: DataFrame, progress: Progress) -> None:

@@ -19,7 +19,7 @@ from tidetable.filesystem import Folder
 from tidetable.functions.times import DAY, MINUTE, interval, micros, micros_between
 from tidetable.operators.envelope import CHANGE_KEY, flatten_envelope, read_changes
 from tidetable.streaming.consumer import Consumer
-from tidetable.table import KeyedTable, TableSpec
+from tidetable.table import STREAM_VERSIONS, KeyedTable, TableSpec
 
 MAX_LAG = DAY
 # Room for shards that are read slightly out of step with each other.
@@ -57,7 +57,7 @@ def start_window_totals(
         .agg(*(total.alias(name) for name, total in totals.items()))
         .select(F.col("window.start").alias("window_start"), *group_by, *totals)
     )
-    spec = TableSpec(keys=("window_start", *group_by))
+    spec = TableSpec(keys=("window_start", *group_by), keep_versions=STREAM_VERSIONS)
     table = KeyedTable.create(consumer.spark, table_path, spec, results.schema)
     return consumer.write_updates(results, table, KeyedTable.upsert)
 
@@ -89,7 +89,9 @@ def read_sessions(consumer: Consumer, path: str, gap: timedelta) -> DataFrame:
     )
 
 
-def start_dedup(consumer: Consumer, table_path: str, max_lag: timedelta = MAX_LAG) -> StreamingQuery:
+def start_dedup(
+    consumer: Consumer, table_path: str, max_lag: timedelta = MAX_LAG
+) -> StreamingQuery:
     """Append each change to a table once, however often its payload is delivered.
 
     ``dropDuplicates`` would shuffle all copies of a payload to one task. An aggregation collapses
@@ -103,6 +105,6 @@ def start_dedup(consumer: Consumer, table_path: str, max_lag: timedelta = MAX_LA
         .where("is_new")
         .drop("is_new")
     )
-    spec = TableSpec(keys=("payload_hash",))
+    spec = TableSpec(keys=("payload_hash",), keep_versions=STREAM_VERSIONS)
     table = KeyedTable.create(consumer.spark, table_path, spec, first_copies.schema)
     return consumer.write_updates(first_copies, table, KeyedTable.insert)

@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.functions.times import utc_date
-from tidetable.operators.merge import has_key
+from tidetable.operators.merge import has_key, precombine_counted
 from tidetable.streaming.consumer import Consumer, cached
 from tidetable.streaming.upsert import ROW_COLUMNS, UpsertRules
-from tidetable.table import KeyedTable, Progress, TableSpec
+from tidetable.table import STREAM_VERSIONS, KeyedTable, Progress, TableSpec
 
 _BATCH_LOG = """
     batch_id bigint, batch_date date, record_count bigint, accepted_count bigint,
@@ -37,37 +37,32 @@ def start_upsert_with_batch_log(
     """Upsert a stream, logging how many records each batch brought, accepted and added as keys."""
     table = rules.open_table(consumer.spark, table_path)
     log = _open_log(consumer.spark, log_path, _BATCH_LOG)
-    accepted = rules.accepts()
-    keys = [F.when(accepted, F.col("row")[key]).alias(key) for key in rules.keys]
     keyed = has_key(rules.keys)
+    totals = {"_records": F.count("*"), "_day": F.min("_day")}
 
     def handle(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch) as envelopes:
-            rows = envelopes.where(accepted).selectExpr(*ROW_COLUMNS)
-            # Stored keys join the batch as rows without a date; rejected records have no key.
-            counts = (
-                envelopes.select(*keys, utc_date("arrival_ts").alias("day"))
-                .unionByName(table.lookup(rows).select(*rules.keys), allowMissingColumns=True)
-                .groupBy(*rules.keys)
-                .agg(
-                    F.min("day").alias("day"),
-                    F.count("day").alias("records"),
-                    F.expr("count(day) = count(*) AS is_new"),
-                )
-                .agg(
-                    F.lit(progress.position).alias("batch_id"),
-                    F.min("day").alias("batch_date"),
-                    F.sum("records").alias("record_count"),
-                    F.sum(F.when(keyed, F.col("records")).otherwise(0)).alias("accepted_count"),
-                    F.count_if(keyed).alias("id_count"),
-                    F.count_if(keyed & F.col("is_new")).alias("new_id_count"),
-                )
+        winners = precombine_counted(batch, rules.keys, table.spec.order_by, **totals)
+        with cached(winners) as per_key:
+            known = table.lookup(per_key).selectExpr("true AS _known")
+            counts = per_key.unionByName(known, allowMissingColumns=True).agg(
+                F.lit(progress.position).alias("batch_id"),
+                F.min("_day").alias("batch_date"),
+                F.sum("_records").alias("record_count"),
+                F.sum(F.when(keyed, F.col("_records")).otherwise(0)).alias("accepted_count"),
+                F.count_if(keyed).alias("id_count"),
+                (F.count_if(keyed) - F.count("_known")).alias("new_id_count"),
             )
             # The log goes first: it has to see the table as it was before this batch.
             log.insert(counts.where("record_count > 0"), progress=progress)
-            table.upsert(rows, progress=progress)
+            table.upsert(per_key.where(keyed).drop(*totals), progress=progress)
 
-    return consumer.for_each_batch(_parsed(consumer, rules), handle)
+    # Rejected records lose their row, and so are counted together under the null key.
+    entries = (
+        rules.envelopes(consumer.records())
+        .withColumns({"row": F.when(rules.accepts(), F.col("row")), "_day": utc_date("arrival_ts")})
+        .selectExpr(*ROW_COLUMNS, "_day")
+    )
+    return consumer.for_each_batch(entries, handle)
 
 
 def start_upsert_with_progress_log(
@@ -110,7 +105,8 @@ def start_upsert_with_progress_log(
         )
         log.insert(entry, progress=progress)
 
-    return consumer.for_each_batch(_parsed(consumer, rules), handle)
+    parsed = rules.envelopes(consumer.records())
+    return consumer.for_each_batch(parsed.select("seq", "arrival_ts", "row", "operation"), handle)
 
 
 def start_shard_log(consumer: Consumer, log_path: str) -> StreamingQuery:
@@ -139,8 +135,5 @@ def shard_totals(shard_log: DataFrame) -> DataFrame:
 
 
 def _open_log(spark: SparkSession, path: str, columns: str) -> KeyedTable:
-    return KeyedTable.create(spark, path, TableSpec(), T.StructType.fromDDL(columns))
-
-
-def _parsed(consumer: Consumer, rules: UpsertRules) -> DataFrame:
-    return rules.envelopes(consumer.records()).select("seq", "arrival_ts", "row", "operation")
+    spec = TableSpec(keep_versions=STREAM_VERSIONS)
+    return KeyedTable.create(spark, path, spec, T.StructType.fromDDL(columns))

@@ -28,5 +28,6 @@ def preview_stream(stream: RecordStream, row_schema: T.StructType, rows: int = 2
 
     with temporary_path(stream.spark, "preview") as checkpoint:
         consumer = Consumer(stream, checkpoint, trigger=CATCH_UP)
-        consumer.for_each_batch(consumer.records().select("seq", "data"), keep_first).awaitTermination()
+        payloads = consumer.records().select("seq", "data")
+        consumer.for_each_batch(payloads, keep_first).awaitTermination()
     return first.orderBy("seq")

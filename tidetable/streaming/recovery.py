@@ -15,7 +15,7 @@ logger = logging.getLogger(__name__)
 
 
 def run_with_restarts(run: Callable[[], None], restarts: int) -> None:
-    """Call ``run``, which starts a query from its checkpoint, again after each of a few failures."""
+    """Call ``run``, which resumes a query from its checkpoint, again if the query fails."""
     for left in reversed(range(restarts + 1)):
         try:
             return run()
@@ -44,7 +44,7 @@ class CrashDrill:
     def disturb(
         self, table: KeyedTable, write: Callable[[KeyedTable, DataFrame, Progress], None]
     ) -> BatchHandler:
-        """A handler that writes each batch to the table, with the crashes that are still to come."""
+        """A handler that writes each batch to the table, with the crashes still to come."""
         before, after = self.MOMENTS
         table.audit = lambda _: self._crash_once(before)
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidetable.functions.json_text import json_kind, members_of, numbers_as_strings
+from tidetable.functions.json_text import json_kind, members_of
 from tidetable.operators.envelope import ID_ONLY, SourceTable, is_delete, read_changes
 from tidetable.operators.merge import OP, keep_latest
 from tidetable.session import run_concurrently
 from tidetable.streaming.consumer import Consumer, cached
-from tidetable.table import Conflict, KeyedTable, Progress, TableSpec
+from tidetable.table import STREAM_VERSIONS, Conflict, KeyedTable, Progress, TableSpec
 from tidetable.table.summary import IncrementalSummary
 
 # A replica's own columns: the event time and stream position of each row's deciding change.
@@ -58,7 +58,11 @@ class Replica:
             T.StructType([*row_schema]).add(CHANGED_AT, T.TimestampType()).add(SEQ, T.LongType())
         )
         spec = TableSpec(
-            keys, (CHANGED_AT, SEQ), partition_by=(*self._partition_by,), conflict=Conflict.ORDERING
+            keys=(*keys,),
+            order_by=(CHANGED_AT, SEQ),
+            partition_by=(*self._partition_by,),
+            conflict=Conflict.ORDERING,
+            keep_versions=STREAM_VERSIONS,
         )
         no_entries = spark.range(0).select().to(self._entry_schema)
         self.table = KeyedTable.create(spark, path, spec, self._partitioned(no_entries).schema)
@@ -113,7 +117,11 @@ class EvolvingReplica(Replica):
     MAX_COLUMNS = 2_000
 
     def __init__(
-        self, spark: SparkSession, path: str, source: SourceTable, key_schema: T.StructType = ID_ONLY
+        self,
+        spark: SparkSession,
+        path: str,
+        source: SourceTable,
+        key_schema: T.StructType = ID_ONLY,
     ) -> None:
         super().__init__(spark, path, source, key_schema, key_schema.names)
 
@@ -123,9 +131,8 @@ class EvolvingReplica(Replica):
         def scalar_text(_: Column, value: Column) -> Column:
             return F.when(json_kind(value).isin("string", "boolean"), value.cast("string"))
 
-        members = F.transform_values(
-            members_of(F.expr(numbers_as_strings("record")), "data"), scalar_text
-        )
+        variants = members_of("record", "data", numbers_as_text=True)
+        members = F.transform_values(variants, scalar_text)
         changes = self._changes(records).withColumn("_members", members)
         with cached(changes.selectExpr(*_ENTRY_COLUMNS, "_members")) as entries:
             columns = {name: F.col("_members")[name] for name in self._column_names(entries)}

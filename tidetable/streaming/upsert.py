@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidetable.operators.envelope import has_fields, parse_envelope
 from tidetable.operators.merge import precombine_counted
 from tidetable.streaming.consumer import Consumer, cached
-from tidetable.table import Conflict, KeyedTable, Progress, TableSpec
+from tidetable.table import STREAM_VERSIONS, Conflict, KeyedTable, Progress, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +42,10 @@ class UpsertRules:
 
     def open_table(self, spark: SparkSession, path: str, *extra: T.StructField) -> KeyedTable:
         """Create or open the target table."""
-        spec = TableSpec(self.keys, (*self.order_by, SEQ), conflict=Conflict.ORDERING)
+        order_by = (*self.order_by, SEQ)
+        spec = TableSpec(
+            self.keys, order_by, conflict=Conflict.ORDERING, keep_versions=STREAM_VERSIONS
+        )
         schema = T.StructType([*self.row_schema, *extra])
         schema.add("operation", T.StringType()).add(SEQ, T.LongType())
         return KeyedTable.create(spark, path, spec, schema)

@@ -2,7 +2,16 @@
 
 from tidetable.operators.history import VersionError
 from tidetable.table.keyed_table import KeyedTable
-from tidetable.table.spec import Conflict, Merge, TableSpec
+from tidetable.table.spec import STREAM_VERSIONS, Conflict, Merge, TableSpec
 from tidetable.table.state import Commit, Progress
 
-__all__ = ["Commit", "Conflict", "KeyedTable", "Merge", "Progress", "TableSpec", "VersionError"]
+__all__ = [
+    "STREAM_VERSIONS",
+    "Commit",
+    "Conflict",
+    "KeyedTable",
+    "Merge",
+    "Progress",
+    "TableSpec",
+    "VersionError",
+]

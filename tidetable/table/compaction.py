@@ -49,12 +49,13 @@ def fold(snapshot: Snapshot) -> TableState:
     if not state.pending_at(snapshot.version):
         return state
     if not (spec.partition_by and state.bases_at(snapshot.version)):
-        return rebase(snapshot, gather_partitions(lasting_entries(snapshot), spec.partition_by))
+        return rebase_whole(snapshot, lasting_entries(snapshot))
 
     base, pending = snapshot.base(), snapshot.pending()
     label = F.expr(partition_label(spec.partition_by))
     left, entered = rows_with_keys(base, pending, spec.keys), _lasting(pending, spec)
-    touched = [row[0] for row in left.select(label).union(entered.select(label)).distinct().collect()]
+    labels = left.select(label).union(entered.select(label)).distinct()
+    touched = [row[0] for row in labels.collect()]
     merged = _lasting(snapshot.merge(base.where(label.isin(touched)), pending), spec)
     return rebase(snapshot, gather_partitions(merged, spec.partition_by), sorted(touched))
 
@@ -72,6 +73,11 @@ def rebase(
     return snapshot.state.with_base(Base(snapshot.version, folder, size, replaces))
 
 
+def rebase_whole(snapshot: Snapshot, rows: DataFrame) -> TableState:
+    """Store rows, gathered by partition, as all of the snapshot's new base."""
+    return rebase(snapshot, gather_partitions(rows, snapshot.state.spec.partition_by))
+
+
 def _lasting(entries: DataFrame, spec: TableSpec) -> DataFrame:
     """Delete markers outlive a merge only where they have late changes to hold off."""
     return entries if spec.conflict is Conflict.ORDERING else entries.where(IS_LIVE)

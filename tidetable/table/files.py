@@ -42,6 +42,7 @@ class TableFiles:
     def __init__(self, spark: SparkSession, table_path: str) -> None:
         self.spark = spark
         self.root = Folder(spark, f"{table_path}/data")
+        self._written: dict[str, int] = {}
 
     def new_folder(self, version: int) -> str:
         """An unused folder name for rows written at a version."""
@@ -68,13 +69,21 @@ class TableFiles:
 
     def remove_if_own(self, folder: str) -> bool:
         """Remove a folder if this object wrote it."""
+        self._written.pop(folder, None)
         return self.root.remove_if_own(f"{WRITE}={folder}")
 
+    def remove_own_expired(self, state: TableState) -> None:
+        """Remove the folders that this object wrote for versions that have since expired."""
+        expired = {folder for folder, version in self._written.items() if version < state.horizon}
+        for folder in expired - state.folders:
+            self.remove_if_own(folder)
+
     def write(
         self, rows: DataFrame, state: TableState, version: int, **options: int | str
     ) -> tuple[str, int]:
         """Store rows, laid out as they come, under a version's schema. Returns folder and size."""
         folder = self.new_folder(version)
+        self._written[folder] = version
         stored = to_file_columns(rows, state.columns_at(version), state.spec.partition_by)
         writer = stored.write.options(**options).partitionBy(*state.spec.partition_by)
         writer.parquet(self.path_of(folder))

@@ -309,8 +309,12 @@ class KeyedTable:
     def _commit(self, state: TableState) -> None:
         if self.audit:
             self.audit(Snapshot.at(self.files, state, state.version))
+        keep = state.spec.keep_versions
+        if keep and len(state.commits) > keep:
+            state = state.from_version(state.commits[-keep].version)
         self.publish(state)
         logger.info("%s: %s", self.path, state.commits[-1])
+        self.files.remove_own_expired(state)
 
 
 def _next_commit_time(state: TableState, at: datetime | None) -> str:

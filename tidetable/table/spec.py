@@ -5,6 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import StrEnum
 
+# How many versions the tables that streams commit to keep readable.
+STREAM_VERSIONS = 200
+
 
 class Conflict(StrEnum):
     """Which row stays when an incoming row meets a stored one of the same key."""
@@ -36,7 +39,8 @@ class TableSpec:
 
     ``order_by`` ranks the rows of a key. ``tiebreak`` names batch columns, such as a position in
     the batch, that settle ties within one batch; merging writes don't store them. A table without
-    ``keys`` only takes ``insert`` and ``bulk_insert``.
+    ``keys`` only takes ``insert`` and ``bulk_insert``. With ``keep_versions``, older versions
+    expire as new ones are committed.
     """
 
     keys: tuple[str, ...] = ()
@@ -45,6 +49,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     conflict: Conflict = Conflict.ARRIVAL
     merge: Merge = Merge.AUTOMATIC
+    keep_versions: int | None = None
 
     def __post_init__(self) -> None:
         for name in ("keys", "order_by", "tiebreak", "partition_by"):
@@ -54,6 +59,8 @@ class TableSpec:
         object.__setattr__(self, "merge", Merge(self.merge))
         if self.conflict is Conflict.ORDERING and not self.order_by:
             raise ValueError("settling conflicts by ordering needs order_by")
+        if self.keep_versions is not None and self.keep_versions < 2:
+            raise ValueError("keep at least two versions, so that a commit can be read back")
 
     @property
     def columns(self) -> set[str]:

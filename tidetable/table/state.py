@@ -152,6 +152,18 @@ class TableState:
             progress={**self.progress, **dict([progress] if progress else [])},
         )
 
+    def from_version(self, horizon: int) -> TableState:
+        """Without the versions before ``horizon``, and the folders that only they need."""
+        needed = {base.folder for base, _ in self.bases_at(horizon)}
+        merged = self.base_version(horizon)
+        return replace(
+            self,
+            horizon=horizon,
+            commits=tuple(commit for commit in self.commits if commit.version >= horizon),
+            bases=tuple(b for b in self.bases if b.version > horizon or b.folder in needed),
+            change_sets=tuple(changes for changes in self.change_sets if changes.last > merged),
+        )
+
 
 def save_state(folder: Folder, state: TableState) -> TableState:
     """Publish a state as the next revision; fails if another writer got there first."""

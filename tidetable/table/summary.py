@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidetable.functions.sql_text import identifier
 from tidetable.functions.sums import sum_from_parts, sum_parts
 from tidetable.table.keyed_table import KeyedTable
-from tidetable.table.spec import TableSpec
+from tidetable.table.spec import STREAM_VERSIONS, TableSpec
 from tidetable.table.state import Progress
 
 _SOURCE = "source"
@@ -21,7 +21,8 @@ class IncrementalSummary:
 
     Each group has ``row_count``, one count per condition in ``counts``, and ``<name>_count`` and
     ``<name>_sum`` for each column in ``sums``. A refresh looks only at the keys written since the
-    last one: their old rows are taken out of the totals and their new rows put in.
+    last one: their old rows are taken out of the totals and their new rows put in. Only the
+    first refresh, or one so late that those changes have expired, scans the whole source.
     """
 
     def __init__(
@@ -41,7 +42,8 @@ class IncrementalSummary:
         self._parts = [*parts]
         self._contribution = [value.alias(name) for name, value in {**group_by, **parts}.items()]
         schema = self._totals(source.read().select(*self._contribution)).schema
-        self.table = KeyedTable.create(source.spark, path, TableSpec(), schema)
+        spec = TableSpec(keep_versions=STREAM_VERSIONS)
+        self.table = KeyedTable.create(source.spark, path, spec, schema)
 
     @property
     def consumed_version(self) -> int | None:
@@ -53,7 +55,7 @@ class IncrementalSummary:
         since, until = self.consumed_version, self.source.version
         if since == until:
             return
-        if since is None:
+        if since is None or since < self.source.state.horizon:
             contributions = self.source.read(until).select(*self._contribution)
         else:
             touched = self.source.written_after(since, until)

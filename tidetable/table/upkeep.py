@@ -12,14 +12,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.operators.merge import VERSION, delete_by_key, rows_with_keys
+from tidetable.operators.merge import IS_LIVE, VERSION, delete_by_key, rows_with_keys
 from tidetable.session import shuffle_partitions
-from tidetable.sinks.partitioned import gather_partitions
 from tidetable.sources.literal import rows_to_table
-from tidetable.table.compaction import fold, lasting_entries, rebase
+from tidetable.table.compaction import fold, lasting_entries, rebase, rebase_whole
 from tidetable.table.files import WRITE, from_file_columns, partition_label
 from tidetable.table.keyed_table import KeyedTable
 from tidetable.table.snapshot import Snapshot
@@ -36,6 +35,17 @@ def compact(table: KeyedTable, up_to: int | None = None) -> None:
     table.publish(fold(table.snapshot(up_to)))
 
 
+def purge_delete_markers(table: KeyedTable, settled: Column) -> None:
+    """Compact the table and drop the delete markers for which ``settled`` holds.
+
+    A marker is settled once no older change of its key can still arrive. Purging it sooner would
+    let such a change revive the row.
+    """
+    snapshot = table.snapshot()
+    needed = F.expr(IS_LIVE) | ~settled.eqNullSafe(True)
+    table.publish(rebase_whole(snapshot, lasting_entries(snapshot).where(needed)))
+
+
 def cluster(table: KeyedTable, columns: Sequence[str], file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the table sorted by ``columns``, so filters on them skip files and row groups.
 
@@ -101,21 +111,12 @@ def expire_history(table: KeyedTable, horizon: int) -> list[str]:
 
     Returns the folders left for the table's owner to delete, as ``clean`` does.
     """
-    if horizon <= table.state.horizon:
-        return clean(table)
+    horizon = max(horizon, table.state.horizon)
     snapshot = table.snapshot(horizon)
     state = snapshot.state
     if state.pending_at(horizon) or any(replaced for _, replaced in state.bases_at(horizon)):
-        rows = gather_partitions(lasting_entries(snapshot), state.spec.partition_by)
-        state = rebase(snapshot, rows)
-    needed = [base for base, _ in state.bases_at(horizon)]
-    state = replace(
-        state,
-        horizon=horizon,
-        commits=tuple(commit for commit in state.commits if commit.version >= horizon),
-        bases=tuple(base for base in state.bases if base.version > horizon or base in needed),
-        change_sets=tuple(changes for changes in state.change_sets if changes.last > horizon),
-    )
+        state = rebase_whole(snapshot, lasting_entries(snapshot))
+    state = state.from_version(horizon)
     if straddling := [changes.folder for changes in state.change_sets if changes.first <= horizon]:
         later_rows = table.files.scan(state, straddling).where(F.col(VERSION) > horizon)
         state = _rewrite_folders(table, state, straddling, later_rows)
