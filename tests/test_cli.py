@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.comparing import plain_rows
 from tests.events import Producer, event
@@ -75,6 +78,21 @@ def test_a_database_from_migration_to_a_crawled_table(spark, small_dir, tmp_path
     assert sorted(plain_rows(crawled)) == sorted(plain_rows(copy.read().select(*copy.schema.names)))
 
 
+def test_ready_made_queries_are_listed_and_run_by_name(small_dir, capsys):
+    run("query", f"query --name table_preview --data {small_dir}")
+    printed = capsys.readouterr().out
+    assert "table_preview: The first ten" in printed and "|pincode|" in printed
+
+
+def test_the_readme_examples_run(small_dir, tmp_path):
+    readme = (Path(__file__).parent.parent / "README.md").read_text().replace("\\\n", "")
+    code = "\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))
+    code = code.replace('build_session("staff")', "SparkSession.active()")
+    exec(code, {"SparkSession": SparkSession, "data": small_dir, "lake": tmp_path / "python"})
+    for command in re.findall(r"^python -m tidetable (.*)", readme, re.MULTILINE):
+        run(command.replace("$DATA", small_dir).replace("$LAKE", str(tmp_path / "shell")))
+
+
 def test_a_failed_job_exits_with_status_1(tmp_path):
     assert main(["read", "--table", str(tmp_path)]) == 1
     assert main(["committed-on", "--name", "no_such_table", "--date", "2025-03-03"]) == 1

@@ -63,17 +63,25 @@ def test_numbers_and_times_survive_an_export(spark, tmp_path):
     assert_same_rows(plain_rows(extract_to_csv(frame, str(tmp_path / "out"))), plain_rows(frame))
 
 
-def test_lists_become_text_and_only_overwrite_mode_replaces_an_export(spark, tmp_path):
+def test_lists_become_text_and_an_export_is_replaced_only_on_request(spark, tmp_path):
     path = str(tmp_path / "out")
     rows = enumerate([None, [], [None], ["a", None, "", "a"]])
     frame = rows_to_table(spark, rows, "id int, items array<string>")
     extract_to_csv(frame.limit(1), path)
     with pytest.raises(AnalysisException):
         extract_to_csv(frame, path)
-    exported = extract_to_csv(frame, path, mode="overwrite")
+    exported = extract_to_csv(frame, path, replace=True)
     assert sorted(plain_rows(exported)) == [(0, None), (1, ""), (2, ""), (3, "a,,a")]
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(FileExistsError):
+            extract_to_csv(spark.range(1), str(path), replace=True)
+    assert (tmp_path / "notes.csv").read_text() == "keep me"
+
+
 def test_a_large_file_is_read_in_blocks_and_in_order(spark, tmp_path):
     lines = [f"line {number}" for number in range(3000)]
     folder = tmp_path / "a root%" / "a+b %20"

@@ -201,6 +201,8 @@ def test_unknown_tables_versions_and_specs_are_refused(spark, create, tmp_path):
         table.version_at(MARCH_2 - DAY)
     with pytest.raises(ValueError):
         KeyedTable.create(spark, table.path, TableSpec(keys=("name",)))
+    with pytest.raises(SchemaError):
+        KeyedTable.create(spark, str(tmp_path / "typo"), SPEC).upsert(table.read().drop("age"))
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, str(tmp_path / "nowhere")).read()
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -12,19 +10,8 @@ import pytest
 
 from tests import purposes
 from tests.comparing import assert_same_rows, duckdb_over, physical_plan, plain_rows
-from tidetable import plans
+from tidetable.plans import ready_made_queries
 
-MODULES = [
-    importlib.import_module(f"{plans.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(plans.__path__)
-]
-QUERIES = [
-    function
-    for module in MODULES
-    for _, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and [*inspect.signature(function).parameters] == ["spark", "data_dir"]
-]
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -56,9 +43,10 @@ def results(request, spark):
 
 
 @pytest.mark.parametrize("dataset", ["small_dir", "untidy_dir", "empty_dir"])
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", ready_made_queries().values(), ids=lambda query: query.__name__)
 def test_query_gives_what_it_should(request, results, query, dataset):
     result = results[query, dataset].result()
+    assert result.rows or dataset == "empty_dir"
     db = duckdb_over(request.getfixturevalue(dataset))
     if statement := getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None):
         answer = db.sql(statement)

@@ -128,10 +128,11 @@ def test_accepted_and_rejected_records_add_up_over_restarts(spark, producer, pat
     ]
 
 
-def test_a_preview_ends_by_itself(spark, producer):
-    producer.send(event(1), event(2, name="b"), event(2, name="c"), event(3, name="d"))
+@pytest.mark.parametrize("junk", [1, 500])
+def test_a_preview_looks_past_any_amount_of_junk_and_ends_by_itself(spark, producer, junk):
+    producer.send(*[event(1)] * junk, event(2, name="b"), event(2, name="c"), event(3, name="d"))
     first = preview_stream(producer.stream, ROW, rows=2)
-    assert plain_rows(first) == [(1, 2, "b", "update"), (2, 2, "c", "update")]
+    assert plain_rows(first) == [(junk, 2, "b", "update"), (junk + 1, 2, "c", "update")]
     assert not spark.streams.active
 
 
@@ -173,13 +174,13 @@ def test_fanout_finishes_a_batch_that_reached_only_one_table(spark, producer, pa
 
 def test_a_replica_grows_columns_and_keeps_them_over_restarts(spark, producer, path):
     exact = event(2, price=0, Upper=1, tags=[1]).replace(b'"price": 0', b'"price": 12.50')
-    for payload in (event(1, city="Ely"), exact):
+    for payload in (event(1, changed_at="noon"), exact):
         producer.send(payload)
         replica = EvolvingReplica(spark, path, PERSON)
         start_replication(producer.consumer(), replica, Mode.CHANGES).awaitTermination()
-    assert replica.read().columns == ["id", "city", "price", "tags", "changed_at"]
-    assert stored(spark, path, "id", "city", "price", "tags") == [
-        (1, "Ely", None, None),
+    assert replica.read().columns == ["id", "changed_at", "price", "tags", "_changed_at"]
+    assert stored(spark, path, "id", "changed_at", "price", "tags") == [
+        (1, "noon", None, None),
         (2, None, "12.50", None),
     ]
 

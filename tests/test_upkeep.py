@@ -109,6 +109,17 @@ def test_a_table_that_keeps_few_versions_stays_small(spark, tmp_path):
     assert set(table.files.versions_by_folder().values()) == {4, 5}
 
 
+def test_appends_are_packed_once_expired_without_failing_a_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "PACK_AT_COMMITS", 3)
+    table = KeyedTable.create(spark, str(tmp_path), TableSpec(keep_versions=2))
+    for number in range(8):
+        reading = table.read()
+        table.confirm(table.insert(numbers(spark, number, number + 1)))
+        assert reading.count() == number
+    assert len(table.state.bases) <= 4
+    assert sorted(plain_rows(table.read().select("id"))) == [*zip(range(8))]
+
+
 def test_cleaning_spares_a_write_that_may_still_be_running(spark, table):
     crash(table)
     upkeep.clean(table)

@@ -161,7 +161,7 @@ def _envelope(random: Random, happened: datetime) -> bytes:
     text = json.dumps(document, indent=pick([None, None, 1]), ensure_ascii=pick([True, False]))
     if random.random() < 0.05:
         text = text.replace('"person"', '"\\u0070erson"')
-    return pick([b"", b"", b"\n "]) + text.encode().replace(b"ada", b"a\xffa")
+    return pick([b"", b"", b"\n "]) + text.encode().replace(b'"ada"', b'"a\xffa"')
 
 
 def _form(random: Random, number: int) -> tuple:

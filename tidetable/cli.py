@@ -18,8 +18,8 @@ from tidetable.jobs import extract, sql, tables
 from tidetable.jobs.crawl import crawl
 from tidetable.operators.envelope import SourceTable
 from tidetable.operators.selection import Selection, TablePattern
+from tidetable.plans import ready_made_queries
 from tidetable.session import build_session
-from tidetable.sinks.csv_export import lists_to_text, write_csv
 from tidetable.sources.csv_files import read_lines
 from tidetable.sources.database import Database, JdbcDatabase, StoredDatabase
 from tidetable.sources.files import read_parquet
@@ -226,7 +226,7 @@ def _read(spark: SparkSession, args: Arguments) -> DataFrame:
     table = KeyedTable(spark, args.table)
     snapshot = table.snapshot(table.version_at(args.as_of) if args.as_of else args.version)
     if args.csv:
-        write_csv(lists_to_text(snapshot.rows().to(snapshot.columns.schema)), args.csv, "overwrite")
+        extract.extract_to_csv(snapshot.rows().to(snapshot.columns.schema), args.csv, replace=True)
     return snapshot.rows()
 
 
@@ -308,6 +308,17 @@ def _crawl(spark: SparkSession, args: Arguments) -> DataFrame:
     return crawl(read_lines(spark, args.files), args.catalog_database, args.output)
 
 
+@_job("query", _takes("--name", "leave out to list them"), _takes("--data", "folder of tables"))
+def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Run a ready-made query, or list them with their purposes."""
+    queries = ready_made_queries()
+    if args.name:
+        return queries[args.name](spark, args.data)
+    for name, query in queries.items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+    return None
+
+
 def _row_schema(args: Arguments) -> T.StructType:
     return T.StructType.fromDDL(args.row_schema)
 

@@ -54,10 +54,10 @@ def migrate(
     return reduce(DataFrame.union, run_concurrently(spark, copy, selected))
 
 
-def extract_to_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def extract_to_csv(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Store a table as CSV, its lists as comma-separated text, and return the files read back."""
     flat = lists_to_text(rows)
-    write_csv(flat, path, mode)
+    write_csv(flat, path, replace)
     return read_csv(rows.sparkSession, path, flat.schema)
 
 

@@ -6,3 +6,23 @@ does so in a new folder under ``spark.checkpoint.dir`` and returns what it reads
 Beside a query, a constant ending in ``_SQL`` states the same result in DuckDB's dialect. It is an
 independent statement of what the query means, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in functions:
+            if [*inspect.signature(function).parameters] == ["spark", "data_dir"]:
+                found[name] = function
+    return found

@@ -70,7 +70,7 @@ FROM survey_forms"""
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current members exported as CSV, in place of any earlier export, and read back."""
     rows = Dataset(spark, data_dir).members().state().select("id", *MEMBER_VALUES)
-    return extract_to_csv(rows, scratch_path(spark, "export"), mode="overwrite")
+    return extract_to_csv(rows, scratch_path(spark, "export"), replace=True)
 
 
 CSV_EXPORT_SQL = f"SELECT id, name, age, salary, pincode FROM {members_at()}"

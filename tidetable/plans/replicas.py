@@ -44,7 +44,7 @@ def cdc_replication_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data.run_stream(
         lambda consumer: start_replication(consumer, replica(), Mode.EXISTING_AND_CHANGES, extract)
     )
-    return replica().read()
+    return replica().read().withColumnRenamed(CHANGED_AT, "changed_at")
 
 
 CDC_REPLICATION_JOB_SQL = f"WITH {CHANGES} SELECT * FROM {persons_after('person_changes')}"
@@ -56,7 +56,7 @@ def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     start_archive(Dataset(spark, data_dir).consumer(), archive).awaitTermination()
     replica = Replica(spark, scratch_path(spark, "persons"), PERSON, PERSON_ROW)
     replica.rebuild(read_archive(spark, archive))
-    return replica.read()
+    return replica.read().withColumnRenamed(CHANGED_AT, "changed_at")
 
 
 REPLAY_ARCHIVE_SQL = f"""WITH {CHANGES}
@@ -93,7 +93,7 @@ def stream_table_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = (r.read().withColumn("source_table", F.lit(str(r.source))) for r in replicas())
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
     shared = ["source_table", "id", "time_stamp"]
-    return together.select(*shared, *together.drop(*shared, "changed_at").columns)
+    return together.select(*shared, *together.drop(*shared, CHANGED_AT).columns)
 
 
 STREAM_TABLE_FANOUT_SQL = f"""WITH {CHANGES}
@@ -117,7 +117,7 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda consumer: start_replication(consumer, replica(), Mode.CHANGES)
     )
     # With its change time blanked, the table has a column to unpivot even if it has learned none.
-    rows = replica().read().withColumn("changed_at", F.lit(None).cast("string"))
+    rows = replica().read().withColumn(CHANGED_AT, F.lit(None).cast("string"))
     return rows.unpivot("id", None, "col_name", "col_value").where("col_value IS NOT NULL")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions.json_text import json_kind, members_of
@@ -21,9 +21,13 @@ def commit_schema_changes(commits: DataFrame) -> DataFrame:
     def first_entry(columns: str) -> str:
         return f"get(filter({columns}, entry -> entry.col_name = col_name), 0)"
 
+    schemas = commits.selectExpr(VERSION, COMMIT_TIME, "coalesce(table_columns, array()) AS after")
+    # Only the version numbers go through the one sort; the schemas are paired by a join.
+    pairs = commits.selectExpr(VERSION, f"lag({VERSION}) OVER (ORDER BY {VERSION}) AS previous")
+    earlier = schemas.selectExpr(f"{VERSION} AS previous", "after AS before")
     return (
-        commits.select(VERSION, COMMIT_TIME, F.expr("coalesce(table_columns, array()) AS after"))
-        .withColumn("before", F.coalesce(F.lag("after").over(Window.orderBy(VERSION)), F.array()))
+        schemas.join(pairs.join(earlier, "previous"), VERSION, "left")
+        .withColumn("before", F.coalesce("before", F.array()))
         .selectExpr("*", "explode(array_union(before.col_name, after.col_name)) AS col_name")
         .selectExpr("*", f"{first_entry('before')} AS old", f"{first_entry('after')} AS new")
         .where("old IS DISTINCT FROM new")

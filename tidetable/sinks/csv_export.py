@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidetable.filesystem import Folder
 from tidetable.functions.sql_text import identifier
 
 # Quotes are doubled, spaces kept, and times written to the microsecond. Null is an empty field,
@@ -25,6 +27,7 @@ _DIALECT = {
 }
 # A file with line breaks in its values is read by one task, so none may grow without bound.
 ROWS_PER_FILE = 2_000_000
+_EXPORT_FILE = re.compile(r"_SUCCESS|part-\d+-[-0-9a-f]+\.csv")
 
 
 def lists_to_text(rows: DataFrame, separator: str = ",") -> DataFrame:
@@ -38,9 +41,15 @@ def lists_to_text(rows: DataFrame, separator: str = ",") -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV files with a header, in one of Spark's save modes."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode=mode)
+def write_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
+    """Write CSV files with a header to a new folder, or with ``replace`` over an earlier export.
+
+    A folder that holds anything but an export is never replaced.
+    """
+    if replace and not all(map(_EXPORT_FILE.fullmatch, Folder(rows.sparkSession, path).names())):
+        raise FileExistsError(f"{path} holds more than an earlier export")
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite" if replace else "errorifexists")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -39,6 +39,11 @@ def rows_to_table(
     return spark.createDataFrame(columns, schema)
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame, which the optimizer removes from any union or join."""
+    return spark.range(0).limit(0).select().to(schema)
+
+
 def _fits(value: object, field: T.StructField) -> bool:
     if value is None:
         return field.nullable

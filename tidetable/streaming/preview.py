@@ -7,11 +7,14 @@ from pyspark.sql import types as T
 
 from tidetable.operators.envelope import complete_rows
 from tidetable.scratch import materialize, temporary_path
-from tidetable.sources.files import spread
+from tidetable.sources.literal import no_rows
 from tidetable.sources.stream import RecordStream
 from tidetable.streaming.consumer import CATCH_UP, Consumer
 from tidetable.table import Progress
 
+# Per row wanted, how many of a batch's earliest records are tried before all of them are parsed.
+RECORDS_TRIED_PER_ROW = 50
+
 
 def preview_stream(stream: RecordStream, row_schema: T.StructType, rows: int = 20) -> DataFrame:
     """The first complete rows by ``seq``, whole and without repeats.
@@ -19,15 +22,22 @@ def preview_stream(stream: RecordStream, row_schema: T.StructType, rows: int = 2
     The preview has a throwaway checkpoint, so it moves no other consumer, and it ends once it has
     seen what the stream holds.
     """
-    first = complete_rows(stream.spark.range(0).select().to(stream.schema), row_schema)
+    first = complete_rows(no_rows(stream.spark, stream.schema), row_schema)
 
     def keep_first(batch: DataFrame, _: Progress) -> None:
         nonlocal first
-        seen = complete_rows(spread(batch, "seq"), row_schema).unionByName(first)
-        first = materialize(seen.distinct().orderBy("seq").limit(rows))
+        seen = complete_rows(_early_enough(batch, row_schema, rows), row_schema)
+        first = materialize(seen.unionByName(first).distinct().orderBy("seq").limit(rows))
 
     with temporary_path(stream.spark, "preview") as checkpoint:
         consumer = Consumer(stream, checkpoint, trigger=CATCH_UP)
         payloads = consumer.records().select("seq", "data")
         consumer.for_each_batch(payloads, keep_first).awaitTermination()
     return first.orderBy("seq")
+
+
+def _early_enough(batch: DataFrame, row_schema: T.StructType, rows: int) -> DataFrame:
+    """The batch's earliest records if they hold enough complete rows, or else the whole batch."""
+    earliest = materialize(batch.orderBy("seq").limit(rows * RECORDS_TRIED_PER_ROW))
+    found = complete_rows(earliest, row_schema).select("seq").distinct().count()
+    return earliest if found >= rows else batch

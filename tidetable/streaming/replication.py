@@ -11,9 +11,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.functions.json_text import json_kind, members_of
+from tidetable.functions.sql_text import identifier
 from tidetable.operators.envelope import ID_ONLY, SourceTable, is_delete, read_changes
 from tidetable.operators.merge import OP, keep_latest
 from tidetable.session import run_concurrently
+from tidetable.sources.literal import no_rows
 from tidetable.streaming.consumer import Consumer, cached
 from tidetable.table import STREAM_VERSIONS, Conflict, KeyedTable, Progress, TableSpec
 from tidetable.table.summary import IncrementalSummary
@@ -64,7 +66,7 @@ class Replica:
             conflict=Conflict.ORDERING,
             keep_versions=STREAM_VERSIONS,
         )
-        no_entries = spark.range(0).select().to(self._entry_schema)
+        no_entries = no_rows(spark, self._entry_schema)
         self.table = KeyedTable.create(spark, path, spec, self._partitioned(no_entries).schema)
 
     def load_extract(self, extract: DataFrame) -> None:
@@ -84,7 +86,8 @@ class Replica:
         then the greatest text, so the order of the files is of no account.
         """
         order = ["event_time", is_delete(), "record"]
-        deciding = keep_latest(self._changes(archive), ["row." + k for k in self.keys], order)
+        keys = [f"row.{identifier(key)}" for key in self.keys]
+        deciding = keep_latest(self._changes(archive), keys, order)
         entries = deciding.withColumn("seq", F.lit(None).cast("long")).selectExpr(*_ENTRY_COLUMNS)
         self.table.bulk_insert(self._partitioned(entries))
 
@@ -94,11 +97,10 @@ class Replica:
         return self.table.spec.keys
 
     def read(self) -> DataFrame:
-        """The live rows and ``changed_at``, which is null for untouched rows of the extract."""
-        rows = self.table.read()
+        """The live rows and ``_changed_at``, which is null for untouched rows of the extract."""
         own = {CHANGED_AT, SEQ, *self._partition_by}
         fields = [name for name in self.table.schema.names if name not in own]
-        return rows.select(*fields, F.col(CHANGED_AT).alias("changed_at"))
+        return self.table.read().select(*map(identifier, fields), CHANGED_AT)
 
     def _changes(self, records: DataFrame) -> DataFrame:
         return read_changes(records, self.row_schema, self.source, self.keys)

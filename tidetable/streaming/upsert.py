@@ -71,12 +71,15 @@ def start_upsert(consumer: Consumer, table_path: str, rules: UpsertRules) -> Str
 
 
 def upsert_batch(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
-    """Log a micro-batch's size and, unless it is empty, commit it and confirm the commit."""
-    with cached(batch) as rows:
-        count = rows.count()
-        logger.info("batch %d has %d rows", progress.position, count)
-        if count and (commit := table.upsert(rows, progress=progress)):
-            table.confirm(commit)
+    """Commit a micro-batch, log its size, and read the commit back. An empty batch is skipped.
+
+    The rows are counted while they are written, so the batch is fetched and parsed only once.
+    """
+    if commit := table.upsert(batch, progress=progress):
+        logger.info("batch %d has %d rows", progress.position, commit.batch_rows)
+        table.confirm(commit)
+    elif not table.has_reached(progress):
+        logger.info("batch %d has 0 rows", progress.position)
 
 
 def open_counting_table(spark: SparkSession, path: str, rules: UpsertRules) -> KeyedTable:

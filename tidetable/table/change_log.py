@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +23,9 @@ from tidetable.table.spec import Conflict
 from tidetable.table.state import Base, TableState
 
 _COMMITS_SCHEMA = f"""
-    {VERSION} bigint, {COMMIT_TIME} string, operation string, written_rows bigint,
-    rejected_rows bigint, table_columns array<struct<col_name: string, col_type: string>>"""
+    {VERSION} bigint, {COMMIT_TIME} string, operation string,
+    batch_rows bigint, rejected_rows bigint, written_rows bigint,
+    table_columns array<struct<col_name: string, col_type: string>>"""
 
 
 def rows_stored_after(snapshot: Snapshot, version: int) -> DataFrame:
@@ -62,11 +63,7 @@ def history_of(snapshot: Snapshot) -> History:
         log = _without_losers(log, state)
     commits = [
         (
-            commit.version,
-            commit.commit_time,
-            commit.operation,
-            commit.written_rows,
-            commit.rejected_rows,
+            *astuple(commit),
             [(f.name, f.dataType.simpleString()) for f in state.columns_at(commit.version).schema],
         )
         for commit in state.commits

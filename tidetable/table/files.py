@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from tidetable.filesystem import Folder
 from tidetable.functions.sql_text import identifier, identifiers, literal
 from tidetable.operators.merge import COMMIT_TIME, OP, SYSTEM_COLUMNS, VERSION
+from tidetable.sources.literal import no_rows
 from tidetable.table.columns import Columns
 from tidetable.table.state import TableState
 
@@ -42,7 +43,7 @@ class TableFiles:
     def __init__(self, spark: SparkSession, table_path: str) -> None:
         self.spark = spark
         self.root = Folder(spark, f"{table_path}/data")
-        self._written: dict[str, int] = {}
+        self._last_used: dict[str, int] = {}
 
     def new_folder(self, version: int) -> str:
         """An unused folder name for rows written at a version."""
@@ -69,12 +70,18 @@ class TableFiles:
 
     def remove_if_own(self, folder: str) -> bool:
         """Remove a folder if this object wrote it."""
-        self._written.pop(folder, None)
+        self._last_used.pop(folder, None)
         return self.root.remove_if_own(f"{WRITE}={folder}")
 
     def remove_own_expired(self, state: TableState) -> None:
-        """Remove the folders that this object wrote for versions that have since expired."""
-        expired = {folder for folder, version in self._written.items() if version < state.horizon}
+        """Remove the folders that this object wrote and that only expired versions used.
+
+        A query that started on a version can thus finish for as long as that version is kept.
+        """
+        for part in state.parts_at(state.version):
+            if part.folder in self._last_used:
+                self._last_used[part.folder] = state.version
+        expired = {folder for folder, version in self._last_used.items() if version < state.horizon}
         for folder in expired - state.folders:
             self.remove_if_own(folder)
 
@@ -83,7 +90,7 @@ class TableFiles:
     ) -> tuple[str, int]:
         """Store rows, laid out as they come, under a version's schema. Returns folder and size."""
         folder = self.new_folder(version)
-        self._written[folder] = version
+        self._last_used[folder] = version
         stored = to_file_columns(rows, state.columns_at(version), state.spec.partition_by)
         writer = stored.write.options(**options).partitionBy(*state.spec.partition_by)
         writer.parquet(self.path_of(folder))
@@ -93,7 +100,7 @@ class TableFiles:
         """The rows of some folders, under the names that the files use."""
         paths = [self.path_of(folder) for folder in folders]
         if not paths:
-            return self.spark.range(0).select().to(scan_schema(state))
+            return no_rows(self.spark, scan_schema(state))
         reader = self.spark.read.schema(scan_schema(state)).option("basePath", self.root.path)
         return reader.parquet(*paths)
 

@@ -5,26 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
-from datetime import datetime, timezone
-from enum import Enum, auto
+from datetime import datetime
 from typing import TypedDict, Unpack
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidetable.filesystem import Folder
 from tidetable.functions.times import commit_time
-from tidetable.operators.evolution import SchemaError, schema_drift
+from tidetable.operators.evolution import SchemaError
 from tidetable.operators.history import BEFORE_ALL, History, VersionError, compare_rows
-from tidetable.operators.merge import (
-    DELETE,
-    OP,
-    SYSTEM_COLUMNS,
-    has_key,
-    precombine,
-    stamp_commit,
-)
+from tidetable.operators.merge import DELETE, OP, precombine
 from tidetable.sinks.partitioned import gather_partitions
 from tidetable.table.catalog import publish_view
 from tidetable.table.change_log import history_of, rows_stored_after, rows_written_after
@@ -32,15 +24,8 @@ from tidetable.table.compaction import fold, tidy_after_commit
 from tidetable.table.files import WRITE, TableFiles
 from tidetable.table.snapshot import Snapshot
 from tidetable.table.spec import Conflict, TableSpec
-from tidetable.table.state import (
-    Base,
-    ChangeSet,
-    Commit,
-    Progress,
-    TableState,
-    load_state,
-    save_state,
-)
+from tidetable.table.state import Commit, Progress, TableState, load_state, save_state
+from tidetable.table.writing import Effect, Write
 
 logger = logging.getLogger(__name__)
 
@@ -59,12 +44,6 @@ class WriteOptions(TypedDict, total=False):
     progress: Progress | None
 
 
-class _Effect(Enum):
-    MERGE = auto()
-    APPEND = auto()
-    REPLACE = auto()
-
-
 class KeyedTable:
     """A handle on the table at a path. Every write is one commit, all or nothing.
 
@@ -92,7 +71,7 @@ class KeyedTable:
         table = cls(spark, path)
         if not table.exists():
             state = TableState(spec)
-            columns = state.schemas[-1].widened(BEFORE_ALL, schema or T.StructType(), ())
+            columns = state.schemas[-1].widened(BEFORE_ALL, schema or T.StructType(), [WRITE])
             table.publish(state.with_columns(columns))
         elif table.spec != spec:
             raise ValueError(f"the table at {path} was created as {table.spec}, not {spec}")
@@ -165,22 +144,22 @@ class KeyedTable:
 
     def overwrite(self, batch: DataFrame, **options: Unpack[WriteOptions]) -> Commit | None:
         """Replace all rows and columns by the batch's winners. Earlier versions stay readable."""
-        return self._write("overwrite", batch, _Effect.REPLACE, self._winners, **options)
+        return self._write(Write("overwrite", batch, Effect.REPLACE, self._winners, **options))
 
     def bulk_insert(self, batch: DataFrame, **options: Unpack[WriteOptions]) -> Commit | None:
         """Replace all rows and columns by the batch as it is: no merging and no shuffle."""
-        return self._write("bulk_insert", batch, _Effect.REPLACE, **options)
+        return self._write(Write("bulk_insert", batch, Effect.REPLACE, **options))
 
     def insert(self, batch: DataFrame, **options: Unpack[WriteOptions]) -> Commit | None:
         """Append the batch without looking up its keys; a repeated key gives several rows."""
-        return self._write("insert", batch, _Effect.APPEND, **options)
+        return self._write(Write("insert", batch, Effect.APPEND, **options))
 
     def upsert(self, batch: DataFrame, **options: Unpack[WriteOptions]) -> Commit | None:
         """Add or wholly replace the rows of the batch's keys, by the table's conflict rule.
 
         If the batch has an ``_op`` column, rows where it says ``delete`` remove their key instead.
         """
-        return self._write("upsert", batch, _Effect.MERGE, self._winners, **options)
+        return self._write(Write("upsert", batch, Effect.MERGE, self._winners, **options))
 
     def delete(self, key_rows: DataFrame, **options: Unpack[WriteOptions]) -> Commit | None:
         """Remove the listed keys, whatever their values. Unknown and repeated keys do nothing."""
@@ -190,7 +169,7 @@ class KeyedTable:
             # To outrank the stored row, the marker takes over its ordering values.
             markers = self.lookup(markers).select(*spec.keys, *spec.order_by)
         markers = markers.withColumn(OP, F.lit(DELETE))
-        return self._write("delete", markers, _Effect.MERGE, DataFrame.distinct, **options)
+        return self._write(Write("delete", markers, Effect.MERGE, DataFrame.distinct, **options))
 
     def restore(self, version: int, **options: Unpack[WriteOptions]) -> Commit | None:
         """Bring back the rows of an earlier version as a new commit, under the present schema.
@@ -201,7 +180,7 @@ class KeyedTable:
         present = self.snapshot()
         target = replace(self.snapshot(version), columns=present.columns)
         if self.spec.conflict is Conflict.ORDERING:
-            return self._write("restore", target.entries(), _Effect.REPLACE, **options)
+            return self._write(Write("restore", target.entries(), Effect.REPLACE, **options))
         keys = self.spec.keys
         values = [name for name in self.schema.names if name not in keys]
         repairs = (
@@ -209,7 +188,7 @@ class KeyedTable:
             .where("change_kind <> 'unchanged'")
             .select(*keys, "new.*", F.expr(f"IF(new IS NULL, '{DELETE}', 'restore') AS {OP}"))
         )
-        return self._write("restore", repairs, _Effect.MERGE, **options)
+        return self._write(Write("restore", repairs, Effect.MERGE, **options))
 
     def alter(
         self,
@@ -223,7 +202,7 @@ class KeyedTable:
         if needed := {*rename, *drop} & state.spec.columns:
             raise SchemaError(f"the table's spec depends on {sorted(needed)}")
         columns = state.schemas[-1].altered(state.next_version, rename, widen or {}, drop)
-        commit = Commit(state.next_version, _next_commit_time(state, at), "alter", 0, 0)
+        commit = Commit(state.next_version, state.next_commit_time(at), "alter", 0, 0, 0)
         self._commit(state.with_columns(columns).with_commit(commit))
         return commit
 
@@ -255,56 +234,18 @@ class KeyedTable:
         winners = precombine(batch, spec.keys, order).drop(*spec.tiebreak)
         return gather_partitions(winners, spec.partition_by)
 
-    def _write(
-        self,
-        operation: str,
-        batch: DataFrame,
-        effect: _Effect,
-        reduce: Callable[[DataFrame], DataFrame] | None = None,
-        at: datetime | None = None,
-        version: int | None = None,
-        progress: Progress | None = None,
-    ) -> Commit | None:
-        if progress and self.has_reached(progress):
-            logger.info("%s already holds %s; nothing written", self.path, progress)
+    def _write(self, write: Write) -> Commit | None:
+        if write.progress and self.has_reached(write.progress):
+            logger.info("%s already holds %s; nothing written", self.path, write.progress)
+            # The first attempt may have died between its commit and the catalog update.
             self.publish(self.state)
             return None
-        if not self.spec.keys and (reduce or effect is _Effect.MERGE):
-            raise ValueError(f"{operation} needs a table with keys")
         # Appended rows join the base, so older changes must not be left to override them.
-        state = fold(self.snapshot()) if effect is _Effect.APPEND else self.state
-        version = state.next_version if version is None else version
-        if version <= state.version:
-            raise VersionError(f"{self.path} is already at version {state.version}")
-        time = _next_commit_time(state, at)
-
-        offered, written = Observation(), Observation()
-        keyed = has_key(state.spec.keys)
-        rows = batch.observe(offered, F.count_if(~keyed).alias("rejected")).where(keyed)
-        rows = reduce(rows) if reduce else rows
-        marked = F.coalesce(OP, F.lit(operation)) if OP in rows.columns else F.lit(operation)
-        rows = stamp_commit(rows.withColumn(OP, marked), version, time)
-
-        state = _make_room(state, rows, afresh=effect is _Effect.REPLACE)
-        rows = rows.observe(written, F.count("*").alias("rows"))
-        folder, size = self.files.write(rows, state, version)
-        count = written.get["rows"]
-        if progress and effect is not _Effect.REPLACE and not count:
-            self.files.remove_if_own(folder)
+        state = fold(self.snapshot()) if write.effect is Effect.APPEND else self.state
+        if not (state := write.store(self.files, state)):
             return None
-        if effect is _Effect.MERGE:
-            changes = ChangeSet(version, version, folder, size)
-            state = replace(state, change_sets=(*state.change_sets, changes))
-        else:
-            replaces = None if effect is _Effect.REPLACE else []
-            state = state.with_base(Base(version, folder, size, replaces, loaded=True))
-
-        # Spark drops a stage without output from the plan, and its observation with it.
-        rejected = offered.get["rejected"] if count else batch.count()
-        commit = Commit(version, time, operation, count, rejected)
-        state = state.with_commit(commit, progress)
-        self._commit(tidy_after_commit(Snapshot.at(self.files, state, version)))
-        return commit
+        self._commit(tidy_after_commit(Snapshot.at(self.files, state, state.version)))
+        return state.commits[-1]
 
     def _commit(self, state: TableState) -> None:
         if self.audit:
@@ -315,25 +256,3 @@ class KeyedTable:
         self.publish(state)
         logger.info("%s: %s", self.path, state.commits[-1])
         self.files.remove_own_expired(state)
-
-
-def _next_commit_time(state: TableState, at: datetime | None) -> str:
-    """The given time, or the clock's, which is not allowed to run backwards."""
-    if at:
-        return commit_time(at)
-    earlier = [commit.commit_time for commit in state.commits[-1:]]
-    return max([commit_time(datetime.now(timezone.utc)), *earlier])
-
-
-def _make_room(state: TableState, rows: DataFrame, afresh: bool) -> TableState:
-    """The state with a schema that holds the rows, from the next version on.
-
-    ``afresh`` drops the columns that the rows lack or give another type, except those of the spec.
-    """
-    incoming = T.StructType([field for field in rows.schema if field.name not in SYSTEM_COLUMNS])
-    columns, version = state.schemas[-1], state.next_version
-    if afresh:
-        changes = schema_drift(columns.schema, incoming)
-        outdated = {change.col_name for change in changes if change.change_kind != "added"}
-        columns = columns.altered(version, {}, {}, outdated - state.spec.columns)
-    return state.with_columns(columns.widened(version, incoming, [*state.file_schema.names, WRITE]))

@@ -10,12 +10,14 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timezone
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import types as T
 
 from tidetable.filesystem import Folder
+from tidetable.functions.times import commit_time
 from tidetable.operators.evolution import merge_schemas
 from tidetable.operators.history import BEFORE_ALL
 from tidetable.table.columns import Columns
@@ -31,13 +33,18 @@ class Progress(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished write. The row counts are unknown for imported commits."""
+    """A finished write: how many rows its batch had, lacked a key, and were stored after merging.
+
+    The counts are unknown for imported commits. The first two are for monitoring only, since a
+    stage that Spark has to repeat adds to them again.
+    """
 
     version: int
     commit_time: str
     operation: str
-    written_rows: int | None = None
+    batch_rows: int | None = None
     rejected_rows: int | None = None
+    written_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -98,6 +105,13 @@ class TableState:
         """The folders that some readable version needs."""
         return {entry.folder for entry in (*self.bases, *self.change_sets)}
 
+    def next_commit_time(self, at: datetime | None) -> str:
+        """The given time, or the clock's, which is not allowed to run backwards."""
+        if at:
+            return commit_time(at)
+        earlier = [commit.commit_time for commit in self.commits[-1:]]
+        return max([commit_time(datetime.now(timezone.utc)), *earlier])
+
     def columns_at(self, version: int) -> Columns:
         """The schema in force at a version."""
         return [columns for columns in self.schemas if columns.since <= version][-1]
@@ -123,6 +137,10 @@ class TableState:
         """The change sets that a reader of a version has to merge."""
         return self.change_sets_between(self.base_version(version), version)
 
+    def parts_at(self, version: int) -> list[Base | ChangeSet]:
+        """All that a reader of a version opens."""
+        return [*(base for base, _ in self.bases_at(version)), *self.pending_at(version)]
+
     def change_sets_between(self, after: int, up_to: int) -> list[ChangeSet]:
         """The change sets with a version above ``after`` and at most ``up_to``."""
         return [

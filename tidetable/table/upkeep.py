@@ -53,8 +53,8 @@ def cluster(table: KeyedTable, columns: Sequence[str], file_bytes: int = TARGET_
     """
     snapshot = table.snapshot()
     state, spec = snapshot.state, snapshot.state.spec
-    parts = [*(base for base, _ in state.bases_at(state.version)), *state.pending_at(state.version)]
-    files = max(MIN_CLUSTER_FILES, math.ceil(sum(part.size for part in parts) / file_bytes))
+    size = sum(part.size for part in state.parts_at(state.version))
+    files = max(MIN_CLUSTER_FILES, math.ceil(size / file_bytes))
     order = list(dict.fromkeys([*spec.partition_by, *columns, *spec.keys]))
     rows = lasting_entries(snapshot).repartitionByRange(files, *order).sortWithinPartitions(*order)
     table.publish(rebase(snapshot, rows))
