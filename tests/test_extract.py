@@ -13,7 +13,7 @@ from tidetable.jobs.extract import folder_name, full_load, migrate
 from tidetable.operators.selection import Selection, TablePattern
 from tidetable.session import scoped_settings
 from tidetable.sinks.partitioned import write_partitions
-from tidetable.sources.database import JdbcDatabase, StoredDatabase
+from tidetable.sources.database import DEFAULT_RANGES, JdbcDatabase, StoredDatabase
 from tidetable.sources.literal import rows_to_table
 
 PERSONS = SourceTable("public", "person_source")
@@ -33,6 +33,9 @@ def test_jdbc_statements_split_a_table_into_even_disjoint_ranges(spark, tmp_path
 
     database = JdbcDatabase(SimpleNamespace(read=SimpleNamespace(jdbc=jdbc)), "jdbc:stand-in")
     with scoped_settings(spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
+        assert database.read(SourceTable("remote", "things")).count() == sum(range_sizes) == 100
+        assert len(range_sizes) == DEFAULT_RANGES
+        range_sizes.clear()
         table = full_load(database, SourceTable("remote", "things"), str(tmp_path), "id", 4)
     assert_same_rows(plain_rows(table.read().select("id")), ids)
     assert range_sizes == [26, 25, 25, 24]

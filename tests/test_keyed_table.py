@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
+from threading import Event
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +18,7 @@ from tidetable.jobs.sql import rows_committed_on, run_sql
 from tidetable.jobs.tables import apply_corrections, evolve_table, recover_deleted
 from tidetable.operators.evolution import SchemaError
 from tidetable.sources.literal import rows_to_table
-from tidetable.table import Progress, VersionError
+from tidetable.table import Progress, VersionError, writing
 
 SPEC = TableSpec(keys=("id",), order_by=("age",))
 NARROW = "id string, name string, age int"
@@ -90,6 +92,13 @@ def test_written_and_rejected_rows_add_up(create, batch):
     assert (commit.written_rows, commit.rejected_rows) == (0, 2)
 
 
+def test_a_commit_does_not_hang_on_counts_that_never_come(create, monkeypatch):
+    monkeypatch.setattr(writing, "OBSERVATION_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    (commit,) = create().state.commits
+    assert (commit.written_rows, commit.rejected_rows) == (3, None)
+
+
 def test_replacing_a_table_drops_its_rows_and_columns_but_keeps_the_past(create, batch):
     table = create()
     table.overwrite(batch(("7", 1), schema="id string, age int"))

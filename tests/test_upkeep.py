@@ -86,6 +86,15 @@ def test_clustered_files_are_sorted_and_do_not_overlap(table):
     assert all(low[-1] <= high[0] for low, high in pairwise(files))
 
 
+def test_clustering_sorts_within_each_partition(spark, tmp_path):
+    table = KeyedTable.create(spark, str(tmp_path), TableSpec(keys=("id",), partition_by=("half",)))
+    table.bulk_insert(numbers(spark, 0, 20_000).selectExpr("*", "string(id % 2) AS half"))
+    upkeep.cluster(table, ["value"])
+    for path in base_files(table):
+        values = pq.ParquetFile(path).read()["value"].to_pylist()
+        assert values == sorted(values)
+
+
 def test_expired_versions_are_refused_and_their_rows_gone(spark, table):
     table.upsert(numbers(spark, 0, 10))
     table.delete(numbers(spark, 0, 5))
@@ -138,6 +147,7 @@ def test_cleaning_only_names_the_folders_of_other_runs(spark, table):
 
 def test_erasing_rewrites_only_the_folders_that_hold_a_key(spark, table):
     table.upsert(numbers(spark, -3, 0))
+    crash(table)
     before = base_files(table)
     assert upkeep.erase_keys(table, numbers(spark, -3, 0)) == []
     assert base_files(table) == before

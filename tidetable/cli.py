@@ -19,9 +19,10 @@ from tidetable.jobs.crawl import crawl
 from tidetable.operators.envelope import SourceTable
 from tidetable.operators.selection import Selection, TablePattern
 from tidetable.plans import ready_made_queries
+from tidetable.scratch import materialize
 from tidetable.session import build_session
 from tidetable.sources.csv_files import read_lines
-from tidetable.sources.database import Database, JdbcDatabase, StoredDatabase
+from tidetable.sources.database import DEFAULT_RANGES, Database, JdbcDatabase, StoredDatabase
 from tidetable.sources.files import read_parquet
 from tidetable.sources.stream import RecordStream
 from tidetable.streaming.archive import read_archive, start_archive
@@ -117,7 +118,7 @@ _DATABASE = (
     _needs("--database", "JDBC URL, or a folder of <table>.parquet"),
     _takes("--properties", "JSON file of JDBC properties, such as the login", type=Path),
     _several("--split", "integer columns to read in ranges, as schema.table=column", type=_pair),
-    _takes("--ranges", "parallel ranges per split table", type=int, default=8),
+    _takes("--ranges", "parallel ranges per split table", type=int, default=DEFAULT_RANGES),
 )
 
 
@@ -305,7 +306,7 @@ def _extract_csv(spark: SparkSession, args: Arguments) -> DataFrame:
 )
 def _crawl(spark: SparkSession, args: Arguments) -> DataFrame:
     """Infer the columns of folders of CSV files and register each as a table."""
-    return crawl(read_lines(spark, args.files), args.catalog_database, args.output)
+    return crawl(materialize(read_lines(spark, args.files)), args.catalog_database, args.output)
 
 
 @_job("query", _takes("--name", "leave out to list them"), _takes("--data", "folder of tables"))

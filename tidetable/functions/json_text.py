@@ -37,7 +37,10 @@ _FITTING_VARIANTS = (
     ((T.StructType, T.MapType), "^OBJECT"),
     (T.DataType, "."),
 )
+# What a fraction looks like after a trip through a double.
 _PRINTED_DOUBLE = r'^(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")$'
+# A member whose number a variant might print differently from how it was written.
+_UNUSUAL_NUMBER = r'"\s*+:\s*+(?:-0|-?\d{19}|-?\d++[.eE])'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*+)'
 
 
@@ -68,19 +71,36 @@ def extract_objects(rows: DataFrame, text: str, objects: Mapping[str, T.StructTy
     return rows.selectExpr("*", f"explode(array({parsed})) AS parsed")
 
 
-def members_of(text: str, name: str, numbers_as_text: bool = False) -> Column:
-    """The direct members of the object member ``name``, as a map of variants; else null.
+def member_kinds(text: str, name: str) -> Column:
+    """A map from each member of the object ``name`` to its kind, such as ``number`` or ``null``.
 
     ``text`` is a column that ``extract_objects`` has found well formed.
     """
-    source = _quote_numbers(identifier(text)) if numbers_as_text else identifier(text)
+    return F.transform_values(_members(identifier(text), name), lambda _, value: _kind(value))
+
+
+def member_texts(text: str, name: str) -> Column:
+    """A map from each member of the object ``name`` to its text as written, or null if nested.
+
+    ``text`` is a column that ``extract_objects`` has found well formed.
+    """
+
+    def scalar_text(_: Column, value: Column) -> Column:
+        return F.when(_kind(value).isin("string", "number", "boolean"), value.cast("string"))
+
+    text = identifier(text)
+    exact = f"IF({text} RLIKE {literal(_UNUSUAL_NUMBER)}, {_quote_numbers(text)}, {text})"
+    return F.transform_values(_members(exact, name), scalar_text)
+
+
+def _members(text: str, name: str) -> Column:
     return F.expr(
-        f"try_variant_get(try_parse_json({source}), {_path('$', name)}, 'map<string, variant>')"
+        f"try_variant_get(try_parse_json({text}), {_path('$', name)}, 'map<string, variant>')"
     )
 
 
-def json_kind(value: Column) -> Column:
-    """A variant's JSON kind: string, number, boolean, null, object or array."""
+def _kind(value: Column) -> Column:
+    """By the first letters of the variant's type."""
     kinds = F.expr(
         "map('STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null', 'OBJE', 'object',"
         " 'ARRA', 'array', 'BIGI', 'number', 'DECI', 'number', 'DOUB', 'number')"

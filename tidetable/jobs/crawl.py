@@ -18,7 +18,7 @@ def crawl(lines: DataFrame, database: str, target: str) -> DataFrame:
     """Infer each folder's columns, store its rows under ``target``, and register them by name.
 
     Running it again brings the tables and their catalog entries up to date. Returns the inferred
-    columns, as ``infer_columns`` does.
+    columns, as ``infer_columns`` does. The lines are scanned repeatedly, so pass stored ones.
     """
     spark = lines.sparkSession
     inferred = materialize(infer_columns(lines))

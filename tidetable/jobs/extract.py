@@ -1,4 +1,7 @@
-"""One-time copies of database tables, each checked against its source's row count."""
+"""One-time copies of database tables, each checked against its source's row count.
+
+The check needs a source that holds still, such as a snapshot or a paused replica.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from tidetable.operators.envelope import SourceTable
 from tidetable.operators.selection import Selection
 from tidetable.session import run_concurrently
 from tidetable.sinks.csv_export import lists_to_text, read_csv, write_csv
-from tidetable.sources.database import Database
+from tidetable.sources.database import DEFAULT_RANGES, Database
 from tidetable.table import KeyedTable, TableSpec
 from tidetable.table.snapshot import Snapshot
 
@@ -33,7 +36,7 @@ def migrate(
     selection: Selection,
     target: str,
     split_columns: Mapping[SourceTable, str] | None = None,
-    ranges: int = 8,
+    ranges: int = DEFAULT_RANGES,
 ) -> DataFrame:
     """Copy each selected table to ``<target>/<schema>/<table>``, replacing an earlier copy.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.operators.skew import hot_keys, salted_join
-from tidetable.scratch import materialize, materialize_counted
+from tidetable.scratch import materialize
 
 
 def connected_components(edges: DataFrame, work_path: str) -> DataFrame:
@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame, work_path: str) -> DataFrame:
     are written under ``work_path``, which must outlive the returned DataFrame.
     """
     merges: list[DataFrame] = []
-    links, remaining = materialize_counted(_both_ways(edges), work_path)
-    while remaining:
+    links = materialize(_both_ways(edges), work_path)
+    while not links.isEmpty():
         # Every link is there in both directions, so both ends have the same hot nodes.
         hot = materialize(hot_keys(links, ["a"], ["b"]), work_path)
         merge = materialize(_first_within_two_edges(links, hot, seed=len(merges)), work_path)
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, work_path: str) -> DataFrame:
             lookup = merge.toDF(end, f"new_{end}")
             contracted = salted_join(contracted, lookup, [end], "inner", [other], hot)
         contracted = contracted.selectExpr("new_a AS a", "new_b AS b")
-        links, remaining = materialize_counted(_both_ways(contracted), work_path)
+        links = materialize(_both_ways(contracted), work_path)
 
     labels = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):

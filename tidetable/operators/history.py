@@ -7,7 +7,7 @@ thus no longer than the list of commits.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,12 +21,18 @@ from tidetable.operators.merge import (
     SYSTEM_COLUMNS,
     VERSION,
     keep_latest,
+    rows_with_keys,
 )
 
 # Stand-ins for "before the first version" and "after the last".
 BEFORE_ALL = -(2**63)
 LATEST = 2**63 - 1
 
+ROWS_TRIED_PER_ROW = 100
+_CHANGE_KIND = """
+    CASE WHEN old <=> new THEN 'unchanged' WHEN old IS NULL THEN 'inserted'
+         WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change_kind"""
+
 
 class VersionError(LookupError):
     """A version that was never committed, or has expired."""
@@ -86,6 +92,18 @@ class History:
         """The live rows as of a version, each tagged with the commit that wrote it."""
         return keep_latest(self.committed(up_to=version), self.keys, [VERSION]).where(IS_LIVE)
 
+    def first_rows(self, count: int) -> DataFrame:
+        """The ``count`` live rows with the least keys.
+
+        Usually the least keys of the log hold enough, and only their versions are resolved.
+        """
+        first_key = F.col(self.keys[0])
+        least = self.log.select(first_key).orderBy(first_key).limit(count * ROWS_TRIED_PER_ROW)
+        bound = least.agg(F.max(first_key)).first()[0]
+        likely = replace(self, log=self.log.where(first_key <= bound)).state()
+        enough = likely.count() >= count
+        return (likely if enough else self.state()).orderBy(*self.keys).limit(count)
+
     def incremental(self, begin: int, end: int) -> DataFrame:
         """The last word on each key written after ``begin`` and up to ``end``.
 
@@ -100,12 +118,29 @@ class History:
             *(F.when(live, F.col(name)).alias(name) for name in self.values),
         )
 
+    def diff(self, begin: int, end: int) -> DataFrame:
+        """The keys whose state at ``end`` differs from that at ``begin``.
+
+        Each has its ``change_kind``, ``old_<value>`` and ``new_<value>``. Only keys written in
+        between can differ, so the state at ``end`` is never built.
+        """
+        written = keep_latest(self.committed(begin, end), self.keys, [VERSION])
+        before = self.state(begin).select(*self.keys, self._image().alias("old"))
+        pairs = written.select(*self.keys, self._image().alias("new")).join(
+            before, [*self.keys], "left"
+        )
+        sides = (
+            F.col(side)[name].alias(f"{side}_{name}")
+            for side in ("old", "new")
+            for name in self.values
+        )
+        return pairs.where("NOT old <=> new").select(*self.keys, F.expr(_CHANGE_KIND), *sides)
+
     def transitions(self) -> DataFrame:
         """Every committed row with the structs ``old`` and ``new``, null where no row was live."""
-        image = F.expr(f"IF({IS_LIVE}, struct({identifiers(self.values)}), NULL) AS new")
         return (
             self.committed()
-            .select(*self.keys, VERSION, COMMIT_TIME, image)
+            .select(*self.keys, VERSION, COMMIT_TIME, self._image().alias("new"))
             .withColumn("old", F.lag("new").over(self.by_version))
         )
 
@@ -124,8 +159,10 @@ class History:
     def lost_rows(self, day: date | str) -> DataFrame:
         """The last live values of the keys whose last row is a delete committed on ``day``."""
         last_live = f"max_by(struct({VERSION}, {identifiers(self.values)}), {VERSION})"
+        rows = self.committed()
+        deletes = rows.where(~F.expr(IS_LIVE) & F.col(COMMIT_TIME).startswith(commit_day(day)))
         return (
-            self.committed()
+            rows_with_keys(rows, deletes, self.keys)
             .groupBy(*self.keys)
             .agg(
                 F.expr(f"max(struct({VERSION}, {COMMIT_TIME})) AS _last"),
@@ -141,6 +178,9 @@ class History:
             )
         )
 
+    def _image(self) -> Column:
+        return F.expr(f"IF({IS_LIVE}, struct({identifiers(self.values)}), NULL)")
+
     def _require(self, version: int) -> None:
         if version < self.horizon:
             raise VersionError(f"the versions before {self.horizon} have expired")
@@ -161,23 +201,5 @@ def compare_rows(
     return (
         old.select(*keys, F.expr(f"{image} AS old"))
         .join(new.select(*keys, F.expr(f"{image} AS new")), list(keys), "full_outer")
-        .selectExpr(
-            "*",
-            """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
-                    WHEN old = new THEN 'unchanged' ELSE 'updated' END AS change_kind""",
-        )
-    )
-
-
-def version_diff(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """The keys that differ between two states, with ``old_<value>`` and ``new_<value>``."""
-    sides = [
-        F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in values
-    ]
-    return (
-        compare_rows(old, new, keys, values)
-        .where("change_kind <> 'unchanged'")
-        .select(*keys, "change_kind", *sides)
+        .selectExpr("*", _CHANGE_KIND)
     )

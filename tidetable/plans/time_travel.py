@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidetable.functions.times import utc
 from tidetable.jobs.sql import rows_committed_on, run_sql
-from tidetable.operators import history
+from tidetable.operators.history import LATEST
 from tidetable.plans.dataset import MEMBER_VALUES, Dataset, output, scratch_database, stored_copy
 from tidetable.plans.sql_terms import COMMITTED, closing_version, members_at
 from tidetable.reports import commits
@@ -40,8 +40,7 @@ SELECT id, name, age, salary, pincode, version_no, commit_time FROM {members_at(
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten current rows by id, so that the preview is the same every time."""
-    rows = Dataset(spark, data_dir).members().state()
-    return rows.select("id", *MEMBER_VALUES).orderBy("id").limit(PREVIEW_ROWS)
+    return Dataset(spark, data_dir).members().first_rows(PREVIEW_ROWS).select("id", *MEMBER_VALUES)
 
 
 TABLE_PREVIEW_SQL = f"""
@@ -61,7 +60,7 @@ COMMIT_DATE_QUERY_JOB_SQL = f"{SNAPSHOT_READ_SQL} WHERE commit_time LIKE '202503
 def sql_over_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A parameterized SQL report by postal code, over the table under its catalog name."""
     name = f"{scratch_database(spark)}.members"
-    stored_copy(Dataset(spark, data_dir).members(), history.LATEST).register(name)
+    stored_copy(Dataset(spark, data_dir).members(), LATEST).register(name)
     return run_sql(spark, PINCODE_REPORT, {"members": name, "min_age": MIN_AGE})
 
 
@@ -103,8 +102,7 @@ QUALIFY version_no = max(version_no) OVER (PARTITION BY id)"""
 def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net inserts, updates and deletes between the ends of the two ``DIFF_DAYS``."""
     members = Dataset(spark, data_dir).members()
-    old, new = map(members.state, members.closing_versions(*DIFF_DAYS))
-    return history.version_diff(old, new, members.keys, MEMBER_VALUES)
+    return members.diff(*members.closing_versions(*DIFF_DAYS))
 
 
 VERSION_DIFF_SQL = f"""

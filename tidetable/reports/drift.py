@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.functions.json_text import json_kind, members_of
+from tidetable.functions.json_text import member_kinds
 from tidetable.operators.envelope import SOURCE_TABLE, parse_envelope
 from tidetable.operators.merge import COMMIT_TIME, VERSION
 from tidetable.operators.skew import last_before, scan_in_order
@@ -71,7 +71,7 @@ def payload_fields(records: DataFrame, declared: Sequence[str]) -> DataFrame:
     ``declared`` marks the fields that a fixed row schema keeps. Rows that share a ``seq`` count
     once; only each event's field names and kinds are shuffled to find them.
     """
-    kinds = F.transform_values(members_of("record", "data"), lambda _, v: json_kind(v))
+    kinds = member_kinds("record", "data")
     return (
         parse_envelope(records, metadata=SOURCE_TABLE)
         .where("NOT malformed")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetable.functions.sql_text import identifier
-from tidetable.scratch import materialize_counted
+from tidetable.scratch import materialize
 from tidetable.session import shuffle_partitions
 
 
@@ -33,12 +33,12 @@ def keep_apart(rows: DataFrame, column: str, spread_by: str) -> DataFrame:
     Each value gets tasks in proportion to its rows, and ``spread_by`` deals them out to those.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    shares, values = materialize_counted(
+    shares = materialize(
         rows.groupBy(column)
         .count()
         .selectExpr(identifier(column), f"ceil({tasks} * count / sum(count) OVER ()) AS _tasks")
         .withColumn("_last_task", F.sum("_tasks").over(Window.orderBy(column)) - 1)
     )
     task = F.col("_last_task") - F.pmod(F.xxhash64(spread_by), "_tasks")
-    apart = rows.join(shares, column).repartitionById(tasks + values, task.cast("int"))
+    apart = rows.join(shares, column).repartitionById(tasks + shares.count(), task.cast("int"))
     return apart.select(*rows.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -9,12 +10,16 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidetable.filesystem import Folder
 from tidetable.functions.sql_text import identifier
 from tidetable.operators.envelope import SourceTable
 from tidetable.operators.skew import landmarks
 
+logger = logging.getLogger(__name__)
+
+DEFAULT_RANGES = 8
 # Looking at this many keys per range evens the ranges out to within a few percent.
 KEYS_PER_RANGE = 500
 
@@ -64,7 +69,7 @@ class Database(Protocol):
         """Up to ``ranges`` ranges with about equally many rows, however the keys are spaced."""
 
     def read(self, table: SourceTable, ranges: KeyRanges | None = None) -> DataFrame:
-        """A whole table, one range per task where the source needs ranges to be parallel."""
+        """A whole table. A source that needs ranges to be parallel picks its own by default."""
 
 
 @dataclass(frozen=True)
@@ -128,7 +133,14 @@ class JdbcDatabase:
         return KeyRanges(column, sorted({int(row[0]) for row in bounds.collect()})[:-1])
 
     def read(self, table: SourceTable, ranges: KeyRanges | None = None) -> DataFrame:
-        return self._read(_quote(*table), ranges.predicates() if ranges else None)
+        if ranges is None:
+            whole = self._read(_quote(*table), None)
+            integers = [f.name for f in whole.schema if isinstance(f.dataType, T.IntegralType)]
+            if not integers:
+                logger.warning("%s has no integer column, and is read over one connection", table)
+                return whole
+            ranges = self.key_ranges(table, integers[0], DEFAULT_RANGES)
+        return self._read(_quote(*table), ranges.predicates())
 
     def _query(self, text: str) -> DataFrame:
         return self._read(f"({text}) answer", None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidetable.functions.json_text import json_kind, members_of
+from tidetable.functions.json_text import member_texts
 from tidetable.functions.sql_text import identifier
 from tidetable.operators.envelope import ID_ONLY, SourceTable, is_delete, read_changes
 from tidetable.operators.merge import OP, keep_latest
@@ -129,13 +129,7 @@ class EvolvingReplica(Replica):
 
     def apply(self, records: DataFrame, progress: Progress | None = None) -> None:
         """Commit a batch's changes together with the columns that it is the first to bring."""
-
-        def scalar_text(_: Column, value: Column) -> Column:
-            return F.when(json_kind(value).isin("string", "boolean"), value.cast("string"))
-
-        variants = members_of("record", "data", numbers_as_text=True)
-        members = F.transform_values(variants, scalar_text)
-        changes = self._changes(records).withColumn("_members", members)
+        changes = self._changes(records).withColumn("_members", member_texts("record", "data"))
         with cached(changes.selectExpr(*_ENTRY_COLUMNS, "_members")) as entries:
             columns = {name: F.col("_members")[name] for name in self._column_names(entries)}
             self.table.upsert(entries.withColumns(columns).drop("_members"), progress=progress)

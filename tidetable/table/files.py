@@ -107,15 +107,16 @@ class TableFiles:
 
 def to_file_columns(rows: DataFrame, columns: Columns, partition_by: Sequence[str]) -> DataFrame:
     """Rows conformed to a schema and renamed for storage."""
-    stored = []
-    for field in columns.schema:
-        value = identifier(field.name)
-        if field.name in partition_by and field.dataType == T.StringType():
+    rows = rows.to(with_system_fields(columns.schema))
+    for name in partition_by:
+        if columns.schema[name].dataType == T.StringType():
             # A folder name cannot tell empty text from null.
-            refusal = literal(f"partition column {field.name} holds empty text")
-            value = f"IF({value} = '', raise_error({refusal}), {value})"
-        stored.append(f"{value} AS {identifier(columns.stored_as[field.name])}")
-    return rows.to(with_system_fields(columns.schema)).selectExpr(*stored, *SYSTEM_COLUMNS)
+            refusal = literal(f"partition column {name} holds empty text")
+            rows = rows.where(f"IF({identifier(name)} = '', raise_error({refusal}), true)")
+    named = (
+        f"{identifier(name)} AS {identifier(stored)}" for name, stored in columns.stored_as.items()
+    )
+    return rows.selectExpr(*named, *SYSTEM_COLUMNS)
 
 
 def from_file_columns(scanned: DataFrame, columns: Columns) -> DataFrame:

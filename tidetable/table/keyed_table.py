@@ -174,8 +174,8 @@ class KeyedTable:
     def restore(self, version: int, **options: Unpack[WriteOptions]) -> Commit | None:
         """Bring back the rows of an earlier version as a new commit, under the present schema.
 
-        Only the keys that differ are written, except where conflicts go by ordering: older rows
-        would lose there, so the whole table is replaced.
+        Only the keys written since are compared, and only those that differ are written. Where
+        conflicts go by ordering, older rows would lose, so the whole table is replaced instead.
         """
         present = self.snapshot()
         target = replace(self.snapshot(version), columns=present.columns)
@@ -183,8 +183,9 @@ class KeyedTable:
             return self._write(Write("restore", target.entries(), Effect.REPLACE, **options))
         keys = self.spec.keys
         values = [name for name in self.schema.names if name not in keys]
+        touched = rows_written_after(present, version)
         repairs = (
-            compare_rows(present.rows(), target.rows(), keys, values)
+            compare_rows(present.rows(touched), target.rows(touched), keys, values)
             .where("change_kind <> 'unchanged'")
             .select(*keys, "new.*", F.expr(f"IF(new IS NULL, '{DELETE}', 'restore') AS {OP}"))
         )

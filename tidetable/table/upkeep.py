@@ -22,7 +22,7 @@ from tidetable.table.compaction import fold, lasting_entries, rebase, rebase_who
 from tidetable.table.files import WRITE, from_file_columns, partition_label
 from tidetable.table.keyed_table import KeyedTable
 from tidetable.table.snapshot import Snapshot
-from tidetable.table.state import TableState
+from tidetable.table.state import Base, ChangeSet, TableState
 
 logger = logging.getLogger(__name__)
 
@@ -135,13 +135,13 @@ def erase_keys(table: KeyedTable, key_rows: DataFrame) -> list[str]:
     if affected:
         remaining = delete_by_key(table.files.scan(state, affected), key_rows, keys)
         table.publish(_rewrite_folders(table, state, affected, remaining))
-    return clean(table)
+    return clean(table, spare_running=False)
 
 
-def clean(table: KeyedTable) -> list[str]:
+def clean(table: KeyedTable, spare_running: bool = True) -> list[str]:
     """Clear away the folders of failed writes, and those that upkeep has superseded.
 
-    A folder numbered above the latest commit is spared, since its write may still be running.
+    A folder numbered above the latest commit may belong to a write that is still running.
     Only folders written through this very handle are removed. The paths of the others are logged
     and returned, for the table's owner to delete.
     """
@@ -149,8 +149,8 @@ def clean(table: KeyedTable) -> list[str]:
     in_use = state.folders
     left = []
     for folder, version in table.files.versions_by_folder().items():
-        obsolete = folder not in in_use and version <= state.version
-        if obsolete and not table.files.remove_if_own(folder):
+        needed = folder in in_use or (spare_running and version > state.version)
+        if not needed and not table.files.remove_if_own(folder):
             left.append(table.files.path_of(folder))
             logger.warning("no version needs %s; it can be deleted", left[-1])
     return left
@@ -173,7 +173,7 @@ def _rewrite_folders(
     writer = kept.withColumn(WRITE, successor).write.partitionBy(WRITE, *state.spec.partition_by)
     writer.parquet(files.root.path, mode="append")
 
-    def moved(entry):
+    def moved(entry: Base | ChangeSet) -> Base | ChangeSet:
         if entry.folder not in successors:
             return entry
         folder = successors[entry.folder]

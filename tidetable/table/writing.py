@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import Enum, auto
+from threading import Thread
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from tidetable.operators.merge import OP, SYSTEM_COLUMNS, has_key, stamp_commit
 from tidetable.table.files import WRITE, TableFiles
 from tidetable.table.state import Base, ChangeSet, Commit, Progress, TableState
 
+OBSERVATION_WAIT_SECONDS = 30
+_SEEN = ("rows", "keyless")
+
 
 class Effect(Enum):
     """What a write's rows do to the stored ones."""
@@ -55,15 +59,15 @@ class Write:
         state = self._make_room(state, rows.schema, version)
         folder, size = files.write(rows, state, version)
 
-        if stored := written.get["rows"]:
-            seen = offered.get
-        elif self.progress and self.effect is not Effect.REPLACE:
+        stored = _observed(written).get("rows")
+        if stored is None:
+            stored = files.scan(state, [folder]).count()
+        if not stored and self.progress and self.effect is not Effect.REPLACE:
             files.remove_if_own(folder)
             return None
-        else:
-            # Spark drops a stage without output from the plan, and its observation with it.
-            seen = dict.fromkeys(["rows", "keyless"], self.batch.count())
-        commit = Commit(version, time, self.operation, seen["rows"], seen["keyless"], stored)
+        # Spark drops a stage without output from the plan, and its observation with it.
+        seen = _observed(offered) if stored else dict.fromkeys(_SEEN, self.batch.count())
+        commit = Commit(version, time, self.operation, *map(seen.get, _SEEN), stored)
         state = state.with_commit(commit, self.progress)
         if self.effect is Effect.MERGE:
             changes = ChangeSet(version, version, folder, size)
@@ -95,3 +99,12 @@ class Write:
         if missing := state.spec.columns - set(columns.schema.names):
             raise SchemaError(f"the table's spec needs the columns {sorted(missing)}")
         return state.with_columns(columns)
+
+
+def _observed(observation: Observation) -> dict[str, int]:
+    """A finished action's counts, or none: a busy Spark may drop the event that carries them."""
+    counts: dict[str, int] = {}
+    waiting = Thread(target=lambda: counts.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_WAIT_SECONDS)
+    return dict(counts)
