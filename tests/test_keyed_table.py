@@ -242,6 +242,15 @@ def test_a_few_pending_changes_do_not_shuffle_the_base(create, batch, conflict):
     assert "BroadcastHashJoin LeftAnti" in plan and "SortMergeJoin" not in plan
 
 
+def test_many_pending_changes_shuffle_the_base_only_once(create, batch, monkeypatch):
+    table = create(conflict=Conflict.ORDERING)
+    table.upsert(batch(("1", "tie", 25), ("2", "lower", 29), ("9", "new", None)))
+    with_few = contents(table)
+    monkeypatch.setattr("tidetable.table.snapshot.FEW_CHANGES_BYTES", 0)
+    assert physical_plan(table.read(), "simple").count("Exchange") == 1
+    assert contents(table) == with_few
+
+
 def test_the_commit_date_reaches_the_scan_and_parameters_stay_values(spark, create):
     create().register("pushdown")
     plan = physical_plan(rows_committed_on(spark, "pushdown", "2025-03-02"))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tests.comparing import assert_same_rows, plain_rows
 from tests.events import Producer, at, event
-from tidetable import KeyedTable, SourceTable, StartPosition, TableSpec
+from tidetable import Consumer, KeyedTable, RecordStream, SourceTable, StartPosition, TableSpec
 from tidetable.functions.times import HOUR, MINUTE
 from tidetable.sources.literal import rows_to_table
 from tidetable.streaming import event_time, monitoring
@@ -101,6 +101,20 @@ def test_the_start_position_applies_to_the_first_start_only(spark, producer, pat
     assert archived == ["while stopped", "while stopped again"]
 
 
+def test_a_connector_is_read_through_its_column_mapping(spark, tmp_path, path):
+    columns = {
+        "seq": "value",
+        "shard_id": "'only'",
+        "partition_key": "'key'",
+        "arrival_ts": "timestamp",
+        "data": "binary(string(value))",
+    }
+    stream = RecordStream(spark, None, "rate-micro-batch", {"rowsPerBatch": "2"}, columns)
+    consumer = Consumer(stream, str(tmp_path / "checkpoint"), trigger={"once": True})
+    start_archive(consumer, path).awaitTermination()
+    assert sorted(plain_rows(read_archive(spark, path))) == [("0",), ("1",)]
+
+
 def test_counts_stay_exact_through_both_crashes(spark, producer, path):
     drill, versions_seen = CrashDrill(), []
 
@@ -223,14 +237,21 @@ def test_a_late_change_joins_sessions_and_closed_ones_leave_the_state(spark, pro
     assert spark.read.parquet(path).count() == 2
 
 
-def test_a_retried_batch_is_logged_once(spark, producer, path, crash_after_next_commit):
+@pytest.mark.parametrize("failing", ["target", "target-log"])
+def test_a_half_written_batch_is_logged_once(spark, producer, path, monkeypatch, failing):
     def start():
         consumer = producer.consumer()
         return monitoring.start_upsert_with_batch_log(consumer, path, f"{path}-log", RULES)
 
+    def publish_unless_failing(table, state, publish=KeyedTable.publish):
+        if table.path.endswith(failing) and state.commits:
+            raise ConnectionError
+        publish(table, state)
+
     producer.send(event(1, name="a"), event(1, name="b"), b"")
-    crash_after_next_commit(f"{path}-log", start)
-    crash_after_next_commit(path, start)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "publish", publish_unless_failing)
+        start().awaitTermination()
     for payloads in ([event(1, name="c"), event(2, name="a")], [b""]):
         producer.send(*payloads)
         start().awaitTermination()

@@ -25,6 +25,10 @@ class Folder:
         """Make the folder and its parents."""
         self._fs.mkdirs(self._root)
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a file."""
+        return self._fs.isFile(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._fs.exists(self._child(name))

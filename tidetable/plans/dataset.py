@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from tidetable.operators.envelope import ID_ONLY, SourceTable, flatten_envelope,
 from tidetable.operators.history import BEFORE_ALL, History
 from tidetable.operators.merge import SYSTEM_COLUMNS
 from tidetable.scratch import scratch_path
-from tidetable.sources.files import read_parquet, spread
+from tidetable.sources.files import read_parquet, spread, tasks_for
 from tidetable.sources.stream import RECORD_SCHEMA, RecordStream
-from tidetable.streaming.consumer import CATCH_UP, Consumer
+from tidetable.streaming.consumer import CATCH_UP, Consumer, StartPosition
 from tidetable.streaming.replay import Replay, even_deliveries, replay
 from tidetable.table import KeyedTable, Merge, TableSpec
 from tidetable.table.importing import import_history
@@ -103,12 +104,18 @@ class Dataset:
             delivery = even_deliveries(self.table("stream_records"), "arrival_ts", REPLAY_BATCHES)
         return replay(self.records(), delivery)
 
-    def run_stream(self, start: Callable[[Consumer], StreamingQuery], **settings) -> Consumer:
+    def run_stream(
+        self,
+        start: Callable[[Consumer], StreamingQuery],
+        position: StartPosition = StartPosition.TRIM_HORIZON,
+    ) -> Consumer:
         """Start a job on an empty stream, then deliver all records, with a restart on the way."""
+        checkpoint = scratch_path(self.spark, "checkpoint")
+        partitions = tasks_for(self.table("stream_records"))
         with self.replay() as feed:
-            checkpoint = scratch_path(self.spark, "checkpoint")
-            feed.feed_with_restart(lambda: start(Consumer(feed.stream, checkpoint, **settings)))
-        return Consumer(feed.stream, checkpoint)
+            consumer = partial(Consumer, feed.stream, checkpoint, position, partitions=partitions)
+            feed.feed_with_restart(lambda: start(consumer()))
+        return consumer()
 
     def member_log(self) -> DataFrame:
         """Everything written to the member table, finished or not."""

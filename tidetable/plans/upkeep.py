@@ -13,6 +13,7 @@ from tidetable.plans.sql_terms import COMMITTED, closing_version, members_at
 from tidetable.reports.commits import write_statuses
 from tidetable.scratch import scratch_path
 from tidetable.sinks.partitioned import keep_apart
+from tidetable.sources.files import tasks_for
 from tidetable.table import KeyedTable, TableSpec, upkeep
 
 COMPACTION_DAYS = ("2025-03-04", "2025-03-12")
@@ -98,7 +99,7 @@ def resize_files(spark: SparkSession, data_dir: str) -> DataFrame:
     records = Dataset(spark, data_dir).table("stream_records")
     spec = TableSpec(partition_by=("arrival_date",))
     table = KeyedTable.create(spark, scratch_path(spark, "landed"), spec)
-    landed = keep_apart(records, "shard_id", spread_by="seq")
+    landed = keep_apart(records, "shard_id", spread_by="seq", tasks=tasks_for(records))
     table.bulk_insert(landed.withColumn("arrival_date", utc_date("arrival_ts")))
     upkeep.resize_files(table, ROWS_PER_FILE)
 

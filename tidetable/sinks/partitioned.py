@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.sql_text import identifier
 from tidetable.scratch import materialize
-from tidetable.session import shuffle_partitions
 
 
 def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -27,12 +26,11 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
-def keep_apart(rows: DataFrame, column: str, spread_by: str) -> DataFrame:
+def keep_apart(rows: DataFrame, column: str, spread_by: str, tasks: int) -> DataFrame:
     """Arrange rows so that no file mixes values of a column that has few and no nulls.
 
-    Each value gets tasks in proportion to its rows, and ``spread_by`` deals them out to those.
+    Each value gets its share of the ``tasks``, and ``spread_by`` deals its rows out to those.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
     shares = materialize(
         rows.groupBy(column)
         .count()

@@ -92,15 +92,12 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines)
     # A header takes part as a line without fields, so columns without values are found too.
     rows = good_lines(lines, headers).unionByName(headers.select("folder", "header"), True)
-    cells = (
-        rows.selectExpr("*", "posexplode(header) AS (position, name)")
-        .selectExpr(
-            "folder",
-            "position",
-            "IF(array_position(header, name) = position + 1, name, NULL) AS col_name",
-            "get(fields, position) AS value",
-            "fields IS NOT NULL AND position = 0 AS opens_line",
-        )
+    cells = rows.selectExpr("*", "posexplode(header) AS (position, name)").selectExpr(
+        "folder",
+        "position",
+        "IF(array_position(header, name) = position + 1, name, NULL) AS col_name",
+        "get(fields, position) AS value",
+        "fields IS NOT NULL AND position = 0 AS opens_line",
     )
     value = F.col("value")
     fitting = " ".join(f"WHEN `{kind}` = value_count THEN '{kind}'" for kind in TYPE_PATTERNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidetable.session import shuffle_partitions
+
 
 def read_parquet(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None
@@ -13,6 +15,13 @@ def read_parquet(
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def tasks_for(scan: DataFrame) -> int:
+    """The session's shuffle width, or less if the scan is too small to be split that many ways."""
+    spark = scan.sparkSession
+    useful = max(scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return min(useful, shuffle_partitions(spark))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal a scan with too few splits out to all cores, ahead of costly work on each row.
 

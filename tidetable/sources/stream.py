@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from tidetable.filesystem import Folder
+
 RECORD_SCHEMA = (
     T.StructType()
     .add("seq", T.LongType())
@@ -52,11 +54,11 @@ class RecordStream:
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.format(self.format).options(**self.options)
         if self.path:
-            # Written as a pattern, the path may name a single file as well as a folder.
-            parent, slash, name = self.path.rstrip("/").rpartition("/")
-            reader = reader.schema(self.schema).options(
-                path=f"{parent}{slash}{{{name}}}", recursiveFileLookup=True
-            )
+            location = Folder(self.spark, self.path)
+            parent, _, name = location.path.rpartition("/")
+            # Spark streams a single file only if it is named by a pattern.
+            path = f"{parent}/{{{name}}}" if location.is_file() else location.path
+            reader = reader.schema(self.schema).options(path=path, recursiveFileLookup=True)
         return reader.load().selectExpr(
             *(f"{self.columns.get(name, name)} AS {name}" for name in self.schema.names)
         )

@@ -31,6 +31,8 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Sessions are merged before the shuffle, so a hot key sends sessions instead of rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A small cached batch is coalesced, and so written as a few files, not one per partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -46,12 +48,18 @@ class StartPosition(StrEnum):
 
 @dataclass(frozen=True)
 class Consumer:
-    """A stream and a checkpoint. ``trigger`` has the arguments of ``DataStreamWriter.trigger``."""
+    """A stream and a checkpoint.
+
+    ``trigger`` has the arguments of ``DataStreamWriter.trigger``. ``partitions`` replaces the
+    session's number of shuffle partitions. It matters for stateful jobs: Spark never coalesces
+    theirs, and keeps the number of the first start for good.
+    """
 
     stream: RecordStream
     checkpoint: str
     position: StartPosition = StartPosition.TRIM_HORIZON
     trigger: Mapping[str, object] = field(default_factory=dict)
+    partitions: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -70,7 +78,8 @@ class Consumer:
         """Run a query under this consumer's checkpoint."""
         if self.trigger:
             writer = writer.trigger(**self.trigger)
-        with scoped_settings(self.spark, _QUERY_SETTINGS):
+        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with scoped_settings(self.spark, _QUERY_SETTINGS | sizing):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def append_files(

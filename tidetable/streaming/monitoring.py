@@ -6,7 +6,9 @@ A log is a table that gets its rows with the batch's progress, so a retried batc
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.functions.times import utc_date
 from tidetable.operators.merge import has_key, precombine_counted
+from tidetable.session import run_concurrently
 from tidetable.streaming.consumer import Consumer, cached
 from tidetable.streaming.upsert import ROW_COLUMNS, UpsertRules
 from tidetable.table import STREAM_VERSIONS, KeyedTable, Progress, TableSpec
@@ -41,9 +44,12 @@ def start_upsert_with_batch_log(
     totals = {"_records": F.count("*"), "_day": F.min("_day")}
 
     def handle(batch: DataFrame, progress: Progress) -> None:
+        before = table.snapshot()
+        if table.has_reached(progress):
+            before = replace(before, version=before.version - 1)
         winners = precombine_counted(batch, rules.keys, table.spec.order_by, **totals)
         with cached(winners) as per_key:
-            known = table.lookup(per_key).selectExpr("true AS _known")
+            known = before.rows(per_key).selectExpr("true AS _known")
             counts = per_key.unionByName(known, allowMissingColumns=True).agg(
                 F.lit(progress.position).alias("batch_id"),
                 F.min("_day").alias("batch_date"),
@@ -52,9 +58,11 @@ def start_upsert_with_batch_log(
                 F.count_if(keyed).alias("id_count"),
                 (F.count_if(keyed) - F.count("_known")).alias("new_id_count"),
             )
-            # The log goes first: it has to see the table as it was before this batch.
-            log.insert(counts.where("record_count > 0"), progress=progress)
-            table.upsert(per_key.where(keyed).drop(*totals), progress=progress)
+            writes = [
+                partial(log.insert, counts.where("record_count > 0")),
+                partial(table.upsert, per_key.where(keyed).drop(*totals)),
+            ]
+            run_concurrently(consumer.spark, lambda write: write(progress=progress), writes)
 
     # Rejected records lose their row, and so are counted together under the null key.
     entries = (

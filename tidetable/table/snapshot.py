@@ -22,6 +22,10 @@ from tidetable.table.files import WRITE, TableFiles, from_file_columns, partitio
 from tidetable.table.spec import Conflict
 from tidetable.table.state import TableState
 
+# Beyond this, Spark is unlikely to broadcast the changes' keys. Ranking base and changes together
+# then shuffles the base once, where picking out the contested rows would shuffle it twice.
+FEW_CHANGES_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -100,8 +104,12 @@ class Snapshot:
     def merge(self, base: DataFrame, pending: DataFrame) -> DataFrame:
         """Merge changes into base rows by the table's conflict rule."""
         spec = self.state.spec
-        apply = upsert_if_newer if spec.conflict is Conflict.ORDERING else upsert
-        return apply(base, pending, spec.keys, self.rank)
+        if spec.conflict is Conflict.ARRIVAL:
+            return upsert(base, pending, spec.keys, self.rank)
+        size = sum(changes.size for changes in self.state.pending_at(self.version))
+        if size <= FEW_CHANGES_BYTES:
+            return upsert_if_newer(base, pending, spec.keys, self.rank)
+        return keep_latest(base.unionByName(pending), spec.keys, self.rank)
 
     def _only(self, rows: DataFrame, key_rows: DataFrame | None) -> DataFrame:
         return rows if key_rows is None else rows_with_keys(rows, key_rows, self.state.spec.keys)
