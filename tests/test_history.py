@@ -7,9 +7,12 @@ from dataclasses import replace
 import pytest
 
 from tests.comparing import assert_same_rows, physical_plan, plain_rows
-from tidetable import History
+from tidetable import History, TableSpec
+from tidetable.jobs.tables import delete_and_report
 from tidetable.operators.history import BEFORE_ALL, LATEST, VersionError
 from tidetable.plans.dataset import MEMBER_VALUES, Dataset
+from tidetable.sources.literal import rows_to_table
+from tidetable.table.importing import import_history
 
 SPANS = [(BEFORE_ALL, 3), (3, 3), (10, 11), (5, 30), (30, LATEST)]
 
@@ -49,6 +52,27 @@ def test_the_first_rows_are_found_behind_any_number_of_deleted_keys(spark):
     assert plain_rows(first.select("id")) == [(4000,), (4001,)]
 
 
+def test_a_stored_copy_keeps_every_version_through_a_delete_and_a_restore(spark, members, tmp_path):
+    def stored(version: int | None = None) -> list[tuple]:
+        return plain_rows(table.read(version).select("id", *MEMBER_VALUES))
+
+    spec = TableSpec(keys=("id",), partition_by=("pincode",))
+    table = import_history(members, str(tmp_path), spec, horizon=3)
+    current, imported = state(members, LATEST), table.version
+    gone = min(current)
+    report = delete_and_report(table, rows_to_table(spark, [(gone,), ("nobody",)], "id string"))
+    outcomes = dict(plain_rows(report.select("id", "outcome")))
+    assert outcomes == {gone: "deleted", "nobody": "not_found"}
+    assert_same_rows(stored(), [row for row in current.values() if row[0] != gone])
+
+    table.restore(10)
+    assert_same_rows(stored(), state(members, 10).values())
+    assert_same_rows(stored(imported), current.values())
+    for expired_or_unfinished in (2, 11):
+        with pytest.raises(VersionError):
+            table.read(expired_or_unfinished)
+
+
 def test_expired_versions_are_refused(members):
     recent = replace(members, horizon=10)
     for read in (recent.state, lambda begin: recent.incremental(begin, 20)):

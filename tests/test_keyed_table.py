@@ -251,6 +251,16 @@ def test_many_pending_changes_shuffle_the_base_only_once(create, batch, monkeypa
     assert contents(table) == with_few
 
 
+def test_a_lookup_in_a_large_table_hands_the_key_range_to_the_scan(create, batch, monkeypatch):
+    monkeypatch.setattr("tidetable.table.snapshot.LARGE_TABLE_BYTES", 0)
+    table = create()
+    table.upsert(batch(("2", "changed", 1), ("3", "changed", 1)))
+    found = table.lookup(batch(("1",), ("2",), (None,), schema="id string"))
+    assert physical_plan(found).count("GreaterThanOrEqual(id,1), LessThanOrEqual(id,2)") == 2
+    assert sorted(plain_rows(found.select("id", "name"))) == [("1", "Ines"), ("2", "changed")]
+    assert table.lookup(batch()).isEmpty()
+
+
 def test_the_commit_date_reaches_the_scan_and_parameters_stay_values(spark, create):
     create().register("pushdown")
     plan = physical_plan(rows_committed_on(spark, "pushdown", "2025-03-02"))

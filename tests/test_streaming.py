@@ -17,6 +17,8 @@ from tidetable.functions.times import HOUR, MINUTE
 from tidetable.sources.literal import rows_to_table
 from tidetable.streaming import event_time, monitoring
 from tidetable.streaming.archive import read_archive, start_archive
+from tidetable.streaming.commit_feed import open_mirror, start_summary_feed
+from tidetable.streaming.consumer import CATCH_UP
 from tidetable.streaming.preview import preview_stream
 from tidetable.streaming.quarantine import Quarantine
 from tidetable.streaming.recovery import CrashDrill, run_with_restarts
@@ -260,6 +262,22 @@ def test_a_half_written_batch_is_logged_once(spark, producer, path, monkeypatch,
     assert logged == [(0, 3, 2, 1, 1), (1, 2, 2, 2, 1), (2, 1, 0, 0, 0)]
 
 
+def test_a_summary_feed_goes_on_from_its_version_without_a_checkpoint(spark, tmp_path, path):
+    def commit(*rows):
+        return rows_to_table(spark, rows, "id int, team string, _version_no bigint, _op string")
+
+    feed = RecordStream(spark, str(tmp_path / "feed"), schema=commit().schema)
+    mirror = open_mirror(spark, path, ("id",), commit().select("id", "team").schema)
+    summary = IncrementalSummary(mirror, f"{path}-totals", {"team": F.col("team")})
+    first = commit((1, "a", 5, "insert"), (2, "a", 5, "insert"), (3, "c", 5, "insert"))
+    for version, rows in ((5, first), (9, commit((1, "b", 9, "update"), (3, None, 9, "delete")))):
+        rows.write.parquet(feed.path, mode="append")
+        consumer = Consumer(feed, str(tmp_path / f"checkpoint-{version}"), trigger=CATCH_UP)
+        start_summary_feed(consumer, summary).awaitTermination()
+        assert summary.consumed_version == version
+    assert sorted(plain_rows(summary.read())) == [("a", 1), ("b", 1)]
+
+
 def test_a_summary_forgets_removed_values_completely(spark, path):
     def amounts(*rows):
         return rows_to_table(spark, rows, "id int, team string, amount double")

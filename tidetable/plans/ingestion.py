@@ -163,7 +163,10 @@ FROM received LEFT JOIN accepted USING (batch_date)"""
 
 
 def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The progress log of an upsert that works off the whole stream as a backlog."""
+    """The progress log of an upsert that works off the whole stream as a backlog.
+
+    Latency runs from a record's original arrival to now, so for stored records it is their age.
+    """
     path = scratch_path(spark, "monitored-upsert")
     with Dataset(spark, data_dir).replay() as feed:
         batches = len(feed.remaining)

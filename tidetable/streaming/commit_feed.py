@@ -40,10 +40,11 @@ def start_summary_feed(consumer: Consumer, summary: IncrementalSummary) -> Strea
     mirror = summary.source
 
     def handle(batch: DataFrame, _: Progress) -> None:
-        last = batch.agg(F.max(SOURCE_VERSION)).first()[0]
-        if last is not None:
-            mirror.upsert(batch, progress=Progress(SOURCE_VERSION, last), version=last)
-            summary.refresh()
+        # The mirror numbers its commits after the followed table's.
+        unseen = batch.where(F.col(SOURCE_VERSION) > mirror.version)
+        if (last := unseen.agg(F.max(SOURCE_VERSION)).first()[0]) is not None:
+            mirror.upsert(unseen, version=last)
+        summary.refresh()
 
     rows = consumer.records().withColumnRenamed(VERSION, SOURCE_VERSION)
     return consumer.for_each_batch(rows.select(*mirror.schema.names, OP), handle)

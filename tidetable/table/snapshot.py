@@ -6,6 +6,8 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidetable.functions.sql_text import identifier, literal
 from tidetable.operators.merge import (
@@ -25,6 +27,8 @@ from tidetable.table.state import TableState
 # Beyond this, Spark is unlikely to broadcast the changes' keys. Ranking base and changes together
 # then shuffles the base once, where picking out the contested rows would shuffle it twice.
 FEW_CHANGES_BYTES = 64 * 1024 * 1024
+# From this size on, skipping part of a scan is worth an extra job to find out which.
+LARGE_TABLE_BYTES = 1024 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -86,15 +90,17 @@ class Snapshot:
 
     def entries(self, key_rows: DataFrame | None = None) -> DataFrame:
         """Each key's deciding entry, delete markers included; optionally for some keys only."""
-        if not self.state.pending_at(self.version):
-            return self._only(self.base(), key_rows)
-        pending = self._only(self.pending(), key_rows)
+        keys = self.state.spec.keys
+        has_pending = bool(self.state.pending_at(self.version))
+        if key_rows is not None:
+            candidates = self.base().unionByName(self.pending()) if has_pending else self.base()
+            found = rows_with_keys(self._near(candidates, key_rows), key_rows, keys)
+            return keep_latest(found, keys, self.rank) if has_pending else found
+        if not has_pending:
+            return self.base()
         if not self.state.bases_at(self.version):
-            return keep_latest(pending, self.state.spec.keys, self.rank)
-        if key_rows is None:
-            return self.merge(self.base(), pending)
-        rivals = self._only(self.base(), key_rows).unionByName(pending)
-        return keep_latest(rivals, self.state.spec.keys, self.rank)
+            return keep_latest(self.pending(), keys, self.rank)
+        return self.merge(self.base(), self.pending())
 
     def rows(self, key_rows: DataFrame | None = None) -> DataFrame:
         """The live rows; optionally for some keys only."""
@@ -111,8 +117,15 @@ class Snapshot:
             return upsert_if_newer(base, pending, spec.keys, self.rank)
         return keep_latest(base.unionByName(pending), spec.keys, self.rank)
 
-    def _only(self, rows: DataFrame, key_rows: DataFrame | None) -> DataFrame:
-        return rows if key_rows is None else rows_with_keys(rows, key_rows, self.state.spec.keys)
+    def _near(self, rows: DataFrame, key_rows: DataFrame) -> DataFrame:
+        """In a large table, let the scan skip the row groups outside the range of the keys."""
+        name = self.state.spec.keys[0]
+        size = sum(part.size for part in self.state.parts_at(self.version))
+        plain = isinstance(key_rows.schema[name].dataType, (T.IntegralType, T.StringType))
+        if size < LARGE_TABLE_BYTES or not plain:
+            return rows
+        key = F.col(identifier(name))
+        return rows.where(key.between(*key_rows.agg(F.min(key), F.max(key)).first()))
 
     def _changes_filter(self, after: int) -> str:
         change_sets = self.state.change_sets_between(after, self.version)
