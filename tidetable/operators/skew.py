@@ -10,6 +10,7 @@ The input is scanned more than once, so pass a stored or materialized DataFrame.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,11 +22,19 @@ from tidetable.session import shuffle_partitions
 
 LANDMARKS_PER_PARTITION = 8
 MAX_LANDMARKS = 16_383
+_DRAWS = 1 << 62
 
 
 def landmarks(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
-    """The ``count`` rows with the least hashes; every scan finds the same ones."""
-    return rows.select(*columns).orderBy(F.xxhash64(*columns), *columns).limit(count)
+    """About ``count`` distinct rows picked by hash, never more; every scan finds the same ones.
+
+    The rows are counted first, so that a threshold on the hash can thin them out where they are
+    read. What leaves the scan is then the same however many splits it has.
+    """
+    share = count / max(rows.count(), count)
+    draw = F.pmod(F.xxhash64(*columns), F.lit(_DRAWS))
+    picked = rows.select(*columns).where(draw < math.ceil(share * _DRAWS)).distinct()
+    return picked.orderBy(draw, *columns).limit(count)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
