@@ -13,10 +13,8 @@ from datetime import datetime, timedelta
 from itertools import pairwise
 from statistics import fmean, linear_regression
 
-import pytest
-
 from tests.comparing import assert_same_rows
-from tidetable.plans.sql_terms import CHANGES, ENVELOPES, RECORDS, members_at
+from tidetable.plans.sql_terms import CHANGES, RECORDS, members_at
 
 
 def _ask(db, statement: str) -> list[tuple]:
@@ -75,19 +73,6 @@ def cluster_table(rows, db):
     assert len(files) >= 2 or len(rows) < 100
 
 
-def stream_progress_monitor(rows, db):
-    ((records, accepted),) = _ask(
-        db, f"WITH {ENVELOPES} SELECT count(*), (SELECT count(*) FROM complete) FROM records"
-    )
-    assert sum(row[2] for row in rows) == accepted
-    for number, row in enumerate(sorted(rows)):
-        batch, taken, _, backlog, ms, rate, _, fastest, slowest = row
-        records -= taken
-        assert (batch, backlog) == (number, records)
-        assert rate == pytest.approx(1000 * taken / ms) and 0 < fastest <= slowest
-    assert records == 0
-
-
 def transaction_apply_groups(rows, db):
     groups = {}
     for changes in _changes_by_key(db).values():

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
 import shlex
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,8 +14,9 @@ from pyspark.sql import SparkSession
 
 from tests.comparing import plain_rows
 from tests.events import Producer, event
-from tidetable import KeyedTable
-from tidetable.cli import main
+from tidetable import KeyedTable, TableSpec
+from tidetable.cli import INCOMPLETE, main
+from tidetable.functions.times import utc
 from tidetable.sinks.csv_export import read_csv
 
 ROW = "--row-schema 'id bigint, name string'"
@@ -34,7 +38,7 @@ def test_a_table_from_load_to_export(spark, small_dir, tmp_path, capsys):
         f" --deletes {small_dir}/staff_deletes.parquet",
         f"evolve {table} --batch {small_dir}/staff_widened.parquet",
         f"restore {table} --version 2",
-        f"upkeep {table} --compact --cluster-by age --rows-per-file 100 --expire-before 2",
+        f"upkeep {table} --compact --cluster-by age --rows-per-file 100 --clean",
         f"read {table} --version 2 --csv {tmp_path}/export",
         "committed-on --name cli.staff --date 2025-03-03",
         f"commits {table}",
@@ -46,6 +50,53 @@ def test_a_table_from_load_to_export(spark, small_dir, tmp_path, capsys):
     assert set(plain_rows(exported)) == set(plain_rows(current.select(*exported.columns)))
 
 
+def test_commands_need_only_the_path_in_another_process(spark, tmp_path):
+    table = KeyedTable.create(spark, str(tmp_path / "staff"), TableSpec(keys=("id",)))
+    table.overwrite(spark.sql("VALUES (1, 'a', 30, 7), (2, 'b', 40, 7) AS (id, name, age, desk)"))
+    table.upsert(spark.sql("SELECT 2 AS id, 'c' AS name, 40 AS age"), at=utc(2999, 1, 1))
+    commands = [
+        f"alter --table {table.path} --rename name=label --widen age=bigint --drop desk",
+        f"committed-on --table {table.path} --date 2999-01-01 --csv that-day",
+        f"incremental --table {table.path} --begin 1 --csv since",
+        f"diff --table {table.path} --begin 1 --csv differing",
+        f"sql --tables staff={table.path} --parameters least=35 --csv processed"
+        " --text 'SELECT label FROM staff WHERE age > :least'",
+    ]
+    arguments = [shlex.split(command) for command in commands]
+    script = f"from tidetable.cli import main; raise SystemExit(max(map(main, {arguments})))"
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parent.parent)}
+    other = subprocess.run(
+        [
+            sys.executable, "-c", script
+        ], cwd=tmp_path, env=environment, capture_output=True, text=True
+    )
+    assert other.returncode == 0, other.stderr
+
+    def exported(name: str) -> list[str]:
+        files = (tmp_path / name).glob("*.csv")
+        return [line for file in files for line in file.read_text().splitlines()[1:]]
+
+    assert exported("that-day") == ["2,c,40,upsert,2,29990101000000000"]
+    assert exported("since") == ["2,2,false,c,40"]
+    assert exported("differing") == ["2,updated,b,40,c,40"]
+    assert exported("processed") == ["c"]
+    assert "renamed: name string -> label string\nwidened: age int -> age bigint" in other.stdout
+    assert "dropped: desk int" in other.stdout
+
+
+def test_upkeep_says_so_when_it_leaves_folders_to_delete(spark, tmp_path, capsys):
+    table = KeyedTable.create(spark, str(tmp_path / "table"), TableSpec(keys=("id",)))
+    table.overwrite(spark.range(5))
+    table.overwrite(spark.range(3, 8))
+    first, second = (table.files.path_of(base.folder) for base in table.state.bases)
+    spark.range(4, 5).write.parquet(str(tmp_path / "erased"))
+    for step, left in (
+        ("--expire-before 2", [first]), (f"--erase {tmp_path}/erased", [first, second])
+    ):
+        assert main(shlex.split(f"upkeep --table {table.path} {step}")) == INCOMPLETE
+        assert capsys.readouterr().out.split() == left
+
+
 def test_the_stream_jobs(spark, tmp_path):
     Producer(spark, tmp_path).send(event(1, name="a"), event(2, name="b"), event(2, "delete", 1))
 
@@ -55,7 +106,13 @@ def test_the_stream_jobs(spark, tmp_path):
     person = f"--source public.person {ROW}"
     run(
         f"preview --stream {tmp_path}/stream {ROW}",
-        f"stream-upsert {consumer('upsert')} --table {tmp_path}/upserted {ROW} --order-by name",
+        f"stream-upsert {consumer('upsert')} --table {tmp_path}/upserted {ROW} --order-by name"
+        " --partition-by name --merge on_write --name cli.upserted",
+        f"replicate-database {consumer('all')} --output {tmp_path}/all {ROW} --include %"
+        " --mode changes",
+        f"stream-join {consumer('join')} --table {tmp_path}/joined --source public.address"
+        " --row-schema 'id bigint, owner bigint' --on owner"
+        " --parent public.person --parent-schema 'id bigint, name string'",
         f"replicate {consumer('replica')} --table {tmp_path}/replica {person} --mode changes",
         f"quarantine {consumer('quarantine')} --output {tmp_path}/sorted {ROW}",
         f"archive {consumer('archive')} --output {tmp_path}/archive",
@@ -72,8 +129,11 @@ def test_a_database_from_migration_to_a_crawled_table(spark, small_dir, tmp_path
         f"migrate {database} --output {tmp_path}/lake --include %ion --exclude region",
         f"extract-csv {database} --source public.nation --output {tmp_path}/raw/nation",
         f"crawl --files {tmp_path}/raw --catalog-database cli --output {tmp_path}/crawled",
+        f"ingest-csv --files {tmp_path}/raw --columns n_nationkey=bigint --keys n_nationkey"
+        f" --table {tmp_path}/ingested --quarantine {tmp_path}/rejected",
     )
     copy = KeyedTable(spark, f"{tmp_path}/lake/public/nation")
+    assert KeyedTable(spark, f"{tmp_path}/ingested").read().count() == copy.read().count()
     crawled = spark.table("cli.nation").select(*copy.schema.names)
     assert sorted(plain_rows(crawled)) == sorted(plain_rows(copy.read().select(*copy.schema.names)))
 

@@ -14,7 +14,8 @@ from tests.comparing import assert_same_rows, plain_rows
 from tests.untidy import TEXTS
 from tidetable.functions.csv_text import split_line
 from tidetable.functions.times import utc
-from tidetable.jobs.crawl import catalog_name, crawl
+from tidetable.jobs.crawl import crawl
+from tidetable.jobs.csv_ingest import CsvIngest
 from tidetable.jobs.extract import extract_to_csv
 from tidetable.session import scoped_settings
 from tidetable.sources.csv_files import read_lines
@@ -105,14 +106,45 @@ def test_crawling_registers_each_folder_and_a_second_run_updates_it(spark, tmp_p
     assert run().dtypes == [("code", "bigint"), ("city", "string")]
     (folder / "2.csv").write_text('City,code\n"Rye, East",B2\nshort\n')
     table = run()
-    assert dict(table.dtypes) == dict.fromkeys(["code", "city", catalog_name("City")], "string")
-    assert sorted(plain_rows(table.select("code", "city", catalog_name("City")))) == [
+    assert dict(table.dtypes) == dict.fromkeys(["code", "city", "City_fc33f7"], "string")
+    assert sorted(plain_rows(table.select("code", "city", "City_fc33f7"))) == [
         ("1", "Ely", None),
         ("B2", None, "Rye, East"),
     ]
 
 
-def test_different_names_get_different_catalog_names():
-    names = ["city", "City", "CITY", "a b", "a_b", "a-b", "_op", "..", ""]
-    assert len({catalog_name(name) for name in names}) == len(names)
-    assert all(catalog_name(name).isidentifier() for name in names)
+def test_crawled_names_change_only_where_they_clash(spark, tmp_path):
+    files = {"People": "Name,Age,zip.code (new),_op\nAda,36,7,x", "a-b": "x\n1", "a_b": "x\n2"}
+    for folder, text in files.items():
+        (tmp_path / "drops" / folder).mkdir(parents=True)
+        (tmp_path / "drops" / folder / "1.csv").write_text(text)
+    report = crawl(read_lines(spark, str(tmp_path / "drops")), "named", str(tmp_path / "lake"))
+    people = spark.sql("SELECT Name, Age, `zip.code (new)` FROM named.People")
+    assert plain_rows(people) == [("Ada", 36, 7)]
+    assert plain_rows(spark.table("named.a_b").select("x")) == [(2,)]
+    for row in report.where("folder = 'a-b' OR col_name = '_op'").collect():
+        (value,) = spark.table(f"named.{row.table_name}").select(row.table_column).first()
+        assert value == {"x": 1, "_op": "x"}[row.col_name]
+
+
+def test_dropped_files_are_ingested_once_even_after_a_crash(spark, tmp_path):
+    def ingest() -> CsvIngest:
+        paths = str(tmp_path / "table"), str(tmp_path / "quarantine")
+        return CsvIngest(spark, {"id": "bigint", "day": "bigint"}, ["id"], ["day"], *paths, "paid")
+
+    (drops := tmp_path / "drops").mkdir()
+    (drops / "b.csv").write_text("id,day\n1,5\nx,5\n2,1\n")
+    crashing = ingest()
+    crashing.quarantine.audit = lambda _: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        crashing.run_on_folder(str(drops))
+    (drops / "a.csv").write_text('day,id\n4,1\n2,2\n"broken\n')
+    ingest().run_on_folder(str(drops))
+    (drops / "b.csv").write_text("id,day\n1,9\n")
+    ingest().run_on_folder(str(drops))
+    assert sorted(plain_rows(spark.table("paid").select("id", "day"))) == [(1, 5), (2, 2)]
+    rejected = ingest().quarantine.read().select("file_path", "reason", "line_text")
+    assert sorted(plain_rows(rejected)) == [
+        ("a.csv", "bad_line", '"broken'),
+        ("b.csv", "missing_id", "x,5"),
+    ]

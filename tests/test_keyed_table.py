@@ -17,8 +17,9 @@ from tidetable.functions.times import DAY, utc
 from tidetable.jobs.sql import rows_committed_on, run_sql
 from tidetable.jobs.tables import apply_corrections, evolve_table, recover_deleted
 from tidetable.operators.evolution import SchemaError
+from tidetable.session import scoped_settings
 from tidetable.sources.literal import rows_to_table
-from tidetable.table import Progress, VersionError, writing
+from tidetable.table import Progress, VersionError, hash_buckets, upkeep, writing
 
 SPEC = TableSpec(keys=("id",), order_by=("age",))
 NARROW = "id string, name string, age int"
@@ -242,29 +243,67 @@ def test_a_few_pending_changes_do_not_shuffle_the_base(create, batch, conflict):
     assert "BroadcastHashJoin LeftAnti" in plan and "SortMergeJoin" not in plan
 
 
-def test_many_pending_changes_shuffle_the_base_only_once(create, batch, monkeypatch):
-    table = create(conflict=Conflict.ORDERING)
-    table.upsert(batch(("1", "tie", 25), ("2", "lower", 29), ("9", "new", None)))
-    with_few = contents(table)
-    monkeypatch.setattr("tidetable.table.snapshot.FEW_CHANGES_BYTES", 0)
-    assert physical_plan(table.read(), "simple").count("Exchange") == 1
-    assert contents(table) == with_few
+@pytest.mark.parametrize("conflict", Conflict)
+def test_repeated_keys_that_no_change_touches_stay_repeated(spark, create, batch, conflict):
+    table = create(conflict=conflict)
+    table.register("repeats")
+    table.insert(batch(("1", "again", 20)))
+    table.upsert(batch(("2", "changed", 31)))
+    expected = [("1", "Ines", 25), ("1", "again", 20), ("2", "changed", 31), ("3", "Uma", 35)]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert contents(table) == expected
+        assert sorted(plain_rows(spark.table("repeats").select("id", "name", "age"))) == expected
+        upkeep.compact(table)
+    assert contents(table) == expected
 
 
-def test_a_lookup_in_a_large_table_hands_the_key_range_to_the_scan(create, batch, monkeypatch):
-    monkeypatch.setattr("tidetable.table.snapshot.LARGE_TABLE_BYTES", 0)
-    table = create()
-    table.upsert(batch(("2", "changed", 1), ("3", "changed", 1)))
-    found = table.lookup(batch(("1",), ("2",), (None,), schema="id string"))
-    assert physical_plan(found).count("GreaterThanOrEqual(id,1), LessThanOrEqual(id,2)") == 2
-    assert sorted(plain_rows(found.select("id", "name"))) == [("1", "Ines"), ("2", "changed")]
-    assert table.lookup(batch()).isEmpty()
+@pytest.mark.parametrize("conflict", Conflict)
+def test_keys_of_another_type_find_their_rows_and_partitions(spark, tmp_path, batch, conflict):
+    spec = TableSpec(("id",), ("age",), conflict=conflict, key_partitions=hash_buckets(["id"], 8))
+    table = KeyedTable.create(spark, str(tmp_path), spec)
+    table.bulk_insert(spark.range(20).selectExpr("id", "1 AS age"))
+    table.upsert(batch((9, 2), schema="id int, age int"))
+    as_text = batch(("9",), ("10",), ("ten",), (None,), schema="id string")
+    assert sorted(plain_rows(table.lookup(as_text).select("id", "age"))) == [(9, 2), (10, 1)]
+    as_doubles = batch((3.0,), (4.5,), schema="id double")
+    assert plain_rows(table.lookup(as_doubles).select("id")) == [(3,)]
+    assert table.lookup(as_text.limit(0)).isEmpty()
+    table.delete(as_text)
+    upkeep.compact(table)
+    assert {row[0] for row in contents(table)} == set(range(20)) - {9, 10}
+    with pytest.raises(SchemaError):
+        table.alter(widen={"id": T.DecimalType(30, 0)})
+
+
+@pytest.mark.parametrize("conflict", Conflict)
+def test_the_change_feed_has_no_delete_of_a_key_that_was_not_live(create, batch, conflict):
+    table = create(conflict=conflict)
+    table.delete(batch(("1",), ("never",), schema="id string"))
+    table.delete(batch(("1",), ("2",), schema="id string"))
+    table.upsert(batch(("unknown", 99, "delete"), schema="id string, age int, _op string"))
+    feed = table.history().incremental(1, table.version).select("id", "_version_no", "deleted")
+    assert sorted(plain_rows(feed)) == [("1", 2, True), ("2", 3, True)]
+
+
+def test_a_commit_registers_only_its_own_partitions(spark, create, batch, monkeypatch):
+    table = create(partition_by=("name",))
+    table.register("by_name")
+    statements, sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or sql(text))
+    KeyedTable(spark, table.path).upsert(batch(("8", "a/b 100%='é", 1), ("9", None, 1)))
+    assert sum(text.count("PARTITION (") for text in statements) == 2
+    assert not any("REPAIR" in text for text in statements)
+    by_name = plain_rows(spark.table("by_name").select("id", "name", "age"))
+    assert sorted(by_name, key=repr) == contents(table) and len(by_name) == 5
 
 
 def test_the_commit_date_reaches_the_scan_and_parameters_stay_values(spark, create):
-    create().register("pushdown")
+    table = create()
+    table.register("pushdown")
     plan = physical_plan(rows_committed_on(spark, "pushdown", "2025-03-02"))
     assert "StringStartsWith(_commit_time,20250302)" in plan
+    that_day = KeyedTable(spark, table.path).history().state_of_keys_written_on("2025-03-02")
+    assert "GreaterThanOrEqual(_version_no,1)" in physical_plan(that_day)
     by_name = "SELECT * FROM pushdown WHERE name = :name"
     assert run_sql(spark, by_name, {"name": "' OR ''='"}).isEmpty()
 

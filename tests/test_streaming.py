@@ -4,24 +4,30 @@ from __future__ import annotations
 
 import logging
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.comparing import assert_same_rows, plain_rows
-from tests.events import Producer, at, event
+from tests.events import START, Producer, at, event, records
 from tidetable import Consumer, KeyedTable, RecordStream, SourceTable, StartPosition, TableSpec
-from tidetable.functions.times import HOUR, MINUTE
+from tidetable.functions.times import HOUR, MINUTE, SECOND
+from tidetable.jobs.validation import validate_replica
+from tidetable.operators.selection import Selection, TablePattern
 from tidetable.sources.literal import rows_to_table
 from tidetable.streaming import event_time, monitoring
 from tidetable.streaming.archive import read_archive, start_archive
 from tidetable.streaming.commit_feed import open_mirror, start_summary_feed
 from tidetable.streaming.consumer import CATCH_UP
+from tidetable.streaming.database_replica import DatabaseReplica
+from tidetable.streaming.joined_table import JoinedTable
 from tidetable.streaming.preview import preview_stream
 from tidetable.streaming.quarantine import Quarantine
-from tidetable.streaming.recovery import CrashDrill, run_with_restarts
+from tidetable.streaming.recovery import run_with_restarts
 from tidetable.streaming.replication import (
     EvolvingReplica,
     Mode,
@@ -30,11 +36,13 @@ from tidetable.streaming.replication import (
     start_replication,
 )
 from tidetable.streaming.upsert import (
+    Layout,
     UpsertRules,
     open_counting_table,
+    start_counting_upsert,
     start_upsert,
-    upsert_and_count,
 )
+from tidetable.table import Merge
 from tidetable.table.summary import IncrementalSummary
 
 ROW = T.StructType().add("id", T.LongType()).add("name", T.StringType())
@@ -103,7 +111,33 @@ def test_the_start_position_applies_to_the_first_start_only(spark, producer, pat
     assert archived == ["while stopped", "while stopped again"]
 
 
-def test_a_connector_is_read_through_its_column_mapping(spark, tmp_path, path):
+def test_a_slower_shards_record_is_received_after_a_start_at_the_newest(spark, producer, path):
+    for payload, arrival_minute in ((b"before the start", 60), (b"stamped earlier", 5)):
+        producer.send(payload, arrival_minute=arrival_minute)
+        start_archive(producer.consumer(position=StartPosition.LATEST), path).awaitTermination()
+    assert plain_rows(read_archive(spark, path)) == [("stamped earlier",)]
+
+
+def test_an_upsert_keeps_a_partitioned_copy_on_write_table_and_all_versions(spark, producer, path):
+    layout = Layout(key_partitions={"odd": "pmod(id, 2)"}, merge=Merge.ON_WRITE, name="streamed")
+    files = []
+    for payloads in ([event(1, name="a"), event(2, name="a")], [event(1, name="b")]):
+        producer.send(*payloads)
+        start_upsert(producer.consumer(), path, RULES, layout).awaitTermination()
+        base = KeyedTable(spark, path).snapshot().base_scan()
+        files.append(dict(plain_rows(base.select("odd", "_metadata.file_path"))))
+    assert files[0][0] == files[1][0] and files[0][1] != files[1][1] and "/odd=1/" in files[1][1]
+    for rows in (base, spark.table("streamed")):
+        assert sorted(plain_rows(rows.select("id", "name"))) == [(1, "b"), (2, "a")]
+    assert KeyedTable(spark, path).spec.keep_versions is None
+
+
+@pytest.mark.parametrize("position", StartPosition)
+def test_a_connector_gets_the_position_and_maps_columns(
+    spark, tmp_path, path, monkeypatch, position
+):
+    options, option = [], DataStreamReader.option
+    monkeypatch.setattr(DataStreamReader, "option", lambda *a: options.append(a[1:]) or option(*a))
     columns = {
         "seq": "value",
         "shard_id": "'only'",
@@ -112,24 +146,50 @@ def test_a_connector_is_read_through_its_column_mapping(spark, tmp_path, path):
         "data": "binary(string(value))",
     }
     stream = RecordStream(spark, None, "rate-micro-batch", {"rowsPerBatch": "2"}, columns)
-    consumer = Consumer(stream, str(tmp_path / "checkpoint"), trigger={"once": True})
+    consumer = Consumer(stream, str(tmp_path / "checkpoint"), position, {"once": True})
     start_archive(consumer, path).awaitTermination()
     assert sorted(plain_rows(read_archive(spark, path))) == [("0",), ("1",)]
+    assert ("startingPosition", position) in options
 
 
 def test_counts_stay_exact_through_both_crashes(spark, producer, path):
-    drill, versions_seen = CrashDrill(), []
+    versions_seen = []
+
+    def crashing_upsert(table, batch, progress) -> None:
+        table.audit = lambda _: 1 / (len(versions_seen) != 1)
+        table.upsert(batch, progress=progress)
+        if len(versions_seen) == 2:
+            raise ConnectionError
 
     def run() -> None:
-        consumer, table = producer.consumer(), open_counting_table(spark, path, RULES)
+        table = open_counting_table(spark, path, RULES)
         versions_seen.append(len(table.state.commits))
-        handle = drill.disturb(table, upsert_and_count)
-        consumer.for_each_batch(RULES.rows(consumer.records()), handle).awaitTermination()
+        start_counting_upsert(producer.consumer(), table, RULES, crashing_upsert).awaitTermination()
 
-    producer.send(event(1, name="b"), event(1, name="a"))
-    run_with_restarts(run, restarts=2)
-    assert versions_seen == [0, 0, 1] and not drill.still_to_come
-    assert stored(spark, path, "name", "applied_rows") == [("b", 2)]
+    for payloads in ([event(1, name="b"), event(1, name="a")], [event(1, name="a")]):
+        producer.send(*payloads)
+        run_with_restarts(run, restarts=2)
+    assert versions_seen == [0, 0, 1, 1]
+    assert stored(spark, path, "name", "applied_rows") == [("b", 3)]
+
+
+def test_the_progress_log_has_exact_figures_across_a_restart(spark, producer, tmp_path, path):
+    ticks = (START + HOUR + seconds * SECOND for seconds in (0, 2, 60, 64))
+    producer.send(event(1, name="a"), b"junk", arrival_minute=50)
+    producer.send(event(2, name="a"), arrival_minute=59)
+    for _ in range(2):
+        stream = producer.stream.in_batches(2)
+        consumer = Consumer(stream, str(tmp_path / "checkpoint"), trigger=CATCH_UP)
+        monitoring.start_upsert_with_progress_log(
+            consumer, path, f"{path}-log", RULES, clock=lambda: next(ticks, START + 2 * HOUR)
+        ).awaitTermination()
+        producer.send(b"later")
+    log = KeyedTable(spark, f"{path}-log")
+    assert stored(spark, log.path, *log.schema.names) == [
+        (0, 2, 1, 1, 2000.0, 1.0, at(60) + 2 * SECOND, 602_000.0, 602_000.0),
+        (1, 1, 1, 0, 4000.0, 0.25, at(61) + 4 * SECOND, 124_000.0, 124_000.0),
+        (2, 1, 0, 0, 0.0, None, at(120), 3_600_000.0, 3_600_000.0),
+    ]
 
 
 def test_accepted_and_rejected_records_add_up_over_restarts(spark, producer, path):
@@ -201,6 +261,89 @@ def test_a_replica_grows_columns_and_keeps_them_over_restarts(spark, producer, p
     ]
 
 
+def test_a_very_wide_record_does_not_stop_a_replica(spark, path):
+    wide = {f"c{number}": str(number) for number in range(2_100)}
+    replica = EvolvingReplica(spark, path, PERSON, buckets=1)
+    replica.apply(records(spark, [event(1, **wide), event(2, c7="behind")]).coalesce(1))
+    found = plain_rows(replica.read().select("id", "c7", "c2099"))
+    assert sorted(found) == [(1, "7", "2099"), (2, "behind", None)]
+
+
+def test_a_database_replica_picks_up_tables_and_survives_a_crash(
+    spark, producer, path, crash_after_next_commit
+):
+    selection = Selection([TablePattern("public", "%")], [TablePattern("", "tmp%")])
+    database = DatabaseReplica(spark, path, selection, ROW, buckets=2)
+    existing = rows_to_table(spark, [(1, "old"), (2, "old")], ROW)
+
+    def start():
+        extracts = dict.fromkeys([PERSON, SourceTable("public", "tmp")], existing)
+        return database.start(producer.consumer(), Mode.EXISTING_AND_CHANGES, extracts)
+
+    new = SourceTable("public", "../new")
+    producer.send(event(1, "delete"), event(5, "insert", table="../new"), event(6, table="tmp2"))
+    crash_after_next_commit(database.replica(new).table.path, start)
+    start().awaitTermination()
+    assert sorted(plain_rows(database.statistics())) == [(*new, 0, 1, 0, 0), (*PERSON, 2, 0, 0, 1)]
+    assert [plain_rows(database.replica(source).read()) for source in database.tables()] == [
+        [(5, None, at(0))],
+        [(2, "old", None)],
+    ]
+    assert len([*Path(path).glob("table-*")]) == 2
+
+
+def test_a_parents_changes_reach_its_earlier_children(
+    spark, producer, path, crash_after_next_commit
+):
+    address_row = T.StructType().add("id", T.LongType()).add("person_id", T.IntegerType())
+    addresses = Replica(
+        spark, f"{path}/a", SourceTable("public", "address"), address_row, buckets=2
+    )
+    persons = Replica(spark, f"{path}/p", PERSON, ROW, buckets=2)
+    joined = JoinedTable(addresses, persons, "person_id", f"{path}/joined", buckets=4)
+
+    def start():
+        return joined.start(producer.consumer(), rows_to_table(spark, [(1, "a"), (2, "b")], ROW))
+
+    owners = {10: 1, 11: 2, 12: 3, 13: None, 14: 1, 15: 1}
+    producer.send(*(event(id_, table="address", person_id=owner) for id_, owner in owners.items()))
+    start().awaitTermination()
+    assert joined.read().where("parent_live").count() == 4
+    producer.send(
+        *(event(1, name="renamed"), event(2, "delete"), event(3, "insert", name="new")),
+        *(event(14, "delete", 1, "address"), event(15, "update", 1, "address", person_id=3)),
+        event(10, "update", -1, "address", person_id=2),
+    )
+    crash_after_next_commit(persons.table.path, start)
+    start().awaitTermination()
+    assert sorted(plain_rows(joined.read())) == [
+        (10, 1, True, "renamed"),
+        (11, 2, False, None),
+        (12, 3, True, "new"),
+        (13, None, False, None),
+        (15, 3, True, "new"),
+    ]
+
+
+def test_a_repair_writes_only_what_differs_and_yields_to_later_changes(spark, path):
+    replica = Replica(spark, path, PERSON, ROW, buckets=2)
+    changes = [event(id_, minute=5, name="a") for id_ in (1, 2, 3)] + [event(4, "delete", 5)]
+    replica.apply(records(spark, changes))
+    extract = rows_to_table(spark, [(1, "a"), (2, None), (4, "back"), (5, "new")], ROW)
+    report = validate_replica(path, extract, f"{path}-report", repair=True)
+    assert sorted(plain_rows(report)) == [
+        (2, "differing", None, "a"),
+        (3, "extra", None, "a"),
+        (4, "missing", "back", None),
+        (5, "missing", "new", None),
+    ]
+    replica.apply(
+        records(spark, [event(2, minute=6, name="later"), event(3, minute=4, name="late")])
+    )
+    found = stored(spark, path, "id", "name", "_version_no")
+    assert found == [(1, "a", 1), (2, "later", 3), (4, "back", 2), (5, "new", 2)]
+
+
 def test_window_counts_survive_a_repeated_batch(spark, producer, path, crash_after_next_commit):
     def start():
         totals = {"changes": F.count("*")}

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import defaultdict
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import plain_rows
-from tidetable import KeyedTable, Merge, TableSpec
-from tidetable.table import VersionError, compaction, upkeep
+from tidetable import KeyedTable, TableSpec
+from tidetable.table import VersionError, compaction, hash_buckets, upkeep
+from tidetable.table.summary import IncrementalSummary
 
 
 @pytest.fixture
@@ -39,13 +42,11 @@ def crash(table: KeyedTable) -> None:
     table.audit = None
 
 
-def test_small_commits_are_packed_and_large_ones_folded(spark, table, monkeypatch):
+def test_small_commits_stay_pending_and_large_ones_are_folded(spark, table, monkeypatch):
     monkeypatch.setattr(compaction, "FOLD_MIN_COMMITS", 2)
-    monkeypatch.setattr(compaction, "PACK_AT_COMMITS", 3)
     for number in range(1, 5):
         table.confirm(table.upsert(numbers(spark, 0, number)))
-    pending = table.state.pending_at(table.version)
-    assert [(changes.first, changes.last) for changes in pending] == [(2, 4), (5, 5)]
+    assert len(table.state.pending_at(table.version)) == 4
     assert table.read(3).where("id = 0").first().value == numbers(spark, 0, 2).first().value
 
     table.upsert(numbers(spark, 50_000, 150_000))
@@ -108,25 +109,40 @@ def test_expired_versions_are_refused_and_their_rows_gone(spark, table):
     assert table.state == state
 
 
-def test_a_table_that_keeps_few_versions_stays_small(spark, tmp_path):
-    spec = TableSpec(keys=("id",), merge=Merge.ON_WRITE, keep_versions=2)
-    table = KeyedTable.create(spark, str(tmp_path), spec)
-    for number in range(1, 6):
-        table.confirm(table.upsert(numbers(spark, number - 1, number)))
+def test_versions_expire_only_once_the_owner_asks_for_it(spark, table):
+    for number in range(1, 4):
+        table.upsert(numbers(spark, -number, 0))
+    assert len(table.state.commits) == 4
+    table = KeyedTable.create(spark, table.path, TableSpec(keys=("id",), keep_versions=2))
+    table.confirm(table.upsert(numbers(spark, -4, 0)))
     assert [commit.version for commit in table.state.commits] == [4, 5]
-    assert [table.read(version).count() for version in (4, 5)] == [4, 5]
-    assert set(table.files.versions_by_folder().values()) == {4, 5}
+    assert [table.read(version).count() for version in (4, 5)] == [100_003, 100_004]
 
 
-def test_appends_are_packed_once_expired_without_failing_a_reader(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(compaction, "PACK_AT_COMMITS", 3)
-    table = KeyedTable.create(spark, str(tmp_path), TableSpec(keep_versions=2))
-    for number in range(8):
-        reading = table.read()
-        table.confirm(table.insert(numbers(spark, number, number + 1)))
-        assert reading.count() == number
-    assert len(table.state.bases) <= 4
-    assert sorted(plain_rows(table.read().select("id"))) == [*zip(range(8))]
+def test_a_two_row_commit_reads_and_folds_two_buckets_of_a_large_table(spark, tmp_path):
+    spec = TableSpec(keys=("id",), key_partitions=hash_buckets(["id"], 32))
+    table = KeyedTable.create(spark, str(tmp_path / "table"), spec)
+    table.bulk_insert(numbers(spark, 0, 100_000))
+    summary = IncrementalSummary(table, str(tmp_path / "totals"), {"odd": F.expr("pmod(id, 2)")})
+    summary.refresh()
+    table.upsert(numbers(spark, -1, 1))
+
+    # With the other buckets' files deliberately spoiled, reading any of them would fail.
+    touched = {f"_bucket={row['_bucket']}" for row in table.written_after(1).collect()}
+    others = {
+        file: file.read_bytes() for file in base_files(table) if file.parent.name not in touched
+    }
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    summary.refresh()
+    upkeep.compact(table)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert sorted(plain_rows(summary.read())) == [(0, 50_000), (1, 50_001)]
+    files = base_files(table)
+    assert others.keys() <= files.keys() and sum(files.values()) == 100_001
+    assert sum(rows for file, rows in files.items() if file not in others) < 7_000
 
 
 def test_cleaning_spares_a_write_that_may_still_be_running(spark, table):
@@ -151,4 +167,18 @@ def test_erasing_rewrites_only_the_folders_that_hold_a_key(spark, table):
     before = base_files(table)
     assert upkeep.erase_keys(table, numbers(spark, -3, 0)) == []
     assert base_files(table) == before
-    assert table.read().count() == upkeep.stored_rows(table).count() == 100_000
+    assert (table.read().count(), upkeep.stored_rows(table).count()) == (100_000, 100_005)
+
+
+def test_a_new_handle_names_every_folder_that_still_holds_an_erased_key(spark, table):
+    crash(table)
+    originals = {table.files.path_of(folder) for folder in table.files.versions_by_folder()}
+    for _ in range(2):
+        left = upkeep.erase_keys(KeyedTable(spark, table.path), numbers(spark, 0, 2))
+        assert set(left) == originals and len(table.files.versions_by_folder()) == 4
+    for folder in left:
+        shutil.rmtree(folder.removeprefix("file:"))
+    stored = upkeep.stored_rows(table)
+    assert stored.where("id < 2").isEmpty()
+    assert sorted(plain_rows(stored.where("_version_no = 2").select("id"))) == [(2,), (3,), (4,)]
+    assert table.read().groupBy("_version_no").count().collect() == [(1, 99_998)]

@@ -3,8 +3,8 @@
 from tidetable.operators.envelope import SourceTable
 from tidetable.operators.history import History
 from tidetable.session import build_session
-from tidetable.sources.stream import RecordStream
-from tidetable.streaming.consumer import Consumer, StartPosition
+from tidetable.sources.stream import RecordStream, StartPosition
+from tidetable.streaming.consumer import Consumer
 from tidetable.table import Conflict, KeyedTable, Merge, TableSpec
 
 __all__ = [

@@ -5,48 +5,72 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tidetable.scratch import materialize
+from tidetable.operators.merge import SYSTEM_COLUMNS
+from tidetable.scratch import materialize, temporary_path
 from tidetable.session import run_concurrently
-from tidetable.sources.csv_files import in_folder, infer_columns, scan_table
+from tidetable.sources import csv_files
+from tidetable.sources.literal import rows_to_table
 from tidetable.table import KeyedTable, TableSpec
+from tidetable.table.files import WRITE
+
+_NAMES = "folder string, col_name string, table_name string, table_column string"
 
 
 def crawl(lines: DataFrame, database: str, target: str) -> DataFrame:
     """Infer each folder's columns, store its rows under ``target``, and register them by name.
 
-    Running it again brings the tables and their catalog entries up to date. Returns the inferred
-    columns, as ``infer_columns`` does. The lines are scanned repeatedly, so pass stored ones.
+    A column bears its header's name, and a table its folder's, as far as catalogs accept that.
+    Only names that SQL couldn't tell apart, such as ``City`` beside ``city``, get a suffix.
+
+    Running it again brings the tables and their catalog entries up to date. Returns the result of
+    ``infer_columns`` with the ``table_name`` and ``table_column`` to query. The lines are scanned
+    repeatedly, so pass stored ones.
     """
     spark = lines.sparkSession
-    inferred = materialize(infer_columns(lines))
-    folders: dict[str, dict[str, str]] = defaultdict(dict)
-    for folder, _, name, kind in sorted(
-        inferred.select("folder", "position", "col_name", "col_type").collect()
-    ):
-        folders[folder][name] = kind
-
-    def store(folder: str) -> KeyedTable:
-        columns = folders[folder]
-        table = KeyedTable.create(spark, f"{target}/{catalog_name(folder)}", TableSpec())
-        rows = scan_table(in_folder(lines, folder), columns)
-        table.bulk_insert(rows.toDF(*map(catalog_name, columns)))
-        return table
-
-    for folder, table in zip(folders, run_concurrently(spark, store, folders)):
-        table.register(f"{database}.{catalog_name(folder)}")
-    return inferred
-
-
-def catalog_name(name: str) -> str:
-    """A folder or header name as catalogs accept it.
-
-    A name that has to change gets a suffix derived from the original, so ``City`` and ``city``
-    stay apart and keep their names from run to run.
-    """
-    plain = re.sub("[^a-z0-9]+", "_", name.lower()).strip("_")
-    if plain == name and name:
-        return name
-    return f"{plain or 'unnamed'}_{hashlib.sha256(name.encode()).hexdigest()[:6]}"
+    with temporary_path(spark, "crawl") as work:
+        headers = materialize(csv_files.file_headers(lines), work)
+        large = materialize(csv_files.large_files(lines), work)
+        inferred = materialize(csv_files.infer_columns(lines, headers, large))
+        folders: dict[str, dict[str, str]] = defaultdict(dict)
+        for folder, _, name, kind in sorted(
+            inferred.select("folder", "position", "col_name", "col_type").collect()
+        ):
+            folders[folder][name] = kind
+        plain_first = sorted(folders, key=lambda folder: folder != _table_name(folder))
+        table_names = distinct_names({folder: _table_name(folder) for folder in plain_first})
+
+        def store(folder: str) -> tuple[KeyedTable, dict[str, str]]:
+            columns = folders[folder]
+            table = KeyedTable.create(spark, f"{target}/{table_names[folder]}", TableSpec())
+            known_first = sorted(columns, key=set(table.schema.names).__contains__, reverse=True)
+            names = distinct_names(dict(zip(known_first, known_first)), [*SYSTEM_COLUMNS, WRITE])
+            own = (csv_files.in_folder(rows, folder) for rows in (lines, headers))
+            good = csv_files.split_lines(*own, large).where("is_good")
+            rows = good.select(*csv_files.typed_fields(columns))
+            table.bulk_insert(rows.toDF(*map(names.get, columns)))
+            return table, names
+
+        named = []
+        for folder, (table, names) in zip(folders, run_concurrently(spark, store, folders)):
+            table.register(f"{database}.{table_names[folder]}")
+            named += ((folder, header, table_names[folder], name) for header, name in names.items())
+    return inferred.join(rows_to_table(spark, named, _NAMES), ["folder", "col_name"])
+
+
+def distinct_names(wanted: Mapping[str, str], reserved: Iterable[str] = ()) -> dict[str, str]:
+    """Each original's wanted name; one already taken, in any letter case, gets a stable suffix."""
+    taken, names = {name.lower() for name in reserved}, {}
+    for original, name in wanted.items():
+        while name.lower() in taken:
+            name += f"_{hashlib.sha256(original.encode()).hexdigest()[:6]}"
+        taken.add(name.lower())
+        names[original] = name
+    return names
+
+
+def _table_name(folder: str) -> str:
+    return re.sub("[^a-z0-9_]+", "_", folder.lower()).strip("_") or "unnamed"

@@ -1,4 +1,4 @@
-"""SQL over tables that the catalog knows by name."""
+"""SQL over stored tables, known by their catalog names or just by their paths."""
 
 from __future__ import annotations
 
@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tidetable.functions.sql_text import qualified
 from tidetable.functions.times import commit_day
 from tidetable.operators.merge import COMMIT_TIME
+from tidetable.table import KeyedTable
+
+
+def expose_tables(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    """Give tables' current rows, commit times included, SQL names that last for this session."""
+    for name, path in paths.items():
+        KeyedTable(spark, path).read().createOrReplaceTempView(name)
 
 
 def run_sql(spark: SparkSession, text: str, parameters: Mapping[str, object]) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +16,7 @@ from tidetable.operators.merge import has_key
 from tidetable.scratch import materialize
 from tidetable.sources.literal import rows_to_table
 from tidetable.table import Commit, KeyedTable, TableSpec
+from tidetable.table.columns import ColumnAlteration
 
 logger = logging.getLogger(__name__)
 
@@ -54,6 +56,21 @@ def evolve_table(
     return schema_drift(before, table.schema)
 
 
+class Review(NamedTuple):
+    """How a table's columns and rows differ between two versions."""
+
+    columns: list[ColumnAlteration]
+    rows: DataFrame
+
+
+def review_changes(spark: SparkSession, path: str, begin: int, end: int) -> Review:
+    """Compare two versions under the later schema, so that altering a column changes no row."""
+    if begin > end:
+        raise ValueError(f"version {begin} is later than version {end}")
+    table = KeyedTable(spark, path)
+    return Review(table.column_changes(begin, end), table.history(end).diff(begin, end))
+
+
 def delete_and_report(table: KeyedTable, key_rows: DataFrame) -> DataFrame:
     """Delete keys, and list each with its ``outcome``, deleted or not_found, and its last row."""
     keys, before = [*table.spec.keys], table.snapshot()

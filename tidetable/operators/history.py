@@ -92,6 +92,18 @@ class History:
         """The live rows as of a version, each tagged with the commit that wrote it."""
         return keep_latest(self.committed(up_to=version), self.keys, [VERSION]).where(IS_LIVE)
 
+    def state_of_keys_written_on(self, day: date | str) -> DataFrame:
+        """The current rows of the keys that were written on a UTC day.
+
+        Nothing before that day's first version can decide them, so the scan skips all of it.
+        """
+        that_day = F.col(COMMIT_TIME).startswith(commit_day(day))
+        first, last = self.commits.where(that_day).agg(F.min(VERSION), F.max(VERSION)).first()
+        since = replace(self, log=self.log.where(F.col(VERSION) >= first)).committed()
+        written = since.where((F.col(VERSION) <= last) & that_day)
+        rows = rows_with_keys(since, written, self.keys)
+        return keep_latest(rows, self.keys, [VERSION]).where(IS_LIVE)
+
     def first_rows(self, count: int) -> DataFrame:
         """The ``count`` live rows with the least keys.
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +15,9 @@ from tidetable.operators.envelope import ID_ONLY, SourceTable, flatten_envelope,
 from tidetable.operators.history import BEFORE_ALL, History
 from tidetable.operators.merge import SYSTEM_COLUMNS
 from tidetable.scratch import scratch_path
-from tidetable.sources.files import read_parquet, spread, tasks_for
+from tidetable.sources.files import read_parquet, spread, spread_over, tasks_for
 from tidetable.sources.stream import RECORD_SCHEMA, RecordStream
-from tidetable.streaming.consumer import CATCH_UP, Consumer, StartPosition
-from tidetable.streaming.replay import Replay, even_deliveries, replay
+from tidetable.streaming.consumer import CATCH_UP, Consumer
 from tidetable.table import KeyedTable, Merge, TableSpec
 from tidetable.table.importing import import_history
 
@@ -45,9 +42,6 @@ LOGIN_ROW = T.StructType([*_ABOUT_A_PERSON]).add("succeeded", T.BooleanType())
 MEMBER_VALUES = ("name", "age", "salary", "pincode")
 MEMBER_SPEC = TableSpec(keys=("id",), merge=Merge.ON_READ)
 
-# How many batches a replayed stream is cut into.
-REPLAY_BATCHES = 3
-
 _STAFF = "seq bigint, id string, name string, age int"
 _SCHEMAS = {
     "stream_records": RECORD_SCHEMA,
@@ -92,30 +86,21 @@ class Dataset:
 
     def stream(self) -> RecordStream:
         """The stream's records, read in place."""
-        return RecordStream(self.spark, self.path("stream_records"))
+        tasks = spread_over(self.table("stream_records"))
+        return RecordStream(self.spark, self.path("stream_records"), tasks=tasks)
 
     def consumer(self) -> Consumer:
         """A new consumer that reads the records in place and then ends."""
-        return Consumer(self.stream(), scratch_path(self.spark, "checkpoint"), trigger=CATCH_UP)
-
-    def replay(self, delivery: Column | None = None) -> AbstractContextManager[Replay]:
-        """The stream's records, to be delivered again; by default in a few parts by arrival."""
-        if delivery is None:
-            delivery = even_deliveries(self.table("stream_records"), "arrival_ts", REPLAY_BATCHES)
-        return replay(self.records(), delivery)
-
-    def run_stream(
-        self,
-        start: Callable[[Consumer], StreamingQuery],
-        position: StartPosition = StartPosition.TRIM_HORIZON,
-    ) -> Consumer:
-        """Start a job on an empty stream, then deliver all records, with a restart on the way."""
         checkpoint = scratch_path(self.spark, "checkpoint")
         partitions = tasks_for(self.table("stream_records"))
-        with self.replay() as feed:
-            consumer = partial(Consumer, feed.stream, checkpoint, position, partitions=partitions)
-            feed.feed_with_restart(lambda: start(consumer()))
-        return consumer()
+        return Consumer(self.stream(), checkpoint, trigger=CATCH_UP, partitions=partitions)
+
+    def run_stream(self, start: Callable[[Consumer], StreamingQuery]) -> Consumer:
+        """Run a job until it has caught up, then resume it from its checkpoint and do so again."""
+        consumer = self.consumer()
+        start(consumer).awaitTermination()
+        start(replace(consumer)).awaitTermination()
+        return consumer
 
     def member_log(self) -> DataFrame:
         """Everything written to the member table, finished or not."""

@@ -1,44 +1,25 @@
-"""Streaming ingestion: the plain upsert, the raw archive, and the logs that watch them."""
+"""Streaming ingestion: the plain upsert, the raw archive, the quarantine and a preview."""
 
 from __future__ import annotations
 
-import math
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tidetable.functions.times import utc, utc_date
 from tidetable.plans.dataset import PERSON_ROW, Dataset
 from tidetable.plans.sql_terms import ENVELOPES, RECORDS
 from tidetable.scratch import scratch_path
-from tidetable.streaming import monitoring
 from tidetable.streaming.archive import read_archive, start_archive
-from tidetable.streaming.consumer import Consumer, StartPosition
 from tidetable.streaming.preview import preview_stream
 from tidetable.streaming.quarantine import Quarantine
-from tidetable.streaming.recovery import CrashDrill, run_with_restarts
-from tidetable.streaming.upsert import (
-    APPLIED_ROWS,
-    UpsertRules,
-    open_counting_table,
-    start_upsert,
-    upsert_and_count,
-)
+from tidetable.streaming.upsert import UpsertRules, start_upsert
 from tidetable.table import KeyedTable
 
 PERSON_RULES = UpsertRules(PERSON_ROW, keys=("id",), order_by=("time_stamp",))
-CONSUMERS_START_AT = utc(2025, 3, 8)
-CONSUMERS_STOP_AT = utc(2025, 3, 11)
 
 
 def stream_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the streaming upsert builds: each id's last-edited complete row."""
     path = scratch_path(spark, "persons")
-    Dataset(spark, data_dir).run_stream(
-        lambda consumer: start_upsert(consumer, path, PERSON_RULES), position=StartPosition.LATEST
-    )
+    Dataset(spark, data_dir).run_stream(lambda consumer: start_upsert(consumer, path, PERSON_RULES))
     return KeyedTable(spark, path).read().select(*PERSON_ROW.names, "operation")
 
 
@@ -79,103 +60,3 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_PREVIEW_SQL = f"""WITH {ENVELOPES}
 SELECT DISTINCT seq, id, name, gender, time_stamp, operation FROM complete ORDER BY seq LIMIT 20"""
-
-
-def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What two consumers receive per shard: one from the oldest record, one from the newest.
-
-    Both start at ``CONSUMERS_START_AT``, stop at ``CONSUMERS_STOP_AT``, and restart at the end.
-    """
-    arrival = F.col("arrival_ts")
-    delivery = F.when(arrival < CONSUMERS_START_AT, 0).when(arrival < CONSUMERS_STOP_AT, 1)
-    paths = {position: scratch_path(spark, "consumer") for position in StartPosition}
-    with Dataset(spark, data_dir).replay(delivery.otherwise(2)) as feed:
-
-        def start(position: StartPosition) -> StreamingQuery:
-            consumer = Consumer(feed.stream, f"{paths[position]}/checkpoint", position)
-            return monitoring.start_shard_log(consumer, f"{paths[position]}/log")
-
-        feed.deliver_through(0)
-        feed.feed_with_restart(*(partial(start, position) for position in paths))
-    received = (
-        monitoring.shard_totals(KeyedTable(spark, f"{path}/log").read()).select(
-            F.lit(position.value).alias("start_position"), "*"
-        )
-        for position, path in paths.items()
-    )
-    return reduce(DataFrame.union, received)
-
-
-STREAM_START_POSITION_SQL = f"""WITH {RECORDS},
-received AS (
-    SELECT 'TRIM_HORIZON' AS start_position, * FROM records
-    UNION ALL SELECT 'LATEST', * FROM records WHERE arrival_ts >= TIMESTAMP '2025-03-08')
-SELECT start_position, shard_id, count(*) AS record_count,
-    sum(octet_length(data))::BIGINT AS payload_bytes, min(seq) AS first_seq, max(seq) AS last_seq
-FROM received GROUP BY ALL"""
-
-
-def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A counting upsert that crashes before a commit and after one, yet counts each row once."""
-    path, checkpoint = scratch_path(spark, "persons"), scratch_path(spark, "checkpoint")
-    drill = CrashDrill()
-    with Dataset(spark, data_dir).replay() as feed:
-
-        def run() -> None:
-            consumer = Consumer(feed.stream, checkpoint)
-            handle = drill.disturb(open_counting_table(spark, path, PERSON_RULES), upsert_and_count)
-            feed.feed(consumer.for_each_batch(PERSON_RULES.rows(consumer.records()), handle))
-
-        run_with_restarts(run, restarts=len(drill.MOMENTS))
-    return KeyedTable(spark, path).read().select(*PERSON_ROW.names, APPLIED_ROWS)
-
-
-CHECKPOINT_RESUME_SQL = f"""WITH {ENVELOPES}
-SELECT id, name, gender, time_stamp, applied_rows FROM upserted"""
-
-
-def micro_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upsert's batch log when the stream delivers one batch per day."""
-    path = scratch_path(spark, "daily-upsert")
-    with Dataset(spark, data_dir).replay(F.unix_date(utc_date("arrival_ts"))) as feed:
-        consumer = Consumer(feed.stream, f"{path}/checkpoint")
-        feed.feed(
-            monitoring.start_upsert_with_batch_log(
-                consumer, f"{path}/persons", f"{path}/log", PERSON_RULES
-            )
-        )
-    log = KeyedTable(spark, f"{path}/log")
-    return log.read().select(*log.schema.names).drop("batch_id")
-
-
-MICRO_BATCH_COUNTS_SQL = f"""WITH {ENVELOPES},
-accepted AS (
-    SELECT batch_date, count(*) AS accepted_count, count(DISTINCT id) AS id_count,
-        count(DISTINCT id) FILTER (batch_date = first_date) AS new_id_count
-    FROM (SELECT id, arrival_ts::DATE AS batch_date,
-              min(arrival_ts::DATE) OVER (PARTITION BY id) AS first_date FROM complete)
-    GROUP BY ALL),
-received AS (
-    SELECT arrival_ts::DATE AS batch_date, count(*) AS record_count FROM records GROUP BY ALL)
-SELECT batch_date, record_count, coalesce(accepted_count, 0) AS accepted_count,
-    coalesce(id_count, 0) AS id_count, coalesce(new_id_count, 0) AS new_id_count
-FROM received LEFT JOIN accepted USING (batch_date)"""
-
-
-def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The progress log of an upsert that works off the whole stream as a backlog.
-
-    Latency runs from a record's original arrival to now, so for stored records it is their age.
-    """
-    path = scratch_path(spark, "monitored-upsert")
-    with Dataset(spark, data_dir).replay() as feed:
-        batches = len(feed.remaining)
-        feed.deliver_through(math.inf)
-        consumer = Consumer(feed.stream.in_batches(batches), f"{path}/checkpoint")
-        feed.feed(
-            monitoring.start_upsert_with_progress_log(
-                consumer, f"{path}/persons", f"{path}/log", PERSON_RULES
-            )
-        )
-    log = KeyedTable(spark, f"{path}/log")
-    return log.read().select(*log.schema.names)

@@ -170,7 +170,8 @@ STORED_CHANGE_FEED_SQL = f"""
 SELECT id, version_no, deleted, name, age, salary, pincode
 FROM ({winners("staff_upserts", 2)} UNION ALL BY NAME {winners("staff_widened", 4)}
       UNION ALL BY NAME
-      SELECT id, 3 AS version_no, true AS deleted FROM staff_deletes WHERE id IS NOT NULL)
+      SELECT id, 3 AS version_no, true AS deleted
+      FROM staff_deletes SEMI JOIN {staff_after("staff_load", "staff_upserts")} USING (id))
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY version_no DESC) = 1"""
 
 

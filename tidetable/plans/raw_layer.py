@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidetable.jobs.crawl import crawl
 from tidetable.jobs.extract import extract_to_csv, full_load, migrate
+from tidetable.jobs.sql import expose_tables, run_sql
 from tidetable.operators.envelope import SourceTable
 from tidetable.operators.selection import Selection, TablePattern
 from tidetable.plans.dataset import MEMBER_VALUES, Dataset, scratch_database
@@ -14,6 +15,7 @@ from tidetable.reports.drift import header_changes
 from tidetable.scratch import scratch_path
 from tidetable.sources.csv_files import in_folder, scan_table
 from tidetable.sources.database import StoredDatabase
+from tidetable.table import KeyedTable, TableSpec
 
 SALES_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 MIGRATED_TABLES = Selection([TablePattern("public", "%")], exclude=[TablePattern("", "supp%")])
@@ -25,6 +27,12 @@ PROFILE_COLUMNS = {
     "salary": "double",
     "pincode": "bigint",
 }
+QUESTION_REPORT = """
+    SELECT question, gender, count(*) AS form_count, count(DISTINCT person_id) AS person_count,
+        sum(fee) AS fee_total
+    FROM survey_forms LEFT JOIN person_source ON id = person_id
+    LATERAL VIEW explode(array_distinct(array_compact(questions))) AS question
+    GROUP BY question, gender"""
 
 
 def database_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +84,29 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_EXPORT_SQL = f"SELECT id, name, age, salary, pincode FROM {members_at()}"
 
 
+def processed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forms per question and gender: SQL over two tables known by path, delivered as CSV."""
+    data, paths = Dataset(spark, data_dir), {}
+    for name, key in (("survey_forms", "form_id"), ("person_source", "id")):
+        paths[name] = scratch_path(spark, name)
+        KeyedTable.create(spark, paths[name], TableSpec(keys=(key,))).bulk_insert(data.table(name))
+    expose_tables(spark, paths)
+    report = run_sql(spark, QUESTION_REPORT, {})
+    return extract_to_csv(report, scratch_path(spark, "processed"), replace=True)
+
+
+PROCESSED_LAYER_JOB_SQL = """
+SELECT question, gender, count(*) AS form_count, count(DISTINCT person_id) AS person_count,
+    sum(fee)::DECIMAL(19, 2) AS fee_total
+FROM (SELECT person_id, fee, unnest(list_distinct(questions)) AS question FROM survey_forms)
+LEFT JOIN person_source ON id = person_id GROUP BY ALL"""
+
+
 def csv_crawl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that crawling found in each folder, now a table in the catalog."""
     lines = Dataset(spark, data_dir).table("csv_lines")
-    return crawl(lines, scratch_database(spark), scratch_path(spark, "crawled")).drop("position")
+    found = crawl(lines, scratch_database(spark), scratch_path(spark, "crawled"))
+    return found.select("folder", "col_name", "col_type", "value_count", "row_count")
 
 
 CSV_CRAWL_JOB_SQL = rf"""WITH {CSV_FILES},

@@ -6,14 +6,20 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidetable.functions.times import utc, utc_date
+from tidetable.functions.times import utc
+from tidetable.operators.envelope import SourceTable
 from tidetable.operators.merge import IS_LIVE
+from tidetable.operators.selection import Selection, TablePattern
 from tidetable.plans import dataset
 from tidetable.plans.dataset import PERSON, PERSON_ROW, Dataset
 from tidetable.plans.sql_terms import CHANGES, last_change, persons_after
 from tidetable.scratch import scratch_path
+from tidetable.sources.literal import no_rows
 from tidetable.streaming.archive import read_archive, start_archive
+from tidetable.streaming.database_replica import DatabaseReplica
+from tidetable.streaming.joined_table import PARENT_LIVE, JoinedTable
 from tidetable.streaming.replication import (
     CHANGED_AT,
     EvolvingReplica,
@@ -32,14 +38,24 @@ FANOUT_TARGETS = {
     dataset.ADDRESS: dataset.ADDRESS_ROW,
     dataset.LOGINS: dataset.LOGIN_ROW,
 }
+REPLICATED_TABLES = Selection(
+    include=[TablePattern("public", "%"), TablePattern("", "person")],
+    exclude=[TablePattern("", "tmp%"), TablePattern("public", "attachment")],
+)
+REPLICATED_ROW = T.StructType(
+    [
+        *PERSON_ROW,
+        dataset.ADDRESS_ROW["city"],
+        dataset.EMPLOYEE_ROW["salary"],
+        dataset.ADDRESS_ROW["person_id"],
+    ]
+)
 
 
 def cdc_replication_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica of the person table, from its extract and the stream, stored by day of change."""
+    """The replica of the person table, from its extract and the stream."""
     data = Dataset(spark, data_dir)
-    by_day = {"changed_on": utc_date(CHANGED_AT)}
-    path = scratch_path(spark, "persons")
-    replica = partial(Replica, spark, path, PERSON, PERSON_ROW, partition_by=by_day)
+    replica = partial(Replica, spark, scratch_path(spark, "persons"), PERSON, PERSON_ROW)
     extract = data.table("person_source")
     data.run_stream(
         lambda consumer: start_replication(consumer, replica(), Mode.EXISTING_AND_CHANGES, extract)
@@ -127,3 +143,61 @@ FROM {last_change("person_changes")} AS live, LATERAL json_each(doc, '$.data') A
 WHERE operation <> 'delete' AND field.key <> 'id'
     AND regexp_full_match(field.key, '[a-z][a-z0-9_]*')
     AND field.type NOT IN ('NULL', 'ARRAY', 'OBJECT')"""
+
+
+def database_replication_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replicas of all tables that ``REPLICATED_TABLES`` selects, shown together."""
+    data, path = Dataset(spark, data_dir), scratch_path(spark, "database")
+    open_database = partial(DatabaseReplica, spark, path, REPLICATED_TABLES, REPLICATED_ROW)
+    persons = data.table("person_source")
+    extracts = {PERSON: persons, SourceTable("staging", "person"): persons}
+    data.run_stream(
+        lambda consumer: open_database().start(consumer, Mode.EXISTING_AND_CHANGES, extracts)
+    )
+    database = open_database()
+    labelled = (
+        database.replica(source).read().select(*map(F.lit, source), "*")
+        for source in database.tables()
+    )
+    names = T.StructType.fromDDL("schema_name string, table_name string")
+    schema = T.StructType([*names, *REPLICATED_ROW]).add("changed_at", T.TimestampType())
+    return reduce(DataFrame.union, labelled, no_rows(spark, schema))
+
+
+DATABASE_REPLICATION_JOB_SQL = f"""WITH {CHANGES},
+entries AS (
+    SELECT * FROM changes
+    WHERE (schema_name = 'public' AND table_name <> 'attachment' OR table_name = 'person')
+        AND table_name NOT LIKE 'tmp%'
+    UNION ALL BY NAME
+    SELECT *, unnest(['public', 'staging']) AS schema_name, 'person' AS table_name,
+        'load' AS operation
+    FROM person_source)
+SELECT schema_name, table_name, id, name, gender, time_stamp, city, salary, person_id,
+    event_time AS changed_at
+FROM {last_change("entries", "schema_name, table_name, id")} WHERE operation <> 'delete'
+"""
+
+
+def stream_joined_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live address with its person's current name and gender, kept as a stored table."""
+    data, path = Dataset(spark, data_dir), scratch_path(spark, "addresses")
+    extract = data.table("person_source").select("id", "name", "gender")
+    address_row = T.StructType([dataset.ADDRESS_ROW[name] for name in ("id", "person_id", "city")])
+
+    def joined() -> JoinedTable:
+        addresses = Replica(spark, f"{path}/addresses", dataset.ADDRESS, address_row)
+        persons = Replica(spark, f"{path}/persons", PERSON, extract.schema)
+        return JoinedTable(addresses, persons, "person_id", f"{path}/joined")
+
+    data.run_stream(lambda consumer: joined().start(consumer, extract))
+    return joined().read().withColumnsRenamed({"id": "address_id", PARENT_LIVE: "person_live"})
+
+
+STREAM_JOINED_TABLE_JOB_SQL = f"""WITH {CHANGES},
+address_changes AS (SELECT * FROM changes WHERE schema_name = 'public' AND table_name = 'address')
+SELECT a.id AS address_id, a.person_id, a.city, p.id IS NOT NULL AS person_live, p.name, p.gender
+FROM {last_change("address_changes")} AS a
+LEFT JOIN {persons_after("person_changes")} AS p ON p.id = a.person_id
+WHERE a.operation <> 'delete'
+"""

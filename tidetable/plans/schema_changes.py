@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidetable.functions.times import DAY
-from tidetable.jobs.tables import evolve_table
+from tidetable.jobs.tables import evolve_table, review_changes, upsert_then_delete
 from tidetable.operators.nested import leaf_values
-from tidetable.plans.dataset import Dataset, output, scratch_database
-from tidetable.plans.keyed_writes import FIRST_COMMIT_AT, STAFF_BATCHES, STAFF_COLUMNS, staff_table
-from tidetable.plans.sql_terms import staff_after
+from tidetable.plans.dataset import MEMBER_VALUES, Dataset, output, scratch_database
+from tidetable.plans.keyed_writes import (
+    FIRST_COMMIT_AT,
+    STAFF_BATCHES,
+    STAFF_COLUMNS,
+    STAFF_SPEC,
+    staff_table,
+)
+from tidetable.plans.sql_terms import members_at, staff_after, winners
 from tidetable.reports.drift import commit_schema_changes
 from tidetable.scratch import scratch_path
 from tidetable.table import KeyedTable, TableSpec
@@ -58,6 +64,32 @@ SELECT id, name AS full_name, age::BIGINT AS age, if(version_no = 2, salary, NUL
 FROM {staff_after("staff_upserts", "staff_widened")}"""
 
 
+def schema_change_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that really changed across a rename, a widening, a drop and two more commits."""
+    data, renamed = Dataset(spark, data_dir), {"name": "full_name"}
+    table = KeyedTable.create(spark, scratch_path(spark, "members"), STAFF_SPEC)
+    old = table.bulk_insert(data.members().state().select("id", *MEMBER_VALUES))
+    table.alter(rename=renamed, widen={"age": T.LongType()}, drop=["pincode"])
+    batch = data.table("staff_upserts").withColumnsRenamed(renamed)
+    *_, new = upsert_then_delete(table, batch, data.table("staff_deletes"))
+    return review_changes(spark, table.path, old.version, new.version).rows
+
+
+SCHEMA_CHANGE_REVIEW_JOB_SQL = f"""
+WITH earlier AS {members_at()}, batch AS {winners("staff_upserts", 3)},
+later AS (
+    SELECT id, name, age, salary
+    FROM (FROM batch UNION ALL BY NAME FROM earlier ANTI JOIN batch USING (id))
+    ANTI JOIN staff_deletes USING (id))
+SELECT coalesce(o.id, n.id) AS id,
+    CASE WHEN o.id IS NULL THEN 'inserted' WHEN n.id IS NULL THEN 'deleted' ELSE 'updated' END
+        AS change_kind,
+    o.name AS old_full_name, o.age::BIGINT AS old_age, o.salary AS old_salary,
+    n.name AS new_full_name, n.age::BIGINT AS new_age, n.salary AS new_salary
+FROM earlier AS o FULL JOIN later AS n ON o.id = n.id
+WHERE (o.id, o.name, o.age, o.salary) IS DISTINCT FROM (n.id, n.name, n.age, n.salary)"""
+
+
 def evolve_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact cards after a batch that adds fields in a struct, a list and a map, leaf by leaf."""
     data = Dataset(spark, data_dir)

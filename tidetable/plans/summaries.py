@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidetable.operators.merge import OP, VERSION
-from tidetable.plans.dataset import PERSON, REPLAY_BATCHES, Dataset, age_decade
-from tidetable.plans.sql_terms import CHANGES, members_at, persons_after
+from tidetable.plans.dataset import PERSON, Dataset
+from tidetable.plans.sql_terms import CHANGES, persons_after
 from tidetable.scratch import scratch_path
-from tidetable.streaming.commit_feed import open_mirror, start_summary_feed
 from tidetable.streaming.consumer import Consumer
-from tidetable.streaming.replay import even_deliveries, replay
 from tidetable.streaming.replication import CHANGED_AT, Replica, start_fanout
 from tidetable.table.summary import IncrementalSummary
 
@@ -41,27 +38,3 @@ def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LIVE_DASHBOARD_SQL = f"""WITH {CHANGES}
 SELECT gender, count(*) AS live_count, count(changed_at) AS changed_count
 FROM {persons_after("person_changes")} GROUP BY gender"""
-
-
-def incremental_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members and payroll by decade of age, kept current from a stream of the table's commits."""
-    members, path = Dataset(spark, data_dir).members(), scratch_path(spark, "payroll")
-    needed = members.log.select("id", "age", "salary").schema
-    summary = IncrementalSummary(
-        open_mirror(spark, f"{path}/members", members.keys, needed),
-        f"{path}/summary",
-        group_by={"age_decade": age_decade()},
-        sums=["salary"],
-    )
-    whole_commits = even_deliveries(members.commits, VERSION, REPLAY_BATCHES)
-    with replay(members.committed().select(*needed.names, VERSION, OP), whole_commits) as feed:
-        feed.feed_with_restart(
-            lambda: start_summary_feed(Consumer(feed.stream, f"{path}/checkpoint"), summary)
-        )
-    return summary.read().withColumnRenamed("row_count", "member_count")
-
-
-INCREMENTAL_AGGREGATE_SQL = f"""
-SELECT floor(age / 10)::INTEGER AS age_decade, count(*) AS member_count,
-    count(salary) AS salary_count, sum(salary) AS salary_sum
-FROM {members_at()} GROUP BY ALL"""

@@ -49,7 +49,8 @@ SELECT id, name, age, salary, pincode FROM {members_at()} ORDER BY id LIMIT 10""
 
 def commit_date_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows that were last written on ``COMMIT_DATE``, found through SQL."""
-    Dataset(spark, data_dir).members().state().createOrReplaceTempView("current_members")
+    current = Dataset(spark, data_dir).members().state_of_keys_written_on(COMMIT_DATE)
+    current.createOrReplaceTempView("current_members")
     rows = rows_committed_on(spark, "current_members", COMMIT_DATE)
     return output(rows, "id", *MEMBER_VALUES, "version_no", "commit_time")
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidetable.functions.times import utc_date
-from tidetable.operators.history import LATEST, History
-from tidetable.operators.merge import COMMIT_TIME, VERSION
-from tidetable.plans.dataset import MEMBER_SPEC, MEMBER_VALUES, Dataset, output, stored_copy
+from tidetable.operators.history import LATEST
+from tidetable.operators.merge import VERSION
+from tidetable.plans.dataset import MEMBER_VALUES, Dataset, output, stored_copy
 from tidetable.plans.sql_terms import COMMITTED, closing_version, members_at
 from tidetable.reports.commits import write_statuses
 from tidetable.scratch import scratch_path
@@ -83,10 +83,7 @@ FULL JOIN member_commits AS c USING (version_no)"""
 def erase_keys_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row in the table's files after the ids of the delete batch are erased from them."""
     data = Dataset(spark, data_dir)
-    log = data.member_log()
-    # Erasure covers unfinished writes too, so the copy takes every write for a commit.
-    writes = log.selectExpr(VERSION, f"'' AS {COMMIT_TIME}", "'import' AS operation").distinct()
-    table = stored_copy(History(log, writes, MEMBER_SPEC.keys))
+    table = stored_copy(data.members())
     upkeep.erase_keys(table, data.table("staff_deletes"))
     return output(upkeep.stored_rows(table), *_LOG_COLUMNS)
 

@@ -6,34 +6,39 @@ Spark's CSV reader applies one header to all files, by position. These functions
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidetable.filesystem import Folder
 from tidetable.functions.csv_text import TYPE_PATTERNS, split_line, typed_value
-from tidetable.operators.skew import salted_join
+from tidetable.operators.skew import hot_keys, salted_join
 
 FOLDER_OF_FILE = "substring_index(file_path, '/', 1)"
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all files below a folder, with paths relative to it.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` of every file below a folder, relative to it. No file is opened."""
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    return files.select(_relative_path(spark, root))
+
+
+def read_lines(spark: SparkSession, root: str, only: Collection[str] | None = None) -> DataFrame:
+    """The lines of all files below a folder, or ``only`` of some, with paths relative to it.
 
     Large files are read in parallel blocks. ``line_no`` is 1 for a file's first line and rises
     through the file, with gaps between blocks.
     """
-    depth = len([part for part in Folder(spark, root).path.split("/") if part])
-    relative = rf"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '')"
+    lines, path = spark.read.text(root, recursiveFileLookup=True), _relative_path(spark, root)
     in_block = Window.partitionBy("file_path", "block_start").orderBy("read_order")
     return (
-        spark.read.text(root, recursiveFileLookup=True)
-        .selectExpr(
-            f"url_decode(replace({relative}, '+', '%2B')) AS file_path",
-            "_metadata.file_block_start AS block_start",
-            "monotonically_increasing_id() AS read_order",
-            "value AS line_text",
+        (lines if only is None else lines.where(path.isin([*only])))
+        .select(
+            path,
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line_text"),
         )
         .withColumn("line_no", F.col("block_start") + F.row_number().over(in_block))
         .select("file_path", "line_no", "line_text")
@@ -60,38 +65,50 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def good_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """``folder``, ``header`` and ``fields`` of the unbroken lines as wide as their header."""
+def split_lines(lines: DataFrame, headers: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """The lines after each header, with ``folder``, ``header``, ``fields`` and ``is_good``.
+
+    A line is good if it is unbroken and as wide as its header. ``hot`` are the ``large_files``.
+    """
     return (
-        salted_join(lines, headers, ["file_path"], "inner", spread_by=["line_no"])
+        salted_join(lines, headers, ["file_path"], "inner", ["line_no"], hot)
         .where("line_no > header_line")
-        # A one-row generator keeps Catalyst from splitting the line again for the filter.
+        # A one-row generator keeps Catalyst from splitting the line again for each filter.
         .withColumn("fields", F.explode(F.array(split_line(F.col("line_text")))))
-        .select("folder", "header", "fields")
-        .where("array_size(fields) = array_size(header)")
+        .withColumn("is_good", F.expr("(array_size(fields) = array_size(header)) <=> true"))
     )
 
 
-def scan_table(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The good lines as one table of the given column names and types.
+def large_files(lines: DataFrame) -> DataFrame:
+    """The files whose lines have to be spread over several tasks."""
+    return hot_keys(lines, ["file_path"], ["line_no"])
+
+
+def typed_fields(columns: Mapping[str, str]) -> list[Column]:
+    """The values of ``split_lines`` under the given column names and types.
 
     A value is null if its file lacks the column, or it isn't written as its type requires.
     """
-    fields, header = F.col("fields"), F.col("header")
-    texts = [F.get(fields, F.array_position(header, name).cast("int") - 1) for name in columns]
-    return good_lines(lines, file_headers(lines)).select(
-        *(typed_value(text, kind).alias(name) for text, (name, kind) in zip(texts, columns.items()))
-    )
+
+    def text(name: str) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+    return [typed_value(text(name), kind).alias(name) for name, kind in columns.items()]
+
+
+def scan_table(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The good lines as one table of ``typed_fields``."""
+    return split_lines(lines, file_headers(lines)).where("is_good").select(*typed_fields(columns))
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
+def infer_columns(lines: DataFrame, headers: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Per folder and column name: the first type that fits all values, and how many there are.
 
     ``row_count`` is the folder's good lines and ``position`` the column's earliest in any header.
     """
-    headers = file_headers(lines)
+    good = split_lines(lines, headers, hot).where("is_good").select("folder", "header", "fields")
     # A header takes part as a line without fields, so columns without values are found too.
-    rows = good_lines(lines, headers).unionByName(headers.select("folder", "header"), True)
+    rows = good.unionByName(headers.select("folder", "header"), True)
     cells = rows.selectExpr("*", "posexplode(header) AS (position, name)").selectExpr(
         "folder",
         "position",
@@ -119,3 +136,9 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         )
         .where("col_name IS NOT NULL")
     )
+
+
+def _relative_path(spark: SparkSession, root: str) -> Column:
+    depth = len([part for part in Folder(spark, root).path.split("/") if part])
+    relative = rf"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '')"
+    return F.expr(f"url_decode(replace({relative}, '+', '%2B'))").alias("file_path")

@@ -22,10 +22,13 @@ def tasks_for(scan: DataFrame) -> int:
     return min(useful, shuffle_partitions(spark))
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal a scan with too few splits out to all cores, ahead of costly work on each row.
+def spread_over(scan: DataFrame) -> int | None:
+    """The number of cores, if a scan has too few splits to keep them busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if scan.rdd.getNumPartitions() * 2 <= cores else None
+
 
-    A large input has splits enough, and is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *columns) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal a scan with too few splits out to all cores, ahead of costly work on each row."""
+    tasks = spread_over(rows)
+    return rows.repartition(tasks, *columns) if tasks else rows

@@ -41,7 +41,7 @@ def rows_to_table(
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame, which the optimizer removes from any union or join."""
-    return spark.range(0).limit(0).select().to(schema)
+    return spark.range(0).limit(0).select().to(schema.toNullable())
 
 
 def _fits(value: object, field: T.StructField) -> bool:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
@@ -20,6 +21,19 @@ RECORD_SCHEMA = (
     .add("arrival_ts", T.TimestampType())
     .add("data", T.BinaryType())
 )
+# Tells the files of a stream apart. Filters on it skip files without opening them.
+_FILE_ID = "xxhash64(_metadata.file_path)"
+_KAFKA_POSITIONS = {"TRIM_HORIZON": "earliest", "LATEST": "latest"}
+
+
+class StartPosition(StrEnum):
+    """Where a consumer begins the first time it runs."""
+
+    TRIM_HORIZON = "TRIM_HORIZON"
+    """At the oldest retained record."""
+
+    LATEST = "LATEST"
+    """After the records that are in the stream so far, whatever stamps the later ones bear."""
 
 
 @dataclass(frozen=True)
@@ -28,7 +42,10 @@ class RecordStream:
 
     By default it is the Parquet files at ``path`` and those that appear there later. Any connector
     installed in Spark works too: leave out ``path``, name its ``format`` and ``options``, and give
-    ``columns`` a SQL expression for each record column that it calls something else.
+    ``columns`` a SQL expression for each record column that it calls something else. It is told
+    where to start through its ``position_option``; Kafka's is known.
+
+    With ``tasks``, records are dealt out to that many, for a source with fewer shards than cores.
     """
 
     spark: SparkSession
@@ -37,28 +54,58 @@ class RecordStream:
     options: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
     schema: T.StructType = RECORD_SCHEMA
+    position_option: str = "startingPosition"
+    tasks: int | None = None
 
-    def follow(self) -> DataFrame:
-        """The retained records and all that come later, as a streaming DataFrame."""
-        return self._load(self.spark.readStream)
+    def follow(
+        self, position: StartPosition = StartPosition.TRIM_HORIZON, skipped: Collection[int] = ()
+    ) -> DataFrame:
+        """A streaming DataFrame: a connector's from ``position``, files less those ``skipped``."""
+        reader = self.spark.readStream
+        if self.format == "kafka":
+            reader = reader.option("startingOffsets", _KAFKA_POSITIONS[position])
+        elif not self.path:
+            reader = reader.option(self.position_option, str(position))
+        rows = self._load(reader)
+        if skipped:
+            rows = rows.where(f"{_FILE_ID} NOT IN ({', '.join(f'{id_:d}L' for id_ in skipped)})")
+        records = self._records(rows)
+        return records.repartition(self.tasks, records.columns[0]) if self.tasks else records
 
     def retained(self) -> DataFrame:
-        """The records that the stream holds right now."""
-        return self._load(self.spark.read)
+        """The records that the stream holds right now, if it can be read as a batch."""
+        return self._records(self._load(self.spark.read))
+
+    def files(self) -> dict[int, str]:
+        """The files that the stream holds right now, each under a number; a connector has none."""
+        if not self.path:
+            return {}
+        files = self.spark.read.load(self._pattern(), "binaryFile", recursiveFileLookup=True)
+        return dict(files.selectExpr(_FILE_ID, "path").collect())
+
+    def count_in(self, paths: Collection[str]) -> int:
+        """How many records some of the ``files`` hold."""
+        reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
+        return reader.load([*paths]).count() if paths else 0
 
     def in_batches(self, batches: int) -> RecordStream:
         """The same file stream, throttled to take about this many batches over what it holds."""
-        files = math.ceil(len(self.retained().inputFiles()) / max(batches, 1))
+        files = math.ceil(len(self.files()) / max(batches, 1))
         return replace(self, options={**self.options, "maxFilesPerTrigger": str(max(files, 1))})
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.format(self.format).options(**self.options)
         if self.path:
-            location = Folder(self.spark, self.path)
-            parent, _, name = location.path.rpartition("/")
-            # Spark streams a single file only if it is named by a pattern.
-            path = f"{parent}/{{{name}}}" if location.is_file() else location.path
-            reader = reader.schema(self.schema).options(path=path, recursiveFileLookup=True)
-        return reader.load().selectExpr(
-            *(f"{self.columns.get(name, name)} AS {name}" for name in self.schema.names)
-        )
+            reader = reader.schema(self.schema)
+            reader = reader.options(path=self._pattern(), recursiveFileLookup=True)
+        return reader.load()
+
+    def _pattern(self) -> str:
+        """Spark streams a single file only if it is named by a pattern."""
+        location = Folder(self.spark, self.path)
+        parent, _, name = location.path.rpartition("/")
+        return f"{parent}/{{{name}}}" if location.is_file() else location.path
+
+    def _records(self, rows: DataFrame) -> DataFrame:
+        names = self.schema.names
+        return rows.selectExpr(*(f"{self.columns.get(name, name)} AS {name}" for name in names))

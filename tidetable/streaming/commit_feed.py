@@ -9,23 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.operators.merge import OP, VERSION
 from tidetable.streaming.consumer import Consumer
-from tidetable.table import STREAM_VERSIONS, Conflict, KeyedTable, Progress, TableSpec
+from tidetable.table import Conflict, KeyedTable, Progress, TableSpec
+from tidetable.table.spec import BUCKET, DEFAULT_BUCKETS, hash_buckets
 from tidetable.table.summary import IncrementalSummary
 
 SOURCE_VERSION = "_source_version"
 
 
 def open_mirror(
-    spark: SparkSession, path: str, keys: tuple[str, ...], schema: T.StructType
+    spark: SparkSession,
+    path: str,
+    keys: tuple[str, ...],
+    schema: T.StructType,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> KeyedTable:
     """A table for the followed table's keys and just the columns that a summary needs.
 
     A commit says what a row has become but not what it was. The mirror remembers that, so the
     followed table never has to be scanned.
     """
-    spec = TableSpec(
-        keys, (SOURCE_VERSION,), conflict=Conflict.ORDERING, keep_versions=STREAM_VERSIONS
-    )
+    by_key = hash_buckets(keys, buckets)
+    spec = TableSpec(keys, (SOURCE_VERSION,), conflict=Conflict.ORDERING, key_partitions=by_key)
     return KeyedTable.create(
         spark, path, spec, T.StructType([*schema]).add(SOURCE_VERSION, T.LongType())
     )
@@ -47,4 +51,5 @@ def start_summary_feed(consumer: Consumer, summary: IncrementalSummary) -> Strea
         summary.refresh()
 
     rows = consumer.records().withColumnRenamed(VERSION, SOURCE_VERSION)
-    return consumer.for_each_batch(rows.select(*mirror.schema.names, OP), handle)
+    needed = [name for name in mirror.schema.names if name != BUCKET]
+    return consumer.for_each_batch(rows.select(*needed, OP), handle)

@@ -7,16 +7,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from enum import StrEnum
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidetable.filesystem import Folder
 from tidetable.session import scoped_settings
-from tidetable.sources.stream import RecordStream
+from tidetable.sources.stream import RecordStream, StartPosition
 from tidetable.table import KeyedTable, Progress
 
 BatchHandler = Callable[[DataFrame, Progress], object]
@@ -36,16 +34,6 @@ _QUERY_SETTINGS = {
 }
 
 
-class StartPosition(StrEnum):
-    """Where a consumer begins the first time it runs."""
-
-    TRIM_HORIZON = "TRIM_HORIZON"
-    """At the oldest retained record."""
-
-    LATEST = "LATEST"
-    """After the records that have arrived so far."""
-
-
 @dataclass(frozen=True)
 class Consumer:
     """A stream and a checkpoint.
@@ -68,11 +56,12 @@ class Consumer:
 
     def records(self) -> DataFrame:
         """The stream from where this consumer first started."""
-        return self._from_start(self.stream.follow())
+        return self.stream.follow(self.position, self.skipped_files)
 
-    def retained(self) -> DataFrame:
-        """As much of ``records`` as the stream holds right now, as a batch."""
-        return self._from_start(self.stream.retained())
+    @property
+    def skipped_files(self) -> list[int]:
+        """The files that the stream already held when this consumer began at ``LATEST``."""
+        return self._identity.get("skipped_files", [])
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Run a query under this consumer's checkpoint."""
@@ -116,25 +105,14 @@ class Consumer:
 
         return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(with_progress))
 
-    def _from_start(self, records: DataFrame) -> DataFrame:
-        if (after := self._identity["after"]) is None:
-            return records
-        arrival, seq = F.timestamp_micros(F.lit(after[0])), after[1]
-        # The first bound alone reaches the scan, and skips the older files unread.
-        return records.where(F.col("arrival_ts") >= arrival).where(
-            (F.col("arrival_ts") > arrival) | (F.col("seq") > seq)
-        )
-
     @cached_property
     def _identity(self) -> dict:
         """Fixed at the first start, before any record is read, and kept with the checkpoint."""
         folder = Folder(self.spark, self.checkpoint)
         if folder.has(_IDENTITY_FILE):
             return json.loads(folder.read_text(_IDENTITY_FILE))
-        identity = {"id": uuid.uuid4().hex, "after": None}
-        if self.position == StartPosition.LATEST:
-            newest = F.max(F.struct(F.unix_micros("arrival_ts"), "seq"))
-            identity["after"] = self.stream.retained().agg(newest).first()[0]
+        skipped = [*self.stream.files()] if self.position == StartPosition.LATEST else []
+        identity = {"id": uuid.uuid4().hex, "skipped_files": skipped}
         folder.publish_text(_IDENTITY_FILE, json.dumps(identity))
         return identity
 

@@ -5,9 +5,8 @@ A log is a table that gets its rows with the batch's progress, so a retried batc
 
 from __future__ import annotations
 
-import time
-from dataclasses import replace
-from datetime import datetime, timezone
+from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidetable.functions.times import utc_date
+from tidetable.functions.times import micros, utc, utc_date
 from tidetable.operators.merge import has_key, precombine_counted
 from tidetable.session import run_concurrently
+from tidetable.sources.literal import rows_to_table
 from tidetable.streaming.consumer import Consumer, cached
 from tidetable.streaming.upsert import ROW_COLUMNS, UpsertRules
-from tidetable.table import STREAM_VERSIONS, KeyedTable, Progress, TableSpec
+from tidetable.table import KeyedTable, Progress, TableSpec
 
 _BATCH_LOG = """
     batch_id bigint, batch_date date, record_count bigint, accepted_count bigint,
@@ -37,86 +37,102 @@ _SHARD_LOG = """
 def start_upsert_with_batch_log(
     consumer: Consumer, table_path: str, log_path: str, rules: UpsertRules
 ) -> StreamingQuery:
-    """Upsert a stream, logging how many records each batch brought, accepted and added as keys."""
+    """Upsert a stream, logging how many records each batch brought, accepted and added as keys.
+
+    Spark's state store knows in which batch each key first came, so the table is never read.
+    """
     table = rules.open_table(consumer.spark, table_path)
     log = _open_log(consumer.spark, log_path, _BATCH_LOG)
     keyed = has_key(rules.keys)
-    totals = {"_records": F.count("*"), "_day": F.min("_day")}
+    totals = {
+        "_records": F.count("*"),
+        "_accepted": F.count_if("_accepted"),
+        "_day": F.min("_day"),
+        "_is_new": F.min("_time") == F.max("_time"),
+    }
 
     def handle(batch: DataFrame, progress: Progress) -> None:
-        before = table.snapshot()
-        if table.has_reached(progress):
-            before = replace(before, version=before.version - 1)
-        winners = precombine_counted(batch, rules.keys, table.spec.order_by, **totals)
-        with cached(winners) as per_key:
-            known = before.rows(per_key).selectExpr("true AS _known")
-            counts = per_key.unionByName(known, allowMissingColumns=True).agg(
-                F.lit(progress.position).alias("batch_id"),
-                F.min("_day").alias("batch_date"),
-                F.sum("_records").alias("record_count"),
-                F.sum(F.when(keyed, F.col("_records")).otherwise(0)).alias("accepted_count"),
-                F.count_if(keyed).alias("id_count"),
-                (F.count_if(keyed) - F.count("_known")).alias("new_id_count"),
-            )
+        with cached(batch) as updated:
+            # Spark saves a batch's state only while its rows are computed, so this always runs.
+            counts = updated.agg(
+                *(F.max(F.when(~keyed, F.col(name))) for name in ("_day", "_records", "_accepted")),
+                F.count_if(keyed),
+                F.count_if(keyed & F.col("_is_new")),
+            ).first()
+            entry = rows_to_table(consumer.spark, [(progress.position, *counts)], _BATCH_LOG)
             writes = [
-                partial(log.insert, counts.where("record_count > 0")),
-                partial(table.upsert, per_key.where(keyed).drop(*totals)),
+                partial(log.insert, entry.where("record_count > 0")),
+                partial(table.upsert, updated.where(keyed).select(*table.schema.names)),
             ]
             run_concurrently(consumer.spark, lambda write: write(progress=progress), writes)
 
-    # Rejected records lose their row, and so are counted together under the null key.
+    # Every record counts under its batch, without a key; an accepted one also under its key.
+    groups = "explode(IF(_accepted, array(_time, NULL), array(_time))) AS _batch"
     entries = (
         rules.envelopes(consumer.records())
-        .withColumns({"row": F.when(rules.accepts(), F.col("row")), "_day": utc_date("arrival_ts")})
-        .selectExpr(*ROW_COLUMNS, "_day")
+        .withColumns({"_accepted": rules.accepts(), "_time": F.current_timestamp()})
+        .select("*", utc_date("arrival_ts").alias("_day"), F.expr(groups))
+        .withColumn("row", F.expr("IF(_batch IS NULL, row, NULL)"))
+        .selectExpr(*ROW_COLUMNS, "_batch", "_time", "_accepted", "_day")
     )
-    return consumer.for_each_batch(entries, handle)
+    running = precombine_counted(entries, [*rules.keys, "_batch"], table.spec.order_by, **totals)
+    return consumer.for_each_batch(running, handle, "update")
 
 
 def start_upsert_with_progress_log(
-    consumer: Consumer, table_path: str, log_path: str, rules: UpsertRules
+    consumer: Consumer,
+    table_path: str,
+    log_path: str,
+    rules: UpsertRules,
+    clock: Callable[[], datetime] = partial(datetime.now, UTC),
 ) -> StreamingQuery:
     """Upsert a stream, logging each batch's duration, rate, backlog and arrival-to-commit latency.
 
-    The backlog is the records that the stream holds for this consumer, less those it has logged.
+    ``clock`` is read as a batch begins and once it is committed. The backlog is the records that a
+    file stream holds for this consumer, less those it has taken; a connector's is null.
     """
     table = rules.open_table(consumer.spark, table_path)
     log = _open_log(consumer.spark, log_path, _PROGRESS_LOG)
     accepted = rules.accepts()
+    backlog = _Backlog(consumer, taken=log.read().agg(F.sum("input_rows")).first()[0] or 0)
 
     def handle(batch: DataFrame, progress: Progress) -> None:
-        started = time.monotonic()
+        if log.has_reached(progress):
+            return
+        started = clock()
         with cached(batch) as envelopes:
             table.upsert(envelopes.where(accepted).selectExpr(*ROW_COLUMNS), progress=progress)
-            seconds, committed_at = time.monotonic() - started, datetime.now(timezone.utc)
-            arrival = F.unix_micros("arrival_ts")
-            records, rows, oldest, newest = envelopes.agg(
-                F.count("*"), F.count_if(accepted), F.min(arrival), F.max(arrival)
+            committed_at = clock()
+            waited = micros(committed_at - utc(1970, 1, 1)) - F.unix_micros("arrival_ts")
+            records, rows, *latencies = envelopes.agg(
+                F.count("*"), F.count_if(accepted), F.min(waited) / 1000, F.max(waited) / 1000
             ).first()
-        if not records:
-            return
-        now_ms = committed_at.timestamp() * 1000
-        figures = {
-            "batch_id": progress.position,
-            "input_rows": records,
-            "accepted_rows": rows,
-            "duration_ms": seconds * 1000,
-            "rows_per_second": records / seconds,
-            "committed_at": committed_at,
-            "min_latency_ms": now_ms - newest / 1000,
-            "max_latency_ms": now_ms - oldest / 1000,
-        }
-        held = consumer.retained().selectExpr("count(*) AS balance")
-        entry = held.union(log.read().selectExpr("-input_rows")).agg(
-            F.greatest(F.sum("balance") - records, F.lit(0)).alias("backlog_rows"),
-            *(F.lit(value).alias(name) for name, value in figures.items()),
-        )
-        log.insert(entry, progress=progress)
+        if records:
+            seconds = (committed_at - started).total_seconds()
+            pace = (1000 * seconds, records / seconds if seconds else None)
+            entry = (progress.position, records, rows, backlog.after_taking(records), *pace)
+            entries = [(*entry, committed_at, *latencies)]
+            log.insert(rows_to_table(consumer.spark, entries, _PROGRESS_LOG), progress=progress)
 
     parsed = rules.envelopes(consumer.records())
     return consumer.for_each_batch(parsed.select("seq", "arrival_ts", "row", "operation"), handle)
 
 
+class _Backlog:
+    """A running figure: each file is counted once, when it is first seen."""
+
+    def __init__(self, consumer: Consumer, taken: int) -> None:
+        self._stream, self._seen, self._waiting = consumer.stream, {*consumer.skipped_files}, -taken
+
+    def after_taking(self, records: int) -> int | None:
+        if not self._stream.path:
+            return None
+        new = {id_: path for id_, path in self._stream.files().items() if id_ not in self._seen}
+        self._seen.update(new)
+        self._waiting = max(self._waiting + self._stream.count_in(new.values()) - records, 0)
+        return self._waiting
+
+
 def start_shard_log(consumer: Consumer, log_path: str) -> StreamingQuery:
     """Log what each batch received from each shard, without parsing anything."""
     log = _open_log(consumer.spark, log_path, _SHARD_LOG)
@@ -143,5 +159,4 @@ def shard_totals(shard_log: DataFrame) -> DataFrame:
 
 
 def _open_log(spark: SparkSession, path: str, columns: str) -> KeyedTable:
-    spec = TableSpec(keep_versions=STREAM_VERSIONS)
-    return KeyedTable.create(spark, path, spec, T.StructType.fromDDL(columns))
+    return KeyedTable.create(spark, path, TableSpec(), T.StructType.fromDDL(columns))

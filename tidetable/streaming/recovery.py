@@ -1,4 +1,4 @@
-"""Restarting a failed stream, and a drill that proves a job survives it."""
+"""Restarting a failed stream."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
-
-from tidetable.streaming.consumer import BatchHandler
-from tidetable.table import KeyedTable, Progress
 
 logger = logging.getLogger(__name__)
 
@@ -23,38 +19,3 @@ def run_with_restarts(run: Callable[[], None], restarts: int) -> None:
             if not left:
                 raise
             logger.warning("the stream failed; restarting it from its checkpoint")
-
-
-class PlannedCrash(RuntimeError):
-    """Raised by a ``CrashDrill``."""
-
-
-class CrashDrill:
-    """Fails a streaming write once at each of the two moments that could break exactly-once.
-
-    The first is after a batch's rows are stored but before they are committed. The second is after
-    a commit but before Spark has saved the stream's progress, so the batch is delivered again.
-    """
-
-    MOMENTS = ("before the commit", "after the commit")
-
-    def __init__(self) -> None:
-        self.still_to_come = set(self.MOMENTS)
-
-    def disturb(
-        self, table: KeyedTable, write: Callable[[KeyedTable, DataFrame, Progress], None]
-    ) -> BatchHandler:
-        """A handler that writes each batch to the table, with the crashes still to come."""
-        before, after = self.MOMENTS
-        table.audit = lambda _: self._crash_once(before)
-
-        def handle(batch: DataFrame, progress: Progress) -> None:
-            write(table, batch, progress)
-            self._crash_once(after)
-
-        return handle
-
-    def _crash_once(self, moment: str) -> None:
-        if moment in self.still_to_come:
-            self.still_to_come.remove(moment)
-            raise PlannedCrash(f"planned crash {moment}")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +15,9 @@ from tidetable.functions.sql_text import identifier
 from tidetable.operators.envelope import ID_ONLY, SourceTable, is_delete, read_changes
 from tidetable.operators.merge import OP, keep_latest
 from tidetable.session import run_concurrently
-from tidetable.sources.literal import no_rows
 from tidetable.streaming.consumer import Consumer, cached
-from tidetable.table import STREAM_VERSIONS, Conflict, KeyedTable, Progress, TableSpec
+from tidetable.table import Conflict, KeyedTable, Progress, TableSpec
+from tidetable.table.spec import BUCKET, DEFAULT_BUCKETS, hash_buckets
 from tidetable.table.summary import IncrementalSummary
 
 # A replica's own columns: the event time and stream position of each row's deciding change.
@@ -41,7 +41,7 @@ class Replica:
 
     Per key, the last change by event time and then stream position decides, and any change
     outranks the extract. Deletes stay as markers, so late changes cannot revive a row.
-    ``partition_by`` derives partition columns from the row's fields and ``_changed_at``.
+    Rows are stored in ``buckets`` partitions by a hash of the key, so none ever moves between them.
     """
 
     def __init__(
@@ -51,33 +51,39 @@ class Replica:
         source: SourceTable,
         row_schema: T.StructType,
         keys: Sequence[str] = ("id",),
-        partition_by: Mapping[str, Column] | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+        keep_versions: int | None = None,
     ) -> None:
         self.source = source
         self.row_schema = row_schema
-        self._partition_by = dict(partition_by or {})
         self._entry_schema = (
             T.StructType([*row_schema]).add(CHANGED_AT, T.TimestampType()).add(SEQ, T.LongType())
         )
         spec = TableSpec(
             keys=(*keys,),
             order_by=(CHANGED_AT, SEQ),
-            partition_by=(*self._partition_by,),
+            key_partitions=hash_buckets(keys, buckets),
             conflict=Conflict.ORDERING,
-            keep_versions=STREAM_VERSIONS,
+            keep_versions=keep_versions,
         )
-        no_entries = no_rows(spark, self._entry_schema)
-        self.table = KeyedTable.create(spark, path, spec, self._partitioned(no_entries).schema)
+        self.table = KeyedTable.create(spark, path, spec, self._entry_schema)
 
     def load_extract(self, extract: DataFrame) -> None:
         """Load the source's existing rows, one per key. After the first time this does nothing."""
         load = self.table.upsert if self.table.state.commits else self.table.bulk_insert
-        load(self._partitioned(extract.to(self._entry_schema)), progress=_EXTRACT_LOADED)
+        load(extract.to(self._entry_schema), progress=_EXTRACT_LOADED)
 
     def apply(self, records: DataFrame, progress: Progress | None = None) -> None:
         """Commit this table's upserts and deletes among a batch of records, all or nothing."""
-        entries = self._changes(records).selectExpr(*_ENTRY_COLUMNS)
-        self.table.upsert(self._partitioned(entries), progress=progress)
+        self.apply_changes(self.changes(records), progress)
+
+    def changes(self, records: DataFrame) -> DataFrame:
+        """This table's changes among some records."""
+        return read_changes(records, self.row_schema, self.source, self.keys)
+
+    def apply_changes(self, changes: DataFrame, progress: Progress | None = None) -> None:
+        """Like ``apply``, for changes that are already parsed and known to be this table's."""
+        self.table.upsert(changes.selectExpr(*_ENTRY_COLUMNS), progress=progress)
 
     def rebuild(self, archive: DataFrame) -> None:
         """Replace the table by what an archive of payload texts, in ``record``, adds up to.
@@ -87,9 +93,9 @@ class Replica:
         """
         order = ["event_time", is_delete(), "record"]
         keys = [f"row.{identifier(key)}" for key in self.keys]
-        deciding = keep_latest(self._changes(archive), keys, order)
+        deciding = keep_latest(self.changes(archive), keys, order)
         entries = deciding.withColumn("seq", F.lit(None).cast("long")).selectExpr(*_ENTRY_COLUMNS)
-        self.table.bulk_insert(self._partitioned(entries))
+        self.table.bulk_insert(entries)
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -98,16 +104,10 @@ class Replica:
 
     def read(self) -> DataFrame:
         """The live rows and ``_changed_at``, which is null for untouched rows of the extract."""
-        own = {CHANGED_AT, SEQ, *self._partition_by}
+        own = {CHANGED_AT, SEQ, BUCKET}
         fields = [name for name in self.table.schema.names if name not in own]
         return self.table.read().select(*map(identifier, fields), CHANGED_AT)
 
-    def _changes(self, records: DataFrame) -> DataFrame:
-        return read_changes(records, self.row_schema, self.source, self.keys)
-
-    def _partitioned(self, entries: DataFrame) -> DataFrame:
-        return entries.withColumns(self._partition_by)
-
 
 class EvolvingReplica(Replica):
     """A replica that knows only its key, and gains a text column for each new source column.
@@ -116,7 +116,6 @@ class EvolvingReplica(Replica):
     """
 
     COLUMN_NAME = r"\A[a-z][a-z0-9_]*\z"
-    MAX_COLUMNS = 2_000
 
     def __init__(
         self,
@@ -124,29 +123,26 @@ class EvolvingReplica(Replica):
         path: str,
         source: SourceTable,
         key_schema: T.StructType = ID_ONLY,
+        buckets: int = DEFAULT_BUCKETS,
+        keep_versions: int | None = None,
     ) -> None:
-        super().__init__(spark, path, source, key_schema, key_schema.names)
+        super().__init__(spark, path, source, key_schema, key_schema.names, buckets, keep_versions)
 
     def apply(self, records: DataFrame, progress: Progress | None = None) -> None:
         """Commit a batch's changes together with the columns that it is the first to bring."""
-        changes = self._changes(records).withColumn("_members", member_texts("record", "data"))
+        changes = self.changes(records).withColumn("_members", member_texts("record", "data"))
         with cached(changes.selectExpr(*_ENTRY_COLUMNS, "_members")) as entries:
             columns = {name: F.col("_members")[name] for name in self._column_names(entries)}
             self.table.upsert(entries.withColumns(columns).drop("_members"), progress=progress)
 
     def _column_names(self, entries: DataFrame) -> list[str]:
-        """A source that uses data as member names fails the job rather than flooding the schema."""
         name = F.col("name")
         found = (
             entries.select(F.explode(F.map_keys("_members")).alias("name"))
             .distinct()
             .where(name.rlike(self.COLUMN_NAME) & ~name.isin(*self.keys))
-            .take(self.MAX_COLUMNS + 1)
         )
-        names = sorted(row["name"] for row in found)
-        if len({*names, *self.table.schema.names}) > self.MAX_COLUMNS:
-            raise ValueError(f"{self.source} has more than {self.MAX_COLUMNS} columns")
-        return names
+        return sorted(row["name"] for row in found.collect())
 
 
 def start_replication(

@@ -7,7 +7,8 @@ and source table. ``replication`` is the form that also applies deletes.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.operators.envelope import has_fields, parse_envelope
 from tidetable.operators.merge import precombine_counted
-from tidetable.streaming.consumer import Consumer, cached
-from tidetable.table import STREAM_VERSIONS, Conflict, KeyedTable, Progress, TableSpec
+from tidetable.streaming.consumer import Consumer, TableWrite
+from tidetable.table import Conflict, KeyedTable, Merge, Progress, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +28,17 @@ APPLIED_ROWS = "applied_rows"
 ROW_COLUMNS = ("row.*", "operation", f"seq AS {SEQ}")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How the target is stored, in the terms of ``TableSpec``, and its ``name`` in the catalog."""
+
+    partition_by: tuple[str, ...] = ()
+    key_partitions: Mapping[str, str] = field(default_factory=dict)
+    merge: Merge = Merge.AUTOMATIC
+    keep_versions: int | None = None
+    name: str | None = None
+
+
 @dataclass(frozen=True)
 class UpsertRules:
     """Which events become rows, and which row of a key wins.
@@ -40,15 +52,25 @@ class UpsertRules:
     order_by: tuple[str, ...]
     required: tuple[str, ...] | None = None
 
-    def open_table(self, spark: SparkSession, path: str, *extra: T.StructField) -> KeyedTable:
+    def open_table(
+        self, spark: SparkSession, path: str, layout: Layout = Layout(), *extra: T.StructField
+    ) -> KeyedTable:
         """Create or open the target table."""
-        order_by = (*self.order_by, SEQ)
         spec = TableSpec(
-            self.keys, order_by, conflict=Conflict.ORDERING, keep_versions=STREAM_VERSIONS
+            self.keys,
+            order_by=(*self.order_by, SEQ),
+            partition_by=layout.partition_by,
+            key_partitions=layout.key_partitions,
+            conflict=Conflict.ORDERING,
+            merge=layout.merge,
+            keep_versions=layout.keep_versions,
         )
         schema = T.StructType([*self.row_schema, *extra])
         schema.add("operation", T.StringType()).add(SEQ, T.LongType())
-        return KeyedTable.create(spark, path, spec, schema)
+        table = KeyedTable.create(spark, path, spec, schema)
+        if layout.name:
+            table.register(layout.name)
+        return table
 
     def envelopes(self, records: DataFrame) -> DataFrame:
         """Every record, parsed as far as these rules need."""
@@ -64,9 +86,11 @@ class UpsertRules:
         return self.envelopes(records).where(self.accepts()).selectExpr(*ROW_COLUMNS)
 
 
-def start_upsert(consumer: Consumer, table_path: str, rules: UpsertRules) -> StreamingQuery:
+def start_upsert(
+    consumer: Consumer, table_path: str, rules: UpsertRules, layout: Layout = Layout()
+) -> StreamingQuery:
     """Upsert the stream into the table at a path, from the consumer's position or checkpoint."""
-    table = rules.open_table(consumer.spark, table_path)
+    table = rules.open_table(consumer.spark, table_path, layout)
     return consumer.for_each_batch(rules.rows(consumer.records()), partial(upsert_batch, table))
 
 
@@ -76,7 +100,8 @@ def upsert_batch(table: KeyedTable, batch: DataFrame, progress: Progress) -> Non
     The rows are counted while they are written, so the batch is fetched and parsed only once.
     """
     if commit := table.upsert(batch, progress=progress):
-        logger.info("batch %d has %d rows", progress.position, commit.batch_rows)
+        rows = batch.count() if commit.batch_rows is None else commit.batch_rows
+        logger.info("batch %d has %d rows", progress.position, rows)
         table.confirm(commit)
     elif not table.has_reached(progress):
         logger.info("batch %d has 0 rows", progress.position)
@@ -84,21 +109,17 @@ def upsert_batch(table: KeyedTable, batch: DataFrame, progress: Progress) -> Non
 
 def open_counting_table(spark: SparkSession, path: str, rules: UpsertRules) -> KeyedTable:
     """Create or open a target that also counts the rows applied to each key."""
-    return rules.open_table(spark, path, T.StructField(APPLIED_ROWS, T.LongType()))
+    return rules.open_table(spark, path, Layout(), T.StructField(APPLIED_ROWS, T.LongType()))
 
 
-def upsert_and_count(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
-    """Upsert a micro-batch and add its rows to each key's running ``applied_rows``.
+def start_counting_upsert(
+    consumer: Consumer, table: KeyedTable, rules: UpsertRules, write: TableWrite = KeyedTable.upsert
+) -> StreamingQuery:
+    """Upsert a stream into a counting table, with each key's running ``applied_rows``.
 
-    Unlike a plain upsert this would go wrong if applied twice. It is safe because the batch's
-    progress is part of the same commit as its rows.
+    The counts run in Spark's state store, so a batch never reads the table. They count what this
+    checkpoint has received, and a batch that comes again starts from the state before it.
     """
-    spec = table.spec
-
-    def total(rows: DataFrame) -> DataFrame:
-        totals = {APPLIED_ROWS: F.sum(APPLIED_ROWS)}
-        return precombine_counted(rows, spec.keys, spec.order_by, **totals)
-
-    with cached(total(batch.withColumn(APPLIED_ROWS, F.lit(1)))) as incoming:
-        stored = table.lookup(incoming).select(*incoming.columns)
-        table.upsert(total(stored.unionByName(incoming)), progress=progress)
+    rows, applied = rules.rows(consumer.records()), {APPLIED_ROWS: F.count("*")}
+    totals = precombine_counted(rows, rules.keys, table.spec.order_by, **applied)
+    return consumer.write_updates(totals, table, write)

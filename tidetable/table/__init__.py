@@ -2,11 +2,10 @@
 
 from tidetable.operators.history import VersionError
 from tidetable.table.keyed_table import KeyedTable
-from tidetable.table.spec import STREAM_VERSIONS, Conflict, Merge, TableSpec
+from tidetable.table.spec import Conflict, Merge, TableSpec, hash_buckets
 from tidetable.table.state import Commit, Progress
 
 __all__ = [
-    "STREAM_VERSIONS",
     "Commit",
     "Conflict",
     "KeyedTable",
@@ -14,4 +13,5 @@ __all__ = [
     "Progress",
     "TableSpec",
     "VersionError",
+    "hash_buckets",
 ]

@@ -1,6 +1,6 @@
 """Makes a stored table known to SQL by name.
 
-The name is a view over an external Parquet table that covers all the table's folders. Replacing
+The name is a view over an external Parquet table that covers the table's folders. Replacing
 the view moves SQL readers from one version to the next in a single step, and they need nothing
 but Spark to read it.
 """
@@ -8,13 +8,22 @@ but Spark to read it.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from urllib.parse import unquote
 
+from pyspark.sql import SparkSession
+
+from tidetable.filesystem import Folder
 from tidetable.functions.sql_text import identifier, identifiers, literal, qualified
 from tidetable.operators.merge import IS_LIVE, SYSTEM_COLUMNS
 from tidetable.table.files import WRITE, scan_schema
 from tidetable.table.snapshot import Snapshot
 from tidetable.table.spec import Conflict
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARTITIONS_PER_STATEMENT = 500
+
 
 def publish_view(name: str, snapshot: Snapshot) -> None:
     """Point the catalog entry ``name``, optionally ``database.name``, at a snapshot."""
@@ -32,13 +41,49 @@ def _register_files(name: str, snapshot: Snapshot) -> str:
         ({scan_schema(snapshot.state).toDDL()}) USING parquet
         PARTITIONED BY ({identifiers([WRITE, *snapshot.state.spec.partition_by])})
         LOCATION {literal(root.path)}"""
-    files_table = qualified(f"{name}_files_{hashlib.sha256(definition.encode()).hexdigest()[:12]}")
+    suffix = f"_files_{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
+    files_table = qualified(name + suffix)
+    # The view is replaced last, so the catalog has every folder that the present view names.
+    view = _present_view(spark, name) if spark.catalog.tableExists(files_table) else ""
     root.create()
     spark.sql(f"CREATE TABLE IF NOT EXISTS {files_table} {definition}")
-    spark.sql(f"MSCK REPAIR TABLE {files_table} SYNC PARTITIONS")
+    additions = (
+        addition
+        for part in snapshot.state.parts_at(snapshot.version)
+        if suffix not in view or literal(part.folder) not in view
+        for addition in _partitions(
+            spark,
+            snapshot.files.path_of(part.folder),
+            f"{WRITE} = {literal(part.folder)}",
+            snapshot.state.spec.partition_by,
+        )
+    )
+    for some in batched(additions, _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {files_table} ADD IF NOT EXISTS {' '.join(some)}")
     return files_table
 
 
+def _present_view(spark: SparkSession, name: str) -> str:
+    if not spark.catalog.tableExists(qualified(name)):
+        return ""
+    described = spark.sql(f"DESCRIBE EXTENDED {qualified(name)}").collect()
+    return "".join(row.data_type for row in described if row.col_name == "View Text")
+
+
+def _partitions(
+    spark: SparkSession, path: str, values: str, columns: Sequence[str]
+) -> Iterator[str]:
+    """A ``PARTITION`` clause for each ``column=value`` folder below a path."""
+    if not columns:
+        yield f"PARTITION ({values}) LOCATION {literal(path)}"
+        return
+    for name in Folder(spark, path).names():
+        if value := unquote(name.partition("=")[2]):
+            text = "NULL" if value == _NULL_PARTITION else literal(value)
+            more = f"{values}, {identifier(columns[0])} = {text}"
+            yield from _partitions(spark, f"{path}/{name}", more, columns[1:])
+
+
 def _view_text(files_table: str, snapshot: Snapshot) -> str:
     """``Snapshot.rows`` in SQL."""
     spec, stored_as = snapshot.state.spec, snapshot.columns.stored_as

@@ -11,9 +11,11 @@ from tidetable.operators.history import BEFORE_ALL, History, VersionError
 from tidetable.operators.merge import (
     COMMIT_TIME,
     DELETE,
+    IS_LIVE,
     OP,
     VERSION,
     delete_by_key,
+    rows_with_keys,
     stamp_commit,
 )
 from tidetable.sources.literal import rows_to_table
@@ -61,12 +63,14 @@ def history_of(snapshot: Snapshot) -> History:
         log = replace(snapshot, version=state.horizon).entries().unionByName(log)
     if state.spec.conflict is Conflict.ORDERING:
         log = _without_losers(log, state)
+    log = _without_idle_deletes(log, state)
     commits = [
         (
             *astuple(commit),
             [(f.name, f.dataType.simpleString()) for f in state.columns_at(commit.version).schema],
         )
         for commit in state.commits
+        if commit.version <= snapshot.version
     ]
     listed = rows_to_table(snapshot.files.spark, commits, _COMMITS_SCHEMA)
     return History(log, listed, state.spec.keys, state.horizon)
@@ -93,3 +97,20 @@ def _without_losers(log: DataFrame, state: TableState) -> DataFrame:
     )
     rank = F.struct(*state.spec.order_by)
     return log.withColumn("_won", rank == F.max(rank).over(earlier)).where("_won").drop("_won")
+
+
+def _without_idle_deletes(log: DataFrame, state: TableState) -> DataFrame:
+    """Drop the markers of keys that weren't live; a delete stores them so as not to look keys up.
+
+    Only the deleted keys' versions are put in order. An imported history is shown as it came.
+    """
+    own = [commit.version for commit in state.commits if commit.written_rows is not None]
+    if not (own and state.change_sets_between(own[0] - 1, state.version)):
+        return log
+    keys = state.spec.keys
+    is_marker = ~F.expr(IS_LIVE) & (F.col(VERSION) >= own[0])
+    markers = log.where(is_marker)
+    was_live = F.lag(F.expr(IS_LIVE)).over(Window.partitionBy(*keys).orderBy(VERSION))
+    versions = rows_with_keys(log.select(*keys, VERSION, OP), markers, keys).distinct()
+    effective = versions.withColumn("_was_live", was_live).where("_was_live")
+    return log.where(~is_marker).unionByName(markers.join(effective, [*keys, VERSION], "left_semi"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
@@ -16,6 +17,16 @@ from tidetable.operators.evolution import SchemaError, merge_schemas, merge_type
 from tidetable.operators.merge import SYSTEM_COLUMNS
 
 
+class ColumnAlteration(NamedTuple):
+    """What became of a column: added, dropped, renamed or widened. A missing side is ``None``."""
+
+    change_kind: str
+    old_name: str | None
+    old_type: str | None
+    new_name: str | None
+    new_type: str | None
+
+
 @dataclass(frozen=True)
 class Columns:
     """The schema in force from version ``since``, and each column's name in the files."""
@@ -65,3 +76,18 @@ class Columns:
             schema.add(name, kind)
             stored_as[name] = self.stored_as[field.name]
         return Columns(version, schema, stored_as)
+
+    def alterations_since(self, earlier: Columns) -> list[ColumnAlteration]:
+        """Follows each column by its name in the files, so a rename is no drop and add."""
+        before, after, found = earlier._by_stored_name(), self._by_stored_name(), []
+        for stored in before | after:
+            old, new = before.get(stored, (None, None)), after.get(stored, (None, None))
+            if stored in before and stored in after:
+                kinds = [kind for kind, a, b in zip(("renamed", "widened"), old, new) if a != b]
+            else:
+                kinds = ["added" if stored in after else "dropped"]
+            found += (ColumnAlteration(kind, *old, *new) for kind in kinds)
+        return found
+
+    def _by_stored_name(self) -> dict[str, tuple[str, str]]:
+        return {self.stored_as[f.name]: (f.name, f.dataType.simpleString()) for f in self.schema}

@@ -5,46 +5,37 @@ Each step writes a new folder and returns the state that uses it; publishing is
 
 from __future__ import annotations
 
-from dataclasses import replace
-from itertools import takewhile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.operators.merge import IS_LIVE, rows_with_keys
+from tidetable.operators.merge import IS_LIVE
 from tidetable.sinks.partitioned import gather_partitions
-from tidetable.table.files import from_file_columns, partition_label
+from tidetable.table.files import partition_label
 from tidetable.table.snapshot import Snapshot
 from tidetable.table.spec import Conflict, Merge, TableSpec
-from tidetable.table.state import Base, ChangeSet, TableState
+from tidetable.table.state import Base, TableState
 
 # Folding waits until the changes are this share of the base. Each byte of changes then causes at
 # most five bytes of rewriting, however large the table is.
 FOLD_AT_SHARE = 0.25
 FOLD_MIN_COMMITS = 8
-# Until then, the folders of this many commits are packed into one, so reads open few.
-PACK_AT_COMMITS = 24
-SMALL_FOLDER_BYTES = 64 * 1024 * 1024
+# However small they are, a read never has to open more pending folders than this.
+FOLD_MAX_COMMITS = 1_000
 
 
-def tidy_after_commit(snapshot: Snapshot) -> TableState:
-    """Fold changes or pack small folders, if the table's ``merge`` setting calls for it now."""
+def fold_if_due(snapshot: Snapshot) -> TableState:
+    """Fold the pending changes, if the table's ``merge`` setting calls for it now."""
     state = snapshot.state
     pending = state.pending_at(snapshot.version)
-    if state.spec.merge is Merge.ON_READ:
-        return state
-    if not pending:
-        return _pack_expired_appends(snapshot)
     base_size = sum(base.size for base, _ in state.bases_at(snapshot.version))
-    many = len(pending) >= FOLD_MIN_COMMITS or pending[0].first < pending[0].last
+    many = len(pending) >= FOLD_MIN_COMMITS or any(part.first < part.last for part in pending)
     large = sum(changes.size for changes in pending) >= FOLD_AT_SHARE * base_size
-    if state.spec.merge is Merge.ON_WRITE or (many and large):
-        return fold(snapshot)
-    recent = pending[-PACK_AT_COMMITS:]
-    same_schema = recent[0].first >= snapshot.columns.since
-    if same_schema and sum(changes.first == changes.last for changes in recent) == PACK_AT_COMMITS:
-        return _pack_changes(snapshot, recent)
-    return state
+    is_due = {
+        Merge.ON_WRITE: True,
+        Merge.AUTOMATIC: many and large or len(pending) >= FOLD_MAX_COMMITS,
+        Merge.ON_READ: False,
+    }
+    return fold(snapshot) if is_due[state.spec.merge] else state
 
 
 def fold(snapshot: Snapshot) -> TableState:
@@ -57,9 +48,12 @@ def fold(snapshot: Snapshot) -> TableState:
 
     base, pending = snapshot.base(), snapshot.pending()
     label = F.expr(partition_label(spec.partition_by))
-    left, entered = rows_with_keys(base, pending, spec.keys), _lasting(pending, spec)
-    labels = left.select(label).union(entered.select(label)).distinct()
-    touched = [row[0] for row in labels.collect()]
+    if {*spec.partition_by} <= {*spec.keys, *spec.key_partitions}:
+        labels = pending.select(label)
+    else:
+        left, entered = snapshot.with_keys(base, pending), _lasting(pending, spec)
+        labels = left.select(label).union(entered.select(label))
+    touched = [row[0] for row in labels.distinct().collect()]
     merged = _lasting(snapshot.merge(base.where(label.isin(touched)), pending), spec)
     return rebase(snapshot, gather_partitions(merged, spec.partition_by), sorted(touched))
 
@@ -85,24 +79,3 @@ def rebase_whole(snapshot: Snapshot, rows: DataFrame) -> TableState:
 def _lasting(entries: DataFrame, spec: TableSpec) -> DataFrame:
     """Delete markers outlive a merge only where they have late changes to hold off."""
     return entries if spec.conflict is Conflict.ORDERING else entries.where(IS_LIVE)
-
-
-def _pack_changes(snapshot: Snapshot, recent: list[ChangeSet]) -> TableState:
-    state, first = snapshot.state, recent[0].first
-    rows = snapshot.changes_after(first - 1).hint("rebalance", *state.spec.partition_by)
-    packed = ChangeSet(first, recent[-1].last, *snapshot.files.write(rows, state, snapshot.version))
-    return replace(state, change_sets=(*state.change_sets[: -len(recent)], packed))
-
-
-def _pack_expired_appends(snapshot: Snapshot) -> TableState:
-    """Appended rows never expire, but once their versions have, they can share a folder."""
-    state, files = snapshot.state, snapshot.files
-    expired = [base for base in reversed(state.bases) if base.version <= state.horizon]
-    small = [*takewhile(lambda b: b.replaces == [] and b.size < SMALL_FOLDER_BYTES, expired)]
-    if len(small) < PACK_AT_COMMITS:
-        return state
-    scanned = files.scan(state, [base.folder for base in small])
-    rows = from_file_columns(scanned, state.columns_at(state.horizon))
-    stored = files.write(rows.hint("rebalance", *state.spec.partition_by), state, state.horizon)
-    others = tuple(base for base in state.bases if base not in small)
-    return replace(state, bases=others).with_base(Base(small[0].version, *stored, replaces=[]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +44,21 @@ class TableFiles:
     def __init__(self, spark: SparkSession, table_path: str) -> None:
         self.spark = spark
         self.root = Folder(spark, f"{table_path}/data")
-        self._last_used: dict[str, int] = {}
 
     def new_folder(self, version: int) -> str:
         """An unused folder name for rows written at a version."""
         return f"{version}_{self.root.fresh_name()}"
 
+    def new_successor(self, folder: str) -> str:
+        """An unused name for a folder's trimmed copy, which tells its version and origin."""
+        return f"{self.new_folder(_version_of(folder))}{_origin_mark(folder)}"
+
+    def superseded(self) -> set[str]:
+        """The folders in storage that have a successor there."""
+        folders = self.versions_by_folder()
+        marks = {folder[folder.rfind("_") :] for folder in folders}
+        return {folder for folder in folders if _origin_mark(folder) in marks}
+
     def path_of(self, folder: str) -> str:
         """A folder's full path."""
         return f"{self.root.path}/{WRITE}={folder}"
@@ -66,31 +76,17 @@ class TableFiles:
         """Every folder in storage, committed or not, with the version it was written for."""
         prefix = f"{WRITE}="
         folders = [name.removeprefix(prefix) for name in self.root.names() if prefix in name]
-        return {folder: int(folder.partition("_")[0]) for folder in folders}
+        return {folder: _version_of(folder) for folder in folders}
 
     def remove_if_own(self, folder: str) -> bool:
         """Remove a folder if this object wrote it."""
-        self._last_used.pop(folder, None)
         return self.root.remove_if_own(f"{WRITE}={folder}")
 
-    def remove_own_expired(self, state: TableState) -> None:
-        """Remove the folders that this object wrote and that only expired versions used.
-
-        A query that started on a version can thus finish for as long as that version is kept.
-        """
-        for part in state.parts_at(state.version):
-            if part.folder in self._last_used:
-                self._last_used[part.folder] = state.version
-        expired = {folder for folder, version in self._last_used.items() if version < state.horizon}
-        for folder in expired - state.folders:
-            self.remove_if_own(folder)
-
     def write(
         self, rows: DataFrame, state: TableState, version: int, **options: int | str
     ) -> tuple[str, int]:
         """Store rows, laid out as they come, under a version's schema. Returns folder and size."""
         folder = self.new_folder(version)
-        self._last_used[folder] = version
         stored = to_file_columns(rows, state.columns_at(version), state.spec.partition_by)
         writer = stored.write.options(**options).partitionBy(*state.spec.partition_by)
         writer.parquet(self.path_of(folder))
@@ -125,3 +121,11 @@ def from_file_columns(scanned: DataFrame, columns: Columns) -> DataFrame:
         f"{identifier(stored)} AS {identifier(name)}" for name, stored in columns.stored_as.items()
     )
     return scanned.selectExpr(*named, *SYSTEM_COLUMNS).to(with_system_fields(columns.schema))
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.partition("_")[0])
+
+
+def _origin_mark(folder: str) -> str:
+    return f"_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"

@@ -17,11 +17,13 @@ from tidetable.functions.times import commit_time
 from tidetable.operators.evolution import SchemaError
 from tidetable.operators.history import BEFORE_ALL, History, VersionError, compare_rows
 from tidetable.operators.merge import DELETE, OP, precombine
-from tidetable.sinks.partitioned import gather_partitions
+from tidetable.sources.literal import no_rows
 from tidetable.table.catalog import publish_view
 from tidetable.table.change_log import history_of, rows_stored_after, rows_written_after
-from tidetable.table.compaction import fold, tidy_after_commit
+from tidetable.table.columns import ColumnAlteration
+from tidetable.table.compaction import fold, fold_if_due
 from tidetable.table.files import WRITE, TableFiles
+from tidetable.table.keys import typed_keys, with_key_partitions
 from tidetable.table.snapshot import Snapshot
 from tidetable.table.spec import Conflict, TableSpec
 from tidetable.table.state import Commit, Progress, TableState, load_state, save_state
@@ -67,14 +69,21 @@ class KeyedTable:
     def create(
         cls, spark: SparkSession, path: str, spec: TableSpec, schema: T.StructType | None = None
     ) -> KeyedTable:
-        """Create an empty table, or open the one at the path if it has the same spec."""
+        """Create an empty table, or open the one at the path if it has the same key and layout.
+
+        An opened table takes over the spec's ``merge`` and ``keep_versions``.
+        """
         table = cls(spark, path)
         if not table.exists():
+            if schema:
+                schema = with_key_partitions(no_rows(spark, schema), spec, schema).schema
             state = TableState(spec)
             columns = state.schemas[-1].widened(BEFORE_ALL, schema or T.StructType(), [WRITE])
             table.publish(state.with_columns(columns))
-        elif table.spec != spec:
+        elif replace(table.spec, merge=spec.merge, keep_versions=spec.keep_versions) != spec:
             raise ValueError(f"the table at {path} was created as {table.spec}, not {spec}")
+        elif table.spec != spec:
+            table.publish(replace(table.state, spec=spec))
         return table
 
     def exists(self) -> bool:
@@ -109,6 +118,11 @@ class KeyedTable:
         reached = self.state.progress.get(progress.writer)
         return reached is not None and reached >= progress.position
 
+    def mark(self, progress: Progress) -> None:
+        """Record a writer's progress without committing any rows."""
+        state = self.state
+        self.publish(replace(state, progress={**state.progress, **dict([progress])}))
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A committed version that hasn't expired, by default the latest."""
         state = self.state
@@ -138,16 +152,20 @@ class KeyedTable:
         """The rows and delete markers that commits after a version wrote, from their own files."""
         return rows_written_after(self.snapshot(up_to), version)
 
-    def history(self) -> History:
-        """Every readable version as a log, for audits, diffs and incremental reads."""
-        return history_of(self.snapshot())
+    def history(self, up_to: int | None = None) -> History:
+        """The readable versions as a log under the last one's schema, for diffs and the like."""
+        return history_of(self.snapshot(up_to))
+
+    def column_changes(self, begin: int, end: int) -> list[ColumnAlteration]:
+        """The columns that were added, dropped, renamed or widened between two versions."""
+        return self.snapshot(end).columns.alterations_since(self.snapshot(begin).columns)
 
     def overwrite(self, batch: DataFrame, **options: Unpack[WriteOptions]) -> Commit | None:
         """Replace all rows and columns by the batch's winners. Earlier versions stay readable."""
         return self._write(Write("overwrite", batch, Effect.REPLACE, self._winners, **options))
 
     def bulk_insert(self, batch: DataFrame, **options: Unpack[WriteOptions]) -> Commit | None:
-        """Replace all rows and columns by the batch as it is: no merging and no shuffle."""
+        """Replace all rows and columns by the batch as it is, shuffled only into key partitions."""
         return self._write(Write("bulk_insert", batch, Effect.REPLACE, **options))
 
     def insert(self, batch: DataFrame, **options: Unpack[WriteOptions]) -> Commit | None:
@@ -164,7 +182,7 @@ class KeyedTable:
     def delete(self, key_rows: DataFrame, **options: Unpack[WriteOptions]) -> Commit | None:
         """Remove the listed keys, whatever their values. Unknown and repeated keys do nothing."""
         spec = self.spec
-        markers = key_rows.select(*spec.keys)
+        markers = typed_keys(key_rows, spec, self.schema)
         if spec.conflict is Conflict.ORDERING:
             # To outrank the stored row, the marker takes over its ordering values.
             markers = self.lookup(markers).select(*spec.keys, *spec.order_by)
@@ -232,8 +250,7 @@ class KeyedTable:
     def _winners(self, batch: DataFrame) -> DataFrame:
         spec = self.spec
         order = [name for name in spec.batch_order if name in batch.columns]
-        winners = precombine(batch, spec.keys, order).drop(*spec.tiebreak)
-        return gather_partitions(winners, spec.partition_by)
+        return precombine(batch, spec.keys, order).drop(*spec.tiebreak)
 
     def _write(self, write: Write) -> Commit | None:
         if write.progress and self.has_reached(write.progress):
@@ -245,7 +262,7 @@ class KeyedTable:
         state = fold(self.snapshot()) if write.effect is Effect.APPEND else self.state
         if not (state := write.store(self.files, state)):
             return None
-        self._commit(tidy_after_commit(Snapshot.at(self.files, state, state.version)))
+        self._commit(fold_if_due(Snapshot.at(self.files, state, state.version)))
         return state.commits[-1]
 
     def _commit(self, state: TableState) -> None:
@@ -256,4 +273,3 @@ class KeyedTable:
             state = state.from_version(state.commits[-keep].version)
         self.publish(state)
         logger.info("%s: %s", self.path, state.commits[-1])
-        self.files.remove_own_expired(state)

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidetable.functions.sql_text import identifier, literal
 from tidetable.operators.merge import (
@@ -21,15 +20,10 @@ from tidetable.operators.merge import (
 )
 from tidetable.table.columns import Columns
 from tidetable.table.files import WRITE, TableFiles, from_file_columns, partition_label
+from tidetable.table.keys import typed_keys, with_key_partitions
 from tidetable.table.spec import Conflict
 from tidetable.table.state import TableState
 
-# Beyond this, Spark is unlikely to broadcast the changes' keys. Ranking base and changes together
-# then shuffles the base once, where picking out the contested rows would shuffle it twice.
-FEW_CHANGES_BYTES = 64 * 1024 * 1024
-# From this size on, skipping part of a scan is worth an extra job to find out which.
-LARGE_TABLE_BYTES = 1024 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -94,7 +88,7 @@ class Snapshot:
         has_pending = bool(self.state.pending_at(self.version))
         if key_rows is not None:
             candidates = self.base().unionByName(self.pending()) if has_pending else self.base()
-            found = rows_with_keys(self._near(candidates, key_rows), key_rows, keys)
+            found = self.with_keys(candidates, key_rows)
             return keep_latest(found, keys, self.rank) if has_pending else found
         if not has_pending:
             return self.base()
@@ -110,22 +104,18 @@ class Snapshot:
     def merge(self, base: DataFrame, pending: DataFrame) -> DataFrame:
         """Merge changes into base rows by the table's conflict rule."""
         spec = self.state.spec
-        if spec.conflict is Conflict.ARRIVAL:
-            return upsert(base, pending, spec.keys, self.rank)
-        size = sum(changes.size for changes in self.state.pending_at(self.version))
-        if size <= FEW_CHANGES_BYTES:
-            return upsert_if_newer(base, pending, spec.keys, self.rank)
-        return keep_latest(base.unionByName(pending), spec.keys, self.rank)
-
-    def _near(self, rows: DataFrame, key_rows: DataFrame) -> DataFrame:
-        """In a large table, let the scan skip the row groups outside the range of the keys."""
-        name = self.state.spec.keys[0]
-        size = sum(part.size for part in self.state.parts_at(self.version))
-        plain = isinstance(key_rows.schema[name].dataType, (T.IntegralType, T.StringType))
-        if size < LARGE_TABLE_BYTES or not plain:
-            return rows
-        key = F.col(identifier(name))
-        return rows.where(key.between(*key_rows.agg(F.min(key), F.max(key)).first()))
+        rule = upsert if spec.conflict is Conflict.ARRIVAL else upsert_if_newer
+        return rule(base, pending, spec.keys, self.rank)
+
+    def with_keys(self, rows: DataFrame, key_rows: DataFrame) -> DataFrame:
+        """Those stored rows that have one of some keys, read from just these keys' partitions."""
+        spec, schema = self.state.spec, self.columns.schema
+        keys = typed_keys(key_rows, spec, schema)
+        if spec.key_partitions:
+            label = F.expr(partition_label([*spec.key_partitions]))
+            labels = with_key_partitions(keys, spec, schema).select(label).distinct().collect()
+            rows = rows.where(label.isin([row[0] for row in labels]))
+        return rows_with_keys(rows, keys, spec.keys)
 
     def _changes_filter(self, after: int) -> str:
         change_sets = self.state.change_sets_between(after, self.version)

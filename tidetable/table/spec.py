@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from enum import StrEnum
 
-# How many versions the tables that streams commit to keep readable.
-STREAM_VERSIONS = 200
+from tidetable.functions.sql_text import identifiers
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 16
 
 
 class Conflict(StrEnum):
@@ -39,8 +42,13 @@ class TableSpec:
 
     ``order_by`` ranks the rows of a key. ``tiebreak`` names batch columns, such as a position in
     the batch, that settle ties within one batch; merging writes don't store them. A table without
-    ``keys`` only takes ``insert`` and ``bulk_insert``. With ``keep_versions``, older versions
-    expire as new ones are committed.
+    ``keys`` only takes ``insert`` and ``bulk_insert``.
+
+    ``key_partitions`` are further partition columns that the table computes from the key, given as
+    SQL. A row never leaves such a partition, so lookups and merges open only those of their keys.
+
+    Every version stays readable, unless ``keep_versions`` lets older ones expire as new ones are
+    committed. That setting and ``merge`` may be changed later; the rest is fixed for good.
     """
 
     keys: tuple[str, ...] = ()
@@ -50,11 +58,14 @@ class TableSpec:
     conflict: Conflict = Conflict.ARRIVAL
     merge: Merge = Merge.AUTOMATIC
     keep_versions: int | None = None
+    key_partitions: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for name in ("keys", "order_by", "tiebreak", "partition_by"):
             columns = getattr(self, name)
             object.__setattr__(self, name, (columns,) if isinstance(columns, str) else (*columns,))
+        partition_by = dict.fromkeys([*self.partition_by, *self.key_partitions])
+        object.__setattr__(self, "partition_by", (*partition_by,))
         object.__setattr__(self, "conflict", Conflict(self.conflict))
         object.__setattr__(self, "merge", Merge(self.merge))
         if self.conflict is Conflict.ORDERING and not self.order_by:
@@ -71,3 +82,8 @@ class TableSpec:
     def batch_order(self) -> tuple[str, ...]:
         """The columns by which the greatest row of a key wins its batch."""
         return (*self.order_by, *self.tiebreak)
+
+
+def hash_buckets(keys: Sequence[str], count: int = DEFAULT_BUCKETS) -> dict[str, str]:
+    """Key partitions that spread the keys evenly. Aim at about a gigabyte per bucket."""
+    return {BUCKET: f"int(pmod(xxhash64({identifiers(keys)}), {count:d}))"}

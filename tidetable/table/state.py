@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidetable.filesystem import Folder
 from tidetable.functions.times import commit_time
-from tidetable.operators.evolution import merge_schemas
+from tidetable.operators.evolution import SchemaError, merge_schemas
 from tidetable.operators.history import BEFORE_ALL
 from tidetable.table.columns import Columns
 from tidetable.table.spec import TableSpec
@@ -154,6 +154,9 @@ class TableState:
         present = self.schemas[-1]
         if (columns.schema, columns.stored_as) == (present.schema, present.stored_as):
             return self
+        placed_by = set(present.stored_as) & set(self.spec.keys if self.spec.key_partitions else ())
+        if any(columns.schema[key].dataType != present.schema[key].dataType for key in placed_by):
+            raise SchemaError("partitions are computed from the key, so its type cannot change")
         return replace(self, schemas=(*self.schemas, columns))
 
     def with_base(self, base: Base) -> TableState:

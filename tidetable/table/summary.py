@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions.sql_text import identifier
 from tidetable.functions.sums import sum_from_parts, sum_parts
+from tidetable.operators.merge import IS_LIVE
+from tidetable.scratch import materialize, temporary_path
 from tidetable.table.keyed_table import KeyedTable
-from tidetable.table.spec import STREAM_VERSIONS, TableSpec
+from tidetable.table.spec import TableSpec
 from tidetable.table.state import Progress
 
 _SOURCE = "source"
@@ -21,8 +24,9 @@ class IncrementalSummary:
 
     Each group has ``row_count``, one count per condition in ``counts``, and ``<name>_count`` and
     ``<name>_sum`` for each column in ``sums``. A refresh looks only at the keys written since the
-    last one: their old rows are taken out of the totals and their new rows put in. Only the
-    first refresh, or one so late that those changes have expired, scans the whole source.
+    last one: their old rows are taken out of the totals and their new rows put in. If the source
+    has key partitions, only theirs are read. The whole source is scanned only by the first refresh,
+    and by one so late that those changes have expired.
     """
 
     def __init__(
@@ -42,8 +46,7 @@ class IncrementalSummary:
         self._parts = [*parts]
         self._contribution = [value.alias(name) for name, value in {**group_by, **parts}.items()]
         schema = self._totals(source.read().select(*self._contribution)).schema
-        spec = TableSpec(keep_versions=STREAM_VERSIONS)
-        self.table = KeyedTable.create(source.spark, path, spec, schema)
+        self.table = KeyedTable.create(source.spark, path, TableSpec(), schema)
 
     @property
     def consumed_version(self) -> int | None:
@@ -55,20 +58,14 @@ class IncrementalSummary:
         since, until = self.consumed_version, self.source.version
         if since == until:
             return
-        if since is None or since < self.source.state.horizon:
-            contributions = self.source.read(until).select(*self._contribution)
-        else:
-            touched = self.source.written_after(since, until)
-            added, removed = (
-                self.source.lookup(touched, version).select(*self._contribution)
-                for version in (until, since)
-            )
-            negated = removed.selectExpr(
-                *map(identifier, self._groups), *(f"-{identifier(name)}" for name in self._parts)
-            )
-            contributions = self.table.read().select(*added.columns).union(added).union(negated)
-        totals = self._totals(contributions).where("row_count > 0")
-        self.table.bulk_insert(totals.to(self.table.schema), progress=Progress(_SOURCE, until))
+        with temporary_path(self.source.spark, "summary") as work:
+            if since is None or since < self.source.state.horizon:
+                contributions = self.source.read(until).select(*self._contribution)
+            else:
+                change = self._change(since, until, work)
+                contributions = self.table.read().select(*change.columns).union(change)
+            totals = self._totals(contributions).where("row_count > 0")
+            self.table.bulk_insert(totals.to(self.table.schema), progress=Progress(_SOURCE, until))
 
     def read(self) -> DataFrame:
         """One row per group that has live rows."""
@@ -79,6 +76,17 @@ class IncrementalSummary:
         ]
         return self.table.read().select(*self._groups, "row_count", *self._counts, *sums)
 
+    def _change(self, since: int, until: int, work: str) -> DataFrame:
+        """The old rows are looked up once; merging the written ones into them gives the new."""
+        before = replace(self.source.snapshot(until), version=since)
+        written = self.source.written_after(since, until)
+        old = materialize(before.entries(written), work)
+        was_loaded = any(base.loaded and base.version > since for base in before.state.bases)
+        new = self.source.lookup(written, until) if was_loaded else before.merge(old, written)
+        added, removed = (rows.where(IS_LIVE).select(*self._contribution) for rows in (new, old))
+        negated = (f"-{identifier(name)}" for name in self._parts)
+        return added.union(removed.selectExpr(*map(identifier, self._groups), *negated))
+
     def _totals(self, contributions: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in self._parts)
         return contributions.groupBy(*self._groups).agg(*totals)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from itertools import accumulate
 
@@ -21,6 +21,7 @@ from tidetable.sources.literal import rows_to_table
 from tidetable.table.compaction import fold, lasting_entries, rebase, rebase_whole
 from tidetable.table.files import WRITE, from_file_columns, partition_label
 from tidetable.table.keyed_table import KeyedTable
+from tidetable.table.keys import typed_keys
 from tidetable.table.snapshot import Snapshot
 from tidetable.table.state import Base, ChangeSet, TableState
 
@@ -127,33 +128,32 @@ def expire_history(table: KeyedTable, horizon: int) -> list[str]:
 def erase_keys(table: KeyedTable, key_rows: DataFrame) -> list[str]:
     """Remove every trace of some keys from all versions, rewriting only folders that hold one.
 
-    Erasure is complete once the returned folders, if any, are deleted as well; see ``clean``.
+    The folders of unfinished writes are filtered too; their other rows stay, and stay invisible.
+    Returns the folders that still hold an erased key because this handle didn't write them. No
+    version needs them, and the erasure is complete only once the table's owner has deleted them.
     """
-    state, keys = table.state, table.spec.keys
-    holders = rows_with_keys(table.files.scan(state, state.folders), key_rows, keys)
+    state, files = table.state, table.files
+    keys, erased = state.spec.keys, typed_keys(key_rows, state.spec, table.schema)
+    versions, superseded = files.versions_by_folder(), files.superseded()
+    holders = rows_with_keys(files.scan(state, versions), erased, keys)
     affected = [row[WRITE] for row in holders.select(WRITE).distinct().collect()]
-    if affected:
-        remaining = delete_by_key(table.files.scan(state, affected), key_rows, keys)
-        table.publish(_rewrite_folders(table, state, affected, remaining))
-    return clean(table, spare_running=False)
+    unfinished = {name for name in affected if versions[name] > state.horizon} - superseded
+    if kept := sorted(unfinished | state.folders.intersection(affected)):
+        remaining = delete_by_key(files.scan(state, kept), erased, keys)
+        table.publish(_rewrite_folders(table, state, kept, remaining))
+    return _remove(table, affected)
 
 
-def clean(table: KeyedTable, spare_running: bool = True) -> list[str]:
+def clean(table: KeyedTable) -> list[str]:
     """Clear away the folders of failed writes, and those that upkeep has superseded.
 
-    A folder numbered above the latest commit may belong to a write that is still running.
+    A folder numbered above the latest commit is spared, as its write may still be running.
     Only folders written through this very handle are removed. The paths of the others are logged
     and returned, for the table's owner to delete.
     """
-    state = table.state
-    in_use = state.folders
-    left = []
-    for folder, version in table.files.versions_by_folder().items():
-        needed = folder in in_use or (spare_running and version > state.version)
-        if not needed and not table.files.remove_if_own(folder):
-            left.append(table.files.path_of(folder))
-            logger.warning("no version needs %s; it can be deleted", left[-1])
-    return left
+    state, versions = table.state, table.files.versions_by_folder()
+    finished = {folder for folder, version in versions.items() if version <= state.version}
+    return _remove(table, finished - state.folders)
 
 
 def stored_rows(table: KeyedTable) -> DataFrame:
@@ -163,12 +163,20 @@ def stored_rows(table: KeyedTable) -> DataFrame:
     return from_file_columns(scanned, snapshot.columns)
 
 
+def _remove(table: KeyedTable, folders: Iterable[str]) -> list[str]:
+    files = table.files
+    left = [files.path_of(folder) for folder in sorted(folders) if not files.remove_if_own(folder)]
+    for path in left:
+        logger.warning("no version needs %s, but another run wrote it; delete it", path)
+    return left
+
+
 def _rewrite_folders(
     table: KeyedTable, state: TableState, folders: Sequence[str], kept: DataFrame
 ) -> TableState:
     """Copy the ``kept`` rows of a scan to a successor of each folder, all in one Spark job."""
     files = table.files
-    successors = {folder: files.new_folder(state.version) for folder in folders}
+    successors = {folder: files.new_successor(folder) for folder in folders}
     successor = F.map_from_arrays(F.lit([*successors]), F.lit([*successors.values()]))[F.col(WRITE)]
     writer = kept.withColumn(WRITE, successor).write.partitionBy(WRITE, *state.spec.partition_by)
     writer.parquet(files.root.path, mode="append")

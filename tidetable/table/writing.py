@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 from tidetable.operators.evolution import SchemaError, schema_drift
 from tidetable.operators.history import VersionError
 from tidetable.operators.merge import OP, SYSTEM_COLUMNS, has_key, stamp_commit
+from tidetable.sinks.partitioned import gather_partitions
 from tidetable.table.files import WRITE, TableFiles
+from tidetable.table.keys import with_key_partitions
 from tidetable.table.state import Base, ChangeSet, Commit, Progress, TableState
 
 OBSERVATION_WAIT_SECONDS = 30
@@ -54,7 +56,12 @@ class Write:
         keyed, count = has_key(state.spec.keys), F.count("*").alias("rows")
 
         rows = self.batch.observe(offered, count, F.count_if(~keyed).alias("keyless")).where(keyed)
-        rows = self.reduce(rows) if self.reduce else rows
+        rows = with_key_partitions(rows, state.spec, state.schemas[-1].schema)
+        if self.reduce:
+            rows = self.reduce(rows)
+        if self.reduce or state.spec.key_partitions:
+            given = [name for name in state.spec.partition_by if name in rows.columns]
+            rows = gather_partitions(rows, given)
         rows = stamp_commit(self._with_op(rows), version, time).observe(written, count)
         state = self._make_room(state, rows.schema, version)
         folder, size = files.write(rows, state, version)
