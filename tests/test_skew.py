@@ -88,3 +88,17 @@ def test_keeping_the_latest_row_reduces_before_the_shuffle(rows):
     plan = physical_plan(keep_latest(rows, ["key"], ["seq"]), "simple")
     _, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_the_rows_that_leave_the_scan_for_landmarks_do_not_grow_with_its_splits(spark):
+    def shuffled_rows(splits: int) -> int:
+        with scoped_settings(spark, AT_SCALE):
+            ids = spark.range(0, 500 * splits, numPartitions=splits).selectExpr("hash(id) AS id")
+            picked = skew.landmarks(ids, ["id"], 200)
+            assert 150 <= len(picked.collect()) <= 200
+        step = picked._jdf.queryExecution().executedPlan()
+        while step.nodeName() != "Exchange":
+            step = step.children().head()
+        return step.metrics().apply("shuffleRecordsWritten").value()
+
+    assert all(shuffled_rows(splits) < 250 for splits in (4, 100))

@@ -8,6 +8,7 @@ from tests.comparing import plain_rows
 from tests.events import event, records
 from tidetable.operators.envelope import flatten_envelope, is_delete, read_changes
 from tidetable.operators.graph import connected_components
+from tidetable.operators.skew import salted_join
 from tidetable.reports.transactions import apply_groups, rollback_impact
 from tidetable.sources.literal import rows_to_table
 
@@ -57,3 +58,23 @@ def test_impact_follows_chains_backwards_in_time_and_through_cycles(spark):
     ]
     depths = dict(plain_rows(rollback_impact(changes(spark, payloads), is_delete())))
     assert depths == {1: 0, 4: 1, 5: 2, 6: 3, 7: 4}
+
+
+def test_each_level_of_the_impact_search_has_less_to_look_at(spark, monkeypatch):
+    looked_at = []
+
+    def counting_join(rows, lookup, keys, how, *rest):
+        if how == "left":
+            looked_at.append(rows.count())
+        return salted_join(rows, lookup, keys, how, *rest)
+
+    monkeypatch.setattr("tidetable.reports.transactions.salted_join", counting_join)
+    chain = [
+        event(link + end, "update" if link else "delete", minute=link, transaction=link)
+        for link in range(4)
+        for end in (0, 1)
+    ]
+    alone = [event(number, transaction=number) for number in range(100, 200)]
+    depths = dict(plain_rows(rollback_impact(changes(spark, chain + alone), is_delete())))
+    assert depths == {link: link for link in range(4)}
+    assert looked_at == [6, 5, 3, 1]

@@ -114,13 +114,15 @@ def rollback_impact(changes: DataFrame, suspect: Column) -> DataFrame:
     A transaction builds on another if it changed one of its keys strictly later. The search goes
     breadth first, and never pairs up the transactions of a key: of the ones just reached, only
     their earliest time on each key matters, and everything after that time is reached next.
+    It looks only at keys that several transactions changed, and each level hands on only what the
+    transactions not yet reached have touched, so the levels get ever cheaper.
     """
     spark = changes.sparkSession
     reached_path = scratch_path(spark, "impact")
 
     def record(level: DataFrame, depth: int) -> DataFrame:
-        level.select(TRANSACTION).distinct().write.parquet(f"{reached_path}/depth={depth}")
-        return spark.read.schema(f"{TRANSACTION} bigint, depth int").parquet(reached_path)
+        level.select(TRANSACTION).distinct().write.parquet(path := f"{reached_path}/depth={depth}")
+        return spark.read.schema(f"{TRANSACTION} bigint").parquet(path)
 
     with temporary_path(spark, "impact") as work:
         spans = _in_transactions(changes).groupBy(TRANSACTION, *CHANGE_KEY).agg(
@@ -132,26 +134,24 @@ def rollback_impact(changes: DataFrame, suspect: Column) -> DataFrame:
         large = materialize(hot_keys(touches, [TRANSACTION], CHANGE_KEY), work)
         busy = materialize(hot_keys(touches, CHANGE_KEY, [TRANSACTION]), work)
 
-        depth = 0
-        reached = record(touches.where("suspect"), depth)
-        while not (frontier := reached.where(f"depth = {depth}")).isEmpty():
+        shared = touches.groupBy(*CHANGE_KEY).count().where("count > 1")
+        waiting = salted_join(touches, shared, CHANGE_KEY, "left_semi", [TRANSACTION], busy)
+        depth, frontier = 0, record(touches.where("suspect"), 0)
+        while not frontier.isEmpty():
+            flags = frontier.withColumn("side", F.lit("reached"))
+            parted = salted_join(waiting, flags, [TRANSACTION], "left", CHANGE_KEY, large)
+            parted.write.partitionBy("side").parquet(path := f"{work}/level-{depth}")
+            sides = spark.read.schema(parted.schema).parquet(path)
+            waiting = sides.where("side IS NULL").drop("side")
             tainted = (
-                salted_join(touches, frontier, [TRANSACTION], "left_semi", CHANGE_KEY, large)
+                sides.where("side = 'reached'")
                 .groupBy(*CHANGE_KEY)
                 .agg(F.min("first_time").alias("since"))
             )
-            # Once stored its size is known, so a small step scans the touches without a shuffle.
-            tainted = materialize(tainted, work)
-            dependents = (
-                salted_join(touches, tainted, CHANGE_KEY, "inner", [TRANSACTION], busy)
-                .where("last_time > since")
-                .selectExpr(TRANSACTION, f"{depth + 1} AS depth")
-            )
+            later = salted_join(waiting, tainted, CHANGE_KEY, "inner", [TRANSACTION], busy)
             depth += 1
-            candidates = dependents.union(reached).groupBy(TRANSACTION)
-            nearest = candidates.agg(F.min("depth").alias("depth"))
-            reached = record(nearest.where(f"depth = {depth}"), depth)
-    return reached
+            frontier = record(later.where("last_time > since"), depth)
+    return spark.read.schema(f"{TRANSACTION} bigint, depth int").parquet(reached_path)
 
 
 def _in_transactions(changes: DataFrame) -> DataFrame:
