@@ -13,6 +13,7 @@ fraction through a double on its way into a text field. So:
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidetable.functions.sql_text import identifier, literal
+from tidetable.session import JSON_SETTINGS
+
+logger = logging.getLogger(__name__)
 
 # Unpredictable, so that no text can close the frame by itself.
 _TOKEN = uuid.uuid4().hex[:16]
@@ -109,9 +113,11 @@ def _kind(value: Column) -> Column:
 
 
 def _accept_untidy_objects(spark: SparkSession) -> None:
-    """Spark offers these two as session settings only; they apply when the query runs."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    spark.conf.set("spark.sql.json.enablePartialResults", "true")
+    """``build_session`` has these settings. They are read when a query runs, so they must stay."""
+    for name, value in JSON_SETTINGS.items():
+        if spark.conf.get(name) != value:
+            logger.warning("setting %s to %s for this session, to parse payloads", name, value)
+            spark.conf.set(name, value)
 
 
 def _may_be_respelled(document: T.StructType) -> str:

@@ -14,7 +14,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Payload parsing depends on these, which Spark offers for a whole session only.
+JSON_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.json.enablePartialResults": "true",
+}
 DEFAULT_SETTINGS = {
+    **JSON_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
