@@ -86,6 +86,16 @@ def test_no_link_is_lost_when_groups_span_blocks(spark, monkeypatch, without_bro
     assert_same_rows(plain_rows(found), brute_force.near_duplicate_rows(numbered, 3, 85))
 
 
+def test_texts_that_only_share_a_long_passage_never_meet_across_blocks(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the blocks were made to meet")
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 4_000)
+    monkeypatch.setattr(near_duplicates._Linker, "_stray_seats", refuse)
+    rows = [(number, f"{prose(-1, 200)} {prose(number + 2, 19)}") for number in range(300)]
+    assert near_duplicate_groups(documents(spark, rows), STRICT).where("kept").count() == 300
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     rows = [(1, first), (1, first), (2, edited(first, 1, 1)), (2, second), (3, second)]

@@ -6,7 +6,8 @@
    *blocks* of bounded size that each also get the home's text. A task verifies one block on the
    full sets. That joins a group of near copies, however large, in work linear in its size.
 4. A bucket that spans blocks and is still split has *strays*: documents outside its largest
-   component. Their blocks meet the bucket's other blocks, two at a time, so no candidate is lost.
+   component. Those with too many shingles of their own can't reach the threshold and are let go.
+   The others' blocks meet the bucket's blocks, two at a time, so no candidate is lost.
 
 Pairs of documents never become rows: a task reports one edge per merge.
 """
@@ -108,6 +109,8 @@ class _Linker:
         labels = self._store(connected_components(edges, self._work).toDF("doc_id", "component"))
 
         unsettled = self._store(self._unsettled(candidates, labels))
+        if not unsettled.isEmpty():
+            unsettled = self._store(self._able_to_link(unsettled, texts))
         if not unsettled.isEmpty():
             edges = self._verified_edges(self._stray_seats(unsettled), candidates, texts)
             merges = connected_components(edges, self._work).toDF("component", "merged")
@@ -143,6 +146,7 @@ class _Linker:
             .groupBy("doc_id")
             .agg(
                 (F.max("n_shingles") + _DOCUMENT_LOAD).alias("load"),
+                F.min("n_shingles").alias("n_shingles"),
                 F.min("home").alias("home"),
                 F.collect_set("bucket").alias("buckets"),
             )
@@ -161,28 +165,60 @@ class _Linker:
         labelled = candidates.join(labels, "doc_id", "left")
         labelled = self._store(labelled.withColumn("component", F.coalesce("component", "doc_id")))
         members = labelled.withColumn("bucket", F.explode("buckets")).drop("buckets")
-        split_buckets = (
-            members.groupBy("bucket", "component")
-            .agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
-            .groupBy("bucket")
+        parts = members.groupBy("bucket", "component").agg(
+            F.count("*").alias("size"),
+            F.min("block").alias("low"),
+            F.max("block").alias("high"),
+            F.min("n_shingles").alias("shortest"),
+        )
+        buckets = parts.groupBy("bucket").agg(
+            F.expr("max(struct(size, component)).component AS largest"),
+            F.expr("count(*) > 1 AND min(low) < max(high) AS is_split"),
+            F.min("shortest").alias("shortest"),
+        )
+        return (
+            self._join(members, buckets.where("is_split"), "bucket", "inner", "doc_id")
+            .groupBy("doc_id", "component", "n_shingles", "load", "home")
             .agg(
-                F.expr("max(struct(n, component)).component AS largest"),
-                F.expr("count(*) > 1 AND min(low) < max(high) AS is_split"),
+                F.expr("collect_list(struct(bucket, component <> largest AS stray)) AS places"),
+                F.min("shortest").alias("shortest"),
             )
-            .where("is_split")
-            .drop("is_split")
         )
-        return (
-            self._join(members, split_buckets, "bucket", "inner", "doc_id")
-            .groupBy("doc_id", "component", "load", "home")
-            .agg(F.expr("collect_list(struct(bucket, component <> largest AS stray)) AS places"))
+
+    def _able_to_link(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:
+        """Without the documents that would miss the threshold even with the ideal partner.
+
+        That partner has every shingle of theirs that anyone else has, and is as short as any in
+        their buckets. So a mass of texts that share a long passage is never compared at all.
+        """
+        width = self._similarity.shingle_words
+
+        def hashes(part: pa.Array) -> list:
+            return [[shingles.view("int64") for shingles in hashed_shingles(part, width)]]
+
+        texts = self._join(texts, unsettled.select("doc_id"), "doc_id", "left_semi")
+        own_shingles = (
+            add_columns(texts, F.col("text"), hashes, "shingles array<long>")
+            .selectExpr("doc_id", "explode(shingles) AS shingle")
+            .groupBy("shingle")
+            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+            .where("doc_id = last")
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("own"))
+            # The count says nothing about an id that has several texts.
+            .join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
         )
+        shared = F.col("n_shingles") - F.zeroifnull("own")
+        together = F.col("n_shingles") + F.greatest(shared, "shortest")
+        could_link = self._similarity.reached(shared, together)
+        return unsettled.join(own_shingles, "doc_id", "left").where(could_link).drop("own")
 
     def _stray_seats(self, unsettled: DataFrame) -> DataFrame:
         """Seats at meetings of two blocks, such that each stray meets everyone in its bucket."""
         # Strays get blocks of their own, so a large component meets a few of them only once.
         apart = unsettled.withColumn("home", F.expr("xxhash64(home, exists(places, p -> p.stray))"))
-        members = self._in_blocks(apart).selectExpr("doc_id", "component", "block", "inline(places)")
+        placed = self._in_blocks(apart)
+        members = placed.selectExpr("doc_id", "component", "block", "inline(places)")
         # Every block of a bucket invites its strays; a block with strays invites the rest as well.
         invitations = (
             members.groupBy("bucket", F.col("block").alias("host"))

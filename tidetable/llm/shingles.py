@@ -44,8 +44,11 @@ class Similarity:
         band_differs = 1 - self.threshold**self.band_width
         return math.ceil(math.log(self.miss_rate, band_differs)) if band_differs else 1
 
-    def reached(self, common: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Whether two sets of ``total`` size together are linked if they overlap in ``common``."""
+    def reached[Numbers](self, common: Numbers, total: Numbers) -> Numbers:
+        """Whether two sets of ``total`` size together are linked if they overlap in ``common``.
+
+        Takes arrays or columns, and stays in whole numbers.
+        """
         return common * self._ratio.denominator >= (total - common) * self._ratio.numerator
 
     @cached_property
