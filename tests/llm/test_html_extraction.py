@@ -29,6 +29,9 @@ LAYOUTS = {
     "anonymous": """<div class="x1"><ul>MENU</ul></div><div class="x2"><p>{22}</p></div>
         <div class="x3"><div class="x4">TITLE BODY</div><div class="x5"><div><p>{18}</p></div>
         <div><p>{27}</p></div></div></div><div class="x6">{9}</div>""",
+    "long comments": """<div><ul>MENU</ul></div><div>TITLE BODY</div><div><h3>{2}</h3><p>{150}</p>
+        <p>{60}</p><p>{90}</p></div><div>{9}</div>""",
+    "misnamed": """<ul>MENU</ul><article class="tag-social">TITLE BODY</article><p>{500}</p>""",
     "table": """<table><tr><td><ul>MENU</ul><td>TITLE BODY<td>{10}<tr><td colspan=3>{7}</table>""",
     "flat": """<ul>MENU</ul><div>{6}</div><ul>MENU</ul>TITLE BODY<ul>MENU</ul><div>{8}</div>""",
 }
@@ -74,33 +77,37 @@ def test_held_out_layouts_give_exactly_their_articles(spark, tree, layout):
 
 
 def test_blocks_know_their_neighbours():
-    page = '<title>t</title><div><a href="/">ab cd</a></div>one <b>t</b>wo<br>x<p><a href=/>ab</a> cd'
+    page = "<title>t</title><div><a href=/>ab cd</a></div>one <b>t</b>wo<br>x<p><a href=/>ab</a> cd"
     texts, features = zip(*text_blocks(page))
     assert texts == ("ab cd", "one two x", "ab cd")
-    assert [block[:6] for block in features] == [(2, 1, 0, 0, 3, 0), (3, 0, 2, 1, 2, 0.5), (2, 0.5, 3, 0, 0, 0)]
+    assert [block[:6] for block in features] == [
+        (2, 1, 0, 0, 3, 0), (3, 0, 2, 1, 2, 0.5), (2, 0.5, 3, 0, 0, 0)
+    ]
 
 
 def test_a_tree_learns_from_any_labelled_table(spark):
     blank = Features(*[0.0] * len(Features._fields))
     rows = [
         (*blank._replace(words=float(words), previous_link_density=density), density == 0)
-        for words in range(20)
+        for words in range(50)
         for density in (0.0, 1.0)
     ]
     blocks = spark.createDataFrame(rows, [*Features._fields, "is_content"])
-    assert fit_block_tree(blocks, max_blocks=30) == Split("previous_link_density", 0.5, True, False)
+    assert fit_block_tree(blocks, max_blocks=60) == Split("previous_link_density", 0.5, True, False)
     with pytest.raises(ValueError, match="no labelled blocks"):
         fit_block_tree(blocks.limit(0))
 
 
-MARKUP = "<p> </p> <div> </div> <li> <td> <b> </b> <a/> </a> <nav> <h1> <article> </html> <svg> <!-- "
-MARKUP += "<![x <![CDATA[ <script> </script> <? < > & &# &#x110000; &#xD800; &#0; word é"
+MARKUP = """<p> </p> <div> </div> <li> <td> <b> </b> <a/> </a> <nav> <h1> <article> </html> <svg>
+    <!-- <![x <![CDATA[ <script> </script> <? < > & &# &#x110000; &#xD800; &#0; word é"""
 
 
 @settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from([*MARKUP.split(), " ", "<i class=ad>", "&#" + "9" * 5000])))
 def test_no_markup_is_too_broken(parts):
-    assert all(text.encode() and text == " ".join(text.split()) for text, _ in text_blocks("".join(parts)))
+    assert all(
+        text.encode() and text == " ".join(text.split()) for text, _ in text_blocks("".join(parts))
+    )
 
 
 def test_odd_pages_have_a_defined_text(spark, tree):
@@ -109,8 +116,12 @@ def test_odd_pages_have_a_defined_text(spark, tree):
         (None, ""),
         ("", ""),
         (f"<nav><ul>{MENU}</ul></nav><footer>{prose(1, 40)}</footer>", ""),
-        *[("<article><p>a &lt;b&gt;\n&amp;amp; &#x1F600;&eacute;<!-- c --><p>d", "a <b> &amp; 😀é d")] * 2,
-        ('<article><p>a<script>"</p>"</script><style>p{}</style><i hidden>b</i> c</article>', "a c"),
+        ("<article><p>a &lt;b&gt;\n&amp;amp; &#x1F600;&eacute;<!-- c --><p>d", "a <b> &amp; 😀é d"),
+        *[("<main>twice</main>", "twice")] * 2,
+        (
+            '<article><p>a<script>"</p>"</script><style>p{}</style><i hidden>b</i> c</article>',
+            "a c",
+        ),
         (long, long),
         ("<div>" * 20_000 + "<article><p>deep", "deep"),
     ]

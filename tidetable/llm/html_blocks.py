@@ -6,7 +6,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, dropwhile
+from operator import attrgetter
 from typing import NamedTuple
 
 # Elements that end a text block, that have no end tag, and whose content is never shown as text.
@@ -23,7 +24,6 @@ _UNSHOWN = frozenset(
 # The end tag of any other element, such as a stray </b>, leaves the blocks inside it open.
 _ENDS_BLOCKS = _BLOCK | _UNSHOWN | {"a"}
 _HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = frozenset("blockquote caption dd dt figcaption li p pre".split())
 # Starting one of these ends an open one of the same group.
 _SIBLINGS = {tag: group for group in ({"li"}, {"dd", "dt"}, {"td", "th"}) for tag in group}
 
@@ -43,15 +43,17 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Python refuses to convert thousands of digits, and eight already exceed every code point.
 _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NO_MARK, _CONTENT_MARK, _ARTICLE_MARK = 0, 1, 2
+_LEAD_WORDS, _LEAD_WEIGHT = 15, 3
 
 
 class Features(NamedTuple):
     """What the classifier sees of a block.
 
-    Link density is the share of a block's characters that lie in links. ``marked`` is 2 inside the
-    page's article element, 1 inside a container named like one, -1 outside on a page that has
-    either, and 0 on a page that has neither. ``in_body`` is 1 within the container whose own
-    paragraphs hold the most words.
+    Link density is the share of a block's characters that lie in links. ``heading`` is 2 for a
+    title and 1 for a lesser heading. ``marked`` is 2 inside the page's article element, 1 inside a
+    container named like one, -1 outside on a page that has either, and 0 on a page with neither.
+    ``in_body`` is 1 inside the container whose own paragraphs hold the most words, -1 outside, and
+    0 if that container is the whole page.
     """
 
     words: float
@@ -60,8 +62,7 @@ class Features(NamedTuple):
     previous_link_density: float
     next_words: float
     next_link_density: float
-    is_heading: float
-    is_prose: float
+    heading: float
     in_furniture: float
     marked: float
     in_body: float
@@ -85,11 +86,10 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
                 *shapes[place + 1],
                 *shapes[place],
                 *shapes[place + 2],
-                is_heading=float(block.element.tag in _HEADING),
-                is_prose=float(block.element.tag in _PROSE),
+                heading=(block.element.tag in _HEADING) + block.is_title,
                 in_furniture=float(in_furniture[place]),
                 marked=marked[place],
-                in_body=float(place in body),
+                in_body=0 if len(body) == len(blocks) else 1 if place in body else -1,
             ),
         )
         for place, block in enumerate(blocks)
@@ -98,11 +98,12 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An element with what it inherits, and the blocks from ``first`` up to ``end`` that it holds."""
+    """An element with what it inherits. It holds the blocks from ``first`` up to ``end``."""
 
     tag: str
     first: int = 0
     end: int = 0
+    classes: str | None = None
     container: _Element | None = field(default=None, repr=False)
     furniture: _Element | None = field(default=None, repr=False)
     mark: int = _NO_MARK
@@ -125,6 +126,18 @@ class _Block(NamedTuple):
     def plain_words(self) -> float:
         return self.words * (1 - self.link_density)
 
+    @property
+    def is_title(self) -> bool:
+        return self.element.tag == "h1"
+
+    @property
+    def holder(self) -> _Element:
+        """The nearest element around the block that holds other blocks too."""
+        element = self.element
+        while element.end - element.first == 1 and element.container:
+            element = element.container
+        return element
+
 
 class _BlockParser(HTMLParser):
     """Flattens markup, however unbalanced, into blocks."""
@@ -180,6 +193,7 @@ class _BlockParser(HTMLParser):
         named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         names = {word.lower() for word in _NAME_WORD.findall(named)}
         element = _Element(tag, len(self.blocks), container=parent.block, mark=parent.mark)
+        element.classes = attributes.get("class")
         element.is_link = parent.is_link or tag == "a" and "href" in attributes
         element.is_unshown = (
             parent.is_unshown
@@ -189,8 +203,9 @@ class _BlockParser(HTMLParser):
         )
         # The header of an article holds its title; any other header is the page's.
         is_header = tag == "header" or "header" in names
-        is_furniture = parent.mark < _ARTICLE_MARK if is_header else tag in _FURNITURE_TAGS
-        element.furniture = element if is_furniture or names & _FURNITURE_WORDS else parent.furniture
+        is_furniture = parent.mark == _NO_MARK if is_header else tag in _FURNITURE_TAGS
+        is_furniture |= bool(names & _FURNITURE_WORDS)
+        element.furniture = element if is_furniture else parent.furniture
         if tag == "article":
             element.mark = _ARTICLE_MARK
         elif tag == "main" or names & _CONTENT_WORDS:
@@ -218,14 +233,15 @@ class _BlockParser(HTMLParser):
 
 
 def _furniture(blocks: list[_Block]) -> list[bool]:
-    """Whatever its name says, an element around the title and most of the text is a mere wrapper."""
+    """Whatever its name, an element is a mere wrapper if it holds the page's title and article."""
     words = [0, *accumulate(block.plain_words for block in blocks)]
-    titles = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
+    titles = [0, *accumulate(block.is_title for block in blocks)]
+    articles = [0, *accumulate(b.is_title and b.element.mark == _ARTICLE_MARK for b in blocks)]
 
     def is_wrapper(element: _Element) -> bool:
         first, end = element.first, min(element.end, len(blocks))
-        share = (words[end] - words[first]) / (words[-1] or 1)
-        return end - first > 2 and share > 0.5 and titles[end] > titles[first]
+        has_most = end - first > 2 and 2 * (words[end] - words[first]) > words[-1]
+        return articles[end] > articles[first] or has_most and titles[end] > titles[first]
 
     return [block.furniture is not None and not is_wrapper(block.furniture) for block in blocks]
 
@@ -233,16 +249,25 @@ def _furniture(blocks: list[_Block]) -> list[bool]:
 def _marks(blocks: list[_Block], plain: list[float]) -> list[int]:
     """A mark is believed if it covers the title or a fifth of the text; teasers are marked too."""
     for mark in (_ARTICLE_MARK, _CONTENT_MARK):
-        inside = [(b.element.tag, n) for b, n in zip(blocks, plain) if n and b.element.mark >= mark]
-        if any(tag == "h1" for tag, _ in inside) or 5 * sum(n for _, n in inside) > sum(plain):
+        inside = [(block, n) for block, n in zip(blocks, plain) if n and block.element.mark >= mark]
+        if any(block.is_title for block, _ in inside) or 5 * sum(n for _, n in inside) > sum(plain):
             return [mark if block.element.mark >= mark else -1 for block in blocks]
     return [_NO_MARK] * len(blocks)
 
 
-def _body(blocks: list[_Block], plain: list[float]) -> range:
+def _body(blocks: list[_Block], plain: list[float]) -> set[int]:
+    """The blocks in the container with the most words of its own, and in siblings like it."""
     held: Counter[_Element] = Counter()
     for block, words in zip(blocks, plain):
-        element = block.element
-        is_one_paragraph = element.end - element.first == 1 and element.container
-        held[element.container if is_one_paragraph else element] += words
-    return next((range(most.first, most.end) for most, n in held.most_common(1) if n), range(0))
+        held[block.holder] += words
+    if not any(held.values()):
+        return set()
+    # Comments can outweigh an article, but it is the article that follows the title.
+    from_title = dropwhile(lambda pair: not (pair[0].is_title and pair[1]), zip(blocks, plain))
+    if lead := next((b for b, n in from_title if n >= _LEAD_WORDS and not b.is_title), None):
+        held[lead.holder] *= _LEAD_WEIGHT
+    best = max(held, key=held.get)
+    style = attrgetter("container", "tag", "classes")
+    is_styled = best.classes or best.tag == "section"
+    parts = [part for part in held if style(part) == style(best)] if is_styled else [best]
+    return {place for part in parts for place in range(part.first, part.end)}

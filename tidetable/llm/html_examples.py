@@ -1,92 +1,93 @@
-"""A small labelled table of page layouts, from which the default block classifier learns.
+"""A small labelled table of pages, from which the default block classifier learns.
 
 The pages are made up. A block's features don't depend on its wording, so a layout only says how
-many words stand where: ``{+40}`` is about 40 words of the article, and ``{-8}`` 8 of boilerplate.
+many words stand where: ``[+40]`` is about 40 words of the article, and ``[-8]`` 8 of boilerplate.
+A word in capitals stands for one of its ``_CHOICES``.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from itertools import count, product
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LINKS = "<a href=/>{-1}</a> <a href=/>{-2}</a> <a href=/>{-1}</a>"
-_LINK_LIST = "<ul><li><a href=/>{-1}</a><li><a href=/>{-3}</a><li><a href=/>{-8}</a></ul>"
+from tidetable.sources.literal import rows_to_table
 
-_ARTICLES = (
-    "<h1>{+8}</h1><p>{+60}</p><p>{+3}</p><p>{+90}</p><p>{+25}</p><p>{+1}</p>",
-    "<h1>{+2}</h1><p>{+2}</p><p>{+30} <a href=/>{+4}</a> {+20}</p><h2>{+4}</h2><p>{+140}</p>",
-    "<h2>{+6}</h2><p>{+45}</p><ul><li>{+4}<li>{+9}</ul><blockquote>{+15}</blockquote><p>{+50}</p>",
-    "<h1>{+10}</h1><div>{+70}</div><div>{+35} <a href=/>{+2}</a></div><div>{+55}</div>",
-)
-# Articles that only their markup sets apart from boilerplate.
-_NOTES = (
-    "<h1>{+2}</h1><p>{+3}</p>",
-    "<p>{+5}</p><div>{+1}</div>",
-    "<h2>{+4}</h2><div>{+9}</div><p>{+1}</p>",
-)
-
-_MARKED_LAYOUTS = (
+_CHOICES = {
+    "LINKS": (
+        "<div><a href=/>[-1]</a> <a href=/>[-2]</a> <a href=/>[-1]</a></div>",
+        "<ul><li><a href=/>[-1]</a><li><a href=/>[-3]</a><li><a href=/>[-9]</a></ul>",
+        "<p>[-1] <a href=/>[-12]</a></p>",
+        "<p>[-2] <a href=/>[-9]</a></p>",
+    ),
+    "LABEL": ("<div>[-3]</div>", "<div>[-7]</div>", "<p>[-6]</p>", "<h3>[-2]</h3>"),
+    "BLURB": ("LABEL", "<p>[-25]</p>", "<div>[-20]</div>", "LABEL<p>[-30]</p>"),
+    "COMMENT": ("<div>LABEL<p>[-20]</p></div>", "<div>LABEL<div>[-40]</div></div>"),
+    "ADVERT": ("<div class=ad>BLURB</div>", "<aside><p>[-60]</p></aside>", "<form>LABEL</form>"),
+    "TITLE": ("<h1>[+2]</h1>", "<h1>[+6]</h1>", "<h1>[+11]</h1>", "<h1><a href=/>[+7]</a></h1>"),
+    "LONG": ("<p>[+60]</p>", "<p>[+150]</p>", "<div>[+80]</div>"),
+    "SHORT": (
+        "<p>[+1]</p>",
+        "<p>[+6]</p>",
+        "<p>[+20]</p>",
+        "<div>[+2]</div>",
+        "<div>[+12]</div>",
+        "<h2>[+4]</h2>",
+        "<p>[+15] <a href=/>[+4]</a> [+10]</p>",
+        "<p><a href=/>[+4]</a> [+9]</p>",
+        "<p><a href=/>[+2]</a> [+4]</p>",
+        "<ul><li>[+3]<li>[+9]</ul>",
+    ),
+    "PART": ("LONG", "LONG", "LONG", "SHORT", "SHORT", "SHORT", "SHORT", "ADVERT", "LINKS"),
+    "TEXT": ("LONG PART PART LONG", "LONG PART LONG PART PART LONG"),
+    "BODY": ("TEXT", "SHORT TEXT", "TEXT SHORT", "TEXT PART SHORT", "TEXT SHORT LINKS"),
+    # Only markup can set so little text apart from boilerplate.
+    "ANY": ("BODY", "BODY", "SHORT", "SHORT SHORT"),
+}
+_LAYOUTS = (
     # Sectioning elements.
-    "<article>ARTICLE</article>",
-    "<main>ARTICLE</main><footer>{-6}</footer>",
-    f"<nav>{_LINKS}</nav><aside>{{-15}}</aside><article>ARTICLE</article><div>{{-8}}</div>",
-    f"""<header><h1>{{-2}}</h1><p>{{-7}}</p></header><nav>{_LINK_LIST}</nav><div>{{-12}}</div>
-    <article>ARTICLE<table><tr><td>{{+1}}<td>{{+2}}</table><p><a href=/>{{+3}}</a> {{+2}}</p>
-    <div class=share>{_LINKS}</div><aside><p>{{-30}}</p></aside><div>{{+4}}</div></article>
-    <section id=comments><h3>{{-2}}</h3><article><p>{{-70}}</p></article><p>{{-25}}</p></section>
-    <footer><p>{{-40}}</p></footer>""",
-    f"""<div>{_LINKS}</div><main><article>ARTICLE<div class="ad slot">{{-20}}</div><p>{{+12}}</p>
-    {_LINK_LIST}</article><div><h3>{{-3}}</h3><p>{{-50}}</p><p>{{-35}}</p></div></main>
-    <form><label>{{-6}}</label><p>{{-22}}</p></form><p>{{-15}}</p>""",
+    "<article>ANY</article>",
+    "<main>ANY</main>",
+    "<nav>LINKS</nav>ADVERT<article>TITLE ANY</article><footer>BLURB</footer>",
+    """<header><h1>[-2]</h1>LABEL</header><nav>LINKS</nav>BLURB<article>TITLE<div>ANY</div>
+    <div>ANY</div>LINKS</article><section id=comments><article><p>[-90]</p></article></section>""",
+    "LINKS<main><article>TITLE SHORT<div>BODY</div>SHORT</article>COMMENT<p>[-90]</p></main>BLURB",
     # Named containers.
-    f"""<div id=header>{{-4}}</div><div class=menu>{_LINK_LIST}</div>
-    <div class=cookie-notice><p>{{-38}}</p></div><div id=content>ARTICLE<p>{{+2}}</p></div>
-    <div class=sidebar><h3>{{-2}}</h3><p>{{-45}}</p>{_LINK_LIST}</div>
-    <div class=comments><div class=comment><b>{{-2}}</b><p>{{-80}}</p></div></div><div>{{-9}}</div>""",
-    f"""<div><p>{{-28}}</p></div><main><div>{_LINKS}</div><div>ARTICLE<div>{{+3}}</div>
-    <p>{{+20}}</p>{_LINK_LIST}</div><div><h3>{{-2}}</h3><div><div>{{-3}}</div><p>{{-24}}</p></div>
-    <div><div>{{-3}}</div><p>{{-12}}</p></div></div></main><div><p>{{-20}}</p></div>""",
-)
-_UNMARKED_LAYOUTS = (
+    """<div id=header>LABEL</div><div class=cookie-notice><p>[-40]</p></div>LINKS
+    <div id=content>TITLE ANY</div><div class=sidebar>BLURB LINKS</div>BLURB""",
+    "BLURB<main>LINKS TITLE<div>TEXT</div><div>LABEL COMMENT COMMENT</div></main><p>[-60]</p>",
     # Anonymous containers and table layouts.
-    f"""<div><div>{{-3}}</div>{_LINK_LIST}</div><div><p>{{-26}} <a href=/>{{-2}}</a></p></div>
-    <div>ARTICLE<div>{{+5}}</div><p>{{+18}}</p><p>{{-1}} {_LINKS}</p></div>
-    <div><h3>{{-2}}</h3><div><p>{{-30}}</p></div><div><p>{{-8}}</p></div></div>
-    <div><div>{{-10}}</div><div>{_LINKS}</div></div>""",
-    f"""<table><tr><td>{{-4}}</td></tr><tr><td>{_LINK_LIST}</td><td>ARTICLE</td>
-    <td><p>{{-14}}</p><p><a href=/>{{-6}}</a> {{-5}}</p></td></tr><tr><td>{{-11}}</td></tr></table>""",
+    "<div>LABEL LINKS</div>BLURB<div>TITLE BODY</div><div>COMMENT COMMENT</div>BLURB LINKS",
+    "<div><h1>[-2]</h1>LINKS</div><div>TITLE<div>TEXT</div></div><div>BLURB LINKS</div>",
+    "<table><tr><td>[-4]<tr><td>LINKS<td>TITLE BODY<td>BLURB LINKS<tr><td>[-11]</table>",
     # No containers at all: only a block's length and its neighbours tell.
-    "ARTICLE",
-    f"""<div>{{-3}}</div><div>{_LINKS}</div><div>{{-7}}</div><div>{_LINKS}</div>ARTICLE
-    <div>{_LINKS}</div><div>{{-6}}</div><h3>{{-2}}</h3>{_LINK_LIST}<p>{{-9}}</p>""",
-    f"""{_LINK_LIST}<div>{{-9}}</div>{_LINK_LIST}ARTICLE<p><a href=/>{{-9}}</a> {{-3}}</p>
-    <p>{{-5}}</p><p>{_LINKS}</p><div>{{-8}}</div><div>{{-4}}</div>""",
+    "TITLE BODY",
+    "LABEL LINKS LABEL LINKS TITLE TEXT LINKS LABEL LINKS LABEL",
+    "LINKS LABEL LINKS TITLE TEXT LINKS LABEL LABEL LABEL",
 )
-_VARIANTS = 3
+_PAGES_PER_LAYOUT = 20
+_NAME = re.compile("[A-Z]+")
 
 
 def example_pages(spark: SparkSession) -> DataFrame:
-    """The articles in the layouts, at a few lengths: ``html`` and its ``main_text``."""
-    lengths = random.Random(0)
-    pairs = [*product(_MARKED_LAYOUTS, _ARTICLES + _NOTES), *product(_UNMARKED_LAYOUTS, _ARTICLES)]
-    pages = [
-        _filled(layout.replace("ARTICLE", article), lengths)
-        for layout, article in pairs * _VARIANTS
-    ]
-    return spark.createDataFrame(pages, "html string, main_text string")
+    """Some pages of each layout, the same every time: ``html`` and its ``main_text``."""
+    draw = random.Random(0)
+    pages = [_filled(layout, draw) for layout in _LAYOUTS * _PAGES_PER_LAYOUT]
+    return rows_to_table(spark, pages, "html string, main_text string").coalesce(1)
 
 
-def _filled(layout: str, lengths: random.Random) -> tuple[str, str]:
+def _filled(layout: str, draw: random.Random) -> tuple[str, str]:
     numbers, article = count(), []
 
     def words(slot: re.Match) -> str:
-        length = max(1, round(int(slot[2]) * lengths.uniform(0.5, 1.5)))
-        text = " ".join(f"word{next(numbers)}" for _ in range(length))
+        length = max(1, round(int(slot[2]) * draw.uniform(0.5, 1.5)))
+        text = " ".join(f"w{next(numbers):04}" for _ in range(length))
         if slot[1] == "+":
             article.append(text)
         return text
 
-    return re.sub(r"\{([+-])(\d+)\}", words, layout), " ".join(article)
+    while _NAME.search(layout):
+        layout = _NAME.sub(lambda name: draw.choice(_CHOICES[name[0]]), layout)
+    return re.sub(r"\[([+-])(\d+)]", words, layout), " ".join(article)

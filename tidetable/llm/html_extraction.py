@@ -63,7 +63,7 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
 
 def labelled_blocks(pages: DataFrame) -> DataFrame:
     """The blocks of pages with a known ``main_text``: their features, and ``is_content``."""
-    squeezed = F.regexp_replace(F.concat_ws(" ", F.lit(""), "main_text", F.lit("")), r"(?U)\s+", " ")
+    squeezed = F.regexp_replace(F.expr("concat_ws(' ', '', main_text, '')"), r"(?U)\s+", " ")
     blocks = _with_blocks(pages.select("html", squeezed.alias("main_text")), "blocks")
     return blocks.selectExpr("main_text", "inline(blocks)").selectExpr(
         "* EXCEPT (main_text)", "contains(main_text, concat(' ', text, ' ')) AS is_content"
@@ -71,7 +71,7 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
 
 
 def fit_block_tree(
-    blocks: DataFrame, max_depth: int = 8, max_blocks: int = MAX_TRAINING_BLOCKS
+    blocks: DataFrame, max_depth: int = 10, max_blocks: int = MAX_TRAINING_BLOCKS
 ) -> Tree:
     """Fit a tree to the distinct labelled blocks, or to ``max_blocks`` of them picked by hash."""
     columns = [*Features._fields, "is_content"]
@@ -82,7 +82,7 @@ def fit_block_tree(
             raise ValueError("there are no labelled blocks to learn from")
         vectors = VectorAssembler(inputCols=list(Features._fields), outputCol="features")
         examples = vectors.transform(sample.withColumn("label", F.col("is_content").cast("double")))
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=4, seed=0)
+        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=10, seed=0)
         description = learner.fit(examples).toDebugString
     return _read_tree(iter(description.splitlines()[1:]))
 
