@@ -35,7 +35,9 @@ def near_duplicate_rows(texts: dict[int, str | None], width: int, percent: int)
             common = len(first & second)
             if 100 * common >= percent * (len(first) + len(second) - common):
                 low, high = sorted((component[one], component[other]))
-                component = {key: low if value == high else value for key, value in component.items()}
+                component = {
+                    key: low if value == high else value for key, value in component.items()
+                }
     return [(key, len(sets[key]), value, key == value) for key, value in component.items()]
 
 
@@ -77,7 +79,9 @@ def maximal_matches(text: str | None, items: list[tuple], window: int) -> list[t
     return sorted(found)
 
 
-def benchmark_hits(texts: list[str | None], items: list[tuple], width: int) -> list[tuple[set, set]]:
+def benchmark_hits(
+    texts: list[str | None], items: list[tuple], width: int
+) -> list[tuple[set, set]]:
     """Per text, the places of its words that lie in a window of any item, and those items."""
     owners: dict[tuple, set[str]] = {}
     for item_id, item_text in items:

@@ -19,7 +19,9 @@ CLASHING = (
 def prose(seed: int, n_words: int) -> str:
     """Words of three to seven letters, of which hardly any three in a row come twice."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("aeiouklmnrst", k=draw.randint(3, 7))) for _ in range(n_words))
+    return " ".join(
+        "".join(draw.choices("aeiouklmnrst", k=draw.randint(3, 7))) for _ in range(n_words)
+    )
 
 
 def edited(text: str, seed: int, n_words: int) -> str:

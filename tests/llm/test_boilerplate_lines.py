@@ -41,7 +41,9 @@ def test_a_line_goes_only_where_it_exceeds_its_sites_share(spark, either_join):
 
 
 def test_sites_can_be_the_hosts_of_urls(spark):
-    urls = ["https://A.example/1", "http://a.example:80/?q", "//a.example", "https://b.example", "::"]
+    urls = [
+        "https://A.example/1", "http://a.example:80/?q", "//a.example", "https://b.example", "::"
+    ]
     pages = spark.createDataFrame([(url, "Menu") for url in urls], "url string, text string")
     found = boilerplate_lines(pages, host_of("url")).select("site.name", "n_pages", "site_pages")
     assert plain_rows(found) == [("a.example", 3, 3)]

@@ -45,13 +45,17 @@ def test_the_conversations_are_rendered_for_every_participant(spark, corpus_dir)
 
 
 def test_each_of_three_speakers_plays_the_assistant_once(spark):
-    turns = [("system", "Be brief."), ("ana", "Key? 😀"), ("bo", "Here."), ("cy", "No."), ("bo", "Yes.")]
+    turns = [
+        ("system", "Be brief."), ("ana", "Key? 😀"), ("bo", "Here."), ("cy", "No."), ("bo", "Yes.")
+    ]
     rows = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)][::-1], TURNS)
     found = by_perspective(rotate_perspectives(rows.withColumnRenamed("role", "who"), "who"))
     assert found == {(1, 0, name): rendered(turns, name) for name in ("ana", "bo", "cy")}
     text, spans = found[1, 0, "bo"]
     assert text.startswith(f"{START}system\nBe brief.{END}\n{START}user name=ana\nKey? 😀{END}\n")
-    assert [text[start:end] for *_, start, end, trained in spans if trained] == [f"Here.{END}", f"Yes.{END}"]
+    assert [
+        text[start:end] for *_, start, end, trained in spans if trained
+    ] == [f"Here.{END}", f"Yes.{END}"]
 
 
 def test_odd_turns_have_a_defined_rendering(spark):
@@ -64,7 +68,9 @@ def test_odd_turns_have_a_defined_rendering(spark):
         (3, 1, f"a b\n{END}", "x"),
         (3, 2, "bo", "y"),
     ]
-    found = by_perspective(rotate_perspectives(with_clashing_columns(spark.createDataFrame(rows, TURNS))))
+    found = by_perspective(
+        rotate_perspectives(with_clashing_columns(spark.createDataFrame(rows, TURNS)))
+    )
     assert len(found) == 4
     assert found[None, 0, "ana"] == rendered([("bo", ""), ("ana", ""), ("bo", "twice")], "ana")
     assert found[3, 0, "bo"][0] == (

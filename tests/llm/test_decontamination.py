@@ -28,7 +28,9 @@ ITEMS = "item_id long, text string"
 
 
 def texts_of(words: str):
-    return st.lists(st.none() | st.lists(st.sampled_from(words), max_size=25).map(" ".join), max_size=5)
+    return st.lists(
+        st.none() | st.lists(st.sampled_from(words), max_size=25).map(" ".join), max_size=5
+    )
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
@@ -78,7 +80,9 @@ def test_the_documents_are_hit_where_a_window_occurs(spark, corpus_dir):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
 def test_odd_rows_match_alike_in_one_block_or_several(spark, block_bytes):
     question = prose(1, 30).split()
-    items = [(2, " ".join(question)), (10, " ".join(question[15:])), (3, "Qué_tal?"), (4, "!"), (5, None)]
+    items = [
+        (2, " ".join(question)), (10, " ".join(question[15:])), (3, "Qué_tal?"), (4, "!"), (5, None)
+    ]
     rows = [
         (1, f"{prose(2, 5)} {', '.join(question[3:28]).upper()}"),
         (2, " ".join(question[:9])),
@@ -113,7 +117,9 @@ def test_odd_rows_match_alike_in_one_block_or_several(spark, block_bytes):
 def test_a_leak_at_the_end_of_a_very_long_repetitive_text_is_found(spark):
     rows = documents(spark, [(1, f"{'la ' * 1_500_000}{prose(1, 12)}"), (2, "la la")])
     found = find_overlaps(rows, spark.createDataFrame([(None, prose(1, 12))], ITEMS)).collect()
-    assert [list(map(tuple, row.matches)) for row in sorted(found)] == [[(1_500_000, 12, None, 0)], []]
+    assert [
+        list(map(tuple, row.matches)) for row in sorted(found)
+    ] == [[(1_500_000, 12, None, 0)], []]
 
 
 def test_either_table_may_be_empty(spark):

@@ -18,7 +18,9 @@ def split_until_fit(rows: list[tuple[int, int]], limit: int, bucket: int = 1) ->
         shard
         for bit in (0, 1)
         for shard in split_until_fit(
-            [row for row in rows if row[0] >> (HASH_BITS - depth - 1) & 1 == bit], limit, 2 * bucket + bit
+            [
+                row for row in rows if row[0] >> (HASH_BITS - depth - 1) & 1 == bit
+            ], limit, 2 * bucket + bit
         )
     ]
 
@@ -42,7 +44,9 @@ def test_only_oversized_buckets_split(spark, corpus_dir, either_join):
 def test_only_what_cannot_be_parted_exceeds_the_limit(spark):
     rows = [(number, "é" * 10) for number in range(100)]
     rows += [(None, f"text {number:05}") for number in range(100)]
-    rows += [(100, None), (101, ""), (102, "x" * 100), (103, "x" * 1_000_000), *[(104, "x" * 60)] * 3]
+    rows += [
+        (100, None), (101, ""), (102, "x" * 100), (103, "x" * 1_000_000), *[(104, "x" * 60)] * 3
+    ]
     shards = assert_minimal_and_complete(with_clashing_columns(documents(spark, rows)), 100)
     assert sorted((n, size) for _, _, n, size in shards if size > 100) == [(1, 1_000_000), (3, 180)]
 
@@ -50,7 +54,9 @@ def test_only_what_cannot_be_parted_exceeds_the_limit(spark):
 def test_growth_splits_shards_and_moves_no_row_sideways(spark):
     def placed(count: int) -> dict[int, str]:
         rows = documents(spark, [(number, "x" * 10) for number in range(count)])
-        return {row.doc_id: bin(row.shard_id) for row in plan_shards(rows, 200).assign(rows).collect()}
+        return {
+            row.doc_id: bin(row.shard_id) for row in plan_shards(rows, 200).assign(rows).collect()
+        }
 
     before, after = placed(300), placed(360)
     assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
@@ -68,8 +74,12 @@ def test_each_shard_is_one_file_of_unchanged_rows(spark, small_dir, tmp_path):
 
 
 def test_a_corpus_within_the_limit_is_one_shard(spark, small_dir):
-    sizes = {row["doc_id"]: len(row["text"].encode()) for row in stored_rows(small_dir, "documents")}
-    expected = [(doc_id, size, 1, 0, len(sizes), sum(sizes.values())) for doc_id, size in sizes.items()]
+    sizes = {
+        row["doc_id"]: len(row["text"].encode()) for row in stored_rows(small_dir, "documents")
+    }
+    expected = [
+        (doc_id, size, 1, 0, len(sizes), sum(sizes.values())) for doc_id, size in sizes.items()
+    ]
     assert_same_rows(plain_rows(document_shards(spark, small_dir)), expected)
 
 

@@ -78,7 +78,9 @@ def test_the_shortest_path_is_the_librarys_encoding(compiled, text):
 def test_any_ids_decode_as_in_the_library(compiled, data):
     _, decoder, library = compiled
     telling = [0, 1, library.piece_to_id("▁")]
-    any_id = st.one_of(st.sampled_from(telling), st.integers(0, 300), st.integers(0, len(library) - 1))
+    any_id = st.one_of(
+        st.sampled_from(telling), st.integers(0, 300), st.integers(0, len(library) - 1)
+    )
     ids = data.draw(st.lists(any_id, max_size=8))
     assert decoder(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
 

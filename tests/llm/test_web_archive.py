@@ -52,9 +52,18 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, either_join):
 
 
 def test_small_payloads_are_not_revisited_and_urls_cannot_forge_fields(spark, tmp_path):
-    rows = [(1, "http://é/a b\r\nWARC-Type: x", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")]
-    write_archive(spark.createDataFrame(rows, PAGES).coalesce(1), str(tmp_path), min_revisit_bytes=4)
-    found = sorted(plain_rows(read_archive(spark, str(tmp_path)).select("page_id", "record_type", "url")))
+    rows = [
+        (1, "http://é/a b\r\nWARC-Type: x", "abc"),
+        (2, "u", "abc"),
+        (3, "u", "abcd"),
+        (4, "u", "abcd"),
+    ]
+    write_archive(
+        spark.createDataFrame(rows, PAGES).coalesce(1), str(tmp_path), min_revisit_bytes=4
+    )
+    found = sorted(
+        plain_rows(read_archive(spark, str(tmp_path)).select("page_id", "record_type", "url"))
+    )
     assert [kind for _, kind, _ in found] == ["response", "response", "revisit", "response"]
     assert found[0][2] == "http://%C3%A9/a%20b%0D%0AWARC-Type:%20x"
 

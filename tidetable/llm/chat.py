@@ -22,6 +22,7 @@ SYSTEM = "system"
 PART_CHARS = 1_000_000
 PART_TURNS = 1_000
 
+_MARKER_OPENING = r"<\|(?=im_(start|end)\|>)"
 _TURN = ["turn", "speaker", "content_hash"]
 
 
@@ -46,15 +47,15 @@ def rotate_perspectives(
     Turns go by number with nulls first, then by speaker, then by a hash of the text. Repeated rows
     are one turn, and null ids form one conversation. Other columns are ignored.
 
-    No conversation has to fit one task. Each multiple of ``part_chars`` characters or ``part_turns``
-    turns starts a new part, between two turns; parts ascend from 0 and may skip numbers. Each
-    part is rendered for those who speak in it.
+    No conversation has to fit one task. Each multiple of ``part_chars`` characters or of
+    ``part_turns`` turns starts a new part, between two turns. Parts ascend from 0 and may skip
+    numbers, and each is rendered for those who speak in it.
     """
     keyed = turns.select(
         F.struct(F.col("conv_id").alias("conv_id")).alias("conversation"),
         F.col("turn").alias("turn"),
         F.col(speaker).cast("string").alias("speaker"),
-        F.regexp_replace(F.nvl("text", F.lit("")), r"<\|(?=im_(start|end)\|>)", "<| ").alias("content"),
+        F.regexp_replace(F.nvl("text", F.lit("")), _MARKER_OPENING, "<| ").alias("content"),
     ).withColumn("content_hash", F.xxhash64("content"))
     dialogues = (
         _in_parts(keyed, part_chars, part_turns)
@@ -77,7 +78,7 @@ def rotate_perspectives(
 
 
 def _in_parts(turns: DataFrame, part_chars: int, part_turns: int) -> DataFrame:
-    """Add ``part``. Only long conversations need running totals, and these are taken without texts."""
+    """Add ``part``. Only long conversations need running totals, taken without their texts."""
     sized = turns.select("conversation", *_TURN, F.length("content").cast("long").alias("chars"))
     long = materialize(
         sized.groupBy("conversation")

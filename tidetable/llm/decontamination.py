@@ -86,7 +86,9 @@ def matched_words(matches: Column | str) -> Column:
     return F.aggregate(matches, covered(F.lit(0), F.lit(0)), add)["total"]
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _overlaps(
+    documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
+) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
     texts = documents.select(row_key(), "text")

@@ -18,7 +18,9 @@ CUE = (
 
 _HAS_CUE = re.compile(CUE).search
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)?|[^\W\d_]+")
-_HOLDER = re.compile(r"(?:copyright\W*)?(?:\(c\)|©|copyright)\W*(?:19|20)\d\d.{0,200}?(?=all rights|\n|$)")
+_HOLDER = re.compile(
+    r"(?:copyright\W*)?(?:\(c\)|©|copyright)\W*(?:19|20)\d\d.{0,200}?(?=all rights|\n|$)"
+)
 
 
 class NoticeMatcher:
@@ -54,7 +56,7 @@ class NoticeMatcher:
         found = []
         for passage in set(_passages(text.lower())):
             cosines = self.cosines(passage)
-            nearest = max(cosines, key=lambda template: (cosines[template], -template), default=None)
+            nearest = max(sorted(cosines), key=cosines.get, default=None)
             if nearest is not None and cosines[nearest] >= self._min_similarity:
                 name = self._names[nearest]
                 found.append((name != RESERVED, self._lengths[nearest], cosines[nearest], name))

@@ -27,14 +27,14 @@ _BSD_CLAUSES = """Redistribution and use in source and binary forms, with or wit
     Redistributions in binary form must reproduce the above copyright notice, this list of
     conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution."""
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
-    be used to endorse or promote products derived from this software without specific prior written
-    permission."""
-_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
-    or without fee is hereby granted, provided that the above copyright notice and this permission
-    notice appear in all copies."""
-_MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-    If a copy of the MPL was not distributed with this file, You can obtain one at
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+    may be used to endorse or promote products derived from this software without specific prior
+    written permission."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+    with or without fee is hereby granted, provided that the above copyright notice and this
+    permission notice appear in all copies."""
+_MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License,
+    v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
     http://mozilla.org/MPL/2.0/."""
 
 _GNU_LICENSES = {

@@ -22,7 +22,9 @@ MIN_SIMILARITY = 0.6
 # SPDX's word for a license that is there but couldn't be determined.
 UNRECOGNIZED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][\w-]*|[.]lesser|[.]lib)?([.]\d+)*([.](md|txt|rst))?$"
+_LICENSE_FILE = (
+    r"(?i)^(un)?(licen[cs]e|copying)([-_][\w-]*|[.]lesser|[.]lib)?([.]\d+)*([.](md|txt|rst))?$"
+)
 
 
 def scan_licenses(
@@ -33,7 +35,7 @@ def scan_licenses(
     """Per row of ``doc_id``, ``repo``, ``path`` and ``text``: the first three and its license.
 
     ``license`` is a key of ``templates``, ``similarity`` the cosine behind it, and ``license_path``
-    the file whose text says so. ``origin`` is one of:
+    the file whose text says so. ``own_license`` is what the file itself says. ``origin`` is one of:
 
     - ``license_file``: the file is named like LICENSE or COPYING. If it matches no template, its
       license is ``NOASSERTION``, and it still hides the license files above it;
@@ -48,7 +50,8 @@ def scan_licenses(
     other columns are ignored, and no rows give no rows.
     """
     scanned = materialize(_own_notices(files, NoticeMatcher(templates, min_similarity)))
-    joined = lookup_join(scanned, _nearest(scanned), ["repo", "directory"], "left", ["doc_id", "path"])
+    nearest = _nearest(scanned)
+    joined = lookup_join(scanned, nearest, ["repo", "directory"], "left", ["doc_id", "path"])
     inherits = F.col("nearest").isNotNull() & (F.nvl("own.license", F.lit(RESERVED)) == RESERVED)
     origin = (
         F.when(F.col("is_license_file"), "license_file")
@@ -65,6 +68,7 @@ def scan_licenses(
         origin.alias("origin"),
         chosen["similarity"].alias("similarity"),
         chosen["path"].alias("license_path"),
+        F.col("own.license").alias("own_license"),
     )
 
 
@@ -82,13 +86,14 @@ def _own_notices(files: DataFrame, matcher: NoticeMatcher) -> DataFrame:
     matched = add_columns(located, with_cue, match, "license string, similarity double")
     is_license_file = F.try_element_at("steps", F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
     name = F.coalesce("license", F.when(is_license_file, UNRECOGNIZED))
+    own = F.struct("similarity", "path", name.alias("license"))
     return matched.select(
         "doc_id",
         "repo",
         "path",
         F.expr("array_join(slice(steps, 1, greatest(size(steps) - 1, 0)), '/') AS directory"),
         is_license_file.alias("is_license_file"),
-        F.when(name.isNotNull(), F.struct("similarity", "path", name.alias("license"))).alias("own"),
+        F.when(name.isNotNull(), own).alias("own"),
     )
 
 
@@ -103,7 +108,7 @@ def _nearest(scanned: DataFrame) -> DataFrame:
     ancestors = (
         directories.withColumn("steps", F.array_remove(F.split("directory", "/"), ""))
         .selectExpr("*", "explode(sequence(0, size(steps))) AS depth")
-        .selectExpr("repo", "directory", "depth", "array_join(slice(steps, 1, depth), '/') AS ancestor")
+        .selectExpr("* EXCEPT (steps)", "array_join(slice(steps, 1, depth), '/') AS ancestor")
     )
     return (
         lookup_join(ancestors, declared, ["repo", "ancestor"], "inner", ["directory"])

@@ -62,7 +62,8 @@ _REPEAT_WORDS = """
             (third, place) -> struct(concat_ws(' ', words[place], words[place + 1], third) AS gram,
                                      place AS place)))),
         windows -> size(array_distinct(flatten(transform(
-            filter(sequence(0, size(windows)), i -> get(windows, i).gram = get(windows, i + 1).gram),
+            filter(sequence(0, size(windows)),
+                   i -> get(windows, i).gram = get(windows, i + 1).gram),
             i -> concat(sequence(windows[i].place, windows[i].place + 2),
                         sequence(windows[i + 1].place, windows[i + 1].place + 2))))))
     )[0]"""
@@ -108,7 +109,7 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
 
 
 def quality_limits(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per ``lang`` and ``source``: ``n_peers``, and ``low`` and ``high`` under each signal's name."""
+    """Per ``lang`` and ``source``: ``n_peers``, and each signal's ``low`` and ``high``."""
     return _limits(_measured(documents, rules), rules).select("peers.*", "limits.*")
 
 
@@ -130,7 +131,8 @@ def _limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
         return F.kll_merge_agg_double(signal.name, rules.sketch_size).alias(signal.name)
 
     def fences(signal: Signal) -> Column:
-        first, third = (F.kll_sketch_get_quantile_double(signal.name, F.lit(q)) for q in (0.25, 0.75))
+        first = F.kll_sketch_get_quantile_double(signal.name, F.lit(0.25))
+        third = F.kll_sketch_get_quantile_double(signal.name, F.lit(0.75))
         margin = rules.fence * F.greatest(third - first, F.lit(signal.least_spread))
         low = first - margin if signal.low_is_suspect else F.lit(None).cast("double")
         return F.struct(low.alias("low"), (third + margin).alias("high")).alias(signal.name)
@@ -148,7 +150,7 @@ def _limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
         .select("language", limits.alias("pooled"))
     )
     own = sources.select("peers", language, limits.alias("own"))
-    chosen = F.when(F.col("own.n_peers") >= rules.min_peers, F.col("own")).otherwise(F.col("pooled"))
+    chosen = F.expr(f"IF(own.n_peers >= {rules.min_peers:d}, own, pooled)")
     both = lookup_join(own, pooled, ["language"], "inner", ["peers"])
     return both.select("peers", chosen.alias("limits"))
 

@@ -62,7 +62,8 @@ TEXTS_WITHOUT_BOILERPLATE_SQL = rf"""
         FROM (SELECT *, count(DISTINCT page) OVER (PARTITION BY source, content) AS n FROM lines))
     SELECT doc_id, numbered.source,
            CASE WHEN text IS NOT NULL THEN
-               coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') END AS text,
+               coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')
+           END AS text,
            count(line) AS n_lines, count(*) FILTER (dropped) AS n_dropped
     FROM numbered LEFT JOIN judged USING (page)
     GROUP BY page, doc_id, numbered.source, numbered.text"""
@@ -94,7 +95,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = write_shards(documents, path).shards.drop("level")
     stored = read_parquet(spark, path, documents.withColumn("shard_id", F.expr("0L")).schema)
     placed = stored.select("doc_id", text_bytes().alias("n_bytes"), "shard_id")
-    return lookup_join(placed, shards, ["shard_id"], "inner").select("doc_id", "n_bytes", *shards.columns)
+    described = lookup_join(placed, shards, ["shard_id"], "inner")
+    return described.select("doc_id", "n_bytes", *shards.columns)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidetable.llm.lookups import lookup_join
@@ -27,14 +27,18 @@ _ID_BITS, _TEXT_BITS = 32, 29
 HASH_BITS = _ID_BITS + _TEXT_BITS
 # The first level reaches this far past an even split, and each later one this much further.
 _SPARE_BITS, _BITS_PER_LEVEL = 3, 8
+_SIZES = ("shard_rows", "shard_bytes")
+# A row as a bucket of its own. A bucket whose lowest and highest hash are equal can't be split.
+_ONE_ROW = ("1L AS shard_rows", "n_bytes AS shard_bytes", "hash AS low", "hash AS high")
 
 
 @dataclass(frozen=True)
 class Directory:
     """Which shard each hash belongs to.
 
-    ``shards`` has ``shard_id``, its ``depth`` in bits, ``shard_rows``, ``shard_bytes`` and ``level``,
-    the prefix length under which it is listed. Empty shards are there too, so any row has a place.
+    ``shards`` has ``shard_id``, its ``depth`` in bits, ``shard_rows``, ``shard_bytes``, and the
+    prefix length under which it is listed as ``level``. Empty shards are there too, so that any
+    row has a place.
     """
 
     shards: DataFrame
@@ -101,9 +105,9 @@ def plan_shards(documents: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Direc
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> Directory:
-    """Write each shard of ``plan_shards`` as one Parquet file, in ``shard_id=`` folders of a new path.
+    """Write each shard of ``plan_shards`` as one Parquet file in ``<path>/shard_id=<number>``.
 
-    All columns are written; one that is itself named ``shard_id`` is replaced.
+    The path must be new. All columns are written; one named ``shard_id`` is replaced.
     """
     directory = plan_shards(documents, max_bytes)
     tasks = directory.shards.count()
@@ -112,15 +116,11 @@ def write_shards(documents: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYT
     return directory
 
 
-_SIZES = ("shard_rows", "shard_bytes")
-_ONE_ROW = ("1L AS shard_rows", "n_bytes AS shard_bytes", "hash AS low", "hash AS high")
-
-
 def _bucket(hashed: Column, depth: int) -> Column:
     return F.shiftright(hashed, HASH_BITS - depth).bitwiseOR(F.lit(1 << depth).cast("long"))
 
 
-def _totals(groups, *more: Column) -> DataFrame:
+def _totals(groups: GroupedData, *more: Column) -> DataFrame:
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _SIZES)
     return groups.agg(*sums, F.min("low").alias("low"), F.max("high").alias("high"), *more)
 
@@ -134,9 +134,11 @@ def _halves_of_oversized(rows: DataFrame, done: int, level: int, max_bytes: int)
 
     Rows are summed up once, at the deepest level. All shallower buckets follow from those sums.
     """
-    cells = _totals(rows.selectExpr("hash", *_ONE_ROW).groupBy(_bucket(F.col("hash"), level).alias("cell")))
+    cell = _bucket(F.col("hash"), level).alias("cell")
+    cells = _totals(rows.selectExpr("hash", *_ONE_ROW).groupBy(cell))
     ancestors = cells.selectExpr("*", f"explode(sequence({done + 1}, {level})) AS depth")
-    buckets = _totals(ancestors.groupBy("depth", F.expr(f"shiftright(cell, {level} - depth) AS id")))
+    ancestor = F.expr(f"shiftright(cell, {level} - depth) AS id")
+    buckets = _totals(ancestors.groupBy("depth", ancestor))
     half = F.struct(*_SIZES, _is_oversized(max_bytes).alias("is_oversized"))
     halves = F.map_from_entries(F.collect_list(F.struct("id", half))).alias("halves")
     parents = _totals(buckets.groupBy("depth", F.expr("shiftright(id, 1) AS parent")), halves)

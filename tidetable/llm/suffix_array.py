@@ -52,7 +52,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
 
 
 class SuffixArray:
-    """The sorted suffixes of some texts. Each text ends in a mark of its own, which stops matches."""
+    """The sorted suffixes of some texts. Each ends in a mark of its own, which stops matches."""
 
     def __init__(self, words: Words) -> None:
         self._vocabulary = words.vocabulary

@@ -55,7 +55,7 @@ def add_columns(
 def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str
 ) -> DataFrame:
-    """Stream each partition's rows through ``transform``, a bounded slice at a time on both ends."""
+    """Stream each partition's rows through ``transform``, in bounded slices on both ends."""
     ship_library(rows.sparkSession)
     result = to_arrow_schema(T.StructType.fromDDL(schema))
 

@@ -116,7 +116,7 @@ class Encoder:
         rarest = min((self._pieces[id_].score for id_ in self._ids.values()), default=0.0)
         self._fallback_weight = 0.0 if model.is_bpe else _UNKNOWN_PENALTY - rarest
         self._weight = lru_cache(CACHED_PAIRS)(self._merge_weight) if model.is_bpe else self._cost
-        # If no piece reaches into the next word, every path passes the root of L at each word's start.
+        # Unless a piece reaches into the next word, each word's path can be found on its own.
         spans_words = any(SPACE in text.lstrip(SPACE) for text in self._ids)
         self._words = re.compile(".+" if spans_words else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
         self._cached_path = lru_cache(CACHED_WORDS)(self._shortest_path)
@@ -125,7 +125,9 @@ class Encoder:
         """The ids of a text's pieces."""
         ids, cached, uncached = array("i"), self._cached_path, self._shortest_path
         words = self._words.findall(self.normalize(text))
-        paths = [cached(word) if len(word) <= _LONGEST_CACHED_WORD else uncached(word) for word in words]
+        paths = [
+            cached(word) if len(word) <= _LONGEST_CACHED_WORD else uncached(word) for word in words
+        ]
         ids.frombytes(b"".join(paths))
         if self._bytes or self._unknown not in ids:
             return ids
@@ -135,7 +137,7 @@ class Encoder:
     def _shortest_path(self, word: str) -> bytes:
         """A state is a place in the word and a state of G. Arcs lead forward, so one sweep does."""
         weight, length = self._weight, len(word)
-        # Per state: its distance, the ids of the arc that gave it, and the same for that arc's start.
+        # Per state, its best path: the distance, the last arc's ids, and the path before that.
         reached: list[dict] = [{} for _ in range(length + 1)]
         reached[0][_NO_PIECE] = (0.0, (), None)
         for start, character in enumerate(word):

@@ -29,12 +29,15 @@ FILE_BYTES = 256 << 20
 TRAINING_BYTES = 4 << 20
 
 _INDEX = "index"
-_INDEX_SCHEMA = "page_id long, url string, record_type string, file string, offset long, length long"
+_INDEX_SCHEMA = """page_id long, url string, record_type string, file string, offset long,
+    length long"""
 _RECORD_SCHEMA = """page_id long, url string, record_type string, record_id string,
     refers_to_record string, payload_bytes long, payload_digest string"""
 _PAGE_ID = "Page-ID"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _NO_URL = "about:blank"
 
@@ -48,7 +51,7 @@ def write_archive(
 ) -> DataFrame:
     """Write one record per row of ``page_id``, ``url`` and ``html`` to a new archive folder.
 
-    Returns the index: each record's page, type, ``file``, and its frame's ``offset`` and ``length``.
+    Returns the index: each record's page, type and ``file``, and its frame's offset and length.
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     a response and the others are revisits, which refer to it and hold no payload.
 
