@@ -314,7 +314,7 @@ def test_a_parents_changes_reach_its_earlier_children(
         *(event(14, "delete", 1, "address"), event(15, "update", 1, "address", person_id=3)),
         event(10, "update", -1, "address", person_id=2),
     )
-    crash_after_next_commit(persons.table.path, start)
+    crash_after_next_commit(addresses.table.path, start)
     start().awaitTermination()
     assert sorted(plain_rows(joined.read())) == [
         (10, 1, True, "renamed"),
