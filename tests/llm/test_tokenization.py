@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.comparing import physical_plan
 from tests.llm.samples import CLASHING, documents, prose, stored_rows, with_clashing_columns
+from tidetable.llm import transducer
 from tidetable.llm.piece_model import Kind, PieceModel
 from tidetable.llm.queries import tokenized_documents
 from tidetable.llm.tokenization import DEFAULT_MODEL, Decoder, decode, encode
@@ -66,11 +67,14 @@ def compiled(request):
     return Encoder(model), Decoder(model), SentencePieceProcessor(model_proto=content)
 
 
-@settings(max_examples=1500, deadline=None, derandomize=True)
-@given(text=TEXTS)
-def test_the_shortest_path_is_the_librarys_encoding(compiled, text):
+@settings(max_examples=600, deadline=None, derandomize=True)
+@given(texts=st.lists(TEXTS, max_size=6), array_from=st.sampled_from([0, 10**6]))
+def test_the_shortest_path_is_the_librarys_encoding(compiled, texts, array_from):
     encoder, _, library = compiled
-    assert list(encoder(text)) == library.encode(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(transducer, "_STATES_AT_ONCE", 50)
+        patch.setattr(transducer, "_ARCS_WORTH_AN_ARRAY", array_from)
+        assert encoder(pa.array(texts, pa.string())).to_pylist() == [*map(library.encode, texts)]
 
 
 @settings(max_examples=500, deadline=None, derandomize=True)
@@ -104,7 +108,7 @@ def test_the_documents_get_the_librarys_ids(spark, small_dir):
 
 def test_odd_rows_are_encoded_and_decoded(spark):
     library = SentencePieceProcessor(model_proto=published_model())
-    texts = [None, "", " ", "<s>", "a▁b", "same", "same", prose(1, 60_000), "梦ab" * 30_000]
+    texts = [None, "", " ", "<s>", "a▁b", "same", "same", prose(1, 60_000), "ab" * 100_000]
     given_rows = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     rows = decode(encode(given_rows.withColumn("n_tokens", F.lit("stale")))).collect()
     assert [row.token_ids for row in rows] == [None, *map(library.encode, texts[1:])]

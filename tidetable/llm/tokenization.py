@@ -40,9 +40,7 @@ def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     model = _broadcast_model(documents.sparkSession, model_path)
 
     def encode_slice(texts: pa.Array) -> tuple:
-        encoder = _encoder(model.value)
-        paths = [None if text is None else np.asarray(encoder(text)) for text in texts.to_pylist()]
-        ids = pa.array(paths, pa.list_(pa.int32()))
+        ids = _encoder(model.value)(texts)
         lossless = pc.equal(_decoder(model.value)(ids), texts)
         return ids, ids.value_lengths().cast(pa.int64()), lossless
 

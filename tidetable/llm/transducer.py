@@ -10,7 +10,8 @@ Encoding is the shortest path, in the tropical semiring, through ``text ∘ N 
   side, and infinite if not. A sequence is the BPE encoding exactly if all its neighbours are such
   pairs (Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA").
 
-The composition is lazy: only states that the text reaches at a finite weight are built.
+The composition is lazy, and keeps one state per place in the text: a unigram weight ignores the
+last piece, and under BPE only one path reaches a place at a finite weight.
 """
 
 from __future__ import annotations
@@ -18,19 +19,30 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tidetable.llm.piece_model import SPACE, Kind, PieceModel
+from tidetable.llm.words import ranges, starts_of
 
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 200_000
-_LONGEST_CACHED_WORD = 48
+CACHED_PAIRS = 300_000
+CACHED_WORD_BYTES = 24 << 20
+_STATES_AT_ONCE = 1 << 17
+# With fewer arcs than this per step of a sweep, arrays cost more than they save.
+_ARCS_WORTH_AN_ARRAY = 64
 # How much less likely than its rarest piece a unigram model takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
-# The state of G at the start, and after a character that is no piece.
+# The label of an arc for a character that is no piece, and the state of G at the start.
 _NO_PIECE = -1
-_EMIT = ""
+_END_OF_WORD = 0x110000
+# Packs a node and a character, or two labels, into one number; a prime, so that these hash well.
+_BASE = 16_777_259
 
 
 class Normalizer:
@@ -100,83 +112,180 @@ class Normalizer:
 
 
 class Encoder:
-    """``N ∘ L ∘ G`` of one model. The paths of recent words are kept, in bounded memory."""
+    """``N ∘ L ∘ G`` of one model, composed with many texts at once.
+
+    Between two bytes that no piece has side by side, every path passes the root of ``L``. Texts are
+    cut there into *words*, and each distinct word's shortest path is found only once.
+    """
 
     def __init__(self, model: PieceModel) -> None:
-        self.normalize = Normalizer(model)
-        self._pieces, self._ids = model.pieces, model.ids_of(Kind.NORMAL)
+        self._model, self._normalize = model, Normalizer(model)
+        self._ids = model.ids_of(Kind.NORMAL)
         (self._unknown,) = model.ids_of(Kind.UNKNOWN).values()
-        self._bytes = {int(text[1:-1], 16): id_ for text, id_ in model.ids_of(Kind.BYTE).items()}
-        self._lexicon: dict = {}
+        self._byte_ids = np.array([id_ for _, id_ in sorted(model.ids_of(Kind.BYTE).items())])
+        self._rarest = min((model.pieces[id_].score for id_ in self._ids.values()), default=0.0)
+        self._weight = lru_cache(CACHED_PAIRS)(self._weigh)
+        self._known_words = pa.array([], pa.large_string())
+        self._known_paths = pa.array([], pa.list_(pa.int32()))
+
+        self._lexicon: dict[int, int] = {}
+        self._joined = np.zeros((256, 256), bool)
+        self._joined[:, 0x80:0xC0] = True
+        emitted = {}
         for text, id_ in self._ids.items():
-            node = self._lexicon
+            node = 0
             for character in text:
-                node = node.setdefault(character, {})
-            node[_EMIT] = id_
-        rarest = min((self._pieces[id_].score for id_ in self._ids.values()), default=0.0)
-        self._fallback_weight = 0.0 if model.is_bpe else _UNKNOWN_PENALTY - rarest
-        self._weight = lru_cache(CACHED_PAIRS)(self._merge_weight) if model.is_bpe else self._cost
-        # Unless a piece reaches into the next word, each word's path can be found on its own.
-        spans_words = any(SPACE in text.lstrip(SPACE) for text in self._ids)
-        self._words = re.compile(".+" if spans_words else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
-        self._cached_path = lru_cache(CACHED_WORDS)(self._shortest_path)
-
-    def __call__(self, text: str) -> array:
-        """The ids of a text's pieces."""
-        ids, cached, uncached = array("i"), self._cached_path, self._shortest_path
-        words = self._words.findall(self.normalize(text))
-        paths = [
-            cached(word) if len(word) <= _LONGEST_CACHED_WORD else uncached(word) for word in words
-        ]
-        ids.frombytes(b"".join(paths))
-        if self._bytes or self._unknown not in ids:
-            return ids
-        # A run of unknown characters is one unknown piece.
-        return array("i", (b for a, b in zip([None, *ids], ids) if not a == b == self._unknown))
-
-    def _shortest_path(self, word: str) -> bytes:
-        """A state is a place in the word and a state of G. Arcs lead forward, so one sweep does."""
-        weight, length = self._weight, len(word)
-        # Per state, its best path: the distance, the last arc's ids, and the path before that.
-        reached: list[dict] = [{} for _ in range(length + 1)]
-        reached[0][_NO_PIECE] = (0.0, (), None)
-        for start, character in enumerate(word):
-            for last, path in reached[start].items():
-                node, end = self._lexicon, start
-                if character not in self._ids:
-                    arc = (path[0] + self._fallback_weight, self._fallback(character), path)
-                    if arc[0] < reached[start + 1].get(_NO_PIECE, (math.inf,))[0]:
-                        reached[start + 1][_NO_PIECE] = arc
-                while end < length and (node := node.get(word[end])):
-                    end += 1
-                    if (piece := node.get(_EMIT)) is not None:
-                        distance = path[0] + weight(last, piece)
-                        if distance < reached[end].get(piece, (math.inf,))[0]:
-                            reached[end][piece] = (distance, (piece,), path)
-            reached[start].clear()
-        ids, path = array("i"), min(reached[length].values(), key=lambda final: final[0])
-        while path:
-            ids.extend(path[1][::-1])
-            path = path[2]
-        return ids[::-1].tobytes()
-
-    def _fallback(self, character: str) -> tuple[int, ...]:
-        if self._bytes:
-            return tuple(self._bytes[byte] for byte in character.encode())
-        return (self._unknown,)
-
-    def _cost(self, last: int, piece: int) -> float:
-        return -self._pieces[piece].score
-
-    def _merge_weight(self, last: int, piece: int) -> float:
-        """Whether the characters of two pieces merge back into just these, best score first."""
-        wanted = [self._pieces[id_].text for id_ in (last, piece) if id_ != _NO_PIECE]
+                arc = node * _BASE + ord(character)
+                node = self._lexicon.setdefault(arc, len(self._lexicon) + 1)
+            emitted[node] = id_
+            for pair in pairwise(text.encode()):
+                self._joined[pair] = True
+        self._emits = np.full(len(self._lexicon) + 1, _NO_PIECE)
+        self._emits[list(emitted)] = list(emitted.values())
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text's pieces; null for a null text."""
+        normalized = [self._normalize(text or "").encode() for text in texts.to_pylist()]
+        content = np.frombuffer(b"".join(normalized), np.uint8)
+        text_bounds = np.cumsum([0, *map(len, normalized)])
+        is_cut = np.ones(len(content) + 1, bool)
+        is_cut[1:-1] = ~self._joined.reshape(-1)[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+
+        paths = self._paths(words.dictionary).take(words.indices)
+        ids = paths.flatten().to_numpy()
+        offsets = paths.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        if not len(self._byte_ids):
+            # A run of unknown characters is one unknown piece.
+            repeats = np.flatnonzero((ids[1:] == self._unknown) & (ids[:-1] == self._unknown)) + 1
+            repeats = np.setdiff1d(repeats, offsets)
+            ids, offsets = np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=texts.is_null())
+
+    def _paths(self, words: pa.Array) -> pa.ListArray:
+        """Earlier words' paths are remembered. Once those are too many, only these words' stay."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        known_words = pa.concat_arrays([self._known_words, new])
+        known_paths = pa.concat_arrays([self._known_paths, self._shortest_paths(new)])
+        paths = known_paths.take(places)
+        if known_words.nbytes + known_paths.nbytes > CACHED_WORD_BYTES:
+            known_words, known_paths = words, paths
+        self._known_words, self._known_paths = known_words, known_paths
+        return paths
+
+    def _shortest_paths(self, words: pa.Array) -> pa.ListArray:
+        """The states are the places in all words. Arcs lead forward, so one sweep settles them."""
+        lengths = pc.utf8_length(words).to_numpy()
+        characters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.int32)
+        characters = np.insert(characters, np.cumsum(lengths), _END_OF_WORD)
+        places = ranges(np.zeros_like(lengths), lengths + 1)
+        best = _Paths(places, self._weight)
+        in_order = np.argsort(places, kind="stable")
+        for first in range(0, len(in_order), _STATES_AT_ONCE):
+            arcs = self._arcs(characters, in_order[first : first + _STATES_AT_ONCE])
+            steps = np.flatnonzero(np.diff(places[arcs[0]])) + 1
+            if arcs.shape[1] < _ARCS_WORTH_AN_ARRAY * len(steps):
+                best.relax_in_turn(arcs)
+            else:
+                for step in np.split(arcs, steps, axis=1):
+                    best.relax_together(step)
+
+        ends = starts_of(lengths + 1) + lengths
+        visited = best.states_before(ends)
+        ids, counts = self._output(best.labels[visited], characters[visited - 1])
+        offsets = np.append(0, np.cumsum(counts)[np.searchsorted(visited, ends)])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+
+    def _arcs(self, characters: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """``text ∘ L`` from some states, in their order: rows of sources, targets and labels."""
+        found, walking, nodes = [], np.arange(len(states)), np.zeros(len(states), np.int64)
+        while len(walking):
+            length = len(found) + 1
+            read = characters[states[walking] + length - 1]
+            nodes = _each(lambda arc: self._lexicon.get(arc, 0), nodes * _BASE + read, int)
+            labels = self._emits[nodes]
+            has_arc = read != _END_OF_WORD if length == 1 else labels != _NO_PIECE
+            found.append(np.stack((walking, states[walking] + length, labels))[:, has_arc])
+            walking, nodes = walking[nodes > 0], nodes[nodes > 0]
+        arcs = np.hstack(found)
+        arcs = arcs[:, np.argsort(arcs[0], kind="stable")]
+        arcs[0] = states[arcs[0]]
+        return arcs
+
+    def _output(self, labels: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that arcs emit, and how many each does."""
+        falls_back, counts = labels == _NO_PIECE, np.ones(len(labels), np.int64)
+        if not len(self._byte_ids):
+            return np.where(falls_back, self._unknown, labels), counts
+        spelled = characters[falls_back]
+        counts[falls_back] = np.digitize(spelled, [0, 0x80, 0x800, 0x10000])
+        ids = np.repeat(labels, counts)
+        content = spelled.tobytes().decode("utf-32-le").encode()
+        ids[ids == _NO_PIECE] = self._byte_ids[np.frombuffer(content, np.uint8)]
+        return ids, counts
+
+    def _weigh(self, pair: int) -> float:
+        """``G``: the weight of a label after another, both packed into one number."""
+        last, label = (part - 1 for part in divmod(pair, _BASE))
+        pieces = self._model.pieces
+        if not self._model.is_bpe:
+            return _UNKNOWN_PENALTY - self._rarest if label == _NO_PIECE else -pieces[label].score
+        wanted = [pieces[id_].text for id_ in (last, label) if id_ != _NO_PIECE]
         parts = list("".join(wanted))
         while merges := [
-            (-self._pieces[id_].score, place)
+            (-pieces[id_].score, place)
             for place in range(len(parts) - 1)
             if (id_ := self._ids.get(parts[place] + parts[place + 1])) is not None
         ]:
             _, place = min(merges)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return 0.0 if parts == wanted else math.inf
+
+
+class _Paths:
+    """Per state, the shortest path so far: its distance, and its last arc's source and label."""
+
+    def __init__(self, places: np.ndarray, weight: Callable[[int], float]) -> None:
+        self._is_start, self._weight = places == 0, weight
+        self._distances = np.where(self._is_start, 0.0, math.inf)
+        self._sources = np.zeros(len(places), np.int64)
+        self.labels = np.full(len(places), _NO_PIECE)
+
+    def relax_together(self, arcs: np.ndarray) -> None:
+        """Try arcs that leave the same place of their words, and so have different targets."""
+        sources, targets, labels = arcs
+        pairs = (self.labels[sources] + 1) * _BASE + labels + 1
+        distances = self._distances[sources] + _each(self._weight, pairs, float)
+        is_shorter = distances < self._distances[targets]
+        sources, targets, labels = arcs[:, is_shorter]
+        self._distances[targets] = distances[is_shorter]
+        self._sources[targets], self.labels[targets] = sources, labels
+
+    def relax_in_turn(self, arcs: np.ndarray) -> None:
+        """The same, arc by arc, for the far end of a few very long words."""
+        distances, sources, labels = map(memoryview, (self._distances, self._sources, self.labels))
+        for source, target, label in zip(*map(memoryview, np.ascontiguousarray(arcs))):
+            distance = distances[source] + self._weight((labels[source] + 1) * _BASE + label + 1)
+            if distance < distances[target]:
+                distances[target], sources[target], labels[target] = distance, source, label
+
+    def states_before(self, ends: np.ndarray) -> np.ndarray:
+        """The states, other than starts, on the paths to some ends; found by pointer doubling."""
+        jumps = np.where(self._is_start, np.arange(len(self._sources)), self._sources)
+        visited = np.zeros(len(jumps), bool)
+        visited[ends] = True
+        while not self._is_start[jumps[ends]].all():
+            visited[jumps[visited]] = True
+            jumps = jumps[jumps]
+        return np.flatnonzero(visited & ~self._is_start)
+
+
+def _each(function: Callable[[int], float], keys: np.ndarray, kind: type) -> np.ndarray:
+    """A function's values for some keys, calling it once per distinct key."""
+    places, distinct = pd.factorize(keys)
+    return np.fromiter(map(function, distinct.tolist()), kind, len(distinct))[places]
