@@ -86,16 +86,24 @@ def test_no_link_is_lost_when_groups_span_blocks(spark, monkeypatch, without_bro
     assert_same_rows(plain_rows(found), brute_force.near_duplicate_rows(numbered, 3, 85))
 
 
-def test_texts_that_only_share_a_long_passage_never_meet_across_blocks(spark, monkeypatch):
-    def refuse(*_):
-        raise AssertionError("the blocks were made to meet")
-
+@pytest.fixture
+def in_linear_work(monkeypatch):
+    """Blocks are small, and a test fails if they have to meet in pairs."""
     monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 4_000)
-    monkeypatch.setattr(near_duplicates._Linker, "_stray_seats", refuse)
+    monkeypatch.delattr(near_duplicates._Linker, "_stray_seats")
+
+
+def test_texts_that_only_share_a_long_passage_are_told_apart(spark, in_linear_work):
     rows = [(number, f"{prose(-1, 200)} {prose(number + 2, 19)}") for number in range(300)]
     assert near_duplicate_groups(documents(spark, rows), STRICT).where("kept").count() == 300
 
 
+def test_a_large_group_is_joined_although_its_home_is_no_member(spark, in_linear_work):
+    rows = [(number, edited(prose(1, 150), number, 1 if number else 6)) for number in range(300)]
+    groups = near_duplicate_groups(documents(spark, rows), STRICT).groupBy("component_id").count()
+    assert sorted(plain_rows(groups)) == [(0, 1), (1, 299)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     rows = [(1, first), (1, first), (2, edited(first, 1, 1)), (2, second), (3, second)]

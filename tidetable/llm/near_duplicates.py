@@ -7,13 +7,17 @@
    full sets. That joins a group of near copies, however large, in work linear in its size.
 4. A bucket that spans blocks and is still split has *strays*: documents outside its largest
    component. Those with too many shingles of their own can't reach the threshold and are let go.
-   The others' blocks meet the bucket's blocks, two at a time, so no candidate is lost.
+5. While many strays remain, as when the home was a poor likeness, their blocks are verified again
+   with an *anchor* from that largest component. This goes on as long as it halves them.
+6. The last strays' blocks meet all blocks of their buckets, two at a time, so no candidate is lost.
 
 Pairs of documents never become rows: a task reports one edge per merge.
 """
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -35,6 +39,9 @@ from tidetable.scratch import materialize, temporary_path
 # The load of a block, in shingles. Each document adds a fixed load, which bounds their number too.
 BLOCK_LOAD = 600_000
 _DOCUMENT_LOAD = 200
+# Up to this many blocks of strays per home, meeting everyone is cheaper than another pass.
+_FEW_BLOCKS = 4
+_IS_STRAY = "exists(places, place -> place.stray)"
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -108,16 +115,18 @@ class _Linker:
         edges = self._verified_edges(seats, candidates, texts).union(copy_edges)
         labels = self._store(connected_components(edges, self._work).toDF("doc_id", "component"))
 
-        unsettled = self._store(self._unsettled(candidates, labels))
-        if not unsettled.isEmpty():
-            unsettled = self._store(self._able_to_link(unsettled, texts))
-        if not unsettled.isEmpty():
-            edges = self._verified_edges(self._stray_seats(unsettled), candidates, texts)
-            merges = connected_components(edges, self._work).toDF("component", "merged")
-            known = labels.union(unsettled.select("doc_id", "component"))
-            merged = self._join(known, merges, "component", "left", "doc_id")
-            labels = merged.selectExpr("doc_id", "coalesce(merged, component) AS component")
-            labels = self._store(labels.distinct())
+        seed, worthwhile = 0, math.inf
+        while True:
+            unsettled = self._able_to_link(self._unsettled(candidates, labels, seed), texts)
+            loads = unsettled.where(_IS_STRAY).groupBy("home").agg(F.sum("load").alias("load"))
+            if not (blocks := loads.agg(F.max("load") / BLOCK_LOAD).first()[0]):
+                break
+            is_last = not _FEW_BLOCKS < blocks <= worthwhile
+            seats = self._stray_seats(unsettled) if is_last else self._anchor_seats(unsettled)
+            labels = self._merged(labels, unsettled, self._verified_edges(seats, candidates, texts))
+            if is_last:
+                break
+            seed, worthwhile = seed + 1, blocks / 2
 
         least = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         return self._join(labels, least, "component", "inner", "doc_id").drop("component")
@@ -160,7 +169,7 @@ class _Linker:
         block = "xxhash64(home, pmod(xxhash64(doc_id), coalesce(blocks, 1)))"
         return dealt.withColumn("block", F.expr(block)).drop("blocks")
 
-    def _unsettled(self, candidates: DataFrame, labels: DataFrame) -> DataFrame:
+    def _unsettled(self, candidates: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
         """The documents in buckets that span blocks and components, with their ``places`` there."""
         labelled = candidates.join(labels, "doc_id", "left")
         labelled = self._store(labelled.withColumn("component", F.coalesce("component", "doc_id")))
@@ -170,17 +179,20 @@ class _Linker:
             F.min("block").alias("low"),
             F.max("block").alias("high"),
             F.min("n_shingles").alias("shortest"),
+            F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))).alias("member"),
         )
         buckets = parts.groupBy("bucket").agg(
-            F.expr("max(struct(size, component)).component AS largest"),
+            F.expr("max(struct(size, component, member)) AS largest"),
             F.expr("count(*) > 1 AND min(low) < max(high) AS is_split"),
             F.min("shortest").alias("shortest"),
         )
-        return (
+        place = "struct(bucket, component <> largest.component AS stray)"
+        return self._store(
             self._join(members, buckets.where("is_split"), "bucket", "inner", "doc_id")
-            .groupBy("doc_id", "component", "n_shingles", "load", "home")
+            .groupBy("doc_id", "component", "n_shingles", "load", "home", "block")
             .agg(
-                F.expr("collect_list(struct(bucket, component <> largest AS stray)) AS places"),
+                F.expr(f"collect_list({place}) AS places"),
+                F.expr("max(largest) FILTER (WHERE component <> largest.component) AS anchor"),
                 F.min("shortest").alias("shortest"),
             )
         )
@@ -191,6 +203,8 @@ class _Linker:
         That partner has every shingle of theirs that anyone else has, and is as short as any in
         their buckets. So a mass of texts that share a long passage is never compared at all.
         """
+        if unsettled.isEmpty():
+            return unsettled
         width = self._similarity.shingle_words
 
         def hashes(part: pa.Array) -> list:
@@ -211,12 +225,18 @@ class _Linker:
         shared = F.col("n_shingles") - F.zeroifnull("own")
         together = F.col("n_shingles") + F.greatest(shared, "shortest")
         could_link = self._similarity.reached(shared, together)
-        return unsettled.join(own_shingles, "doc_id", "left").where(could_link).drop("own")
+        return self._store(unsettled.join(own_shingles, "doc_id", "left").where(could_link))
+
+    def _anchor_seats(self, unsettled: DataFrame) -> DataFrame:
+        """Seats for the strays of each block, and for their anchors."""
+        anchor = "struct(anchor.member AS doc_id, anchor.component AS component)"
+        both = f"inline(array(struct(doc_id, component), {anchor}))"
+        return unsettled.where(_IS_STRAY).selectExpr("block AS meeting", both).distinct()
 
     def _stray_seats(self, unsettled: DataFrame) -> DataFrame:
         """Seats at meetings of two blocks, such that each stray meets everyone in its bucket."""
         # Strays get blocks of their own, so a large component meets a few of them only once.
-        apart = unsettled.withColumn("home", F.expr("xxhash64(home, exists(places, p -> p.stray))"))
+        apart = unsettled.withColumn("home", F.xxhash64("home", F.expr(_IS_STRAY)))
         placed = self._in_blocks(apart)
         members = placed.selectExpr("doc_id", "component", "block", "inline(places)")
         # Every block of a bucket invites its strays; a block with strays invites the rest as well.
@@ -249,6 +269,14 @@ class _Linker:
         seated = self._join(texts, guests, "doc_id", "inner").drop("doc_id")
         return seated.groupBy("meeting").applyInArrow(verify, "a long, b long")
 
+    def _merged(self, labels: DataFrame, unsettled: DataFrame, edges: DataFrame) -> DataFrame:
+        """The labels once the components that some edges connect have become one."""
+        merges = connected_components(edges, self._work).toDF("component", "merged")
+        known = labels.union(unsettled.select("doc_id", "component"))
+        joined = self._join(known, merges, "component", "left", "doc_id")
+        renamed = joined.selectExpr("doc_id", "coalesce(merged, component) AS component")
+        return self._store(renamed.distinct())
+
     def _join(
         self, rows: DataFrame, lookup: DataFrame, key: str, how: str, *spread_by: str
     ) -> DataFrame:
