@@ -110,9 +110,7 @@ def write_shards(documents: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYT
     The path must be new. All columns are written; one named ``shard_id`` is replaced.
     """
     directory = plan_shards(documents, max_bytes)
-    tasks = directory.shards.count()
-    sharded = directory.assign(documents).repartition(tasks, "shard_id")
-    sharded.write.partitionBy("shard_id").parquet(path)
+    directory.assign(documents).repartition("shard_id").write.partitionBy("shard_id").parquet(path)
     return directory
 
 
