@@ -32,6 +32,8 @@ LAYOUTS = {
     "long comments": """<div><ul>MENU</ul></div><div>TITLE BODY</div><div><h3>{2}</h3><p>{150}</p>
         <p>{60}</p><p>{90}</p></div><div>{9}</div>""",
     "misnamed": """<ul>MENU</ul><article class="tag-social">TITLE BODY</article><p>{500}</p>""",
+    "line breaks": """<div><ul>MENU</ul></div><div>{24}</div><div>LINES</div><div>{16}</div>""",
+    "one block": """<ul>MENU</ul><div id="a">{24}</div><div id="b">WORDS</div><p>{16}</p>""",
     "table": """<table><tr><td><ul>MENU</ul><td>TITLE BODY<td>{10}<tr><td colspan=3>{7}</table>""",
     "flat": """<ul>MENU</ul><div>{6}</div><ul>MENU</ul>TITLE BODY<ul>MENU</ul><div>{8}</div>""",
 }
@@ -70,6 +72,8 @@ def test_held_out_layouts_give_exactly_their_articles(spark, tree, layout):
     pages = [
         frame.replace("MENU", MENU)
         .replace("TITLE", f"<h1>{title}</h1>")
+        .replace("LINES", "<br>".join([title, *body]))
+        .replace("WORDS", " ".join([title, *body]))
         .replace("BODY", "".join(f"<p>{paragraph}</p>" for paragraph in body))
         for title, *body in articles
     ]
@@ -77,7 +81,7 @@ def test_held_out_layouts_give_exactly_their_articles(spark, tree, layout):
 
 
 def test_blocks_know_their_neighbours():
-    page = "<title>t</title><div><a href=/>ab cd</a></div>one <b>t</b>wo<br>x<p><a href=/>ab</a> cd"
+    page = "<title>t</title><div><a href=/>ab cd</a></div>one <b>t</b>wo x<br><a href=/>ab</a> cd"
     texts, features = zip(*text_blocks(page))
     assert texts == ("ab cd", "one two x", "ab cd")
     assert [block[:6] for block in features] == [

@@ -23,6 +23,7 @@ _UNSHOWN = frozenset(
 )
 # The end tag of any other element, such as a stray </b>, leaves the blocks inside it open.
 _ENDS_BLOCKS = _BLOCK | _UNSHOWN | {"a"}
+_CONTAINER = frozenset("article center div form main section td".split())
 _HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Starting one of these ends an open one of the same group.
 _SIBLINGS = {tag: group for group in ({"li"}, {"dd", "dt"}, {"td", "th"}) for tag in group}
@@ -77,7 +78,10 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     in_furniture = _furniture(blocks)
     plain = [0 if skip else block.plain_words for block, skip in zip(blocks, in_furniture)]
     marked = _marks(blocks, plain)
-    body = _body(blocks, [words if mark >= 0 else 0 for words, mark in zip(plain, marked)])
+    likely = [words if mark >= 0 else 0 for words, mark in zip(plain, marked)]
+    body = _body(blocks, likely, by_style=False)
+    if len(body) == len(blocks):
+        body = _body(blocks, likely, by_style=True)
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     return [
         (
@@ -130,11 +134,13 @@ class _Block(NamedTuple):
     def is_title(self) -> bool:
         return self.element.tag == "h1"
 
-    @property
-    def holder(self) -> _Element:
-        """The nearest element around the block that holds other blocks too."""
+    def holder(self, by_style: bool) -> _Element:
+        """The nearest container that holds other blocks too or, ``by_style``, has a class."""
         element = self.element
-        while element.end - element.first == 1 and element.container:
+        while element.container:
+            stands_out = element.end - element.first > 1 or by_style and element.classes
+            if element.tag in _CONTAINER and stands_out:
+                break
             element = element.container
         return element
 
@@ -159,7 +165,7 @@ class _BlockParser(HTMLParser):
         elif tag == "a":
             self.handle_endtag(tag)
         elif tag == "br":
-            self.handle_data(" ")
+            self._end_block()
         if tag not in _VOID:
             self._open.append(self._element(tag, dict(attrs)))
             self._open_tags[tag] += 1
@@ -193,7 +199,7 @@ class _BlockParser(HTMLParser):
         named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         names = {word.lower() for word in _NAME_WORD.findall(named)}
         element = _Element(tag, len(self.blocks), container=parent.block, mark=parent.mark)
-        element.classes = attributes.get("class")
+        element.classes = attributes.get("class") or attributes.get("id")
         element.is_link = parent.is_link or tag == "a" and "href" in attributes
         element.is_unshown = (
             parent.is_unshown
@@ -255,17 +261,17 @@ def _marks(blocks: list[_Block], plain: list[float]) -> list[int]:
     return [_NO_MARK] * len(blocks)
 
 
-def _body(blocks: list[_Block], plain: list[float]) -> set[int]:
+def _body(blocks: list[_Block], plain: list[float], by_style: bool) -> set[int]:
     """The blocks in the container with the most words of its own, and in siblings like it."""
     held: Counter[_Element] = Counter()
     for block, words in zip(blocks, plain):
-        held[block.holder] += words
+        held[block.holder(by_style)] += words
     if not any(held.values()):
         return set()
     # Comments can outweigh an article, but it is the article that follows the title.
     from_title = dropwhile(lambda pair: not (pair[0].is_title and pair[1]), zip(blocks, plain))
     if lead := next((b for b, n in from_title if n >= _LEAD_WORDS and not b.is_title), None):
-        held[lead.holder] *= _LEAD_WEIGHT
+        held[lead.holder(by_style)] *= _LEAD_WEIGHT
     best = max(held, key=held.get)
     style = attrgetter("container", "tag", "classes")
     is_styled = best.classes or best.tag == "section"

@@ -21,11 +21,17 @@ _CHOICES = {
         "<ul><li><a href=/>[-1]</a><li><a href=/>[-3]</a><li><a href=/>[-9]</a></ul>",
         "<p>[-1] <a href=/>[-12]</a></p>",
         "<p>[-2] <a href=/>[-9]</a></p>",
+        "<h3><a href=/>[-7]</a></h3><h3><a href=/>[-5]</a></h3>",
     ),
     "LABEL": ("<div>[-3]</div>", "<div>[-7]</div>", "<p>[-6]</p>", "<h3>[-2]</h3>"),
     "BLURB": ("LABEL", "<p>[-25]</p>", "<div>[-20]</div>", "LABEL<p>[-30]</p>"),
     "COMMENT": ("<div>LABEL<p>[-20]</p></div>", "<div>LABEL<div>[-40]</div></div>"),
     "ADVERT": ("<div class=ad>BLURB</div>", "<aside><p>[-60]</p></aside>", "<form>LABEL</form>"),
+    "HEADER": (
+        "<header><h1>[-2]</h1>LABEL</header>",
+        "<header>LINKS<h1>[-3]</h1></header>",
+        "<div id=header>LABEL<h1><a href=/>[-2]</a></h1></div>",
+    ),
     "TITLE": ("<h1>[+2]</h1>", "<h1>[+6]</h1>", "<h1>[+11]</h1>", "<h1><a href=/>[+7]</a></h1>"),
     "LONG": ("<p>[+60]</p>", "<p>[+150]</p>", "<div>[+80]</div>"),
     "SHORT": (
@@ -51,13 +57,14 @@ _LAYOUTS = (
     "<article>ANY</article>",
     "<main>ANY</main>",
     "<nav>LINKS</nav>ADVERT<article>TITLE ANY</article><footer>BLURB</footer>",
-    """<header><h1>[-2]</h1>LABEL</header><nav>LINKS</nav>BLURB<article>TITLE<div>ANY</div>
+    """HEADER<nav>LINKS</nav>BLURB<article>TITLE<div>ANY</div>
     <div>ANY</div>LINKS</article><section id=comments><article><p>[-90]</p></article></section>""",
     "LINKS<main><article>TITLE SHORT<div>BODY</div>SHORT</article>COMMENT<p>[-90]</p></main>BLURB",
     # Named containers.
-    """<div id=header>LABEL</div><div class=cookie-notice><p>[-40]</p></div>LINKS
+    """HEADER<div class=cookie-notice><p>[-40]</p></div>LINKS
     <div id=content>TITLE ANY</div><div class=sidebar>BLURB LINKS</div>BLURB""",
     "BLURB<main>LINKS TITLE<div>TEXT</div><div>LABEL COMMENT COMMENT</div></main><p>[-60]</p>",
+    "HEADER<div class=post>TITLE<div>BODY</div></div>BLURB",
     # Anonymous containers and table layouts.
     "<div>LABEL LINKS</div>BLURB<div>TITLE BODY</div><div>COMMENT COMMENT</div>BLURB LINKS",
     "<div><h1>[-2]</h1>LINKS</div><div>TITLE<div>TEXT</div></div><div>BLURB LINKS</div>",
@@ -65,7 +72,7 @@ _LAYOUTS = (
     # No containers at all: only a block's length and its neighbours tell.
     "TITLE BODY",
     "LABEL LINKS LABEL LINKS TITLE TEXT LINKS LABEL LINKS LABEL",
-    "LINKS LABEL LINKS TITLE TEXT LINKS LABEL LABEL LABEL",
+    "HEADER LINKS LABEL LINKS TITLE TEXT LINKS LABEL LABEL LABEL",
 )
 _PAGES_PER_LAYOUT = 20
 _NAME = re.compile("[A-Z]+")
