@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns, and some that need quoting.
-CLASHING = (
-    "key _key _salt _shares row_key document page site id lines kept_lines computed blocks slot "
-    "count kept peers matches content part steps own Digest a.b a`b"
-).split()
+CLASHING = """key _key _salt _shares row_key document page site id lines boilerplate computed blocks
+    slot count kept peers words parts place matches content part steps own Digest a.b a`b""".split()
 
 
 def prose(seed: int, n_words: int) -> str:

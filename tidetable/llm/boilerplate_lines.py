@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.llm.lookups import lookup_join, spare_name
+from tidetable.llm.lookups import lookup_join, unpacked
 from tidetable.scratch import materialize
 
 MAX_SHARE = 0.02
@@ -75,16 +75,15 @@ def drop_boilerplate_lines(
 
     sited = pages.select(_site_key(site), F.col(id_column).alias("id"), F.struct("*").alias("page"))
     joined = lookup_join(sited, per_site, ["site"], "left", ["id"])
-    before, after = spare_name(pages, "lines"), spare_name(pages, "kept_lines")
-    split = joined.withColumn(before, F.split("page.text", "\n"))
-    cleaned = split.select("page.*", before, F.filter(before, stays).alias(after))
-    return cleaned.withColumns(
-        {
-            "text": F.array_join(after, "\n"),
-            "n_lines": F.zeroifnull(F.array_size(before)).cast("long"),
-            "n_dropped": F.zeroifnull(F.array_size(before) - F.array_size(after)).cast("long"),
-        }
-    ).drop(before, after)
+    split = joined.withColumn("lines", F.split("page.text", "\n"))
+    n_lines = F.zeroifnull(F.array_size("lines")).cast("long")
+    return unpacked(
+        split.withColumn("kept", F.filter("lines", stays)),
+        "page",
+        text=F.array_join("kept", "\n"),
+        n_lines=n_lines,
+        n_dropped=n_lines - F.zeroifnull(F.array_size("kept")),
+    )
 
 
 def _site_key(site: Column) -> Column:

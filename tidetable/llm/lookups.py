@@ -49,6 +49,17 @@ def without(documents: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
     return lookup_join(keyed, unwanted.toDF("key"), ["key"], "left_anti").select("document.*")
 
 
+def unpacked(rows: DataFrame, packed: str, **changes: Column) -> DataFrame:
+    """The fields of a struct column, with some replaced or added.
+
+    Operators carry a caller's row in a struct, where its names can't clash with their own.
+    """
+    fields = F.col(packed)
+    for name, value in changes.items():
+        fields = fields.withField(name, value)
+    return rows.select(fields.alias(packed)).select(f"{packed}.*")
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` doesn't use, in any letter case."""
     taken = {name.lower() for name in rows.columns}

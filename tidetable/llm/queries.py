@@ -44,8 +44,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that its source, taken as its site, keeps repeating."""
-    cleaned = drop_boilerplate_lines(read_table(spark, data_dir, "documents"), F.col("source"))
-    return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return drop_boilerplate_lines(documents, F.col("source"))
 
 
 TEXTS_WITHOUT_BOILERPLATE_SQL = rf"""

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tidetable.llm.lookups import lookup_join
+from tidetable.llm.lookups import lookup_join, unpacked
 from tidetable.scratch import materialize, temporary_path
 
 MAX_SHARD_BYTES = 32 << 20
@@ -55,8 +55,7 @@ class Directory:
         slots = F.array(*(_bucket(row_hash(), level) for level in self.levels))
         probes = documents.select(F.struct("*").alias("document"), F.explode(slots).alias("slot"))
         placed = lookup_join(probes, self.slots(), ["slot"], "inner")
-        document = F.col("document").withField("shard_id", F.col("shard_id"))
-        return placed.select(document.alias("document")).select("document.*")
+        return unpacked(placed, "document", shard_id=F.col("shard_id"))
 
 
 def row_hash() -> Column:
