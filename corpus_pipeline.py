@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidetable.llm.boilerplate_lines import drop_boilerplate_lines
 from tidetable.llm.decontamination import drop_contaminated
+from tidetable.llm.lookups import unpacked
 from tidetable.llm.near_duplicates import drop_near_duplicates
 from tidetable.llm.quality import keep_good_documents
 from tidetable.llm.queries import read_table
@@ -31,12 +32,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     pages = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
     cleaned = drop_boilerplate_lines(pages, F.col("source"))
-    document = (
-        F.col("document")
-        .withField("text", F.col("text"))
-        .withField("n_chars", F.length("text").cast("long"))
-    )
-    return cleaned.select(document.alias("document")).select("document.*")
+    return unpacked(cleaned, "document", text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
