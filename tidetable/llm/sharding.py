@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidetable.llm.lookups import lookup_join, unpacked
 from tidetable.scratch import materialize, temporary_path
+from tidetable.session import shuffle_partitions
 
 MAX_SHARD_BYTES = 32 << 20
 
@@ -109,7 +110,11 @@ def write_shards(documents: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYT
     The path must be new. All columns are written; one named ``shard_id`` is replaced.
     """
     directory = plan_shards(documents, max_bytes)
-    directory.assign(documents).repartition("shard_id").write.partitionBy("shard_id").parquet(path)
+    # Shard numbers are nearly consecutive, so they spread more evenly than their hashes would.
+    tasks = shuffle_partitions(documents.sparkSession)
+    task = F.expr(f"int(shard_id % {tasks})")
+    dealt = directory.assign(documents).repartitionById(tasks, task)
+    dealt.write.partitionBy("shard_id").parquet(path)
     return directory
 
 
