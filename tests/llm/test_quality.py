@@ -69,5 +69,11 @@ def test_a_small_source_borrows_the_merged_sketches_of_its_language(spark):
     assert limits["small"].symbols.high == pytest.approx(0.30 + 3 * (0.30 - 0.10))
 
 
+def test_the_limits_of_a_large_source_do_not_depend_on_its_partitions(spark):
+    rows = documents(spark, [(n, prose(n, 50 + n % 97)) for n in range(9_000)])
+    in_two, in_seven = (quality_limits(rows.repartition(n)).collect() for n in (2, 7))
+    assert in_two == in_seven and in_two[0].n_peers == 9_000
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert keep_good_documents(documents(spark, [])).collect() == []

@@ -1,8 +1,8 @@
 """Quality rules whose limits adapt to each language and source, with built-in functions only.
 
 A document must pass two fixed base rules, and then look like its peers. The peers' quartiles
-come from KLL sketches, one per language, source and signal. A source with too few documents is
-held to its whole language, whose sketches are merged from those of its sources.
+come from mergeable sketches, one per language, source and signal. A source with too few documents
+is held to its whole language, whose sketches are merged from those of its sources.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.llm.lookups import lookup_join, row_key, without
+from tidetable.llm.quantiles import merge, quantiles, sketch
 from tidetable.scratch import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -36,8 +37,8 @@ class Signal:
 class QualityRules:
     """The base rules, and how limits are drawn: ``fence`` spreads beyond the peers' quartiles.
 
-    A sketch is exact up to ``sketch_size`` documents. Beyond that its ranks are off by up to
-    0.2% at the default size, and not by the same amount in every run.
+    A quartile is off by at most the share ``accuracy`` of its value. It is the same in every run
+    and under any partitioning, and so is every verdict.
     """
 
     min_words: int = 50
@@ -50,7 +51,7 @@ class QualityRules:
     )
     fence: float = 3.0
     min_peers: int = 30
-    sketch_size: int = 2048
+    accuracy: float = 0.001
 
 
 _BLANK = r"\\x20\\x09-\\x0D"
@@ -123,36 +124,38 @@ def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    def sketch(signal: Signal) -> Column:
-        ratio = F.expr(signal.ratio).cast("double")
-        return F.kll_sketch_agg_double(ratio, rules.sketch_size).alias(signal.name)
+    ratios = F.map_from_arrays(
+        F.lit([signal.name for signal in rules.signals]),
+        F.array(*(F.expr(signal.ratio).cast("double") for signal in rules.signals)),
+    )
+    passed = measured.where("NOT base_failed")
+    values = passed.select("peers", F.explode(ratios).alias("signal", "value"))
+    sources = materialize(sketch(values, ["peers", "signal"], rules.accuracy))
+    language = F.struct("peers.lang").alias("language")
+    languages = merge(sources.select("*", language), ["language", "signal"])
+
+    own = _fences(sources, "peers", rules).toDF("peers", "own").select("*", language)
+    pooled = _fences(languages, "language", rules).toDF("language", "pooled")
+    chosen = F.expr(f"IF(own.n_peers >= {rules.min_peers:d}, own, pooled)")
+    both = lookup_join(materialize(own), pooled, ["language"], "inner", ["peers"])
+    return both.select("peers", chosen.alias("limits"))
+
 
-    def merged(signal: Signal) -> Column:
-        return F.kll_merge_agg_double(signal.name, rules.sketch_size).alias(signal.name)
+def _fences(sketches: DataFrame, group: str, rules: QualityRules) -> DataFrame:
+    """Each group, and a struct of its ``n_peers`` and each signal's ``low`` and ``high``."""
 
-    def fences(signal: Signal) -> Column:
-        first = F.kll_sketch_get_quantile_double(signal.name, F.lit(0.25))
-        third = F.kll_sketch_get_quantile_double(signal.name, F.lit(0.75))
+    def fence(signal: Signal) -> Column:
+        first, third = (
+            F.max(F.when(F.col("signal") == signal.name, F.col(quartile)))
+            for quartile in ("first", "third")
+        )
         margin = rules.fence * F.greatest(third - first, F.lit(signal.least_spread))
         low = first - margin if signal.low_is_suspect else F.lit(None).cast("double")
         return F.struct(low.alias("low"), (third + margin).alias("high")).alias(signal.name)
 
-    sources = materialize(
-        measured.where("NOT base_failed")
-        .groupBy("peers")
-        .agg(F.count("*").alias("n_peers"), *map(sketch, rules.signals))
-    )
-    limits = F.struct("n_peers", *map(fences, rules.signals))
-    language = F.struct("peers.lang").alias("language")
-    pooled = (
-        sources.groupBy(language)
-        .agg(F.sum("n_peers").alias("n_peers"), *map(merged, rules.signals))
-        .select("language", limits.alias("pooled"))
-    )
-    own = sources.select("peers", language, limits.alias("own"))
-    chosen = F.expr(f"IF(own.n_peers >= {rules.min_peers:d}, own, pooled)")
-    both = lookup_join(own, pooled, ["language"], "inner", ["peers"])
-    return both.select("peers", chosen.alias("limits"))
+    quartiles = quantiles(sketches, [group, "signal"], first=0.25, third=0.75)
+    n_peers = F.max("n_values").alias("n_peers")
+    return quartiles.groupBy(group).agg(F.struct(n_peers, *map(fence, rules.signals)))
 
 
 def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
