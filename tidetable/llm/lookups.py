@@ -11,7 +11,11 @@ from tidetable.operators.skew import salted_join
 from tidetable.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
+SIEVE_BITS = 8 * MAX_BROADCAST_BYTES
+
 _BYTES_PER_HASHED_ROW = 48
+# The size of a bitmap that Spark's ``bitmap_construct_agg`` builds.
+_BITS_PER_PAGE = 32_768
 
 
 def lookup_join(
@@ -21,20 +25,35 @@ def lookup_join(
     how: str,
     spread_by: Sequence[str] = (),
     under: str | None = None,
+    sieve: bool = False,
 ) -> DataFrame:
     """Join rows to a lookup with few rows per key; the result is the same at every size.
 
     The lookup is stored, in the folder ``under`` if one is given, and measured. Up to
     ``MAX_BROADCAST_BYTES`` it is broadcast and ``rows`` stay where they are. Beyond that both
     sides are shuffled, and hot keys are dealt out by the columns ``spread_by``.
+
+    ``sieve`` is for wide, stored rows of which many have no partner. A bitmap of the lookup's keys,
+    ``SIEVE_BITS`` long, is then broadcast in its place, and only the rows that it lets through are
+    shuffled. It is left out when there are more keys than bits, as it would stop too few.
     """
     stored = materialize(lookup, under)
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASHED_ROW
-    if stored.select(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES:
+    n_rows, n_bytes = stored.select(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), list(keys), how)
-    if spread_by:
-        return salted_join(rows, stored, keys, how, spread_by)
-    return rows.join(stored, list(keys), how)
+
+    def shuffled(some: DataFrame) -> DataFrame:
+        if spread_by:
+            return salted_join(some, stored, keys, how, spread_by)
+        return some.join(stored, list(keys), how)
+
+    if not sieve or n_rows > SIEVE_BITS:
+        return shuffled(rows)
+    likely, unmatched = _sieved(rows, stored, keys, under)
+    if how in ("inner", "left_semi"):
+        return shuffled(likely)
+    return shuffled(likely).unionByName(unmatched, allowMissingColumns=True)
 
 
 def row_key(*also: str) -> Column:
@@ -46,7 +65,8 @@ def row_key(*also: str) -> Column:
 def without(documents: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The documents, unchanged, whose ``key`` is not in the one column of ``unwanted``."""
     keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
-    return lookup_join(keyed, unwanted.toDF("key"), ["key"], "left_anti").select("document.*")
+    kept = lookup_join(keyed, unwanted.toDF("key"), ["key"], "left_anti", sieve=True)
+    return kept.select("document.*")
 
 
 def unpacked(rows: DataFrame, packed: str, **changes: Column) -> DataFrame:
@@ -66,3 +86,21 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     while stem in taken:
         stem = f"_{stem}"
     return stem
+
+
+def _sieved(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], under: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the lookup, and those whose key surely isn't."""
+    # Equal numbers of different types have different hashes.
+    typed = (F.col(key).try_cast(lookup.schema[key].dataType) for key in keys)
+    place = F.pmod(F.xxhash64(*typed), F.lit(SIEVE_BITS))
+    page = F.floor(place / _BITS_PER_PAGE).alias("page")
+    bit = (place % _BITS_PER_PAGE).alias("bit")
+    bitmap = lookup.select(page, bit).groupBy("page").agg(F.bitmap_construct_agg("bit"))
+    bitmap = materialize(bitmap.toDF("page", "bits"), under)
+    probed = rows.select(page, bit, F.struct("*").alias("row"))
+    probed = probed.join(F.broadcast(bitmap), "page", "left")
+    byte = "int(conv(hex(substring(bits, int(bit DIV 8) + 1, 1)), 16, 10))"
+    is_set = F.expr(f"getbit(coalesce({byte}, 0), int(bit % 8)) = 1")
+    return probed.where(is_set).select("row.*"), probed.where(~is_set).select("row.*")

@@ -80,7 +80,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         return unaffected
     rows = documents.select("doc_id", F.struct("*").alias("document"))
     one_each = (
-        lookup_join(rows, repeated, ["doc_id"], "left_semi")
+        lookup_join(rows, repeated, ["doc_id"], "left_semi", sieve=True)
         .groupBy("doc_id")
         .agg(F.expr("max_by(document, struct(document.text)) AS document"))
     )
@@ -107,7 +107,8 @@ class _Linker:
         """``doc_id`` and ``component_id`` of every document with a link."""
         sets, copy_edges = self._distinct_sets(sketches)
         candidates = self._store(self._in_blocks(self._candidates(sets)))
-        wanted = self._join(texts, candidates.select("doc_id"), "doc_id", "left_semi")
+        ids = candidates.select("doc_id")
+        wanted = lookup_join(texts, ids, ["doc_id"], "left_semi", under=self._work, sieve=True)
         texts = self._store(wanted.distinct())
 
         seats = candidates.selectExpr("block AS meeting", "explode(array(doc_id, home)) AS doc_id")

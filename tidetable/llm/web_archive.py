@@ -85,7 +85,7 @@ def write_archive(
         while opening := _first_bytes(records, min(TRAINING_BYTES, file_bytes)):
             yield from _write_file(root, opening, records, date, file_bytes)
 
-    planned = lookup_join(captures, responses, ["content"], "left", ["page_id"])
+    planned = lookup_join(captures, responses, ["content"], "left", ["page_id"], sieve=True)
     map_rows(planned, write_files, _INDEX_SCHEMA).write.parquet(f"{root}/{_INDEX}")
     return read_index(pages.sparkSession, root)
 
