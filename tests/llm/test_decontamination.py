@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparing import assert_same_rows, plain_rows
+from tests.comparing import assert_same_rows, physical_plan, plain_rows
 from tests.llm import brute_force
 from tests.llm.samples import documents, prose, stored_rows, with_clashing_columns
 from tidetable.llm import suffix_array
@@ -20,7 +20,7 @@ from tidetable.llm.decontamination import (
     longest_matches,
     matched_words,
 )
-from tidetable.llm.queries import benchmark_contamination
+from tidetable.llm.queries import benchmark_contamination, read_table
 from tidetable.llm.suffix_array import SuffixArray, suffix_order
 from tidetable.llm.words import Words
 
@@ -77,6 +77,15 @@ def test_the_documents_are_hit_where_a_window_occurs(spark, corpus_dir):
     assert_same_rows(plain_rows(result), expected)
 
 
+def test_contaminated_documents_are_dropped_in_one_scan(spark, corpus_dir, without_broadcasts):
+    tables = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    kept = drop_contaminated(*tables)
+    clean = benchmark_contamination(spark, corpus_dir).where("NOT contaminated")
+    assert_same_rows(plain_rows(kept.select("doc_id")), plain_rows(clean.select("doc_id")))
+    plan = physical_plan(kept, "simple")
+    assert "Exchange" not in plan and plan.count("FileScan") == plan.count("EvalPython") == 1
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
 def test_odd_rows_match_alike_in_one_block_or_several(spark, block_bytes):
     question = prose(1, 30).split()

@@ -8,10 +8,12 @@ it in blocks of bounded size, with one scan of the corpus per block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.llm.lookups import lookup_join, row_key, without
@@ -56,9 +58,20 @@ def drop_contaminated(
     window: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows in which ``find_overlaps`` finds no match, with all their columns."""
-    affected = _overlaps(documents, benchmark, window, block_bytes).where("size(matches) > 0")
-    return without(documents, row_key(), affected.select("row_key").distinct())
+    """The rows in which ``find_overlaps`` finds no match, with all their columns.
+
+    The benchmark's first block is searched in the scan that hands the rows on, so a benchmark of
+    one block takes a single pass and no join. Store the result if you read it more than once.
+    """
+    blocks = _blocks(benchmark, block_bytes)
+    first = _broadcast(documents.sparkSession, next(blocks))
+    texts = documents.select(row_key(), "text")
+    if more := [_stored_search(texts, items, window) for items in blocks]:
+        affected = reduce(DataFrame.union, more).where("size(matches) > 0")
+        documents = without(documents, row_key(), affected.select("row_key").distinct())
+    packed = documents.select(F.struct("*").alias("document"))
+    searched = _search(packed, F.col("document.text"), first, window)
+    return searched.where("size(matches) = 0").select("document.*")
 
 
 def longest_matches(overlaps: DataFrame) -> DataFrame:
@@ -89,10 +102,8 @@ def matched_words(matches: Column | str) -> Column:
 def _overlaps(
     documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
 ) -> DataFrame:
-    if window < 1:
-        raise ValueError("window must be positive")
-    texts = documents.select(row_key(), "text")
-    found, *more = (_search(texts, items, window) for items in _blocks(benchmark, block_bytes))
+    texts, blocks = documents.select(row_key(), "text"), _blocks(benchmark, block_bytes)
+    found, *more = (_stored_search(texts, items, window) for items in blocks)
     for part in more:
         hits = part.where("size(matches) > 0").selectExpr("row_key", "matches AS more").distinct()
         found = lookup_join(found, hits, ["row_key"], "left").selectExpr(
@@ -116,10 +127,24 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     yield block
 
 
-def _search(texts: DataFrame, items: list[Row], window: int) -> DataFrame:
+def _broadcast(spark: SparkSession, items: list[Row]) -> Broadcast[tuple[pa.Array, Words]]:
     ids = pa.array([item.item_id for item in items], pa.string())
     words = Words.of(pa.array([item.text for item in items], pa.string()), _SEPARATORS)
-    block = texts.sparkSession.sparkContext.broadcast((ids, words))
+    return spark.sparkContext.broadcast((ids, words))
+
+
+def _stored_search(texts: DataFrame, items: list[Row], window: int) -> DataFrame:
+    """What one block finds, without the texts. The executors then let go of the block."""
+    block = _broadcast(texts.sparkSession, items)
+    try:
+        return materialize(_search(texts, F.col("text"), block, window).drop("text"))
+    finally:
+        block.destroy()
+
+
+def _search(rows: DataFrame, text: Column, block: Broadcast, window: int) -> DataFrame:
+    if window < 1:
+        raise ValueError("window must be positive")
 
     def search_shard(shard: pa.Array) -> tuple:
         item_ids, item_words = block.value
@@ -132,7 +157,4 @@ def _search(texts: DataFrame, items: list[Row], window: int) -> DataFrame:
         offsets = np.searchsorted(found.text, np.arange(len(shard) + 1)).astype(np.int32)
         return shard_words.counts, pa.ListArray.from_arrays(offsets, matches)
 
-    try:
-        return materialize(add_columns(texts, F.col("text"), search_shard, _FOUND).drop("text"))
-    finally:
-        block.destroy()
+    return add_columns(rows, text, search_shard, _FOUND)
