@@ -44,6 +44,13 @@ def test_odd_texts_are_counted_exactly(spark):
     assert verdicts.where("kept IS NULL OR base_failed AND kept").isEmpty()
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    hashed = spark.range(400_000).selectExpr("hash(string(id), string(id + 1), string(id + 2))")
+    assert hashed.distinct().count() < 400_000
+    verdict = judge_quality(documents(spark, [(1, " ".join(map(str, range(400_002))))])).first()
+    assert (verdict.n_words, verdict.n_repeat_words) == (400_002, 0)
+
+
 def test_the_same_text_is_judged_by_its_own_peers(spark, either_join):
     peers = [(n, prose(n, 100), "en", "news") for n in range(200)]
     peers += [(n, with_symbols(n, 30 + n % 20), "en", "code") for n in range(200, 240)]

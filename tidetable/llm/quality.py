@@ -8,6 +8,7 @@ is held to its whole language, whose sketches are merged from those of its sourc
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,33 +55,31 @@ class QualityRules:
     accuracy: float = 0.001
 
 
-_BLANK = r"\\x20\\x09-\\x0D"
-# Sorted, equal windows lie side by side; each such pair marks the three words of both.
-_REPEAT_WORDS = """
-    transform(
-        array(sort_array(transform(
+_OTHER_BLANKS, _SYMBOLS = "\t\n\x0b\x0c\r", "#*$%&|<>"
+_HAS_A_WORD = r"[^\x20\x09-\x0D]"
+# Sorted, equal windows lie side by side. Numbers sort faster than text, so the windows are first
+# sorted as a hash with their place behind it. Only those that share a hash are compared as text.
+_WINDOW_STEPS = {
+    "hashed": """
+        sort_array(transform(
             slice(words, 3, size(words)),
-            (third, place) -> struct(concat_ws(' ', words[place], words[place + 1], third) AS gram,
-                                     place AS place)))),
-        windows -> size(array_distinct(flatten(transform(
-            filter(sequence(0, size(windows)),
-                   i -> get(windows, i).gram = get(windows, i + 1).gram),
-            i -> concat(sequence(windows[i].place, windows[i].place + 2),
-                        sequence(windows[i + 1].place, windows[i + 1].place + 2))))))
-    )[0]"""
-# The one-element array names the words and lines, so that each is computed once per text.
-_MEASURES = f"""
-    inline(transform(
-        array(struct(
-            regexp_extract_all(coalesce(text, ''), '[^{_BLANK}]+', 0) AS words,
-            filter(split(coalesce(text, ''), '\\n'), line -> line RLIKE '[^{_BLANK}]') AS lines)),
-        parts -> transform(array(parts.words), words -> struct(
-            bigint(size(words)) AS n_words,
-            bigint(length(concat_ws('', words))) AS word_chars,
-            bigint(regexp_count(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
-            bigint(size(parts.lines) - size(array_distinct(parts.lines))) AS n_dup_lines,
-            bigint({_REPEAT_WORDS}) AS n_repeat_words,
-            bigint(size(parts.lines)) AS n_lines))[0]))"""
+            (third, place) ->
+                shiftleft(bigint(hash(words[place], words[place + 1], third)), 32) | place))""",
+    "suspects": """
+        filter(hashed, (key, i) -> shiftright(key ^ get(hashed, i + 1), 32) = 0
+                                OR shiftright(key ^ get(hashed, i - 1), 32) = 0)""",
+    "windows": """
+        sort_array(transform(
+            transform(suspects, key -> int(pmod(key, shiftleft(1L, 32)))),
+            at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS gram,
+                         at AS place)))""",
+}
+# Each pair of equal windows marks the three words of both.
+_REPEAT_WORDS = """
+    size(array_distinct(flatten(transform(
+        filter(sequence(0, size(windows)), i -> get(windows, i).gram = get(windows, i + 1).gram),
+        i -> concat(sequence(windows[i].place, windows[i].place + 2),
+                    sequence(windows[i + 1].place, windows[i + 1].place + 2))))))"""
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -117,12 +116,36 @@ def quality_limits(documents: DataFrame, rules: QualityRules = QualityRules()) -
 def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
     """The counts of every text, stored so that the texts are read only once."""
     peers = F.struct(F.col("lang").alias("lang"), F.col("source").alias("source"))
-    counts = documents.select(row_key("lang", "source"), peers.alias("peers"), F.expr(_MEASURES))
+    text = F.nvl("text", F.lit(""))
+    parts = documents.select(
+        row_key("lang", "source"),
+        peers.alias("peers"),
+        F.array_remove(F.split(_replaced(text, _OTHER_BLANKS, " "), " "), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(_HAS_A_WORD)).alias("lines"),
+        (F.octet_length(text) - F.octet_length(_replaced(text, _SYMBOLS, ""))).alias("n_symbols"),
+    )
+    for name, step in _WINDOW_STEPS.items():
+        parts = parts.withColumn(name, F.expr(step))
+    counts = parts.selectExpr(
+        "row_key",
+        "peers",
+        "bigint(size(words)) AS n_words",
+        "bigint(length(concat_ws('', words))) AS word_chars",
+        "bigint(n_symbols) AS n_symbols",
+        "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
+        f"bigint({_REPEAT_WORDS}) AS n_repeat_words",
+        "bigint(size(lines)) AS n_lines",
+    )
     too_short = F.col("n_words") < max(rules.min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return materialize(counts.withColumn("base_failed", too_short | repetitive))
 
 
+def _replaced(text: Column, characters: str, by: str) -> Column:
+    """One plain search per character is faster than one pass of a regular expression."""
+    return reduce(lambda done, old: F.replace(done, F.lit(old), F.lit(by)), characters, text)
+
+
 def _limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
     ratios = F.map_from_arrays(
         F.lit([signal.name for signal in rules.signals]),
