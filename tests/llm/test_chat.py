@@ -83,15 +83,39 @@ def test_odd_turns_have_a_defined_rendering(spark):
 def test_long_conversations_are_cut_between_turns_and_lose_none(spark, either_join):
     many = [(("ana", "bo", "cy")[number % 3], f"turn {number}") for number in range(2_500)]
     wordy = [("ana", "x" * 2_000_000), ("bo", "ok"), ("ana", "bye")]
+    whole = {None: many, 2: wordy, 3: many[:2]}
     rows = [
         (conv_id, 7 * number, *turn)
-        for conv_id, turns in ((None, many), (2, wordy), (3, many[:2]))
+        for conv_id, turns in whole.items()
         for number, turn in enumerate(turns)
     ]
     parts = {(None, part): many[1000 * part : 1000 * (part + 1)] for part in range(3)}
     parts |= {(2, 0): wordy[:1], (2, 2): wordy[1:], (3, 0): many[:2]}
     assert by_perspective(rotate_perspectives(spark.createDataFrame(rows + rows[:9], TURNS))) == {
-        (*part, speaker): rendered(turns, speaker)
-        for part, turns in parts.items()
-        for speaker in dict(turns)
+        (conv_id, part, speaker): rendered(turns, speaker)
+        for (conv_id, part), turns in parts.items()
+        for speaker in dict(whole[conv_id])
     }
+
+
+def test_the_parts_of_a_perspective_add_up_to_the_uncut_dialogue(spark, either_join):
+    # Made-up turns, cut so that some parts lack one participant and some lack all of them.
+    whole = {
+        1: [("system", "s" * 50), ("ana", "q" * 50), ("bo", "ok")],
+        None: [("ana", "a"), ("bo", "b"), ("cy", "c"), (None, "last")],
+        3: [("system", "s" * 50), (None, "nobody takes part")],
+        4: [("di", "short")],
+    }
+    rows = spark.createDataFrame(
+        [(key, n, *turn) for key, turns in whole.items() for n, turn in enumerate(turns)], TURNS
+    )
+    cut = by_perspective(rotate_perspectives(rows, part_chars=50, part_turns=3))
+    joined = {}
+    for conv_id, part, speaker in sorted(cut, key=lambda key: key[1]):
+        text, spans = joined.get((conv_id, 0, speaker), ("", []))
+        more_text, more_spans = cut[conv_id, part, speaker]
+        for role, name, start, end, trained in more_spans:
+            spans.append((role, name, len(text) + start, len(text) + end, trained))
+        joined[conv_id, 0, speaker] = text + more_text, spans
+    assert joined == by_perspective(rotate_perspectives(rows))
+    assert len(cut) == 3 * 2 + 2 * 3 + 1

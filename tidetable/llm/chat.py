@@ -36,7 +36,7 @@ def rotate_perspectives(
 
     The result has ``conv_id``, ``part``, the participant as ``perspective``, and:
 
-    - ``text``, the whole dialogue, of ``n_turns`` turns;
+    - ``text``, that part of the dialogue, of ``n_turns`` turns;
     - ``spans``, per turn its ``role``, ``name``, and the ``start`` and ``end`` of its content and
       end marker, in code points from 0. ``trained`` is the mask: true for the participant's turns;
     - ``n_trained_chars``, the length of those.
@@ -49,7 +49,8 @@ def rotate_perspectives(
 
     No conversation has to fit one task. Each multiple of ``part_chars`` characters or of
     ``part_turns`` turns starts a new part, between two turns. Parts ascend from 0 and may skip
-    numbers, and each is rendered for those who speak in it.
+    numbers. Each is rendered for every participant of the conversation, even one who is silent in
+    it, so a perspective's parts, joined in order, are the whole dialogue.
     """
     keyed = turns.select(
         F.struct(F.col("conv_id").alias("conv_id")).alias("conversation"),
@@ -57,18 +58,12 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         F.regexp_replace(F.nvl("text", F.lit("")), _MARKER_OPENING, "<| ").alias("content"),
     ).withColumn("content_hash", F.xxhash64("content"))
-    dialogues = (
-        _in_parts(keyed, part_chars, part_turns)
-        .groupBy("conversation.conv_id", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*_TURN, "content"))).alias("turns"))
-    )
-    participants = F.array_except(F.array_compact("turns.speaker"), F.array(F.lit(SYSTEM)))
-    rotated = dialogues.select("*", F.explode(participants).alias("perspective"))
+    rotated = _parts_per_participant(keyed, part_chars, part_turns)
     rendered = rotated.withColumn("messages", F.transform("turns", _message))
     whole = F.transform("messages", lambda m: F.concat(m["header"], m["body"], F.lit("\n")))
     trained = "aggregate(spans, 0L, (total, s) -> total + IF(s.trained, s.end - s.start, 0))"
     return rendered.select(
-        "conv_id",
+        "conversation.conv_id",
         "part",
         "perspective",
         F.array_join(whole, "").alias("text"),
@@ -77,8 +72,13 @@ def rotate_perspectives(
     ).withColumn("n_trained_chars", F.expr(trained))
 
 
-def _in_parts(turns: DataFrame, part_chars: int, part_turns: int) -> DataFrame:
-    """Add ``part``. Only long conversations need running totals, taken without their texts."""
+def _parts_per_participant(turns: DataFrame, part_chars: int, part_turns: int) -> DataFrame:
+    """The ``turns`` of each ``part``, once for each ``perspective`` of its conversation.
+
+    Only long conversations need running totals and a table of participants, both taken without
+    their texts. Any other is a single part, which names all its participants itself.
+    """
+    speakers = F.array_except(F.array_compact("turns.speaker"), F.array(F.lit(SYSTEM)))
     sized = turns.select("conversation", *_TURN, F.length("content").cast("long").alias("chars"))
     long = materialize(
         sized.groupBy("conversation")
@@ -87,9 +87,11 @@ def _in_parts(turns: DataFrame, part_chars: int, part_turns: int) -> DataFrame:
         .select("conversation")
     )
     if long.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("long"))
+        parts = _gathered(turns.withColumn("part", F.lit(0).cast("long")))
+        return parts.withColumn("perspective", F.explode(speakers))
+    of_long = materialize(lookup_join(sized, long, ["conversation"], "left_semi", _TURN).distinct())
     counted = scan_in_order(
-        materialize(lookup_join(sized, long, ["conversation"], "left_semi", _TURN).distinct()),
+        of_long,
         ["conversation"],
         _TURN,
         chars_before=sum_before(F.col("chars")),
@@ -98,7 +100,16 @@ def _in_parts(turns: DataFrame, part_chars: int, part_turns: int) -> DataFrame:
     key = F.struct("conversation", *_TURN).alias("key")
     part = F.expr(f"chars_before DIV {part_chars} + turns_before DIV {part_turns} AS part")
     parted = lookup_join(turns.select("*", key), counted.select(key, part), ["key"], "left")
-    return parted.fillna({"part": 0})
+    parts = _gathered(parted.fillna({"part": 0}))
+    cast = of_long.where(F.col("speaker") != SYSTEM).select("conversation", "speaker").distinct()
+    joined = lookup_join(parts, cast, ["conversation"], "left", ["part"])
+    participants = F.when(F.isnull("speaker"), speakers).otherwise(F.array("speaker"))
+    return joined.withColumn("perspective", F.explode(participants)).drop("speaker")
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN, "content")))
+    return turns.groupBy("conversation", "part").agg(in_order.alias("turns"))
 
 
 def _message(turn: Column) -> Column:
