@@ -28,6 +28,40 @@ def test_a_rewrapped_notice_in_a_comment_is_told_from_its_relatives(name):
     assert {MATCHER.best(as_header(notice))[0] for notice in TEMPLATES[name]} == {name}
 
 
+@pytest.mark.parametrize("name", TEMPLATES)
+def test_a_notice_that_shares_its_lines_with_prose_is_found(name):
+    # The prose and the holder around the notices are made up.
+    for notice in TEMPLATES[name]:
+        sentences = " ".join(notice.split()).rstrip(".")
+        for holder in ("", "Copyright 2021 Example Widgets Ltd. "):
+            line = f"{prose(1, 200)}. {holder}{sentences}. {prose(2, 200)}."
+            assert MATCHER.best(line)[0] == name
+            assert MATCHER.best(textwrap.fill(line, 70))[0] == name
+
+
+def test_numbered_clauses_within_a_line_are_read_together():
+    clauses = " ".join(TEMPLATES["BSD-3-Clause"][-1].split())
+    for number, start in enumerate(("Redistributions of", "Redistributions in", "Neither"), 1):
+        clauses = clauses.replace(start, f"{number}. {start}")
+    assert MATCHER.best(f"{prose(1, 200)}. {clauses} {prose(2, 200)}.")[0] == "BSD-3-Clause"
+
+
+def test_a_notice_is_found_after_prose_without_a_full_stop():
+    line = f"{prose(1, 50)} Released under the MIT License. {prose(2, 50)}"
+    assert MATCHER.best(line) == ("MIT", 1.0)
+
+
+@pytest.mark.parametrize(
+    "mention",
+    [
+        "We compared the MIT License with several others before choosing none.",
+        "Last week our reading group argued at length about the Mozilla Public License.",
+    ],
+)
+def test_a_sentence_that_only_mentions_a_license_is_no_notice(mention):
+    assert MATCHER.best(f"{prose(1, 50)}. {mention} {prose(2, 50)}.") == (None, None)
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 
 from tidetable.llm.license_templates import RESERVED
@@ -17,10 +17,15 @@ CUE = (
 )
 
 _HAS_CUE = re.compile(CUE).search
+_HAS_LETTERS = re.compile(r"[^\W\d_]{2}").search
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)?|[^\W\d_]+")
 _HOLDER = re.compile(
     r"(?:copyright\W*)?(?:\(c\)|©|copyright)\W*(?:19|20)\d\d.{0,200}?(?=all rights|\n|$)"
 )
+# The dot in "v. 2.0" ends no sentence.
+_SENTENCE_END = re.compile(r"""[.!?…](?<!\bv\.)["'”’»)\]]*\s+|[。！？]|\s[|·•]\s""")
+# "Licensed under" starts a sentence, while a title like "Apache License" may stand within one.
+_OPENING = re.compile(r"[A-Z][a-z]+\s+[a-z]+\b")
 
 
 class NoticeMatcher:
@@ -42,6 +47,9 @@ class NoticeMatcher:
         self._rarest = math.log(1 + len(templates))
         self._names = [name for name, _ in counted]
         self._lengths = [terms.total() for _, terms in counted]
+        starts = (_OPENING.match(notice) for notices in templates.values() for notice in notices)
+        openings = {r"\s+".join(start[0].split()) for start in starts if start}
+        self._opening = re.compile(rf"(?:{'|'.join(sorted({*openings, 'SPDX-License'}))})\b")
         self._postings = defaultdict(list)
         for template, (_, terms) in enumerate(counted):
             for term, weight in self._unit_vector(terms).items():
@@ -54,7 +62,9 @@ class NoticeMatcher:
         reservation, a long template beats a short one, and then the greater cosine wins.
         """
         found = []
-        for passage in set(_passages(text.lower())):
+        # A template's capitalized opening starts a sentence even if no full stop comes before it.
+        punctuated = self._opening.sub(r". \g<0>", text)
+        for passage in {*_passages(text.lower()), *_sentences(punctuated.lower())}:
             cosines = self.cosines(passage)
             nearest = max(sorted(cosines), key=cosines.get, default=None)
             if nearest is not None and cosines[nearest] >= self._min_similarity:
@@ -88,13 +98,39 @@ def _terms(passage: str) -> Counter[str]:
 def _passages(text: str) -> Iterator[str]:
     """The lines and paragraphs with a cue, and the runs of such paragraphs, anywhere in a text.
 
-    A line of comment marks alone ends a paragraph. Who holds a copyright since when is left out.
+    Who holds a copyright since when is left out.
     """
-    lines = _HOLDER.sub("copyright ", text).splitlines()
+    lines = _without_holders(text).splitlines()
     yield from filter(_HAS_CUE, {*lines, *text.splitlines()})
+    yield from _alone_and_in_runs(_paragraphs(lines))
+
+
+def _sentences(text: str) -> Iterator[str]:
+    """The sentences with a cue, and the runs of such sentences, in every line and paragraph.
+
+    Holders are left out per sentence, or they would take a notice further on their line with them.
+    """
+    lines = text.splitlines()
+    for passage in filter(_HAS_CUE, {*lines, *_paragraphs(lines)}):
+        # A clause's number is no sentence, and must not break a run.
+        sentences = list(filter(_HAS_LETTERS, _SENTENCE_END.split(passage)))
+        yield from _alone_and_in_runs(sentences)
+        yield from _alone_and_in_runs(map(_without_holders, sentences))
+
+
+def _without_holders(text: str) -> str:
+    return _HOLDER.sub("copyright ", text)
+
+
+def _paragraphs(lines: Iterable[str]) -> Iterator[str]:
+    """A line of comment marks alone ends a paragraph, as a blank one does."""
     parts = groupby(lines, lambda line: bool(_WORD.search(line)))
-    paragraphs = (" ".join(part) for has_words, part in parts if has_words)
-    for has_cue, part in groupby(paragraphs, lambda paragraph: bool(_HAS_CUE(paragraph))):
+    return (" ".join(part) for has_words, part in parts if has_words)
+
+
+def _alone_and_in_runs(passages: Iterable[str]) -> Iterator[str]:
+    """Each passage with a cue, and each unbroken run of them."""
+    for has_cue, part in groupby(passages, lambda passage: bool(_HAS_CUE(passage))):
         if has_cue:
             run = list(part)
             yield from (*run, " ".join(run))
