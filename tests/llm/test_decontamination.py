@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.comparing import assert_same_rows, physical_plan, plain_rows
 from tests.llm import brute_force
 from tests.llm.samples import documents, prose, stored_rows, with_clashing_columns
-from tidetable.llm import suffix_array
+from tidetable.llm import decontamination, suffix_array
 from tidetable.llm.decontamination import (
     drop_contaminated,
     find_overlaps,
@@ -123,6 +123,25 @@ def test_odd_rows_match_alike_in_one_block_or_several(spark, block_bytes):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 4, 4]
 
 
+@pytest.mark.parametrize("store", ["file", "viewfs"])
+def test_many_blocks_are_made_by_tasks_and_searched_in_one_scan(
+    spark, monkeypatch, tmp_path, store
+):
+    items = [(number, prose(number, 20)) for number in range(6)]
+    texts = [*items, (6, prose(6, 20)), (7, f"{items[5][1]} {items[0][1]}")]
+    benchmark = spark.createDataFrame(items, ITEMS).coalesce(2)
+    if store == "viewfs":
+        link = "fs.viewfs.mounttable.blocks.link./shared"
+        spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+        monkeypatch.setattr(decontamination, "scratch_path", lambda *_: "viewfs://blocks/shared/b")
+    # Tasks run in processes of their own, which this doesn't reach.
+    monkeypatch.setattr(Words, "of", lambda *_: pytest.fail("items were split outside a task"))
+    kept = drop_contaminated(documents(spark, texts), benchmark, block_bytes=300)
+    assert [row.doc_id for row in kept.collect()] == [6]
+    plan = physical_plan(kept, "simple")
+    assert "Join" not in plan and plan.count("EvalPython") == 1
+
+
 def test_a_leak_at_the_end_of_a_very_long_repetitive_text_is_found(spark):
     rows = documents(spark, [(1, f"{'la ' * 1_500_000}{prose(1, 12)}"), (2, "la la")])
     found = find_overlaps(rows, spark.createDataFrame([(None, prose(1, 12))], ITEMS)).collect()

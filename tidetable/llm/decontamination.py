@@ -1,32 +1,37 @@
 """Finding benchmark text in training documents, with a suffix array per shard of the corpus.
 
 Each task cuts its documents into shards of a few megabytes, sorts a shard's suffixes, and looks
-every benchmark suffix up by binary search. The corpus is never shuffled. The benchmark travels to
-it in blocks of bounded size, with one scan of the corpus per block.
+every benchmark suffix up by binary search. The corpus is scanned once and never shuffled.
+Executors split the benchmark into words and store it in the shared folder, in blocks of bounded
+size, which each task reads in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.llm.lookups import lookup_join, row_key, without
+from tidetable.filesystem import Folder
 from tidetable.llm.suffix_array import SuffixArray
-from tidetable.llm.tasks import add_columns
+from tidetable.llm.tasks import add_columns, map_rows
 from tidetable.llm.words import Words
-from tidetable.scratch import materialize
+from tidetable.scratch import materialize, scratch_path
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _BYTES_PER_ITEM = 64
+_BLOCK = "item_ids array<string>, ids array<int>, counts array<long>, vocabulary array<binary>"
 _FOUND = """n_words long,
     matches array<struct<start: long, length: long, item_id: string, item_start: long>>"""
 
@@ -48,8 +53,9 @@ def find_overlaps(
     they are, and each row is searched on its own. Other columns are ignored. An empty benchmark
     gives no matches, and no documents give no rows.
     """
-    found = _overlaps(documents, benchmark, window, block_bytes)
-    return found.select("row_key.doc_id", "n_words", "matches")
+    texts = documents.select("doc_id", "text")
+    found = _search(texts, F.col("text"), benchmark, window, block_bytes)
+    return materialize(found.select("doc_id", "n_words", F.sort_array("matches").alias("matches")))
 
 
 def drop_contaminated(
@@ -60,17 +66,11 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_overlaps`` finds no match, with all their columns.
 
-    The benchmark's first block is searched in the scan that hands the rows on, so a benchmark of
-    one block takes a single pass and no join. Store the result if you read it more than once.
+    All blocks are searched in the scan that hands the rows on, so a benchmark of any size takes a
+    single pass and no join. Store the result if you read it more than once.
     """
-    blocks = _blocks(benchmark, block_bytes)
-    first = _broadcast(documents.sparkSession, next(blocks))
-    texts = documents.select(row_key(), "text")
-    if more := [_stored_search(texts, items, window) for items in blocks]:
-        affected = reduce(DataFrame.union, more).where("size(matches) > 0")
-        documents = without(documents, row_key(), affected.select("row_key").distinct())
     packed = documents.select(F.struct("*").alias("document"))
-    searched = _search(packed, F.col("document.text"), first, window)
+    searched = _search(packed, F.col("document.text"), benchmark, window, block_bytes)
     return searched.where("size(matches) = 0").select("document.*")
 
 
@@ -99,62 +99,97 @@ def matched_words(matches: Column | str) -> Column:
     return F.aggregate(matches, covered(F.lit(0), F.lit(0)), add)["total"]
 
 
-def _overlaps(
-    documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
-) -> DataFrame:
-    texts, blocks = documents.select(row_key(), "text"), _blocks(benchmark, block_bytes)
-    found, *more = (_stored_search(texts, items, window) for items in blocks)
-    for part in more:
-        hits = part.where("size(matches) > 0").selectExpr("row_key", "matches AS more").distinct()
-        found = lookup_join(found, hits, ["row_key"], "left").selectExpr(
-            "row_key", "n_words", "coalesce(concat(matches, more), matches) AS matches"
-        )
-    return found.withColumn("matches", F.sort_array("matches"))
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The items, fetched one block at a time. A block exceeds its limit only with a single item."""
+def _store_blocks(benchmark: DataFrame, block_bytes: int) -> list[Callable[[], pa.NativeFile]]:
+    """Write the items' words, one block to a file. Returns what opens each file in a task."""
+    spark = benchmark.sparkSession
     items = benchmark.where("text IS NOT NULL").selectExpr(
-        "string(item_id) AS item_id", "text", f"octet_length(text) + {_BYTES_PER_ITEM} AS n_bytes"
+        "make_valid_utf8(string(item_id)) AS item_id",
+        "make_valid_utf8(text) AS text",
+        f"octet_length(text) + {_BYTES_PER_ITEM} AS n_bytes",
     )
+    (n_bytes,) = items.select(F.zeroifnull(F.sum("n_bytes"))).first()
+
+    def split_into_words(rows: Iterator[dict]) -> Iterator[dict]:
+        for block in _blocks(rows, block_bytes):
+            words = Words.of(pa.array([item["text"] for item in block], pa.string()), _SEPARATORS)
+            yield {
+                "item_ids": [item["item_id"] for item in block],
+                "ids": words.ids.tolist(),
+                "counts": words.counts.tolist(),
+                "vocabulary": words.vocabulary.to_pylist(),
+            }
+
+    # Every shard reads every block, so small partitions must not each make their own.
+    blocks = map_rows(items.coalesce(n_bytes // block_bytes + 1), split_into_words, _BLOCK)
+    folder = Folder(spark, scratch_path(spark, "benchmark"))
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder.path, compression="snappy")
+    names = [name for name in folder.names() if name.endswith(".parquet")]
+    return [_opener(spark, folder.path, name) for name in names]
+
+
+def _blocks(items: Iterator[dict], block_bytes: int) -> Iterator[list[dict]]:
+    """A partition's items, a block at a time. A block exceeds its limit only with a single item."""
     block, filled = [], 0
-    for item in items.toLocalIterator():
-        if block and filled + item.n_bytes > block_bytes:
+    for item in items:
+        if block and filled + item["n_bytes"] > block_bytes:
             yield block
             block, filled = [], 0
         block.append(item)
-        filled += item.n_bytes
-    yield block
+        filled += item["n_bytes"]
+    if block:
+        yield block
 
 
-def _broadcast(spark: SparkSession, items: list[Row]) -> Broadcast[tuple[pa.Array, Words]]:
-    ids = pa.array([item.item_id for item in items], pa.string())
-    words = Words.of(pa.array([item.text for item in items], pa.string()), _SEPARATORS)
-    return spark.sparkContext.broadcast((ids, words))
+def _opener(spark: SparkSession, folder: str, name: str) -> Callable[[], pa.NativeFile]:
+    """Tasks read a file where it is. Spark copies it to them if only Hadoop reaches its store."""
+    uri = f"{folder}/{name}"
+    try:
+        _open(uri).close()
+    except (OSError, pa.ArrowException):
+        spark.sparkContext.addFile(uri)
+        return lambda: pa.OSFile(SparkFiles.get(name))
+    return partial(_open, uri)
 
 
-def _stored_search(texts: DataFrame, items: list[Row], window: int) -> DataFrame:
-    """What one block finds, without the texts. The executors then let go of the block."""
-    block = _broadcast(texts.sparkSession, items)
-    try:
-        return materialize(_search(texts, F.col("text"), block, window).drop("text"))
-    finally:
-        block.destroy()
+def _open(uri: str) -> pa.NativeFile:
+    system, location = FileSystem.from_uri(quote(uri, "/:@"))
+    return system.open_input_file(location)
 
 
-def _search(rows: DataFrame, text: Column, block: Broadcast, window: int) -> DataFrame:
+def _read_blocks(openers: list[Callable[[], pa.NativeFile]]) -> Iterator[tuple[pa.Array, Words]]:
+    for open_file in openers:
+        with open_file() as file:
+            stored = pq.ParquetFile(file).read(use_threads=False)
+        for block in zip(*stored.columns):
+            item_ids, ids, counts, vocabulary = (field.values for field in block)
+            yield item_ids, Words(ids.to_numpy(), counts.to_numpy(), vocabulary)
+
+
+def _search(
+    rows: DataFrame, text: Column, benchmark: DataFrame, window: int, block_bytes: int
+) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
+    openers = _store_blocks(benchmark, block_bytes)
 
     def search_shard(shard: pa.Array) -> tuple:
-        item_ids, item_words = block.value
         shard_words = Words.of(shard, _SEPARATORS)
-        found = SuffixArray(shard_words).matches(item_words, window)
-        matches = pa.StructArray.from_arrays(
-            [found.start, found.length, item_ids.take(found.item), found.item_start],
-            ["start", "length", "item_id", "item_start"],
-        )
-        offsets = np.searchsorted(found.text, np.arange(len(shard) + 1)).astype(np.int32)
-        return shard_words.counts, pa.ListArray.from_arrays(offsets, matches)
+        index, texts, matches = SuffixArray(shard_words), [], []
+        for item_ids, item_words in _read_blocks(openers):
+            found = index.matches(item_words, window)
+            texts.append(found.text)
+            matches.append(
+                pa.StructArray.from_arrays(
+                    [found.start, found.length, item_ids.take(found.item), found.item_start],
+                    ["start", "length", "item_id", "item_start"],
+                )
+            )
+        if not matches:
+            return shard_words.counts, [[]] * len(shard)
+        owners = np.concatenate(texts)
+        order = np.argsort(owners, kind="stable")
+        offsets = np.searchsorted(owners[order], np.arange(len(shard) + 1)).astype(np.int32)
+        by_text = pa.concat_arrays(matches).take(order)
+        return shard_words.counts, pa.ListArray.from_arrays(offsets, by_text)
 
     return add_columns(rows, text, search_shard, _FOUND)
