@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -60,6 +61,21 @@ def path(tmp_path) -> str:
     return str(tmp_path / "target")
 
 
+@pytest.fixture
+def parsed_files(monkeypatch) -> dict[Path, int]:
+    """The files from which replicas have parsed their changes, with the sizes they had then."""
+    sizes = {}
+
+    def noting_files(replica, batch, changes=Replica.changes):
+        for uri in batch.inputFiles():
+            file = Path(unquote(urlparse(uri).path))
+            sizes[file] = file.stat().st_size
+        return changes(replica, batch)
+
+    monkeypatch.setattr(Replica, "changes", noting_files)
+    return sizes
+
+
 @pytest.fixture
 def crash_after_next_commit(monkeypatch):
     """Runs a job that dies just after it commits to a table, so its batch will come again."""
@@ -248,6 +264,31 @@ def test_fanout_finishes_a_batch_that_reached_only_one_table(spark, producer, pa
     assert plain_rows(address.read()) == [(1, "a", at(0))]
 
 
+def test_fanout_fetches_a_batch_once_and_rereads_it_compressed(spark, producer, path, parsed_files):
+    tables, ids = ("person", "address"), range(200)
+    replicas = [Replica(spark, f"{path}/{t}", SourceTable("public", t), ROW) for t in tables]
+    payloads = [event(id_, table=t, name=t, note="x" * 2_000) for t in tables for id_ in ids]
+    producer.send(*payloads)
+    query = start_fanout(producer.consumer(), replicas)
+    query.awaitTermination()
+    for table, replica in zip(tables, replicas):
+        assert sorted(plain_rows(replica.read())) == [(id_, table, at(0)) for id_ in ids]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(payloads)
+    assert 0 < sum(parsed_files.values()) < sum(map(len, payloads)) / 10
+    assert not any(file.exists() for file in parsed_files)
+
+
+def test_a_failed_batch_leaves_no_copy_behind(spark, producer, path, parsed_files):
+    plain = Replica(spark, f"{path}/plain", PERSON, ROW)
+    evolving = EvolvingReplica(spark, f"{path}/evolving", PERSON)
+    plain.table.audit = lambda _: 1 / 0
+    producer.send(event(1, name="p"))
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        start_fanout(producer.consumer(), [plain, evolving]).awaitTermination()
+    assert plain_rows(evolving.read()) == [(1, "p", at(0))]
+    assert parsed_files and not any(file.exists() for file in parsed_files)
+
+
 def test_a_replica_grows_columns_and_keeps_them_over_restarts(spark, producer, path):
     exact = event(2, price=0, Upper=1, tags=[1]).replace(b'"price": 0', b'"price": 12.50')
     for payload in (event(1, changed_at="noon"), exact):

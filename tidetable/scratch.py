@@ -51,3 +51,16 @@ def materialize(rows: DataFrame, under: str | None = None) -> DataFrame:
     path = f"{under}/{uuid.uuid4().hex}" if under else scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch for several uses inside a block, so it is fetched and computed once.
+
+    Spark's cache would hold it uncompressed, in one block per partition that a task reads whole.
+    These files are compressed and split by size, like any other input.
+    """
+    spark = batch.sparkSession
+    with temporary_path(spark, "batch") as path:
+        batch.write.parquet(path, compression="zstd")
+        yield spark.read.schema(batch.schema).parquet(path)

@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.operators.envelope import OPERATIONS, SOURCE_TABLE, SourceTable, read_changes
 from tidetable.operators.selection import Selection, select_tables
+from tidetable.scratch import staged
 from tidetable.session import run_concurrently
 from tidetable.sources.literal import rows_to_table
-from tidetable.streaming.consumer import Consumer, cached
+from tidetable.streaming.consumer import Consumer
 from tidetable.streaming.replication import Mode, Replica
 from tidetable.table import KeyedTable, Progress, TableSpec
 from tidetable.table.spec import DEFAULT_BUCKETS
@@ -83,7 +84,7 @@ class DatabaseReplica:
 
     def _apply(self, batch: DataFrame, progress: Progress) -> None:
         """Each table records its progress, so a repeated batch reaches only those that lack it."""
-        with cached(batch) as changes:
+        with staged(batch) as changes:
 
             def apply(source: SourceTable) -> None:
                 own = changes

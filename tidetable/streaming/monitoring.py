@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.functions.times import micros, utc, utc_date
 from tidetable.operators.merge import has_key, precombine_counted
+from tidetable.scratch import staged
 from tidetable.session import run_concurrently
 from tidetable.sources.literal import rows_to_table
-from tidetable.streaming.consumer import Consumer, cached
+from tidetable.streaming.consumer import Consumer
 from tidetable.streaming.upsert import ROW_COLUMNS, UpsertRules
 from tidetable.table import KeyedTable, Progress, TableSpec
 
@@ -52,7 +53,7 @@ def start_upsert_with_batch_log(
     }
 
     def handle(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch) as updated:
+        with staged(batch) as updated:
             # Spark saves a batch's state only while its rows are computed, so this always runs.
             counts = updated.agg(
                 *(F.max(F.when(~keyed, F.col(name))) for name in ("_day", "_records", "_accepted")),
@@ -100,7 +101,7 @@ def start_upsert_with_progress_log(
         if log.has_reached(progress):
             return
         started = clock()
-        with cached(batch) as envelopes:
+        with staged(batch) as envelopes:
             table.upsert(envelopes.where(accepted).selectExpr(*ROW_COLUMNS), progress=progress)
             committed_at = clock()
             waited = micros(committed_at - utc(1970, 1, 1)) - F.unix_micros("arrival_ts")

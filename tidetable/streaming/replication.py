@@ -14,8 +14,9 @@ from tidetable.functions.json_text import member_texts
 from tidetable.functions.sql_text import identifier
 from tidetable.operators.envelope import ID_ONLY, SourceTable, is_delete, read_changes
 from tidetable.operators.merge import OP, keep_latest
+from tidetable.scratch import staged
 from tidetable.session import run_concurrently
-from tidetable.streaming.consumer import Consumer, cached
+from tidetable.streaming.consumer import Consumer
 from tidetable.table import Conflict, KeyedTable, Progress, TableSpec
 from tidetable.table.spec import BUCKET, DEFAULT_BUCKETS, hash_buckets
 from tidetable.table.summary import IncrementalSummary
@@ -131,7 +132,7 @@ class EvolvingReplica(Replica):
     def apply(self, records: DataFrame, progress: Progress | None = None) -> None:
         """Commit a batch's changes together with the columns that it is the first to bring."""
         changes = self.changes(records).withColumn("_members", member_texts("record", "data"))
-        with cached(changes.selectExpr(*_ENTRY_COLUMNS, "_members")) as entries:
+        with staged(changes.selectExpr(*_ENTRY_COLUMNS, "_members")) as entries:
             columns = {name: F.col("_members")[name] for name in self._column_names(entries)}
             self.table.upsert(entries.withColumns(columns).drop("_members"), progress=progress)
 
@@ -170,7 +171,7 @@ def start_fanout(
         if len(replicas) == 1:
             replicas[0].apply(batch, progress)
         else:
-            with cached(batch) as records:
+            with staged(batch) as records:
                 run_concurrently(spark, lambda replica: replica.apply(records, progress), replicas)
         for summary in summaries:
             summary.refresh()
