@@ -278,6 +278,23 @@ def test_fanout_fetches_a_batch_once_and_rereads_it_compressed(spark, producer,
     assert not any(file.exists() for file in parsed_files)
 
 
+def test_a_join_fetches_a_batch_once_and_rereads_it_compressed(spark, producer, path, parsed_files):
+    address_row = T.StructType().add("id", T.LongType()).add("person_id", T.LongType())
+    addresses = Replica(spark, f"{path}/addresses", SourceTable("public", "address"), address_row)
+    persons = Replica(spark, f"{path}/persons", PERSON, ROW)
+    joined = JoinedTable(addresses, persons, "person_id", f"{path}/joined")
+    ids, note = range(200), "x" * 2_000
+    payloads = [event(id_, name="p", note=note) for id_ in ids]
+    payloads += [event(id_, table="address", person_id=id_, note=note) for id_ in ids]
+    producer.send(*payloads)
+    query = joined.start(producer.consumer())
+    query.awaitTermination()
+    assert sorted(plain_rows(joined.read())) == [(id_, id_, True, "p") for id_ in ids]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(payloads)
+    assert 0 < sum(parsed_files.values()) < sum(map(len, payloads)) / 10
+    assert not any(file.exists() for file in parsed_files)
+
+
 def test_a_failed_batch_leaves_no_copy_behind(spark, producer, path, parsed_files):
     plain = Replica(spark, f"{path}/plain", PERSON, ROW)
     evolving = EvolvingReplica(spark, f"{path}/evolving", PERSON)

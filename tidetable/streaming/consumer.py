@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -29,8 +28,6 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Sessions are merged before the shuffle, so a hot key sends sessions instead of rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # A small cached batch is coalesced, and so written as a few files, not one per partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -115,12 +112,3 @@ class Consumer:
         identity = {"id": uuid.uuid4().hex, "skipped_files": skipped}
         folder.publish_text(_IDENTITY_FILE, json.dumps(identity))
         return identity
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for several uses, so it is fetched and parsed once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.operators.merge import DELETE, OP, delete_by_key, rows_with_keys
 from tidetable.operators.skew import salted_join
-from tidetable.scratch import materialize, temporary_path
+from tidetable.scratch import materialize, staged, temporary_path
 from tidetable.session import run_concurrently
 from tidetable.sources.literal import no_rows
-from tidetable.streaming.consumer import Consumer, cached
+from tidetable.streaming.consumer import Consumer
 from tidetable.streaming.replication import Replica
 from tidetable.table import KeyedTable, Progress, TableSpec
 from tidetable.table.spec import DEFAULT_BUCKETS
@@ -58,7 +58,7 @@ class JoinedTable:
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         """Commit a batch to both replicas, and then its effect on the join in one commit."""
         spark = self.table.spark
-        with cached(batch) as records, temporary_path(spark, "joined") as work:
+        with staged(batch) as records, temporary_path(spark, "joined") as work:
 
             def changed_keys(replica: Replica) -> DataFrame:
                 needed = replica.changes(records).select("row", "operation", "event_time", "seq")
