@@ -77,6 +77,16 @@ def test_the_shortest_path_is_the_librarys_encoding(compiled, texts, array_from)
         assert encoder(pa.array(texts, pa.string())).to_pylist() == [*map(library.encode, texts)]
 
 
+@pytest.mark.parametrize(("limit", "value"), [("CACHED_WORD_BYTES", 9_000), ("_CACHED_GROUPS", 40)])
+def test_the_ids_dont_depend_on_which_words_are_remembered(compiled, monkeypatch, limit, value):
+    encoder, _, library = compiled
+    monkeypatch.setattr(transducer, "_GROUP_BYTES", 64)
+    monkeypatch.setattr(transducer, limit, value)
+    for seed in range(12):
+        texts = [prose(seed + 1, 80), "", "ab" * (90 + seed), prose(seed, 80)]
+        assert encoder(pa.array(texts)).to_pylist() == [*map(library.encode, texts)]
+
+
 @settings(max_examples=500, deadline=None, derandomize=True)
 @given(data=st.data())
 def test_any_ids_decode_as_in_the_library(compiled, data):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import sys
 import zipfile
@@ -27,12 +28,17 @@ _SHIPPING = Lock()
 
 
 def add_columns(
-    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Sequence],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same names.
 
     ``compute`` gets a slice of ``source`` and returns one sequence of values per new column. A
-    slice holds at most ``SLICE_BYTES``, or one row. All other columns stay in the JVM.
+    slice holds at most ``slice_bytes``, or one row, and the memory that it took is given back
+    before the next. All other columns stay in the JVM.
     """
     ship_library(rows.sparkSession)
     added = T.StructType.fromDDL(schema)
@@ -40,10 +46,11 @@ def add_columns(
 
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in _slices(batch, slice_bytes):
                 columns = zip(compute(part), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+                _release_memory()
 
     # Spark would copy a deterministic call into every filter on its result.
     call = F.arrow_udf(compute_slices, added).asNondeterministic()
@@ -88,9 +95,22 @@ def ship_library(spark: SparkSession) -> None:
         context.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
-def _slices[Values: (pa.Array, pa.RecordBatch)](values: Values) -> Iterator[Values]:
-    if len(values) <= 1 or values.nbytes <= SLICE_BYTES:
+def _slices[Values: (pa.Array, pa.RecordBatch)](
+    values: Values, limit: int = SLICE_BYTES
+) -> Iterator[Values]:
+    if len(values) <= 1 or values.nbytes <= limit:
         yield values
     else:
-        yield from _slices(values[: len(values) // 2])
-        yield from _slices(values[len(values) // 2 :])
+        yield from _slices(values[: len(values) // 2], limit)
+        yield from _slices(values[len(values) // 2 :], limit)
+
+
+def _release_memory() -> None:
+    """Return freed memory to the operating system.
+
+    Arrow's allocator and glibc's each keep it for themselves. Spark reuses its Python workers, so
+    the executor would carry the peaks of both through all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))

@@ -24,6 +24,8 @@ from tidetable.llm.transducer import Encoder
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 32 << 20
 
+# Encoding and decoding hold several arrays with an entry per byte or per token of their slice.
+_SLICE_BYTES = 1 << 20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -45,7 +47,7 @@ def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
         return ids, ids.value_lengths().cast(pa.int64()), lossless
 
     schema = "token_ids array<int>, n_tokens long, lossless boolean"
-    return add_columns(documents, F.make_valid_utf8("text"), encode_slice, schema)
+    return add_columns(documents, F.make_valid_utf8("text"), encode_slice, schema, _SLICE_BYTES)
 
 
 def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -57,7 +59,9 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """
     model = _broadcast_model(rows.sparkSession, model_path)
     ids = F.col("token_ids").cast("array<long>")
-    return add_columns(rows, ids, lambda part: [_decoder(model.value)(part)], "decoded string")
+    return add_columns(
+        rows, ids, lambda part: [_decoder(model.value)(part)], "decoded string", _SLICE_BYTES
+    )
 
 
 class Decoder:
@@ -120,11 +124,16 @@ def _broadcast_model(spark: SparkSession, path: str | None) -> Broadcast[bytes]:
     return spark.sparkContext.broadcast(content)
 
 
+@lru_cache(maxsize=1)
+def _model(content: bytes) -> PieceModel:
+    return PieceModel.parse(content)
+
+
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> Encoder:
-    return Encoder(PieceModel.parse(content))
+    return Encoder(_model(content))
 
 
 @lru_cache(maxsize=1)
 def _decoder(content: bytes) -> Decoder:
-    return Decoder(PieceModel.parse(content))
+    return Decoder(_model(content))

@@ -33,7 +33,11 @@ from tidetable.llm.words import ranges, starts_of
 
 CACHED_PAIRS = 300_000
 CACHED_WORD_BYTES = 24 << 20
-_STATES_AT_ONCE = 1 << 17
+_CACHED_GROUPS = 1_000
+_KNOWN = pa.schema({"word": pa.large_string(), "path": pa.list_(pa.int32())})
+# A search for shortest paths takes about a hundred times the bytes of its words.
+_GROUP_BYTES = 1 << 17
+_STATES_AT_ONCE = 1 << 15
 # With fewer arcs than this per step of a sweep, arrays cost more than they save.
 _ARCS_WORTH_AN_ARRAY = 64
 # How much less likely than its rarest piece a unigram model takes an unknown character to be.
@@ -125,10 +129,9 @@ class Encoder:
         self._byte_ids = np.array([id_ for _, id_ in sorted(model.ids_of(Kind.BYTE).items())])
         self._rarest = min((model.pieces[id_].score for id_ in self._ids.values()), default=0.0)
         self._weight = lru_cache(CACHED_PAIRS)(self._weigh)
-        self._known_words = pa.array([], pa.large_string())
-        self._known_paths = pa.array([], pa.list_(pa.int32()))
+        self._known = _KNOWN.empty_table()
 
-        self._lexicon: dict[int, int] = {}
+        lexicon: dict[int, int] = {}
         self._joined = np.zeros((256, 256), bool)
         self._joined[:, 0x80:0xC0] = True
         emitted = {}
@@ -136,11 +139,13 @@ class Encoder:
             node = 0
             for character in text:
                 arc = node * _BASE + ord(character)
-                node = self._lexicon.setdefault(arc, len(self._lexicon) + 1)
+                node = lexicon.setdefault(arc, len(lexicon) + 1)
             emitted[node] = id_
             for pair in pairwise(text.encode()):
                 self._joined[pair] = True
-        self._emits = np.full(len(self._lexicon) + 1, _NO_PIECE)
+        # The arc at place i leads to node i + 1.
+        self._lexicon = pd.Index(np.fromiter(lexicon, np.int64))
+        self._emits = np.full(len(lexicon) + 1, _NO_PIECE)
         self._emits[list(emitted)] = list(emitted.values())
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -167,15 +172,21 @@ class Encoder:
 
     def _paths(self, words: pa.Array) -> pa.ListArray:
         """Earlier words' paths are remembered. Once those are too many, only these words' stay."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        known_words = pa.concat_arrays([self._known_words, new])
-        known_paths = pa.concat_arrays([self._known_paths, self._shortest_paths(new)])
-        paths = known_paths.take(places)
-        if known_words.nbytes + known_paths.nbytes > CACHED_WORD_BYTES:
-            known_words, known_paths = words, paths
-        self._known_words, self._known_paths = known_words, known_paths
+        # Looked up this way round, the many known words are neither put in a hash table nor copied.
+        places = pc.index_in(self._known["word"], words)
+        found = self._known["path"].filter(places.is_valid())
+        places = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), places)
+        new = [
+            pa.record_batch([group, self._shortest_paths(group)], schema=_KNOWN)
+            for group in _groups(words.take(missing))
+        ]
+        paths = pa.chunked_array([*found.chunks, *(group["path"] for group in new)], found.type)
+        paths = paths.combine_chunks().take(np.argsort(np.append(places, missing)))
+        known = pa.Table.from_batches([*self._known.to_batches(), *new], _KNOWN)
+        if known.nbytes > CACHED_WORD_BYTES or known["word"].num_chunks > _CACHED_GROUPS:
+            known = pa.table([words, paths], schema=_KNOWN)
+        self._known = known
         return paths
 
     def _shortest_paths(self, words: pa.Array) -> pa.ListArray:
@@ -207,7 +218,7 @@ class Encoder:
         while len(walking):
             length = len(found) + 1
             read = characters[states[walking] + length - 1]
-            nodes = _each(lambda arc: self._lexicon.get(arc, 0), nodes * _BASE + read, int)
+            nodes = self._lexicon.get_indexer(nodes * _BASE + read) + 1
             labels = self._emits[nodes]
             has_arc = read != _END_OF_WORD if length == 1 else labels != _NO_PIECE
             found.append(np.stack((walking, states[walking] + length, labels))[:, has_arc])
@@ -260,7 +271,7 @@ class _Paths:
         """Try arcs that leave the same place of their words, and so have different targets."""
         sources, targets, labels = arcs
         pairs = (self.labels[sources] + 1) * _BASE + labels + 1
-        distances = self._distances[sources] + _each(self._weight, pairs, float)
+        distances = self._distances[sources] + _each(self._weight, pairs)
         is_shorter = distances < self._distances[targets]
         sources, targets, labels = arcs[:, is_shorter]
         self._distances[targets] = distances[is_shorter]
@@ -285,7 +296,14 @@ class _Paths:
         return np.flatnonzero(visited & ~self._is_start)
 
 
-def _each(function: Callable[[int], float], keys: np.ndarray, kind: type) -> np.ndarray:
+def _groups(words: pa.Array) -> Iterator[pa.Array]:
+    """The words in runs that exceed ``_GROUP_BYTES`` by less than their last word."""
+    numbers = starts_of(pc.binary_length(words).to_numpy()) // _GROUP_BYTES
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    return (words[first:end] for first, end in pairwise([*firsts, len(words)]))
+
+
+def _each(function: Callable[[int], float], keys: np.ndarray) -> np.ndarray:
     """A function's values for some keys, calling it once per distinct key."""
     places, distinct = pd.factorize(keys)
-    return np.fromiter(map(function, distinct.tolist()), kind, len(distinct))[places]
+    return np.fromiter(map(function, distinct.tolist()), float, len(distinct))[places]
