@@ -1,15 +1,17 @@
-"""Graph searches over transactions, on shapes that the generated tables lack."""
+"""Transaction summaries and graph searches, on shapes that the generated tables lack."""
 
 from __future__ import annotations
 
+import re
 from random import Random
 
-from tests.comparing import plain_rows
-from tests.events import event, records
+from tests.comparing import physical_plan, plain_rows
+from tests.events import START, at, event, records
+from tidetable.functions.times import MINUTE
 from tidetable.operators.envelope import flatten_envelope, is_delete, read_changes
 from tidetable.operators.graph import connected_components
 from tidetable.operators.skew import salted_join
-from tidetable.reports.transactions import apply_groups, rollback_impact
+from tidetable.reports.transactions import apply_groups, rollback_impact, transaction_summary
 from tidetable.sources.literal import rows_to_table
 
 
@@ -17,6 +19,70 @@ def changes(spark, payloads):
     return flatten_envelope(read_changes(records(spark, payloads)))
 
 
+def summary_of(spark, rows):
+    """The summary of flat changes whose last two values are minutes after ``START``."""
+    schema = """transaction_id bigint, schema_name string, table_name string, id bigint,
+        operation string, data binary, event_time timestamp, arrival_ts timestamp"""
+    timed = [
+        (*row[:-2], *(None if minute is None else START + minute * MINUTE for minute in row[-2:]))
+        for row in rows
+    ]
+    return sorted(plain_rows(transaction_summary(rows_to_table(spark, timed, schema))))
+
+
+def test_a_summary_shuffles_changes_once_by_transaction_and_key_and_then_subtotals(spark):
+    summary = transaction_summary(changes(spark, [event(id_, transaction=1) for id_ in range(9)]))
+    plan = re.sub(r"#\d+L?", "", physical_plan(summary, "simple"))
+    assert re.findall(r"Exchange \w+\((.*), \d+\)", plan) == [
+        "transaction_id",
+        "transaction_id, schema_name, table_name, id",
+    ]
+    assert "partial_count" in plan.split("Exchange")[1]
+
+
+def test_a_summary_counts_copies_once_as_first_received(spark):
+    # The payloads are made up for the test; all that matters is which of them are equal.
+    rows = [
+        (1, "public", "person", 7, "update", b"a", 1, 90),
+        (1, "public", "person", 7, "update", b"b", 1, 20),
+        (1, "public", "person", 7, "update", b"a", 1, 10),
+        (1, "public", "person", 7, "update", b"a", 1, 10),
+        (1, "public", "person", 7, "delete", b"c", 3, 15),
+        (1, "public", "person", 7, "delete", b"c", 3, 80),
+        (1, "public", "person", 8, "insert", b"d", 0, 5),
+        (1, "public", "Person", 7, "update", b"e", 2, 5),
+        (1, "staging", "person", 7, "update", b"f", 2, 5),
+        (2, "public", "person", 7, "update", b"g", 4, 6),
+    ]
+    assert summary_of(spark, rows) == [
+        (1, 6, 1, 3, 4, at(0), at(3), at(20)),
+        (2, 1, 0, 1, 1, at(4), at(4), at(6)),
+    ]
+
+
+def test_a_summary_of_changes_with_nulls_and_of_none(spark):
+    # Made-up rows, with gaps that a parsed stream would not have.
+    rows = [
+        (None, "public", "person", 7, "update", b"a", 1, 2),
+        (1, "public", "person", 7, "update", b"b", 1, None),
+        (1, "public", "person", 7, "update", b"b", 1, 5),
+        (2, "public", "person", None, "delete", b"c", 1, 2),
+        (2, "public", None, 7, "update", b"d", 1, 2),
+        (3, "public", "person", 7, None, None, None, None),
+        (4, "public", "person", 7, "update", None, 1, 2),
+        (4, "public", "person", 7, "update", None, 2, 3),
+        (4, "public", "person", 7, "delete", None, 2, 3),
+        (4, "public", "person", 7, "update", b"", 2, 4),
+    ]
+    assert summary_of(spark, rows * 2) == [
+        (1, 1, 0, 1, 1, at(1), at(1), at(5)),
+        (2, 2, 1, 2, 0, at(1), at(1), at(2)),
+        (3, 1, 0, 1, 1, None, None, None),
+        (4, 4, 1, 1, 1, at(1), at(2), at(4)),
+    ]
+    assert summary_of(spark, []) == []
+
+
 def test_components_of_long_chains_stars_and_cycles(spark, tmp_path):
     shuffled = Random(5).sample(range(10_000, 11_000), 1000)
     shapes = [

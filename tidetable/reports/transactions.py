transaction_summary: drop copies and count keys in one shuffle

Symptom: transaction_summary wrote and read 157 MB of shuffle for 63 MB of input (1.2 million records).
Evidence: Dropping copies, counting distinct keys and totalling each had an exchange (79, 45 and 34 MB); most transactions are small, so each moved over a million rows.
Fix: One window by transaction and key drops the copies and marks each key's first change, so the key count is a plain sum. Large transactions and busy keys stay spread out; all deliveries for one key within one transaction now meet in one task.
Effect: at 1 GB of input CPU 633 -> 500 s, shuffle 1.56 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2440 -> 2120 s, shuffle 9.41 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 336 -> 117 MB; with hot keys, at 1 GB of input CPU 622 -> 561 s, shuffle 1.56 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -6,8 +6,10 @@ The inputs are flat changes, as ``read_changes`` and ``flatten_envelope`` give t
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetable.operators.envelope import (
@@ -18,7 +20,7 @@ from tidetable.operators.envelope import (
     payload_digest,
 )
 from tidetable.operators.graph import connected_components
-from tidetable.operators.merge import apply_changes
+from tidetable.operators.merge import apply_changes, has_key
 from tidetable.operators.skew import hot_keys, salted_join
 from tidetable.scratch import materialize, scratch_path, temporary_path
 
@@ -27,17 +29,13 @@ TRANSACTION = "transaction_id"
 
 def transaction_summary(changes: DataFrame) -> DataFrame:
     """Size, span and delivery time of each transaction. Copies count once, as first received."""
-    distinct_changes = (
-        _in_transactions(changes)
-        .groupBy(TRANSACTION, *CHANGE_KEY, "operation", "event_time", payload_digest())
-        .agg(F.min("arrival_ts").alias("arrival_ts"))
-    )
+    distinct_changes = _first_received(_in_transactions(changes))
     # A transaction's set of tables is bounded by the source's catalog, not by its rows.
     return distinct_changes.groupBy(TRANSACTION).agg(
         F.count("*").alias("change_count"),
         F.count_if(is_delete()).alias("delete_count"),
         F.size(F.collect_set(F.struct(*SOURCE_TABLE))).cast("long").alias("table_count"),
-        F.count_distinct(*CHANGE_KEY).alias("key_count"),
+        F.count_if(F.col("_first_of_key") & has_key(CHANGE_KEY)).alias("key_count"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
         F.max("arrival_ts").alias("delivered_at"),
@@ -156,3 +154,22 @@ def rollback_impact(changes: DataFrame, suspect: Column) -> DataFrame:
 
 def _in_transactions(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(TRANSACTION).isNotNull())
+
+
+def _first_received(changes: DataFrame) -> DataFrame:
+    """Each change once, as first received. ``_first_of_key`` marks one per transaction and key.
+
+    So one shuffle serves both to drop copies and to count keys. Only what one transaction did to
+    one key has to meet in a task; a large transaction and a busy key are both spread out.
+    """
+    identity = ("operation", "event_time", "_digest")
+    in_order = Window.partitionBy(TRANSACTION, *CHANGE_KEY).orderBy(
+        *identity, F.asc_nulls_last("arrival_ts")
+    )
+    is_first = F.row_number().over(in_order) == 1
+    repeated = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in identity)
+    return (
+        changes.withColumn("_digest", payload_digest())
+        .withColumns({"_first_of_key": is_first, "_as_before": reduce(and_, repeated)})
+        .where("_first_of_key OR NOT _as_before")
+    )
